@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from editpulse.functions.records import is_by_person, names_page
 from editpulse.functions.times import MINUTE, WINDOW_SECONDS, event_date, has_event_time
 from editpulse.operators.components import connected_components
+from editpulse.operators.joins import hot_keys, lookup
 from editpulse.operators.ordering import with_neighbours
 from editpulse.operators.pagerank import page_rank
 from editpulse.schemas import PAGE
@@ -16,7 +17,8 @@ from editpulse.storage.workspace import materialize
 
 
 def _visits(edits: DataFrame) -> DataFrame:
-    return edits.where(names_page() & is_by_person() & has_event_time())
+    by_people = edits.where(names_page() & is_by_person() & has_event_time())
+    return by_people.select("record_id", "user", "timestamp", *PAGE)
 
 
 def _numbered_nodes(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,11 +31,17 @@ def _numbered_nodes(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(nodes, "page-numbers")
 
 
-def _moves(steps: DataFrame, keys: Sequence[str], order: Sequence[str], within: int) -> DataFrame:
+def _steps(visits: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each record once, with the `node` of its page."""
+    return lookup(visits.distinct(), nodes, keys, hot=hot_keys(visits, keys))
+
+
+def _moves(steps: DataFrame, keys: Sequence[str], within: int) -> DataFrame:
     """The `source` and `target` of consecutive steps on different nodes that are close in time."""
+    order = ("timestamp", "record_id")
     is_close = F.col("timestamp") - F.col("previous.timestamp") <= within
     return (
-        with_neighbours(steps.distinct(), keys, order)
+        with_neighbours(steps.select(*keys, *order, "node"), keys, order)
         .where(is_close & (F.col("node") != F.col("previous.node")))
         .select(F.col("previous.node").alias("source"), F.col("node").alias("target"))
     )
@@ -48,8 +56,7 @@ def daily_stories(edits: DataFrame, within_seconds: int = WINDOW_SECONDS) -> Dat
     dated_page = ["event_date", *PAGE]
     visits = _visits(edits).withColumn("event_date", event_date())
     pages = _numbered_nodes(visits, dated_page)
-    steps = visits.join(pages, dated_page).select("event_date", "user", "timestamp", "node")
-    links = _moves(steps, ["event_date", "user"], ["timestamp", "node"], within_seconds)
+    links = _moves(_steps(visits, pages, dated_page), ["event_date", "user"], within_seconds)
 
     members = pages.join(connected_components(links.toDF("a", "b")), "node").drop("node")
     members = materialize(members, "cluster-members")
@@ -57,9 +64,7 @@ def daily_stories(edits: DataFrame, within_seconds: int = WINDOW_SECONDS) -> Dat
     clusters = members.groupBy("component").agg(
         F.min(name).alias("name"), F.count("*").alias("cluster_pages")
     )
-    # Stored, because only a join of two plain tables can have a giant cluster split up.
-    clusters = materialize(clusters, "clusters")
-    return members.join(clusters, "component").select(*dated_page, "name.*", "cluster_pages")
+    return lookup(members, clusters, ["component"]).select(*dated_page, "name.*", "cluster_pages")
 
 
 def attention_scores(
@@ -68,8 +73,7 @@ def attention_scores(
     """PageRank over people's moves from one page to the next within `within_seconds`."""
     visits = _visits(edits)
     pages = _numbered_nodes(visits, PAGE)
-    steps = visits.join(pages, list(PAGE)).select("user", "timestamp", "record_id", "node")
-    moves = _moves(steps, ["user"], ["timestamp", "record_id"], within_seconds)
+    moves = _moves(_steps(visits, pages, PAGE), ["user"], within_seconds)
     links = moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
     return pages.join(page_rank(links, iterations), "node").select(*PAGE, "in_weight", "score")
 

@@ -47,7 +47,8 @@ def _pauses(edits: DataFrame) -> DataFrame:
         Window.partitionBy(*PAGE).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     )
     overnight = F.col("first") - F.max("last").over(earlier_days)
-    return daily.withColumn("gap", F.coalesce("gap", overnight))
+    opens_day = F.col("gap").isNull()
+    return daily.withColumns({"opens_day": opens_day, "gap": F.coalesce("gap", overnight)})
 
 
 def _rhythms(edits: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def _rhythms(edits: DataFrame) -> DataFrame:
     middle = (F.col("size") + 1) / 2
     return placed.groupBy(*PAGE).agg(
         F.sum("edits").alias("total_edits"),
-        F.count_distinct("day").alias("active_days"),
+        F.count_if("opens_day").alias("active_days"),
         F.timestamp_seconds(F.min("first")).alias("first_edit"),
         F.timestamp_seconds(F.max("last")).alias("last_edit"),
         ((gap_at(F.floor(middle)) + gap_at(F.ceil(middle))) / 2).alias("median_gap_seconds"),

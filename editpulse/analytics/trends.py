@@ -7,7 +7,7 @@ from editpulse.functions.records import names_page
 from editpulse.functions.times import SLIDE_SECONDS, WINDOW_SECONDS, floor_to, has_event_time
 from editpulse.operators.ordering import SLICE
 from editpulse.operators.ranking import top_per_group
-from editpulse.operators.sliding import sliding_counts, spread_over_windows
+from editpulse.operators.sliding import by_hour, into_windows, sliding_counts
 from editpulse.schemas import PAGE
 from editpulse.sources.tables import EDITS
 
@@ -56,9 +56,14 @@ def titles_across_wikis(edits: DataFrame) -> DataFrame:
         .groupBy(*PAGE, floor_to("timestamp", SLIDE_SECONDS).alias("minute"))
         .agg(F.count("*").alias("edits"), F.min("timestamp").alias("first"))
     )
+    # Most titles are on one wiki only within an hour, and need not be copied into windows.
+    title_hour = Window.partitionBy("title", SLICE)
+    is_shared = F.min("wiki").over(title_hour) != F.max("wiki").over(title_hour)
+    shared = by_hour(panes, ["title"]).withColumn("is_shared", is_shared).where("is_shared")
+
     title_window = ("title", SLICE, "start")
     per_wiki = (
-        spread_over_windows(panes, ["title"])
+        into_windows(shared)
         .groupBy(*title_window, "wiki")
         .agg(F.sum("edits").alias("edits"), F.min("first").alias("first"))
     )

@@ -14,7 +14,7 @@ from editpulse.functions.times import (
     has_event_time,
     timed_within,
 )
-from editpulse.operators.joins import prefilter
+from editpulse.operators.joins import hot_keys, lookup, prefilter
 from editpulse.operators.ordering import least_of, total_of, with_preceding
 from editpulse.operators.ranking import with_rank
 from editpulse.operators.sliding import trailing_counts
@@ -80,7 +80,8 @@ def velocity_at_each_edit(edits: DataFrame) -> DataFrame:
         earlier.alias("earlier_edits"),
         F.when(earlier > 0, F.col("recent_edits") / WINDOW_SECONDS / usual_rate).alias("ratio"),
     )
-    return records.join(velocities, [*PAGE, "timestamp"]).select(
+    page_second = [*PAGE, "timestamp"]
+    return lookup(records, velocities, page_second, hot=hot_keys(timed, page_second)).select(
         "record_id", *PAGE, "event_time", "recent_edits", "earlier_edits", "ratio"
     )
 

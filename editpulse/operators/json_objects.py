@@ -34,18 +34,13 @@ def with_json_object(
     is_whole = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
     # The parser reports type errors and syntax errors alike, and sometimes recovers from the
     # latter. The few texts with a report are read again without types to tell which it was.
-    syntax_error = F.from_json(framed, struct_of(problem=StringType()), _OPTIONS)["problem"]
-    is_valid = F.col("_parsed.problem").isNull() | syntax_error.isNull()
+    is_valid = F.col("_parsed.problem").isNull() | F.json_object_keys(text).isNotNull()
     value = F.get(items, 0).dropFields(_END_MARK) if is_struct else F.get(items, 0)
 
-    rows = rows.withColumn("_parsed", _evaluated_once(parsed))
-    return rows.withColumn(name, _evaluated_once(F.when(is_whole & is_valid, value))).drop("_parsed")
-
-
-def _evaluated_once(value: Column) -> Column:
-    # The optimizer copies a projected expression into every filter that uses it, but it never
-    # moves a filter through a generator.
-    return F.explode(F.array(value))
+    # The optimizer copies a projected expression into every filter that uses it, which would
+    # repeat the parse. It never moves a filter through a generator.
+    once = F.explode(F.array(F.when(is_whole & is_valid, value)))
+    return rows.withColumn("_parsed", parsed).withColumn(name, once).drop("_parsed")
 
 
 def string_only(value: Column) -> Column:

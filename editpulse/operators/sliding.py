@@ -7,26 +7,31 @@ sent twice; the fivefold copying into windows happens after the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.times import DAY, HOUR, SLIDE_SECONDS, WINDOW_SECONDS, floor_to
 from editpulse.operators.ordering import SLICE
 
 
-def spread_over_windows(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copy each row, which sums up one `minute`, into the windows that cover this minute.
+def _first_start() -> Column:
+    return F.col("minute") - (WINDOW_SECONDS - SLIDE_SECONDS)
 
-    Adds `start`, the window's start in epoch seconds, and `SLICE`. Grouping the result by
-    `keys`, `SLICE` and anything else needs no further shuffle.
+
+def by_hour(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Send each row, which sums up one `minute`, to the hours in which its windows start.
+
+    Adds that hour as `SLICE`. Grouping by `keys`, `SLICE` and more needs no further shuffle.
     """
-    last_start = F.col("minute")
-    first_start = last_start - (WINDOW_SECONDS - SLIDE_SECONDS)
-    hours = F.sequence(floor_to(first_start, HOUR), floor_to(last_start, HOUR), F.lit(HOUR))
-    placed = panes.withColumn(SLICE, F.explode(hours)).repartition(*keys, SLICE)
+    hours = F.sequence(floor_to(_first_start(), HOUR), floor_to("minute", HOUR), F.lit(HOUR))
+    return panes.withColumn(SLICE, F.explode(hours)).repartition(*keys, SLICE)
+
+
+def into_windows(placed: DataFrame) -> DataFrame:
+    """Copy each row from `by_hour` into its windows, adding their `start` in epoch seconds."""
     starts_in_hour = F.sequence(
-        F.greatest(first_start, F.col(SLICE)),
-        F.least(last_start, F.col(SLICE) + (HOUR - SLIDE_SECONDS)),
+        F.greatest(_first_start(), F.col(SLICE)),
+        F.least("minute", F.col(SLICE) + (HOUR - SLIDE_SECONDS)),
         F.lit(SLIDE_SECONDS),
     )
     return placed.withColumn("start", F.explode(starts_in_hour))
@@ -35,7 +40,7 @@ def spread_over_windows(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def sliding_counts(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count rows by `timestamp` per key and live window: `keys`, `start`, `edit_count`."""
     panes = edits.groupBy(*keys, floor_to("timestamp", SLIDE_SECONDS).alias("minute")).count()
-    windows = spread_over_windows(panes, keys).groupBy(*keys, SLICE, "start")
+    windows = into_windows(by_hour(panes, keys)).groupBy(*keys, SLICE, "start")
     return windows.agg(F.sum("count").alias("edit_count")).drop(SLICE)
 
 

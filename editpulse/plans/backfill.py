@@ -11,7 +11,7 @@ from editpulse.functions.times import (
     has_event_time,
 )
 from editpulse.operators.ordering import SLICE
-from editpulse.operators.sliding import sliding_counts, spread_over_windows
+from editpulse.operators.sliding import by_hour, into_windows, sliding_counts
 from editpulse.operators.spans import span_of
 from editpulse.sources.epochs import read_epochs
 from editpulse.sources.payloads import decode_timed
@@ -46,7 +46,7 @@ def epoch_changes(records: DataFrame, first_minute: int) -> DataFrame:
     epoch = F.floor((arrival_second() - first_minute) / MINUTE).alias("epoch")
     minute = floor_to("timestamp", MINUTE).alias("minute")
     panes = decode_timed(records, "wiki").groupBy("wiki", minute, epoch).count()
-    added = spread_over_windows(panes, ["wiki"]).groupBy("wiki", SLICE, "start", "epoch")
+    added = into_windows(by_hour(panes, ["wiki"])).groupBy("wiki", SLICE, "start", "epoch")
     so_far = Window.partitionBy("wiki", SLICE, "start").orderBy("epoch")
     return added.agg(F.sum("count").alias("added")).select(
         "epoch",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from editpulse.session import overridden
 from editpulse.storage import files
 
 
@@ -54,8 +55,12 @@ def merge_into_partitions(
 
 
 def _overwrite(rows: DataFrame, path: str, partition: str | None, mode: str) -> None:
+    settings = {}
     if partition:
         # Gathers a small partition into one file and spreads a large one over many tasks.
         rows = rows.hint("rebalance", partition)
-    writer = rows.write.option("partitionOverwriteMode", mode)
-    writer.parquet(path, mode="overwrite", partitionBy=partition, compression="snappy")
+        # Creating a folder takes as long however little goes in, so small ones need all cores too.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
+    with overridden(rows.sparkSession, settings):
+        writer = rows.write.option("partitionOverwriteMode", mode)
+        writer.parquet(path, mode="overwrite", partitionBy=partition, compression="snappy")

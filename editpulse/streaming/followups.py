@@ -13,7 +13,7 @@ from editpulse.streaming.runner import drain
 
 
 def new_page_followups(
-    records: DataFrame, within_seconds: int = WINDOW_SECONDS, salts: int = 8
+    records: DataFrame, within_seconds: int = WINDOW_SECONDS, salts: int = 4
 ) -> DataFrame:
     """Pair each creation with other accounts' edits of that page in the next `within_seconds`.
 

@@ -132,6 +132,8 @@ def _query_settings(spark: SparkSession, settings: StreamSettings) -> dict[str,
         # State per page or per event outgrows the heap; only its changes are uploaded.
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting state rows, for a metric only, costs a read before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Shrinks a busy account's records to a few sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
