@@ -78,26 +78,26 @@ def site_rollup(edits: DataFrame) -> DataFrame:
         .count()
         .withColumns({"family": _server_label(1), "language": _server_label(0)})
     )
-    levels = sites.rollup("family", "language").agg(
-        F.sum("count").alias("total_edits"), F.count_distinct("wiki").alias("wikis")
-    )
-    levels = materialize(levels, "site-levels")
-    parents = levels.where(F.col("language").isNull()).select(
-        F.col("family").alias("parent"), F.col("total_edits").alias("parent_edits")
-    )
-    own_parent = F.when(F.col("language").isNotNull(), F.col("family"))
-    level = (
-        F.when(F.col("family").isNull(), "all")
-        .when(F.col("language").isNull(), "family")
-        .otherwise("language")
+    sites = materialize(sites, "sites")
+
+    def totals(level: str, *keys: str) -> DataFrame:
+        return sites.groupBy(*keys).agg(
+            F.lit(level).alias("level"),
+            F.zeroifnull(F.sum("count")).alias("total_edits"),
+            F.count_distinct("wiki").alias("wikis"),
+        )
+
+    families = totals("family", "family")
+    all_edits = sites.agg(F.sum("count")).scalar()
+    levels = (
+        totals("language", "family", "language")
+        .join(sites.groupBy("family").agg(F.sum("count").alias("parent_edits")), "family")
+        .unionByName(families.withColumn("parent_edits", all_edits), allowMissingColumns=True)
+        .unionByName(totals("all"), allowMissingColumns=True)
     )
-    return levels.join(parents, own_parent.eqNullSafe(F.col("parent"))).select(
-        level.alias("level"),
-        "family",
-        "language",
-        "total_edits",
-        "wikis",
-        (F.col("total_edits") / F.col("parent_edits")).alias("parent_share"),
+    share = F.coalesce(F.col("total_edits") / F.col("parent_edits"), F.lit(1.0))
+    return levels.select(
+        "level", "family", "language", "total_edits", "wikis", share.alias("parent_share")
     )
 
 

@@ -27,7 +27,8 @@ def heavy_pages(edits: DataFrame, one_in: int = 1_000) -> DataFrame:
             F.count("*").alias("edits"),
         )
     )
-    merged = partial.agg(
+    # With a grouping key, no sketches give no row; combining none at all would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("edits").alias("all_edits"),
     )

@@ -95,7 +95,8 @@ def batch_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_date_range_counts(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Records per day and wiki in the last `days` calendar days of the delivered files."""
     raw_files = RAW_FILES.read(spark, data_dir)
-    history = new_folder(spark, "history")
-    restore_folders(raw_files, history)
     last = raw_files.agg(F.max(folder_date())).first()[0] or date.max
-    return daily_counts(spark, history, last - timedelta(days=days - 1), last)
+    first = last - timedelta(days=days - 1)
+    history = new_folder(spark, "history")
+    restore_folders(raw_files.where(folder_date() >= first), history)
+    return daily_counts(spark, history, first, last)

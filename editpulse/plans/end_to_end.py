@@ -38,6 +38,16 @@ class Deployment:
     spark: SparkSession
     root: str
 
+    @property
+    def views(self) -> str:
+        """The folder of the all-time views."""
+        return f"{self.root}/views"
+
+    @property
+    def epochs(self) -> str:
+        """The folder of the live counts."""
+        return f"{self.root}/epochs"
+
     def catch_up(self, lines: DataFrame) -> int:
         """Carry the lines not seen before through every layer; return the all-time record count.
 
@@ -47,8 +57,8 @@ class Deployment:
         history = f"{self.root}/history"
         publish_feed(lines, stream.location, self._settings("ingestion"))
         land_records(stream.read(), history, f"{self.root}/set-aside", self._settings("landing"))
-        counted = run_batch_layer(self.spark, history, f"{self.root}/views")
-        run_speed_layer(stream, f"{self.root}/epochs", self._settings("speed"), "earliest")
+        counted = run_batch_layer(self.spark, history, self.views)
+        run_speed_layer(stream, self.epochs, self._settings("speed"), "earliest")
 
         published = read_table(self.spark, stream.location, STREAM_RECORD).count()
         landed = read_lines(self.spark, history).count()
@@ -59,9 +69,9 @@ class Deployment:
 
     def ranking(self, window_end: int) -> DataFrame:
         """All-time counts and those of the window ending at an epoch second, ranked together."""
-        epochs = read_epochs(self.spark, f"{self.root}/epochs")
+        epochs = read_epochs(self.spark, self.epochs)
         live = last_counts(epochs.where(F.col("window_end") == instant(window_end)))
-        history = read_view(self.spark, f"{self.root}/views", "domain_counts")
+        history = read_view(self.spark, self.views, "domain_counts")
         ranked = numbered(tagged_by_source(history, live), merged_order())
         return ranked.select("source", "wiki", "total_edits", "rank")
 

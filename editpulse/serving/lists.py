@@ -14,6 +14,7 @@ from editpulse.sources.epochs import latest_epoch, read_epoch_table
 from editpulse.sources.tables import EDITS
 from editpulse.storage.workspace import materialize, new_folder
 
+ENDPOINTS = ("speed", "batch")
 LIST_SIZE = 15
 MERGED_SIZE = 20
 
@@ -67,12 +68,12 @@ def json_rows(history: DataFrame, live: DataFrame, size: int = LIST_SIZE) -> Dat
 
 
 def publish_json(rows: DataFrame, output: str) -> None:
-    """Replace `output` by one folder per endpoint, holding its list as a JSON array."""
+    """Write each endpoint's list as one JSON array, `[]` without rows, to a folder of its own."""
     in_order = F.array_sort(F.collect_list(F.struct("rank", "json_row")))["json_row"]
     array = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]"))
-    arrays = rows.groupBy("endpoint").agg(array.alias("value"))
-    writer = arrays.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("endpoint").text(output)
+    for endpoint in ENDPOINTS:
+        answer = rows.where(F.col("endpoint") == endpoint).agg(array)
+        answer.write.mode("overwrite").text(f"{output}/endpoint={endpoint}")
 
 
 def serving_merged_top(spark: SparkSession, data_dir: str, epoch: int = 71) -> DataFrame:

@@ -38,10 +38,22 @@ def read_epochs(spark: SparkSession, root: str) -> DataFrame:
     Besides the speed layer's own partitions, this reads folders named `epoch-N` whose files hold
     an unflattened `window`, as plain Structured Streaming sinks tend to write them.
     """
-    if not files.numbered_folders(spark, root, "epoch-"):
-        return read_table(spark, root, STORED_COLUMNS)
+    if files.numbered_folders(spark, root, "epoch-"):
+        return _read_unflattened(spark, f"{root}/epoch-*")
+    return read_table(spark, root, STORED_COLUMNS)
+
+
+def read_epoch(spark: SparkSession, root: str, epoch: int) -> DataFrame:
+    """One epoch under `root`, without so much as listing the folders of the others."""
+    if files.exists(spark, f"{root}/epoch-{epoch}"):
+        return _read_unflattened(spark, f"{root}/epoch-{epoch}")
+    rows = read_table(spark, f"{root}/epoch={epoch}", STORED_COLUMNS)
+    return rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
+
+
+def _read_unflattened(spark: SparkSession, folders: str) -> DataFrame:
     columns = "window struct<start: timestamp, end: timestamp>, wiki string, edit_count bigint"
-    rows = spark.read.schema(columns).parquet(f"{root}/epoch-*")
+    rows = spark.read.schema(columns).parquet(folders)
     return rows.withColumn("file_path", F.col("_metadata.file_path")).select(
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("window.start").alias("window_start"),
@@ -54,8 +66,7 @@ def read_epochs(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_stored_epoch(spark: SparkSession, root: str) -> int:
     """The greatest epoch under `root` by folder name alone, or 0 if there is none."""
-    numbers = [n for name in ("epoch=", "epoch-") for n in files.numbered_folders(spark, root, name)]
-    return max(numbers, default=0)
+    return max(files.numbered_folders(spark, root, "epoch[=-]"), default=0)
 
 
 def latest_epoch(epochs: DataFrame) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from editpulse.operators.json_objects import with_json_object
 from editpulse.schemas import EDIT_FIELDS, edit_fields
+from editpulse.storage import files
 
 RECORD_OPENING = '{"title":'
 DATE_FOLDERS = ("year", "month", "day")
@@ -43,7 +44,13 @@ def date_folders(day: Column) -> list[Column]:
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all files under `root`, as `value` with `year`, `month` and `day`."""
+    """The lines of all files under `root`, as `value` with `year`, `month` and `day`.
+
+    The date is null throughout if `root` has no date folders, as before the first delivery.
+    """
+    if not files.numbered_folders(spark, root, "year="):
+        undated = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        return undated.withColumns(dict.fromkeys(DATE_FOLDERS, F.lit(None).cast("int")))
     # Over a folder that a stream wrote, the text reader accepts string columns only.
     reader = spark.read.schema("value string, year string, month string, day string")
     numbers = {name: F.col(name).try_cast("int") for name in DATE_FOLDERS}

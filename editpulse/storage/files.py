@@ -1,6 +1,7 @@
 """Small file operations on any file system that the session can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -37,13 +38,16 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """The numbers N of the entries named `<prefix>N` directly under `path`, ascending."""
+    """The numbers N of the entries named `<prefix>N` directly under `path`, ascending.
+
+    `prefix` is a regular expression.
+    """
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-    return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
+    matches = (re.fullmatch(f"{prefix}([0-9]+)", name) for name in names)
+    return sorted(int(match[1]) for match in matches if match)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

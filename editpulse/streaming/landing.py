@@ -15,8 +15,6 @@ from editpulse.storage.parquet import read_table
 from editpulse.storage.workspace import new_folder
 from editpulse.streaming.runner import StreamSettings, run_writers
 
-DELIVERY_SECONDS = 60
-
 
 def _can_be_line() -> Column:
     text = F.col("data").cast("string")

@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# Services deliver and publish once a minute unless told otherwise.
+EPOCH_SECONDS = 60
+
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 POLL_SECONDS = 0.5
 CHANGED_ROWS_PER_TASK = 250_000

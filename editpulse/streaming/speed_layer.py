@@ -14,11 +14,10 @@ from editpulse.sources.payloads import allow_lateness, decode_timed
 from editpulse.sources.stream import StreamSource
 from editpulse.sources.tables import STREAM_RECORDS
 from editpulse.storage.workspace import new_folder
-from editpulse.streaming.runner import StreamSettings, for_each_epoch, supervise
+from editpulse.streaming.runner import EPOCH_SECONDS, StreamSettings, for_each_epoch, supervise
 
 log = logging.getLogger(__name__)
 
-EPOCH_SECONDS = 60
 PREVIEW_ROWS = 15
 
 
