@@ -62,19 +62,19 @@ def test_all_layers_at_once(run, capture, tmp_path):
 @pytest.mark.parametrize(
     "line",
     [
-        "backfill-windows --edits %/edits.parquet",
-        "deduplicate --edits %/edits.parquet --quarantine @unreadable",
-        "page-history --edits %/edits.parquet",
-        "publish-days --edits %/edits.parquet",
-        "rebuild-epochs --stream %/stream_records.parquet --only 0 1 2",
-        "report wiki_activity_mix --data %",
-        "restate-days --edits %/edits.parquet",
-        "summarise --edits %/edits.parquet",
+        "backfill-windows --edits %/edits.parquet --output @output",
+        "deduplicate --edits %/edits.parquet --output @output --quarantine @unreadable",
+        "page-history --edits %/edits.parquet --output @output",
+        "publish-days --edits %/edits.parquet --output @output",
+        "rebuild-epochs --stream %/stream_records.parquet --epochs @output --only 0 1 2",
+        "report wiki_activity_mix --data % --output @output",
+        "restate-days --edits %/edits.parquet --output @output",
+        "summarise --edits %/edits.parquet --output @output",
     ],
     ids=lambda line: line.split()[0],
 )
 def test_batch_commands_write_their_output(run, line, output):
-    run(f"{line} --output @output")
+    run(line)
     assert data_files(output)
 
 
