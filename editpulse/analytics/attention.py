@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from editpulse.functions.records import is_by_person, names_page
 from editpulse.functions.times import MINUTE, WINDOW_SECONDS, event_date, has_event_time
 from editpulse.operators.components import connected_components
-from editpulse.operators.joins import hot_keys, lookup
+from editpulse.operators.joins import lookup
+from editpulse.operators.numbering import unique_number
 from editpulse.operators.ordering import with_neighbours
 from editpulse.operators.pagerank import page_rank
 from editpulse.schemas import PAGE
@@ -21,19 +22,11 @@ def _visits(edits: DataFrame) -> DataFrame:
     return by_people.select("record_id", "user", "timestamp", *PAGE)
 
 
-def _numbered_nodes(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A scattered 64-bit `node` for each value of `keys`, so that graphs need not carry titles.
-
-    A record belongs to one page, so the smallest record id is unique, and xxHash64 of a single
-    64-bit number is a permutation, so no two nodes can collide.
-    """
-    nodes = visits.groupBy(*keys).agg(F.xxhash64(F.min("record_id")).alias("node"))
-    return materialize(nodes, "page-numbers")
-
-
-def _steps(visits: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each record once, with the `node` of its page."""
-    return lookup(visits.distinct(), nodes, keys, hot=hot_keys(visits, keys))
+def _as_nodes(visits: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The distinct pages and the visits, both with a `node` so that graphs need not carry titles."""
+    pages = materialize(visits.select(*keys).distinct(), "pages")
+    node = unique_number(pages)
+    return pages.withColumn("node", node), visits.withColumn("node", node)
 
 
 def _moves(steps: DataFrame, keys: Sequence[str], within: int) -> DataFrame:
@@ -54,9 +47,8 @@ def daily_stories(edits: DataFrame, within_seconds: int = WINDOW_SECONDS) -> Dat
     are close enough are connected through those between them anyway.
     """
     dated_page = ["event_date", *PAGE]
-    visits = _visits(edits).withColumn("event_date", event_date())
-    pages = _numbered_nodes(visits, dated_page)
-    links = _moves(_steps(visits, pages, dated_page), ["event_date", "user"], within_seconds)
+    pages, steps = _as_nodes(_visits(edits).withColumn("event_date", event_date()), dated_page)
+    links = _moves(steps, ["event_date", "user"], within_seconds)
 
     members = pages.join(connected_components(links.toDF("a", "b")), "node").drop("node")
     members = materialize(members, "cluster-members")
@@ -71,9 +63,8 @@ def attention_scores(
     edits: DataFrame, within_seconds: int = 30 * MINUTE, iterations: int = 20
 ) -> DataFrame:
     """PageRank over people's moves from one page to the next within `within_seconds`."""
-    visits = _visits(edits)
-    pages = _numbered_nodes(visits, PAGE)
-    moves = _moves(_steps(visits, pages, PAGE), ["user"], within_seconds)
+    pages, steps = _as_nodes(_visits(edits), PAGE)
+    moves = _moves(steps, ["user"], within_seconds)
     links = moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
     return pages.join(page_rank(links, iterations), "node").select(*PAGE, "in_weight", "score")
 

@@ -21,7 +21,7 @@ def disputed_pages(
     by_people = edits.where(
         names_page() & is_by_person() & has_event_time() & (F.col("type") == "edit")
     )
-    records = by_people.select(*PAGE, "timestamp", "record_id", "user").distinct()
+    records = by_people.select(*PAGE, "timestamp", "record_id", "user")
     overwritten = with_neighbours(records, PAGE, ["timestamp", "record_id"]).where(
         (F.col("next.user") == F.col("previous.user"))
         & (F.col("next.user") != F.col("user"))

@@ -1,41 +1,62 @@
 """The people and programs behind the edits: their pace, their loyalty and their range."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.records import filled, is_by_person, is_filled
-from editpulse.functions.times import has_event_time, utc_date
+from editpulse.functions.times import WINDOW_SECONDS, has_event_time, utc_date
 from editpulse.operators.overlap import closest_groups
 from editpulse.operators.ranking import with_rank
+from editpulse.operators.skew import per_key
 from editpulse.operators.sliding import trailing_counts
 from editpulse.sources.tables import EDITS
 from editpulse.storage.workspace import materialize
 
 
-def account_profiles(edits: DataFrame) -> DataFrame:
-    """Each account's volume, rank and fastest five minutes; a high peak betrays automation."""
-    named = edits.where(is_filled("user") & has_event_time())
+def _peak() -> tuple[Column, Column]:
+    """Aggregates for the greatest `recent_edits` and the time at which it was first reached."""
+    second = F.min_by("timestamp", F.struct(-F.col("recent_edits"), "timestamp"))
+    return F.max("recent_edits").alias("peak_edits"), F.timestamp_seconds(second).alias("peak_at")
+
+
+def _profiles(records: DataFrame) -> DataFrame:
+    in_time = Window.partitionBy("user").orderBy("timestamp")
+    so_far = F.count("*").over(in_time.rangeBetween(Window.unboundedPreceding, 0))
+    expired = F.count("*").over(in_time.rangeBetween(Window.unboundedPreceding, -WINDOW_SECONDS))
+    return (
+        records.distinct()
+        .withColumn("recent_edits", so_far - expired)
+        .groupBy("user")
+        .agg(
+            F.count("*").alias("total_edits"),
+            F.count_if("bot").alias("bot_edits"),
+            F.count_distinct("wiki").alias("wikis"),
+            *_peak(),
+        )
+    )
+
+
+def _profiles_of_hot_accounts(records: DataFrame) -> DataFrame:
+    """Like `_profiles`, but worked out day by day from counts per second."""
     seconds = (
-        named.select("record_id", "user", "timestamp", "bot")
-        .distinct()
+        records.distinct()
         .groupBy("user", "timestamp")
         .agg(F.count("*").alias("edits"), F.count_if("bot").alias("bot_edits"))
     )
-    peak_second = F.min_by("timestamp", F.struct(-F.col("recent_edits"), "timestamp"))
     paces = (
         trailing_counts(seconds, ["user"])
         .groupBy("user")
-        .agg(
-            F.sum("edits").alias("total_edits"),
-            F.sum("bot_edits").alias("bot_edits"),
-            F.max("recent_edits").alias("peak_edits"),
-            F.timestamp_seconds(peak_second).alias("peak_at"),
-        )
+        .agg(F.sum("edits").alias("total_edits"), F.sum("bot_edits").alias("bot_edits"), *_peak())
     )
-    reach = named.groupBy("user").agg(F.count_distinct(filled("wiki")).alias("wikis"))
-    profiles = paces.join(reach, "user").select(
-        "user", "total_edits", "bot_edits", "wikis", "peak_edits", "peak_at"
+    return paces.join(records.groupBy("user").agg(F.count_distinct("wiki").alias("wikis")), "user")
+
+
+def account_profiles(edits: DataFrame) -> DataFrame:
+    """Each account's volume, rank and fastest five minutes; a high peak betrays automation."""
+    records = edits.where(is_filled("user") & has_event_time()).select(
+        "record_id", "user", "timestamp", "bot", filled("wiki").alias("wiki")
     )
+    profiles = per_key(records, ["user"], _profiles, _profiles_of_hot_accounts)
     return with_rank(materialize(profiles, "account-profiles"), "total_edits")
 
 

@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editpulse.functions.records import filled, names_page
-from editpulse.functions.times import DAY, MINUTE, floor_to, has_event_time, timed_within
+from editpulse.functions.records import names_page
+from editpulse.functions.times import timed_within
 from editpulse.operators.ranking import top_per_group
 from editpulse.schemas import PAGE
 from editpulse.sources.tables import EDITS
-from editpulse.storage.parquet import replace_table
-from editpulse.storage.workspace import new_folder
 
 ARTICLE_NAMESPACE = 0
 
@@ -25,82 +23,6 @@ def history_seconds(edits: DataFrame, before: int) -> Column:
     return before - edits.where(F.col("timestamp") > 0).agg(F.min("timestamp")).scalar()
 
 
-def _pauses(edits: DataFrame) -> DataFrame:
-    """A histogram of the pauses between a page's edits: `pauses` of length `gap`, per day.
-
-    Edits are put in order within each day only. Pauses that add up to a day have at most 416
-    lengths, so even the busiest page sends few rows to the task that joins up its days.
-    """
-    seconds = edits.groupBy(*PAGE, "timestamp").count().withColumn("day", floor_to("timestamp", DAY))
-    in_day = Window.partitionBy(*PAGE, "day").orderBy("timestamp")
-    daily = (
-        seconds.withColumn("gap", F.col("timestamp") - F.lag("timestamp").over(in_day))
-        .groupBy(*PAGE, "day", "gap")
-        .agg(
-            F.count("*").alias("pauses"),
-            F.sum("count").alias("edits"),
-            F.min("timestamp").alias("first"),
-            F.max("timestamp").alias("last"),
-        )
-    )
-    earlier_days = (
-        Window.partitionBy(*PAGE).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    )
-    overnight = F.col("first") - F.max("last").over(earlier_days)
-    opens_day = F.col("gap").isNull()
-    return daily.withColumns({"opens_day": opens_day, "gap": F.coalesce("gap", overnight)})
-
-
-def _rhythms(edits: DataFrame) -> DataFrame:
-    page = Window.partitionBy(*PAGE)
-    up_to_gap = page.orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
-    # A page's first edit has no pause before it. Its row, which sorts first, stands in for the
-    # pauses of length 0 between edits of the same second.
-    placed = _pauses(edits).withColumns(
-        {
-            "size": F.sum("edits").over(page) - 1,
-            "zeros": F.sum(F.col("edits") - F.col("pauses")).over(page),
-            "longer": F.sum("pauses").over(up_to_gap) - 1,
-        }
-    )
-
-    def gap_at(position: Column) -> Column:
-        return F.min(F.when(F.col("zeros") + F.col("longer") >= position, F.zeroifnull("gap")))
-
-    middle = (F.col("size") + 1) / 2
-    return placed.groupBy(*PAGE).agg(
-        F.sum("edits").alias("total_edits"),
-        F.count_if("opens_day").alias("active_days"),
-        F.timestamp_seconds(F.min("first")).alias("first_edit"),
-        F.timestamp_seconds(F.max("last")).alias("last_edit"),
-        ((gap_at(F.floor(middle)) + gap_at(F.ceil(middle))) / 2).alias("median_gap_seconds"),
-    )
-
-
-def edit_frequency(edits: DataFrame) -> DataFrame:
-    """Each page's all-time edits, editors, active days, rate and exact median pause.
-
-    The rate is taken over the span of the whole history, so pages can be compared by it.
-    """
-    timed = edits.where(names_page() & has_event_time())
-    editors = timed.groupBy(*PAGE).agg(F.count_distinct(filled("user")).alias("editors"))
-    minutes = timed.agg((F.max("timestamp") - F.min("timestamp")) / MINUTE).scalar()
-    return (
-        _rhythms(timed)
-        .join(editors, list(PAGE))
-        .select(
-            *PAGE,
-            "total_edits",
-            "editors",
-            "active_days",
-            "first_edit",
-            "last_edit",
-            F.try_divide("total_edits", minutes).alias("edits_per_minute"),
-            "median_gap_seconds",
-        )
-    )
-
-
 def top_articles(edits: DataFrame, size: int = 15) -> DataFrame:
     """Each wiki's most edited articles, with their share of all its article edits."""
     articles = edits.where(names_page() & (F.col("namespace") == ARTICLE_NAMESPACE))
@@ -120,12 +42,6 @@ def top_articles(edits: DataFrame, size: int = 15) -> DataFrame:
     )
 
 
-def title_edit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the per-page history view and return it."""
-    frequency = edit_frequency(EDITS.read(spark, data_dir))
-    return replace_table(frequency, new_folder(spark, "page-history"))
-
-
 def top_titles_per_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most edited articles of every wiki over all time."""
     return top_articles(EDITS.read(spark, data_dir))

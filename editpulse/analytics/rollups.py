@@ -25,14 +25,22 @@ def count_cube(edits: DataFrame) -> DataFrame:
     `level` has a bit for each dimension left out, wiki being the highest, which tells these from
     values that really are null.
     """
-    # The sixteenfold expansion starts from counts per account, not from single edits.
     per_user = edits.groupBy(*CUBE_DIMENSIONS, filled("user").alias("user")).count()
-    cube = per_user.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("count").alias("total_edits"),
-        F.count_distinct("user").alias("editors"),
+    # `cube` would shuffle every account once per cell to count it. With an account's counts
+    # gathered first, the sixteenfold expansion stays within the task, and only cells leave it.
+    level = F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS)))))
+    kept = [
+        F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name)).alias(name)
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    ]
+    return (
+        per_user.repartition("user")
+        .withColumn("level", level)
+        .groupBy("user", "level", *kept)
+        .agg(F.sum("count").alias("count"))
+        .groupBy("level", *CUBE_DIMENSIONS)
+        .agg(F.sum("count").alias("total_edits"), F.count("user").alias("editors"))
     )
-    return cube.select("level", *CUBE_DIMENSIONS, "total_edits", "editors")
 
 
 def hourly_activity(edits: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:

@@ -30,8 +30,7 @@ def top_pages_per_window(edits: DataFrame, size: int = 15) -> DataFrame:
 
 def burst_episodes(edits: DataFrame, min_edits: int = 5) -> DataFrame:
     """Each unbroken run of windows in which a page had at least `min_edits`, with its peak."""
-    counts = sliding_counts(edits.where(names_page() & has_event_time()), PAGE)
-    hot = counts.where(F.col("edit_count") >= min_edits)
+    hot = sliding_counts(edits.where(names_page() & has_event_time()), PAGE, min_edits)
     # Within a run, start and position advance in step. A page has at most one row per minute.
     position = F.row_number().over(Window.partitionBy(*PAGE).orderBy("start")).cast("bigint")
     peak_start = F.min_by("start", F.struct(-F.col("edit_count"), "start"))

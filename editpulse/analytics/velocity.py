@@ -1,6 +1,6 @@
 """How fast a page is being edited now, compared with how fast it usually is."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.analytics.history import history_seconds, page_history
@@ -14,9 +14,10 @@ from editpulse.functions.times import (
     has_event_time,
     timed_within,
 )
-from editpulse.operators.joins import hot_keys, lookup, prefilter
+from editpulse.operators.joins import lookup, prefilter
 from editpulse.operators.ordering import least_of, total_of, with_preceding
 from editpulse.operators.ranking import with_rank
+from editpulse.operators.skew import per_key
 from editpulse.operators.sliding import trailing_counts
 from editpulse.operators.spans import span_of
 from editpulse.schemas import PAGE
@@ -53,36 +54,57 @@ def trending_now(records: DataFrame, edits: DataFrame, now: int) -> DataFrame:
     )
 
 
-def velocity_at_each_edit(edits: DataFrame) -> DataFrame:
-    """For every record, its page's last five minutes against the page's life until then.
+def _with_past(records: DataFrame) -> DataFrame:
+    """Each record once, with its page's `edits_so_far`, `earlier_edits` and `first_second`."""
+    in_time = Window.partitionBy(*PAGE).orderBy("timestamp")
+    until_now = in_time.rangeBetween(Window.unboundedPreceding, 0)
+    until_window = in_time.rangeBetween(Window.unboundedPreceding, -WINDOW_SECONDS)
+    return records.distinct().withColumns(
+        {
+            "edits_so_far": F.count("*").over(until_now),
+            "earlier_edits": F.count("*").over(until_window),
+            "first_second": F.min("timestamp").over(until_now),
+        }
+    )
 
-    Nothing that happened later enters a row, so the rows can serve as training examples.
-    """
-    timed = edits.where(names_page() & has_event_time())
-    records = timed.select("record_id", *PAGE, "timestamp").distinct()
+
+def _with_past_of_hot_page(records: DataFrame) -> DataFrame:
+    """Like `_with_past`, but worked out day by day from counts per second and then joined back."""
+    records = materialize(records.distinct(), "hot-records")
     seconds = records.groupBy(*PAGE, "timestamp").agg(F.count("*").alias("edits"))
     known = with_preceding(
         trailing_counts(seconds, PAGE),
         PAGE,
         ["timestamp"],
         edits_before=total_of("edits"),
-        first_second=least_of("timestamp"),
+        first_before=least_of("timestamp"),
     )
-
-    all_edits = F.col("edits_before") + F.col("edits")
-    earlier = all_edits - F.col("recent_edits")
-    usual_rate = all_edits / (F.col("timestamp") - F.col("first_second"))
-    velocities = known.select(
+    edits_so_far = F.col("edits_before") + F.col("edits")
+    past = known.select(
         *PAGE,
         "timestamp",
-        event_time().alias("event_time"),
-        "recent_edits",
-        earlier.alias("earlier_edits"),
-        F.when(earlier > 0, F.col("recent_edits") / WINDOW_SECONDS / usual_rate).alias("ratio"),
+        edits_so_far.alias("edits_so_far"),
+        (edits_so_far - F.col("recent_edits")).alias("earlier_edits"),
+        F.least("first_before", "timestamp").alias("first_second"),
     )
-    page_second = [*PAGE, "timestamp"]
-    return lookup(records, velocities, page_second, hot=hot_keys(timed, page_second)).select(
-        "record_id", *PAGE, "event_time", "recent_edits", "earlier_edits", "ratio"
+    return lookup(records, past, [*PAGE, "timestamp"])
+
+
+def velocity_at_each_edit(edits: DataFrame) -> DataFrame:
+    """For every record, its page's last five minutes against the page's life until then.
+
+    Nothing that happened later enters a row, so alert rules can be tried out on these rows.
+    """
+    records = edits.where(names_page() & has_event_time()).select("record_id", *PAGE, "timestamp")
+    recent = F.col("edits_so_far") - F.col("earlier_edits")
+    usual_rate = F.col("edits_so_far") / (F.col("timestamp") - F.col("first_second"))
+    return per_key(records, PAGE, _with_past, _with_past_of_hot_page).select(
+        "record_id",
+        *PAGE,
+        event_time().alias("event_time"),
+        recent.alias("recent_edits"),
+        "earlier_edits",
+        F.when(F.col("earlier_edits") > 0, recent / WINDOW_SECONDS / usual_rate).alias("ratio"),
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from editpulse.analytics.history import edit_frequency
+from editpulse.analytics.frequency import edit_frequency
 from editpulse.cli.options import (
     EDITS,
     EPOCHS,

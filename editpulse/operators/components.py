@@ -60,7 +60,9 @@ def connected_components(links: DataFrame, block_size: int = LINKS_PER_BLOCK) ->
     contract = _block_contraction(block_size)
     levels = []
     while True:
-        stars = links.select("a", "b").mapInArrow(contract, "node bigint, root bigint")
+        # A task that is run again must form the same blocks, as others may have used its output.
+        in_order = links.select("a", "b").sortWithinPartitions("a", "b")
+        stars = in_order.mapInArrow(contract, "node bigint, root bigint")
         # A node has at most one root per block, however many links it has.
         roots = stars.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots"))
         level = materialize(roots.withColumn("component", F.get("roots", 0)), "contraction")

@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.operators.skew import hot_key_condition, shuffle_partitions
+
 # At eight bytes a key, this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# A key is hot if it holds more than one in this many rows, so there are fewer than this many.
-HOT_ONE_IN = 50
-SAMPLE_FRACTION = 0.01
-
 
 def prefilter(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_KEYS
@@ -28,33 +26,17 @@ def prefilter(
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that a sample shows to be hot. A wrong guess costs only time."""
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    leaders = dict(counts.limit(HOT_ONE_IN).collect())
-    total = leaders.pop(None, 0)
-    return [key for key, count in leaders.items() if count * HOT_ONE_IN > total]
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: list[int] | None = None,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join distinct `rows` to a `table` of any size that has one row per key.
 
     The rows of a hot key are salted over all shuffle partitions, and only that key's row of the
-    table is copied to each. Unless `hot` is given, `rows` is read once more to find these keys.
+    table is copied to each. `rows` is read once more to find these keys.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if not hot:
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
         return rows.join(table, list(keys), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several salts per partition, because the salted keys are hashed and will not fall evenly.
-    salts = F.when(F.xxhash64(*keys).isin(hot), 8 * partitions).otherwise(1)
+    salts = F.when(is_hot, 8 * shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

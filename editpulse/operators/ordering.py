@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editpulse.operators.skew import per_key
 from editpulse.storage.workspace import materialize
 
 SLICE = "_slice"
@@ -26,36 +27,44 @@ def evenly_sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add structs `previous` and `next`: the adjacent rows of the same key, null at its ends.
+    """The distinct rows, with structs `previous` and `next`: the adjacent ones of the same key.
 
-    Keys must not be null, and `order` must tell all rows of a key apart.
+    These are null at a key's ends. Keys must not be null, and `order` must tell all distinct rows
+    of a key apart. Only hot keys are cut into slices.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    key, item = F.struct(*keys), F.struct(*order, *others)
-    sliced = evenly_sliced(rows, [*keys, *order])
+    item = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
 
-    # One row per shuffle partition, whatever the size of the data.
-    entry = F.struct(key.alias("key"), item.alias("item"))
+    def within(distinct: DataFrame, *groups: str) -> DataFrame:
+        in_order = Window.partitionBy(*groups).orderBy(*order)
+        return distinct.withColumns(
+            {"previous": F.lag(item).over(in_order), "next": F.lead(item).over(in_order)}
+        )
+
+    def or_across_cut(neighbour: str, seam: str) -> Column:
+        same_key = F.col(f"{seam}.key") == F.struct(*keys)
+        return F.coalesce(neighbour, F.when(same_key, F.col(f"{seam}.item"))).alias(neighbour)
+
+    def across_slices(hot: DataFrame) -> DataFrame:
+        sliced = evenly_sliced(hot.distinct(), [*keys, *order])
+        seams = _seams(sliced, F.struct(F.struct(*keys).alias("key"), item.alias("item")))
+        local = within(sliced, *keys, SLICE).join(F.broadcast(seams), SLICE)
+        return local.select(
+            *rows.columns, or_across_cut("previous", "_before"), or_across_cut("next", "_after")
+        )
+
+    return per_key(rows, keys, lambda ordinary: within(ordinary.distinct(), *keys), across_slices)
+
+
+def _seams(sliced: DataFrame, entry: Column) -> DataFrame:
+    """The entries just `_before` and `_after` each slice: one row per shuffle partition at most."""
     ends = sliced.groupBy(SLICE).agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
     across = Window.orderBy(SLICE)
-    seams = ends.select(
+    return ends.select(
         SLICE,
         F.lag("last").over(across).alias("_before"),
         F.lead("first").over(across).alias("_after"),
     )
 
-    def or_across_cut(neighbour: str, seam: str) -> Column:
-        same_key = F.col(f"{seam}.key") == key
-        return F.coalesce(neighbour, F.when(same_key, F.col(f"{seam}.item"))).alias(neighbour)
-
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    local = sliced.withColumns(
-        {"previous": F.lag(item).over(within), "next": F.lead(item).over(within)}
-    )
-    return local.join(F.broadcast(seams), SLICE).select(
-        *rows.columns, or_across_cut("previous", "_before"), or_across_cut("next", "_after")
-    )
-
 
 class Fold(NamedTuple):
     """An aggregate of `value` whose results for two stretches of rows can be combined."""

@@ -21,7 +21,7 @@ LINKS_PER_PART = 500_000
 
 
 def _transitions(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    sources = nodes.select(F.col("node").alias("source"), "out_weight", F.col("parts").alias("cuts"))
+    sources = nodes.select("node", "out_weight", "parts").toDF("source", "out_weight", "cuts")
     targets = nodes.select(F.col("node").alias("target"), "parts")
     return (
         links.join(sources, "source")
@@ -36,19 +36,26 @@ def _transitions(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _flow(wave: DataFrame, transitions: DataFrame) -> DataFrame:
-    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    sources = wave.select(F.col("node").alias("source"), each_part, "mass")
-    arrived = transitions.join(sources, ["source", "part"]).groupBy("node", "parts")
-    return arrived.agg(F.sum(F.col("share") * F.col("mass")).alias("mass"))
+def _flow(wave: DataFrame, transitions: DataFrame, has_hubs: bool) -> DataFrame:
+    """The next wave. Without hubs to cut, it stays partitioned as the next join needs it."""
+    sources, keys = wave.select(F.col("node").alias("source"), "parts", "mass"), ["source"]
+    if has_hubs:
+        each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        sources, keys = sources.withColumn("part", each_part), ["source", "part"]
+    # A wave has one short row per key, so hashing it saves sorting the links in every step.
+    arrived = transitions.join(sources.drop("parts").hint("shuffle_hash"), keys)
+    return arrived.groupBy("node").agg(
+        F.max("parts").alias("parts"), F.sum(F.col("share") * F.col("mass")).alias("mass")
+    )
 
 
 def _waves(nodes: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
+    has_hubs = not nodes.where(F.col("parts") > 1).isEmpty()
     stored = [nodes.select("node", "parts", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))]
     for done in range(0, steps, STEPS_PER_QUERY):
         wave, batch = stored[-1].where(F.col("step") == done), []
         for step in range(done + 1, min(done + STEPS_PER_QUERY, steps) + 1):
-            wave = _flow(wave, transitions)
+            wave = _flow(wave, transitions, has_hubs)
             batch.append(wave.withColumn("step", F.lit(step)))
         stored.append(materialize(reduce(DataFrame.union, batch), "waves"))
     return reduce(DataFrame.union, stored)

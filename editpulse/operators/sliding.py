@@ -37,11 +37,20 @@ def into_windows(placed: DataFrame) -> DataFrame:
     return placed.withColumn("start", F.explode(starts_in_hour))
 
 
-def sliding_counts(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count rows by `timestamp` per key and live window: `keys`, `start`, `edit_count`."""
+def sliding_counts(edits: DataFrame, keys: Sequence[str], at_least: int = 1) -> DataFrame:
+    """Count rows by `timestamp` per key and live window: `keys`, `start`, `edit_count`.
+
+    Only windows with `at_least` that many rows are returned.
+    """
     panes = edits.groupBy(*keys, floor_to("timestamp", SLIDE_SECONDS).alias("minute")).count()
-    windows = into_windows(by_hour(panes, keys)).groupBy(*keys, SLICE, "start")
-    return windows.agg(F.sum("count").alias("edit_count")).drop(SLICE)
+    placed = by_hour(panes, keys)
+    if at_least > 1:
+        # An hour that falls short as a whole need not be copied into windows.
+        in_hour = F.sum("count").over(Window.partitionBy(*keys, SLICE))
+        placed = placed.withColumn("in_hour", in_hour).where(F.col("in_hour") >= at_least)
+    windows = into_windows(placed).groupBy(*keys, SLICE, "start")
+    counts = windows.agg(F.sum("count").alias("edit_count")).drop(SLICE)
+    return counts.where(F.col("edit_count") >= at_least)
 
 
 def trailing_counts(seconds: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructType
 
 from editpulse.operators.preview import log_largest
 from editpulse.schemas import edit_fields
+from editpulse.session import overridden, run_together, unset_among
 from editpulse.sources.raw_history import folder_date, read_raw_history, restore_folders
 from editpulse.sources.tables import RAW_FILES
 from editpulse.storage.parquet import read_table, replace_table
@@ -30,6 +31,9 @@ VIEWS = {
 PREVIEWED_VIEWS = ("domain_counts", "type_counts", "bot_counts")
 PREVIEW_ROWS = 10
 
+# Parsing JSON is slow next to opening a file, so tasks are filled by bytes more than by files.
+RAW_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def count_by(edits: DataFrame, *keys: str) -> DataFrame:
     """`total_edits` per group; null and '' are groups like any other."""
@@ -52,16 +56,20 @@ def write_views(edits: DataFrame, output: str) -> int:
     The edits are read once, into their finest counts; each view is a roll-up of those.
     """
     finest = materialize(count_by(edits, *DIMENSIONS), "finest-counts")
-    for view, keys in VIEWS.items():
-        counts = finest.groupBy(*keys).agg(F.sum("total_edits").alias("total_edits"))
+
+    def write(view: str) -> None:
+        counts = finest.groupBy(*VIEWS[view]).agg(F.sum("total_edits").alias("total_edits"))
         replace_table(counts, f"{output}/{view}")
+
+    run_together(edits.sparkSession, write, VIEWS)
     return finest.agg(F.sum("total_edits")).first()[0] or 0
 
 
 def run_batch_layer(spark: SparkSession, history: str, output: str) -> int:
     """Recount the raw history under `history` into the views; return the records read."""
     started = time.perf_counter()
-    records = write_views(read_raw_history(spark, history, DIMENSIONS), output)
+    with overridden(spark, unset_among(spark, RAW_SCAN_SETTINGS)):
+        records = write_views(read_raw_history(spark, history, DIMENSIONS), output)
     seconds = time.perf_counter() - started
     for view in PREVIEWED_VIEWS:
         log_largest(log, view, read_view(spark, output, view), "total_edits", PREVIEW_ROWS)

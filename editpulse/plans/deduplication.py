@@ -3,32 +3,54 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.times import arrival_date
+from editpulse.operators.skew import per_key
 from editpulse.schemas import EDIT_FIELDS
 from editpulse.sources.tables import EDITS
 from editpulse.storage.parquet import replace_table
 from editpulse.storage.workspace import new_folder
 
+# The time comes first because it alone settles nearly every comparison in a sort.
+EVENT = ("timestamp", *[name for name in EDIT_FIELDS if name != "timestamp"])
+
 
 def _is_unreadable() -> Column:
     return reduce(and_, [F.col(name).isNull() for name in EDIT_FIELDS])
 
 
+def _events(rows: DataFrame, copies: Column, sends: Column) -> DataFrame:
+    first = F.min(F.struct("arrived_at", "record_id")).alias("first")
+    return (
+        rows.groupBy(*EVENT)
+        .agg(first, copies.alias("copies"), sends.cast("bigint").alias("sends"))
+        .select("first.record_id", *EDIT_FIELDS, "first.arrived_at", "copies", "sends")
+        .withColumn("arrival_date", arrival_date())
+    )
+
+
+def _by_sorting(edits: DataFrame) -> DataFrame:
+    send = F.dense_rank().over(Window.partitionBy(*EVENT).orderBy("record_id"))
+    return _events(edits.withColumn("send", send), F.count("*"), F.max("send"))
+
+
+def _by_counting(edits: DataFrame) -> DataFrame:
+    sends = edits.groupBy(*EVENT, "arrived_at", "record_id").count()
+    return _events(sends, F.sum("count"), F.count("*")).hint("rebalance", "arrival_date")
+
+
 def distinct_events(edits: DataFrame) -> DataFrame:
     """The first copy of each event, with its number of rows (`copies`) and of ids (`sends`).
 
     An edit record carries no event id, so rows that agree in all eight fields are one event.
+
+    Copies share their `timestamp`. One shuffle into ranges of time therefore brings them together
+    and also leaves each task with few values of `arrival_date`. Timestamps too frequent for one
+    task, as the stand-in 0 can be, are counted on the map side instead.
     """
-    sends = edits.groupBy(*EDIT_FIELDS, "arrived_at", "record_id").count()
-    events = sends.groupBy(*EDIT_FIELDS).agg(
-        F.min(F.struct("arrived_at", "record_id")).alias("first"),
-        F.sum("count").alias("copies"),
-        F.count("*").alias("sends"),
-    )
-    return events.select("first.record_id", *EDIT_FIELDS, "first.arrived_at", "copies", "sends")
+    return per_key(edits, ["timestamp"], _by_sorting, _by_counting, in_ranges=True)
 
 
 def deduplicate(edits: DataFrame, output: str, quarantine: str) -> DataFrame:
@@ -38,7 +60,7 @@ def deduplicate(edits: DataFrame, output: str, quarantine: str) -> DataFrame:
     """
     replace_table(edits.where(_is_unreadable()).hint("rebalance"), quarantine)
     events = distinct_events(edits.where(~_is_unreadable()))
-    return replace_table(events.withColumn("arrival_date", arrival_date()), output, "arrival_date")
+    return replace_table(events, output, "arrival_date", regroup=False)
 
 
 def history_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

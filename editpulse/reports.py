@@ -8,6 +8,7 @@ from editpulse.analytics import (
     attention,
     disputes,
     editors,
+    frequency,
     history,
     renames,
     rollups,
@@ -109,7 +110,7 @@ _ALL = (
     editors.editor_peak_velocity,
     editors.editor_retention_cohorts,
     editors.wiki_editor_overlap,
-    history.title_edit_frequency,
+    frequency.title_edit_frequency,
     history.top_titles_per_wiki,
     renames.title_rename_chains,
     rollups.edit_count_cube,

@@ -1,10 +1,15 @@
 """Spark session set-up for the command line and for applications without a session of their own."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+
 # Applied only where the deployment has not chosen a value. No result depends on them.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,3 +48,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, job: Callable[[Item], object], items: Iterable[Item]) -> None:
+    """Run `job` for each of a few items at once, so that small jobs need not wait in line."""
+    with ThreadPoolExecutor() as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    for outcome in started:
+        outcome.result()

@@ -25,9 +25,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns)
 
 
-def replace_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
-    """Make `rows` the whole content of the table at `path` and return a reader of it."""
-    _overwrite(rows, path, partition, "static")
+def replace_table(
+    rows: DataFrame, path: str, partition: str | None = None, regroup: bool = True
+) -> DataFrame:
+    """Make `rows` the whole content of the table at `path` and return a reader of it.
+
+    Switch `regroup` off to save a shuffle where each task holds only a few partitions already.
+    """
+    _overwrite(rows, path, partition, "static", regroup)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -54,9 +59,11 @@ def merge_into_partitions(
         replace_partitions(merge(candidates), path, partition)
 
 
-def _overwrite(rows: DataFrame, path: str, partition: str | None, mode: str) -> None:
+def _overwrite(
+    rows: DataFrame, path: str, partition: str | None, mode: str, regroup: bool = True
+) -> None:
     settings = {}
-    if partition:
+    if partition and regroup:
         # Gathers a small partition into one file and spreads a large one over many tasks.
         rows = rows.hint("rebalance", partition)
         # Creating a folder takes as long however little goes in, so small ones need all cores too.

@@ -62,6 +62,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def crowded_edits() -> list[dict]:
+    """The awkward edits, swamped by copies of one row and by ever new ids for one event."""
+    resent = [history_row(7, arrived=number % 5, title="A", user="Bo") for number in range(400)]
+    return awkward_tables()["edits"] + [history_row(-40, title="B")] * 600 + resent * 2
+
+
 def _seconds(chance: random.Random, last: int, count: int) -> list[int]:
     """Rising times that end at `last`, apart by pauses on and beside the jobs' limits."""
     seconds = [last]

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from editpulse.operators import skew
 from editpulse.schemas import FEED_LINE
-from editpulse.session import build_session
+from editpulse.session import build_session, overridden
 from editpulse.streaming.runner import StreamSettings
 from tests.awkward_data import awkward_tables
 from tests.support import Inbox, write_data_folder
@@ -77,6 +78,19 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Treat a tiny input like a large one: it stays split, and its dominant keys count as hot."""
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 1)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, settings):
+        yield
+
+
 @pytest.fixture
 def job_log(caplog):
     caplog.set_level(logging.INFO, logger="editpulse")

@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 import pytest
 
 from editpulse.analytics.attention import attention_scores, daily_stories
-from editpulse.session import overridden
 from tests import brute_force
 from tests.awkward_data import awkward_tables
 from tests.support import dicts, history, history_row, tuples
@@ -27,9 +26,8 @@ def wandering_editors() -> list[dict]:
 
 
 @pytest.fixture(params=["wandering", "awkward"])
-def rows(spark, request):
-    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield wandering_editors() if request.param == "wandering" else awkward_tables()["edits"]
+def rows(as_if_large, request):
+    return wandering_editors() if request.param == "wandering" else awkward_tables()["edits"]
 
 
 def visits_by_user(rows):

@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from editpulse.operators import joins, ordering, ranking, sliding
+from editpulse.operators import joins, ordering, ranking, skew, sliding
 from editpulse.operators.chains import follow_chains
 from editpulse.operators.components import connected_components
+from editpulse.operators.numbering import unique_number
 from editpulse.operators.overlap import closest_groups
 from editpulse.operators.pagerank import page_rank
 from editpulse.session import overridden
@@ -33,15 +34,40 @@ def skewed_key(chance):
     return "hot" if chance.random() < 0.6 else f"key-{chance.randrange(30)}"
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_only_a_hot_key_gets_the_plan_for_hot_keys(spark, hot_key, in_ranges):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 100 + 1)
+
+    def plan(name):
+        return lambda rows: rows.groupBy("key").count().withColumn("plan", F.lit(name))
+
+    rows = spark.range(60_000).select(key.alias("key"))
+    counts = skew.per_key(rows, ["key"], plan("ordinary"), plan("hot"), in_ranges)
+    ordinary = [(number, 400, "ordinary") for number in range(1, 101)]
+    assert tuples(counts) == [(hot_key, 20_000, "hot"), *ordinary]
+
+
+def test_no_key_is_hot_in_an_even_a_small_or_an_empty_table(spark):
+    tables = [spark.range(60_000), spark.range(100).selectExpr("0 AS id"), spark.range(0)]
+    assert all(skew.hot_key_condition(rows, ["id"]) is None for rows in tables)
+
+
+def test_keys_whose_hashes_clash_still_get_different_numbers(spark):
+    keys = table_of(spark, "wiki string, title string", [("en", str(n)) for n in range(500)])
+    assert keys.select(unique_number(keys, bits=13)).distinct().count() == 500
+
+
 def test_a_hot_key_is_cut_into_several_slices(spark, chance):
     rows = table_of(spark, "key string, n int", [(skewed_key(chance), n) for n in range(800)])
     sizes = ordering.evenly_sliced(rows, ["key", "n"]).groupBy(ordering.SLICE).count()
     assert max(tuples(sizes, "count")) < (200,)
 
 
-def test_neighbours_are_found_across_slices(spark, chance):
+def test_neighbours_are_found_across_slices(spark, as_if_large, chance):
     rows = [(skewed_key(chance), n) for n in range(400)]
-    found = ordering.with_neighbours(table_of(spark, "key string, n int", rows), ["key"], ["n"])
+    repeated = table_of(spark, "key string, n int", rows + rows[:50])
+    found = ordering.with_neighbours(repeated, ["key"], ["n"])
 
     expected = []
     for key, group in itertools.groupby(sorted(rows), lambda row: row[0]):
@@ -79,12 +105,14 @@ def test_numbering_is_unbroken_across_partitions(spark, chance):
     assert tuples(ranked, "rank", "v") == list(enumerate(sorted(values, reverse=True), 1))
 
 
-def test_sliding_counts_cross_hours_and_days(spark, chance):
-    keys = chance.choices(["a", "", None], k=300)
+@pytest.mark.parametrize("at_least", [1, 9])
+def test_sliding_counts_cross_hours_and_days(spark, chance, at_least):
+    keys = chance.choices(["a", "", None], k=300) + ["rare"]
     rows = [(key, ORIGIN + chance.randint(-4000, 400)) for key in keys]
-    counts = sliding.sliding_counts(table_of(spark, "key string, timestamp bigint", rows), ["key"])
-    expected = Counter((key, start) for key, t in rows for start in brute_force.window_starts(t))
-    assert tuples(counts) == in_order((*key, count) for key, count in expected.items())
+    edits = table_of(spark, "key string, timestamp bigint", rows)
+    counts = Counter((key, start) for key, t in rows for start in brute_force.window_starts(t))
+    expected = [(*key, count) for key, count in counts.items() if count >= at_least]
+    assert tuples(sliding.sliding_counts(edits, ["key"], at_least)) == in_order(expected)
 
 
 def test_trailing_counts_cross_midnight(spark, chance):

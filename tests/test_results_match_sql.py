@@ -4,10 +4,19 @@ import pytest
 
 from editpulse import sql_checks
 from editpulse.reports import REPORTS
-from tests.support import assert_same_rows, query_folder
+from tests.awkward_data import crowded_edits
+from tests.support import assert_same_rows, query_folder, write_data_folder
 
 WITHOUT_SQL = sorted(REPORTS.keys() - set(sql_checks.names()))
 
+WITH_HOT_KEY_PLANS = [
+    "back_and_forth_edits",
+    "editor_peak_velocity",
+    "history_deduplicate",
+    "title_edit_frequency",
+    "title_velocity_at_each_edit",
+]
+
 
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", sql_checks.names())
@@ -18,6 +27,13 @@ def test_report_matches_its_statement(spark, request, name, data):
     assert_same_rows(REPORTS[name](spark, data_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("name", WITH_HOT_KEY_PLANS)
+def test_the_plan_for_hot_keys_matches_the_statement_too(spark, as_if_large, tmp_path, name):
+    data_dir = write_data_folder(tmp_path, edits=crowded_edits())
+    expected = query_folder(data_dir, sql_checks.statement(name))
+    assert_same_rows(REPORTS[name](spark, data_dir).toArrow(), expected)
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_reports_are_empty_over_empty_tables(spark, empty_data, name):
     assert REPORTS[name](spark, empty_data).collect() == []
