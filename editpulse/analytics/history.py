@@ -12,15 +12,20 @@ from editpulse.sources.tables import EDITS
 ARTICLE_NAMESPACE = 0
 
 
-def page_history(edits: DataFrame, before: int) -> DataFrame:
+def as_tally(edits: DataFrame) -> DataFrame:
+    """Edits as a *tally*: rows that stand for a number of `edits` of a page from `timestamp` on."""
+    return edits.select(*PAGE, "timestamp", F.lit(1).alias("edits"))
+
+
+def page_history(tally: DataFrame, before: int) -> DataFrame:
     """Each page's `history_edits`: those timed before an epoch second."""
-    earlier = edits.where(names_page() & timed_within(1, before))
-    return earlier.groupBy(*PAGE).agg(F.count("*").alias("history_edits"))
+    earlier = tally.where(names_page() & timed_within(1, before))
+    return earlier.groupBy(*PAGE).agg(F.sum("edits").alias("history_edits"))
 
 
-def history_seconds(edits: DataFrame, before: int) -> Column:
+def history_seconds(tally: DataFrame, before: int) -> Column:
     """The length of the history from its first timed edit to an epoch second."""
-    return before - edits.where(F.col("timestamp") > 0).agg(F.min("timestamp")).scalar()
+    return before - tally.where(F.col("timestamp") > 0).agg(F.min("timestamp")).scalar()
 
 
 def top_articles(edits: DataFrame, size: int = 15) -> DataFrame:

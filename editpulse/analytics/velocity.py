@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editpulse.analytics.history import history_seconds, page_history
+from editpulse.analytics.history import as_tally, history_seconds, page_history
 from editpulse.functions.records import names_page
 from editpulse.functions.times import (
     DAY,
@@ -26,19 +26,19 @@ from editpulse.sources.tables import EDITS, STREAM_RECORDS
 from editpulse.storage.workspace import materialize
 
 
-def trending_now(records: DataFrame, edits: DataFrame, now: int) -> DataFrame:
+def trending_now(records: DataFrame, tally: DataFrame, now: int) -> DataFrame:
     """The pages edited in the five minutes before the epoch second `now`, ranked by edits.
 
-    `velocity` comes from the stream and `history_rate` from all earlier history, both in edits
-    per minute. Their `ratio` is null for a page without history.
+    `velocity` comes from the stream and `history_rate` from the tally of all earlier history, both
+    in edits per minute. Their `ratio` is null for a page without history.
     """
     since = now - WINDOW_SECONDS
     live = decode(records, *PAGE, "timestamp").where(names_page() & timed_within(since, now))
     recent = materialize(live.groupBy(*PAGE).agg(F.count("*").alias("recent_edits")), "recent")
-    history = page_history(prefilter(edits, recent, PAGE), since)
+    history = page_history(prefilter(tally, recent, PAGE), since)
 
     velocity = F.col("recent_edits") / (WINDOW_SECONDS / MINUTE)
-    rate = F.try_divide("history_edits", history_seconds(edits, since) / MINUTE)
+    rate = F.try_divide("history_edits", history_seconds(tally, since) / MINUTE)
     return (
         with_rank(recent, "recent_edits")
         .join(history, list(PAGE), "left")
@@ -137,7 +137,8 @@ def decayed_heat(
 def trending_titles_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of the stream's last five whole minutes, against their long-term rate."""
     records = STREAM_RECORDS.read(spark, data_dir)
-    return trending_now(records, EDITS.read(spark, data_dir), span_of(records).last_minute)
+    tally = as_tally(EDITS.read(spark, data_dir))
+    return trending_now(records, tally, span_of(records).last_minute)
 
 
 def title_velocity_at_each_edit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,34 +6,49 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from editpulse.cli.options import (
+    EDITS,
     EPOCHS,
     FEED,
     HISTORY,
     OUTPUT,
+    PAGE_VIEW,
     QUARANTINE,
+    RETAINED,
     SERVICE,
     STREAM,
     VIEWS,
     Commands,
     Option,
+    edits_of,
     feed_of,
     location,
     pairs,
+    retained_records_of,
     serve,
     stream_of,
 )
 from editpulse.functions.display import DASHBOARD_ZONE
+from editpulse.functions.times import WINDOW_SECONDS
+from editpulse.operators.spans import span_of
 from editpulse.plans.batch_views import run_batch_layer
 from editpulse.plans.end_to_end import Deployment
 from editpulse.serving.catalog import register_tables
 from editpulse.serving.snapshot import publish_dashboard
+from editpulse.serving.trending import page_view, trending_pages
 from editpulse.sources.stream import STARTING_POSITIONS
+from editpulse.sources.typed_history import arrived_within
+from editpulse.storage.parquet import replace_table
 from editpulse.streaming.ingestion import publish_feed
 from editpulse.streaming.landing import land_records
+from editpulse.streaming.recording import record_history
 from editpulse.streaming.speed_layer import run_speed_layer
 
 commands = Commands()
 
+MAX_LEAD = Option(
+    "--max-lead", type=int, metavar="SECONDS", help="ignore edits timed this far after arrival"
+)
+
 
 @commands.taking(
     *FEED,
@@ -53,6 +68,12 @@ def land(spark: SparkSession, args: Namespace) -> None:
     serve(args, partial(land_records, stream_of(spark, args).read(), args.history, args.quarantine))
 
 
+@commands.taking(*STREAM, EDITS, *SERVICE)
+def record(spark: SparkSession, args: Namespace) -> None:
+    """Append the stream's records to the typed history, by date of arrival."""
+    serve(args, partial(record_history, stream_of(spark, args).read(), args.edits))
+
+
 @commands.taking(HISTORY, VIEWS)
 def batch(spark: SparkSession, args: Namespace) -> None:
     """Recount the raw history into the four all-time views."""
@@ -63,7 +84,7 @@ def batch(spark: SparkSession, args: Namespace) -> None:
     *STREAM,
     EPOCHS,
     Option("--start", choices=STARTING_POSITIONS, default="latest", help="on the first start"),
-    Option("--max-lead", type=int, metavar="SECONDS", help="ignore edits timed further ahead"),
+    MAX_LEAD,
     *SERVICE,
 )
 def speed(spark: SparkSession, args: Namespace) -> None:
@@ -90,6 +111,24 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     publish_dashboard(spark, args.views, args.epochs, args.output, args.epoch, args.zone)
 
 
+@commands.taking(
+    RETAINED,
+    EDITS,
+    PAGE_VIEW,
+    OUTPUT,
+    Option("--now", type=int, metavar="SECOND", help="Unix time; by default the newest minute"),
+    MAX_LEAD,
+)
+def trending(spark: SparkSession, args: Namespace) -> None:
+    """Rank the pages of the last five minutes and compare each with its long-term rate."""
+    records = retained_records_of(spark, args)
+    now = span_of(records).last_minute if args.now is None else args.now
+    if args.max_lead is not None:
+        records = arrived_within(records, now - WINDOW_SECONDS - args.max_lead)
+    view = page_view(spark, args.page_view)
+    replace_table(trending_pages(records, edits_of(spark, args), view, now), args.output)
+
+
 @commands.taking(*FEED, location("--root", "folder under which all layers are kept"))
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Carry new feed lines through every layer, and check that no record was lost."""

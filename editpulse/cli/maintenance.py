@@ -11,11 +11,13 @@ from editpulse.cli.options import (
     EPOCHS,
     HISTORY,
     OUTPUT,
+    PAGE_VIEW,
     QUARANTINE,
+    RETAINED,
     Commands,
     Option,
     edits_of,
-    location,
+    retained_records_of,
 )
 from editpulse.estimates.distinct import store_daily_editors
 from editpulse.estimates.known_pages import known_pages_table, store_known_pages
@@ -23,9 +25,10 @@ from editpulse.estimates.page_counts import store_page_counts
 from editpulse.functions.times import midnight_of
 from editpulse.plans import backfill, batch_views, compaction, deduplication, incremental
 from editpulse.plans.restatement import publish_daily_counts, restate_late_days
-from editpulse.schemas import STREAM_RECORD
+from editpulse.quality.live_counts import miscounted_windows
 from editpulse.serving.current_counts import upsert_counts
-from editpulse.sources.epochs import read_epoch, read_epochs
+from editpulse.serving.trending import advance_page_view, page_view
+from editpulse.sources.epochs import last_counts, read_epoch, read_epochs
 from editpulse.sources.raw_history import read_raw_files
 from editpulse.storage.parquet import replace_table
 from editpulse.streaming.spike_alerts import store_baseline
@@ -83,14 +86,14 @@ def backfill_windows(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.taking(
-    location("--stream", "folder of retained stream records"),
+    RETAINED,
     EPOCHS,
     Option("--only", type=int, nargs="+", metavar="EPOCH", help="by default all with rows"),
     Option("--first-minute", type=int, metavar="SECOND", help="Unix time at which epoch 0 began"),
 )
 def rebuild_epochs(spark: SparkSession, args: Namespace) -> None:
     """Rebuild lost epoch folders from the retained stream."""
-    records = spark.read.schema(STREAM_RECORD).parquet(args.stream)
+    records = retained_records_of(spark, args)
     backfill.rebuild_epochs(records, args.epochs, args.only, args.first_minute)
 
 
@@ -103,6 +106,20 @@ def fold_epochs(spark: SparkSession, args: Namespace) -> None:
         upsert_counts(read_epoch(spark, args.epochs, args.epoch), args.output)
 
 
+@commands.taking(EPOCHS, EDITS, OUTPUT)
+def check_live(spark: SparkSession, args: Namespace) -> None:
+    """List the windows whose live count differs from a recount of the typed history."""
+    live = last_counts(read_epochs(spark, args.epochs))
+    replace_table(miscounted_windows(live, edits_of(spark, args)), args.output)
+
+
+@commands.taking(EDITS, _day("--before", "the first UTC date of arrival to leave out"), PAGE_VIEW)
+def condense_pages(spark: SparkSession, args: Namespace) -> None:
+    """Add the days not yet in the page view, which keeps the trending command fast."""
+    view = page_view(spark, args.page_view)
+    advance_page_view(view, edits_of(spark, args), midnight_of(args.before))
+
+
 @commands.taking(EDITS, OUTPUT)
 def page_history(spark: SparkSession, args: Namespace) -> None:
     """Store each page's all-time edit count, rate and typical pause."""

@@ -6,9 +6,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.schemas import HISTORY_ROW
+from editpulse.schemas import STREAM_RECORD
 from editpulse.sources.feed import read_feed
 from editpulse.sources.stream import BROKERS, StreamSource
+from editpulse.sources.typed_history import read_history
 from editpulse.streaming.runner import EPOCH_SECONDS, StreamSettings, supervise
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -68,7 +69,9 @@ EDITS = location("--edits", "Parquet table of the typed history")
 EPOCHS = location("--epochs", "folder that holds one folder per epoch of live counts")
 HISTORY = location("--history", "root of the raw history's year=/month=/day= folders")
 OUTPUT = location("--output", "folder of the result")
+PAGE_VIEW = location("--page-view", "folder of the condensed history of each page")
 QUARANTINE = location("--quarantine", "folder for the input that cannot be used")
+RETAINED = location("--stream", "folder of retained stream records")
 VIEWS = location("--views", "folder of the four all-time views")
 
 FEED = (
@@ -91,7 +94,12 @@ SERVICE = (
 
 def edits_of(spark: SparkSession, args: Namespace) -> DataFrame:
     """The table that `EDITS` names."""
-    return spark.read.schema(HISTORY_ROW).parquet(args.edits)
+    return read_history(spark, args.edits)
+
+
+def retained_records_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The records now in the folder that `RETAINED` names."""
+    return spark.read.schema(STREAM_RECORD).parquet(args.stream)
 
 
 def feed_of(spark: SparkSession, args: Namespace) -> DataFrame:

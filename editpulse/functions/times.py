@@ -1,6 +1,6 @@
 """Time arithmetic on epoch seconds, which no session time zone or clock change can disturb."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,11 @@ def midnight_of(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
+def date_of(second: int) -> date:
+    """The UTC date that holds an epoch second."""
+    return date(1970, 1, 1) + timedelta(days=second // DAY)
+
+
 def floor_to(seconds: Column | str, step: int) -> Column:
     """The greatest multiple of `step` that is not above `seconds`."""
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds

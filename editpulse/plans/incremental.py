@@ -1,15 +1,16 @@
 """Keeping the all-time counts current one day at a time, without recounting history."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.times import DAY, arrival_date, instant, midnight_of
+from editpulse.functions.times import DAY, arrival_date, date_of, midnight_of
 from editpulse.operators.joins import counts_side_by_side
 from editpulse.operators.spans import span_of
 from editpulse.plans.batch_views import DIMENSIONS, count_by
 from editpulse.sources.tables import EDITS
+from editpulse.sources.typed_history import arrived_within
 from editpulse.storage.versioned import VersionedTable
 from editpulse.storage.workspace import new_folder
 
@@ -30,7 +31,7 @@ def merged_days(view: VersionedTable) -> list[date]:
 
 def merge_days_before(view: VersionedTable, edits: DataFrame, day: date) -> None:
     """Add every arrival date before `day` that the counts do not include yet."""
-    earlier = edits.where(F.col("arrived_at") < instant(midnight_of(day)))
+    earlier = arrived_within(edits, end=midnight_of(day))
     missing = earlier.where(~arrival_date().isin(merged_days(view)))
     days = [row[0] for row in missing.select(arrival_date()).distinct().collect()]
     if days:
@@ -40,8 +41,7 @@ def merge_days_before(view: VersionedTable, edits: DataFrame, day: date) -> None
 def merge_day(view: VersionedTable, edits: DataFrame, day: date) -> None:
     """Add the edits that arrived on a UTC date, unless the counts already include it."""
     if day not in merged_days(view):
-        start, end = instant(midnight_of(day)), instant(midnight_of(day) + DAY)
-        _add(view, edits.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end)), [day])
+        _add(view, arrived_within(edits, midnight_of(day), midnight_of(day) + DAY), [day])
 
 
 def _add(view: VersionedTable, edits: DataFrame, days: list[date]) -> None:
@@ -64,7 +64,7 @@ def _add(view: VersionedTable, edits: DataFrame, days: list[date]) -> None:
 def batch_views_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counts of all days but the newest, merge that day in, and return the result."""
     edits = EDITS.read(spark, data_dir)
-    newest = datetime.fromtimestamp(span_of(edits).last_midnight, UTC).date()
+    newest = date_of(span_of(edits).last_second)
     view = counts_table(spark, new_folder(spark, "all-time-counts"))
     merge_days_before(view, edits, newest)
     merge_day(view, edits, newest)

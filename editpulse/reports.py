@@ -34,11 +34,12 @@ from editpulse.quality import (
     feed_schema,
     latency,
     lateness,
+    live_counts,
     outages,
     raw_files,
     shard_load,
 )
-from editpulse.serving import catalog, current_counts, cutover, dashboard, lists, live
+from editpulse.serving import catalog, current_counts, cutover, dashboard, health, lists, live
 from editpulse.sources import payloads
 from editpulse.streaming import (
     active_editors,
@@ -49,6 +50,7 @@ from editpulse.streaming import (
     leaderboard,
     page_state,
     page_windows,
+    recording,
     running_totals,
     sessions,
     silences,
@@ -68,6 +70,7 @@ _ALL = (
     leaderboard.stream_top_wikis_each_window,
     page_state.stream_page_latest_state,
     page_windows.stream_title_closed_windows,
+    recording.stream_to_typed_history,
     running_totals.stream_running_totals,
     sessions.stream_editor_sessions,
     silences.stream_wiki_silences,
@@ -90,6 +93,7 @@ _ALL = (
     cutover.batch_speed_cutover_totals,
     dashboard.dashboard_headline_figures,
     dashboard.dashboard_panels,
+    health.layer_freshness,
     lists.serving_json_lists,
     lists.serving_merged_top,
     live.live_vs_history_by_wiki,
@@ -100,6 +104,7 @@ _ALL = (
     feed_schema.feed_schema_drift,
     latency.latency_by_ingest_rate,
     lateness.late_record_loss,
+    live_counts.live_count_shortfall,
     outages.ingest_outages,
     raw_files.delivery_reconciliation,
     raw_files.raw_delivery_audit,

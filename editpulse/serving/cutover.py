@@ -11,6 +11,7 @@ from editpulse.operators.joins import counts_side_by_side
 from editpulse.operators.spans import span_of
 from editpulse.sources.payloads import decode
 from editpulse.sources.tables import EDITS, STREAM_RECORDS
+from editpulse.sources.typed_history import arrived_within
 from editpulse.storage.versioned import VersionedTable
 from editpulse.storage.workspace import new_folder
 
@@ -22,7 +23,7 @@ def batch_view(spark: SparkSession, path: str) -> VersionedTable:
 
 def store_batch_view(view: VersionedTable, edits: DataFrame, cutoff: int) -> None:
     """Count the edits that arrived before the epoch second `cutoff` into `view`."""
-    covered = edits.where(F.col("arrived_at") < instant(cutoff))
+    covered = arrived_within(edits, end=cutoff)
     view.replace(covered.groupBy("wiki").agg(F.count("*").alias("batch_edits")), cutoff=cutoff)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editpulse.functions.display import DASHBOARD_ZONE
 from editpulse.plans.batch_views import read_view
 from editpulse.serving.dashboard import headline_figures, panels
+from editpulse.serving.health import live_status
 from editpulse.serving.lists import epoch_totals, json_rows, publish_json
 from editpulse.sources.epochs import newest_stored_epoch, read_epoch
 
@@ -17,7 +18,7 @@ def publish_dashboard(
     epoch: int | None = None,
     zone: str = DASHBOARD_ZONE,
 ) -> int:
-    """Replace the folders `lists`, `panels` and `headline` under `output`; return the epoch shown.
+    """Replace `lists`, `panels`, `headline` and `health` under `output`; return the epoch shown.
 
     Reads only the per-wiki view and the folder of one epoch, by default the newest, so a refresh
     costs the same however long the history has become.
@@ -33,6 +34,7 @@ def publish_dashboard(
     in_order = panels(history, live).repartition(1).sortWithinPartitions("panel", "rank")
     _replace_json(in_order, f"{output}/panels")
     _replace_json(headline_figures(history, epoch_rows, epoch, zone), f"{output}/headline")
+    _replace_json(live_status(epoch_rows, epoch, zone), f"{output}/health")
     return epoch
 
 

@@ -31,6 +31,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that the caller has just created removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The full address of `path`, scheme included."""
     system, location = _locate(spark, path)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from editpulse.storage import files
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,8 +30,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Besides cutting the lineage, this gives the planner the table's true size, so that a later
     join broadcasts it only if it really is small and can otherwise split skewed partitions.
+    The table is a new folder of this run's own, and lasts until the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    files.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.analytics.history import history_seconds, page_history
+from editpulse.analytics.history import as_tally, history_seconds, page_history
 from editpulse.functions.times import WINDOW_SECONDS
 from editpulse.operators.joins import prefilter
 from editpulse.operators.spans import span_of
@@ -30,9 +30,9 @@ def alert_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def store_baseline(edits: DataFrame, before: int, path: str) -> None:
     """Store each page's edits before an epoch second, and its `expected` edits per window."""
-    seconds = history_seconds(edits, before)
-    expected = F.try_divide(WINDOW_SECONDS * F.col("history_edits"), seconds)
-    replace_table(page_history(edits, before).withColumn("expected", expected), path)
+    tally = as_tally(edits)
+    expected = F.try_divide(WINDOW_SECONDS * F.col("history_edits"), history_seconds(tally, before))
+    replace_table(page_history(tally, before).withColumn("expected", expected), path)
 
 
 def watch_for_spikes(

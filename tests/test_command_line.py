@@ -6,8 +6,9 @@ import pytest
 
 from editpulse.cli import COMMANDS, main
 from editpulse.plans.incremental import counts_table
-from tests.support import data_files, edit, feed_line, live_edit, tuples
+from tests.support import ORIGIN, data_files, edit, feed_line, live_edit, tuples
 
+NOW = ORIGIN + 60
 MONITORS = [command.name for command in COMMANDS if command.name.startswith("watch-")]
 
 
@@ -39,6 +40,7 @@ def published_list(folder):
 def test_the_layers_one_by_one(spark, run, capture, tmp_path):
     run("ingest --feed @capture --feed-format text --stream @stream --checkpoint @a --once")
     run("land --stream @stream --history @history --quarantine @aside --checkpoint @b --once")
+    run("record --stream @stream --edits @edits --checkpoint @d --once")
     run("batch --history @history --views @views")
     run("speed --stream @stream --epochs @epochs --start earliest --checkpoint @c --once")
     run("catalog --database commanded --views @views --epochs @epochs")
@@ -46,11 +48,14 @@ def test_the_layers_one_by_one(spark, run, capture, tmp_path):
     run("compact --history @history --output @typed --quarantine @broken")
     run("count-days --history @history --first 2000-01-01 --last 2999-01-01 --output @days")
     run("fold-epochs --epochs @epochs --epoch 0 --output @current")
+    run("check-live --epochs @epochs --edits @edits --output @miscounted")
+    run("condense-pages --edits @edits --before 2026-10-24 --page-view @pages")
+    run(f"trending --stream @stream --edits @edits --page-view @pages --output @hot --now {NOW}")
 
     assert tuples(spark.table("commanded.domain_counts")) == [("de", 1), ("en", 2)]
     assert published_list(tmp_path / "site/lists/endpoint=speed") == [("en", "10"), ("de", "5")]
-    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("typed", "days", "current")]
-    assert sizes == [3, 2, 10]
+    sizes = {"typed": 3, "edits": 3, "days": 2, "current": 10, "miscounted": 0, "hot": 2}
+    assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
 
 def test_all_layers_at_once(run, capture, tmp_path):

@@ -1,4 +1,4 @@
-"""From the feed to the stream, and from the stream to the raw history.
+"""From the feed to the stream, and from the stream to the two histories.
 
 The damaged lines and payloads here are made up for the tests.
 """
@@ -6,10 +6,23 @@ The damaged lines and payloads here are made up for the tests.
 import json
 from pathlib import Path
 
+from editpulse.functions.times import DAY
 from editpulse.schemas import EDIT_DEFAULTS
+from editpulse.sources.typed_history import arrived_within, read_history
 from editpulse.streaming.ingestion import publish_feed
 from editpulse.streaming.landing import land_records, landing_report
-from tests.support import data_files, edit, feed_line, forget_last_commit, stream_record, tuples
+from editpulse.streaming.recording import record_history
+from tests.support import (
+    ORIGIN,
+    at,
+    data_files,
+    edit,
+    feed_line,
+    forget_last_commit,
+    live_edit,
+    stream_record,
+    tuples,
+)
 
 
 def test_events_are_published_as_key_and_eight_fields(spark, feed, output, settings, job_log):
@@ -62,3 +75,21 @@ def test_landing_neither_loses_nor_repeats_after_a_crash(spark, inbox, tmp_path,
     forget_last_commit(settings.checkpoint)
     land_records(inbox.deliver(stream_record(b"one"), stream_record(b"")), *folders, settings)
     assert tuples(landing_report(spark, *folders)) == [(2026, 10, 25, 2, 6, 2)]
+
+
+def test_recording_keeps_unreadable_records_and_survives_a_crash(spark, inbox, output, settings):
+    totals = record_history(inbox.deliver(live_edit(0), stream_record(b"{cut")), output, settings)
+    forget_last_commit(settings.checkpoint)
+    record_history(inbox.deliver(live_edit(1, wiki="de")), output, settings)
+
+    assert totals == {"recorded": 2, "unreadable": 1}
+    assert tuples(read_history(spark, output), "wiki") == [(None,), ("de",), ("en",)]
+
+
+def test_one_day_of_the_typed_history_is_read_without_the_others(spark, inbox, output, settings):
+    record_history(inbox.deliver(*map(live_edit, (-1, 0, DAY - 1, DAY))), output, settings)
+    for file in data_files(output) - data_files(f"{output}/arrival_date=2026-10-25"):
+        file.write_text("opening this would fail")
+
+    day = arrived_within(read_history(spark, output), ORIGIN, ORIGIN + DAY)
+    assert tuples(day, "arrived_at") == [(at(0),), (at(DAY - 1),)]

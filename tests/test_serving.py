@@ -6,11 +6,15 @@ import json
 import pytest
 
 from editpulse import schemas
+from editpulse.analytics.history import as_tally
+from editpulse.analytics.velocity import trending_now
+from editpulse.functions.times import DAY, HOUR
 from editpulse.plans.batch_views import write_views
-from editpulse.serving import catalog, current_counts, dashboard, lists
+from editpulse.serving import catalog, current_counts, dashboard, health, lists, trending
 from editpulse.serving.cutover import batch_view, current_totals, store_batch_view
 from editpulse.serving.snapshot import publish_dashboard
 from editpulse.sources.epochs import write_epoch
+from editpulse.sources.tables import EDITS, STREAM_RECORDS
 from editpulse.storage.parquet import read_table
 from tests.support import (
     ORIGIN,
@@ -78,12 +82,26 @@ def test_the_dashboard_is_published_as_json(spark, views, tmp_path, output):
     assert panels == ["batch"] * 2 + ["merged"] * 20 + ["speed"] * 12
     (headline,) = json_lines(f"{output}/headline")
     assert (headline["hottest_wiki"], headline["active_wikis"]) == ("w20", 20)
+    (status,) = json_lines(f"{output}/health")
+    assert (status["status"], status["latest_epoch"]) == ("ok", 10)
 
 
 def test_before_the_first_epoch_the_live_list_is_an_empty_array(spark, views, tmp_path, output):
     assert publish_dashboard(spark, views, str(tmp_path / "epochs"), output) == 0
     assert json_lines(f"{output}/lists/endpoint=speed") == [[]]
     assert json_lines(f"{output}/headline")[0]["hottest_wiki"] is None
+    assert json_lines(f"{output}/health")[0]["status"] == "empty"
+
+
+def test_a_layer_is_behind_once_it_has_missed_two_deliveries(spark):
+    arrivals = {"fresh": [0, 500], "just in time": [320], "stalled": [319], "unused": []}
+    layers = {name: table_of(spark, "t timestamp", zip(map(at, t))) for name, t in arrivals.items()}
+    assert tuples(health.freshness(layers), "layer", "seconds_behind", "status") == [
+        ("fresh", 0, "ok"),
+        ("just in time", 180, "ok"),
+        ("stalled", 181, "behind"),
+        ("unused", None, "empty"),
+    ]
 
 
 def test_bars_are_truncated_but_never_vanish(spark):
@@ -126,3 +144,19 @@ def test_the_stored_cutoff_gives_each_record_to_one_side(spark, output):
     store_batch_view(view, history(spark, map(history_row, arrivals)), ORIGIN)
     totals = current_totals(view, frame(spark, map(live_edit, arrivals), schemas.STREAM_RECORD))
     assert tuples(totals) == [("en", 1, 2, 3, at(0))]
+
+
+def test_the_page_view_gives_the_same_trends_as_the_whole_history(spark, awkward_data, output):
+    now, records = ORIGIN + 2 * HOUR, STREAM_RECORDS.read(spark, awkward_data)
+    ahead = [history_row(second, arrived=-9 * DAY, title="A") for second in (-5, HOUR, 2 * HOUR - 9)]
+    edits = EDITS.read(spark, awkward_data).union(history(spark, ahead))
+    expected = tuples(trending_now(records, as_tally(edits), now))
+
+    view = trending.page_view(spark, output)
+    assert tuples(trending.trending_pages(records, edits, view, now)) == expected
+    for cutoff in (ORIGIN - 6 * DAY, ORIGIN, ORIGIN, ORIGIN - DAY):
+        trending.advance_page_view(view, edits, cutoff)
+    today = edits.where(edits.arrived_at >= at(0))
+    assert tuples(trending.trending_pages(records, today, view, now)) == expected
+    with pytest.raises(ValueError, match="into the window"):
+        trending.trending_pages(records, today, view, ORIGIN + 240)
