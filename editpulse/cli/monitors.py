@@ -11,6 +11,7 @@ from editpulse.cli.options import (
     SERVICE,
     STREAM,
     Commands,
+    Option,
     feed_of,
     location,
     serve,
@@ -18,7 +19,7 @@ from editpulse.cli.options import (
 )
 from editpulse.streaming.active_editors import audience_table, keep_audiences
 from editpulse.streaming.feed_replays import drop_replays
-from editpulse.streaming.followups import new_page_followups
+from editpulse.streaming.followups import SALTS, new_page_followups
 from editpulse.streaming.leaderboard import keep_leaderboard
 from editpulse.streaming.page_state import keep_page_states, page_table
 from editpulse.streaming.page_windows import page_window_counts
@@ -80,10 +81,13 @@ def watch_sessions(spark: SparkSession, args: Namespace) -> None:
     serve(args, partial(append_to_parquet, sessions, args.output))
 
 
-@commands.taking(*MONITOR)
+@commands.taking(
+    *MONITOR,
+    Option("--salts", type=int, default=SALTS, help="tasks per page; keep it for a checkpoint"),
+)
 def watch_followups(spark: SparkSession, args: Namespace) -> None:
     """Append the edits that others make to a page in its first five minutes."""
-    followups = new_page_followups(stream_of(spark, args).read())
+    followups = new_page_followups(stream_of(spark, args).read(), salts=args.salts)
     serve(args, partial(append_to_parquet, followups, args.output))
 
 

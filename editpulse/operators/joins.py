@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.operators.skew import hot_key_condition, shuffle_partitions
+from editpulse.operators.skew import hot_key_condition
 
 # At eight bytes a key, this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -27,19 +27,17 @@ def prefilter(
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join distinct `rows` to a `table` of any size that has one row per key.
+    """Join `rows` to a `table` of any size that has one row per key.
 
-    The rows of a hot key are salted over all shuffle partitions, and only that key's row of the
-    table is copied to each. `rows` is read once more to find these keys.
+    The rows of hot keys are not shuffled at all. The table's rows for these keys, of which there
+    is a bounded number, are broadcast to them. `rows` is read once more to find these keys.
     """
     is_hot = hot_key_condition(rows, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
-    # Several salts per partition, because the salted keys are hashed and will not fall evenly.
-    salts = F.when(is_hot, 8 * shuffle_partitions(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    ordinary = rows.where(~is_hot).join(table, list(keys), how)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
+    return ordinary.union(hot)
 
 
 def counts_side_by_side(keys: Sequence[str], left: DataFrame, right: DataFrame) -> DataFrame:

@@ -30,16 +30,16 @@ def with_rank(rows: DataFrame, count: str, keys: Sequence[str] = ()) -> DataFram
     """Add `rank`: 1 plus the number of rows in the group whose `count` is greater.
 
     Only the distinct counts are sorted. Counts that add up to N take at most sqrt(2N) distinct
-    values, which is 1.4 million for a trillion edits. `rows` is read twice.
+    values, which is 1.4 million for a trillion edits, so the ranks of a single group can be
+    broadcast. `rows` is read twice.
     """
     ties = rows.groupBy(*keys, count).agg(F.count("*").alias("tied"))
     greater = (
         Window.partitionBy(*keys).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     )
-    rank = F.zeroifnull(F.sum("tied").over(greater)) + 1
-    return rows.join(ties.select(*keys, count, rank.alias("rank")), [*keys, count]).select(
-        *rows.columns, "rank"
-    )
+    ranks = ties.select(*keys, count, (F.zeroifnull(F.sum("tied").over(greater)) + 1).alias("rank"))
+    ranked = rows.join(ranks if keys else F.broadcast(ranks), [*keys, count])
+    return ranked.select(*rows.columns, "rank")
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

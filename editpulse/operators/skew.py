@@ -17,11 +17,6 @@ MIN_SAMPLED_ROWS = 50
 Plan = Callable[[DataFrame], DataFrame]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many partitions the session of `rows` shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition, never null, that holds for the rows of hot keys; None if no key is hot.
 
@@ -29,7 +24,8 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     key = F.xxhash64(*keys)
     sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    half_partition = sampled.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    half_partition = sampled.agg(F.sum("count")).scalar() / (2 * partitions)
     hot = sampled.where((F.col("count") >= MIN_SAMPLED_ROWS) & (F.col("count") > half_partition))
     hashes = [row[0] for row in hot.collect()]
     return key.isin(hashes) if hashes else None

@@ -13,6 +13,7 @@ from editpulse.functions.times import (
     floor_to,
     has_event_time,
 )
+from editpulse.operators.joins import lookup
 from editpulse.operators.ordering import SLICE, total_of, with_preceding
 from editpulse.sources.tables import EDITS
 from editpulse.storage.workspace import materialize
@@ -57,12 +58,8 @@ def lag_by_rate(edits: DataFrame, bands: Sequence[int] = RATE_BANDS) -> DataFram
     load = seconds.groupBy("rate_band").agg(
         F.count("*").alias("seconds"), F.sum("count").alias("records")
     )
-    histogram = (
-        arrivals.where(has_event_time())
-        .join(seconds.drop("count"), "second")
-        .groupBy("rate_band", arrival_lag_micros().alias("lag"))
-        .count()
-    )
+    timed = arrivals.where(has_event_time()).select("second", arrival_lag_micros().alias("lag"))
+    histogram = lookup(timed, seconds.drop("count"), ["second"]).groupBy("rate_band", "lag").count()
     lags = _lag_statistics(materialize(histogram, "lags"))
     return load.join(lags, "rate_band", "left").fillna({"over_trigger": 0})
 

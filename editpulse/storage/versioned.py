@@ -30,7 +30,7 @@ class Commit:
 class VersionedTable:
     """A table with one row per value of `keys` (nulls match each other) and a single writer.
 
-    After `max_parts` upserts the parts are folded into one, which keeps reading cheap.
+    Once there are `max_parts` folders, the recent ones are folded into one to keep reading cheap.
     """
 
     spark: SparkSession
@@ -77,9 +77,11 @@ class VersionedTable:
         if len(last.parts) < self.max_parts:
             self._commit(changes, epoch, last.parts, last.notes)
             return
+        settled = self._settled(last.parts)
+        recent = self.read(Commit(parts=last.parts[len(settled) :]))
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-        kept = self.read(last).alias("stored").join(changes.alias("new"), same_key, "anti")
-        self._commit(kept.unionByName(changes.select(*kept.columns)), epoch, [], last.notes)
+        kept = recent.alias("stored").join(changes.alias("new"), same_key, "anti")
+        self._commit(kept.unionByName(changes.select(*kept.columns)), epoch, settled, last.notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire."""
@@ -87,6 +89,14 @@ class VersionedTable:
         unused = (v for v in self._versions() if v < last.version and v not in last.parts)
         return [self._folder(version) for version in unused]
 
+    def _settled(self, parts: list[int]) -> list[int]:
+        """The oldest parts that dwarf all newer ones together, and so are not worth rewriting."""
+        sizes = [files.size(self.spark, self._folder(part)) for part in parts]
+        count = 0
+        while count < len(parts) // 2 and sizes[count] > 2 * sum(sizes[count + 1 :]):
+            count += 1
+        return parts[:count]
+
     def _commit(self, rows: DataFrame, version: int, on_top_of: list[int], notes: dict) -> None:
         names = StructType.fromDDL(self.columns).names
         rows.select(*names).write.parquet(self._folder(version), mode="overwrite")

@@ -11,9 +11,12 @@ from editpulse.sources.payloads import allow_lateness, decode_timed
 from editpulse.sources.tables import STREAM_RECORDS
 from editpulse.streaming.runner import drain
 
+# One task takes in some 30,000 edits a second, so this many keep up with a very busy page.
+SALTS = 4
+
 
 def new_page_followups(
-    records: DataFrame, within_seconds: int = WINDOW_SECONDS, salts: int = 4
+    records: DataFrame, within_seconds: int = WINDOW_SECONDS, salts: int = SALTS
 ) -> DataFrame:
     """Pair each creation with other accounts' edits of that page in the next `within_seconds`.
 

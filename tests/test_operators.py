@@ -127,7 +127,7 @@ def test_trailing_counts_cross_midnight(spark, chance):
 
 
 def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
     table = spark.range(20_000).selectExpr("id AS key", "id + 1 AS value")
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = joins.lookup(rows, table, ["key"], "left")

@@ -27,6 +27,15 @@ def test_upserts_stay_right_while_parts_are_folded(spark, table, output):
     assert table.superseded_folders() == [f"{output}/version=0", f"{output}/version=1"]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table):
+    table.upsert(table_of(spark, COLUMNS, [(str(n), 0) for n in range(20_000)]).coalesce(1), 0)
+    for epoch in (1, 2, 3):
+        table.upsert(table_of(spark, COLUMNS, [(str(epoch % 2), epoch)]), epoch)
+
+    assert table.last_commit().parts == [0, 3]
+    assert tuples(table.read().groupBy("value").count()) == [(0, 19_998), (2, 1), (3, 1)]
+
+
 def test_epochs_from_a_new_checkpoint_are_refused(spark, table):
     table.upsert(table_of(spark, COLUMNS, [("a", 1)]), 5)
     with pytest.raises(ValueError, match="another checkpoint"):
