@@ -1,102 +1,80 @@
 """Weighted PageRank for a fixed number of iterations.
 
-The textbook iteration stops after every step to total the score stranded on nodes without
-outgoing links. But all that a step adds besides the flow along links is one amount spread evenly
-over all nodes, so the final score is a weighted sum of *waves*: wave k is what one unit on every
-node has become after flowing k steps. The waves need no totals, so several steps run as one
-query, and their weights follow at the end from the total of each wave.
+A node's score is its `inflow` along links plus a base amount that all nodes share, which is
+whatever did not flow. The links are partitioned by source once and cached, so an iteration
+shuffles only its partly summed inflows. The links of *hubs*, sources with too many links for one
+task, stay spread out instead, and the few scores that they need are broadcast to them.
 """
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.operators.joins import counts_side_by_side, lookup
+from editpulse.operators.skew import hot_key_condition
+from editpulse.session import overridden, shuffle_partitions
 from editpulse.storage.workspace import materialize
 
-STEPS_PER_QUERY = 5
-
-# The outgoing links of a node are cut into parts of about this size, joined by separate tasks.
-LINKS_PER_PART = 500_000
-
-
-def _transitions(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    sources = nodes.select("node", "out_weight", "parts").toDF("source", "out_weight", "cuts")
-    targets = nodes.select(F.col("node").alias("target"), "parts")
-    return (
-        links.join(sources, "source")
-        .join(targets, "target")
-        .select(
-            "source",
-            F.pmod(F.hash("target"), "cuts").alias("part"),
-            F.col("target").alias("node"),
-            "parts",
-            (F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-    )
-
-
-def _flow(wave: DataFrame, transitions: DataFrame, has_hubs: bool) -> DataFrame:
-    """The next wave. Without hubs to cut, it stays partitioned as the next join needs it."""
-    sources, keys = wave.select(F.col("node").alias("source"), "parts", "mass"), ["source"]
-    if has_hubs:
-        each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        sources, keys = sources.withColumn("part", each_part), ["source", "part"]
-    # A wave has one short row per key, so hashing it saves sorting the links in every step.
-    arrived = transitions.join(sources.drop("parts").hint("shuffle_hash"), keys)
-    return arrived.groupBy("node").agg(
-        F.max("parts").alias("parts"), F.sum(F.col("share") * F.col("mass")).alias("mass")
-    )
-
-
-def _waves(nodes: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
-    has_hubs = not nodes.where(F.col("parts") > 1).isEmpty()
-    stored = [nodes.select("node", "parts", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))]
-    for done in range(0, steps, STEPS_PER_QUERY):
-        wave, batch = stored[-1].where(F.col("step") == done), []
-        for step in range(done + 1, min(done + STEPS_PER_QUERY, steps) + 1):
-            wave = _flow(wave, transitions, has_hubs)
-            batch.append(wave.withColumn("step", F.lit(step)))
-        stored.append(materialize(reduce(DataFrame.union, batch), "waves"))
-    return reduce(DataFrame.union, stored)
-
-
-def _wave_weights(totals: list[float], damping: float) -> list[float]:
-    """The weight of each wave in the final score, given the total mass of each."""
-    weights = []
-    for _ in totals:
-        flowed = [damping * weight for weight in weights]
-        kept = sum(weight * total for weight, total in zip(flowed, totals[1:]))
-        weights = [(1 - kept) / max(totals[0], 1), *flowed]
-    return weights
-
-
-def page_rank(
-    links: DataFrame, iterations: int, damping: float = 0.85, part_size: int = LINKS_PER_PART
-) -> DataFrame:
+# A lost executor costs at most this many iterations, since that often the scores are written.
+ITERATIONS_PER_WRITE = 5
+
+# Cached partitions are not merged at run time, so a small graph is given few from the start.
+MIN_LINKS_PER_PARTITION = 100_000
+
+
+def _scores(transitions: DataFrame, nodes: DataFrame, iterations: int) -> DataFrame:
+    """Iterate over links that each pass a `share` of the score of `node` on to `target`."""
+    is_hub = hot_key_condition(transitions, ["node"])
+    ordinary = (transitions if is_hub is None else transitions.where(~is_hub)).repartition("node")
+    # With hubs an iteration reads the one before twice, which would double the plan each time.
+    write_every = ITERATIONS_PER_WRITE if is_hub is None else 1
+
+    def flow(inflows: DataFrame, base: float) -> DataFrame:
+        links = ordinary.join(inflows.hint("shuffle_hash"), "node", "left")
+        if is_hub is not None:
+            into_hubs = F.broadcast(inflows.where(is_hub))
+            links = links.union(transitions.where(is_hub).join(into_hubs, "node", "left"))
+        passed_on = F.col("share") * (F.zeroifnull("inflow") + base)
+        return links.groupBy(F.col("target").alias("node")).agg(F.sum(passed_on).alias("inflow"))
+
+    size = max(nodes.count(), 1)
+    inflows, base = nodes.select("node", F.lit(0.0).alias("inflow")), 1 / size
+    cached = [ordinary.persist()]
+    try:
+        for remaining in reversed(range(iterations)):
+            inflows = flow(inflows, base)
+            if remaining % write_every:
+                cached.append(inflows.persist())
+            else:
+                inflows = materialize(inflows, "inflows")
+                while len(cached) > 1:
+                    cached.pop().unpersist()
+            base = (1 - (inflows.agg(F.sum("inflow")).first()[0] or 0)) / size
+    finally:
+        for rows in cached:
+            rows.unpersist()
+    return nodes.join(inflows, "node", "left").withColumn("score", F.zeroifnull("inflow") + base)
+
+
+def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """`node`, `in_weight` and `score` for the links (`source`, `target`, `weight`).
 
     Scores start equal and sum to 1. A node without outgoing links gives its score to all nodes.
     """
-    links = materialize(links, "links")
-    outgoing = links.select(F.col("source").alias("node"), F.col("weight").alias("outgoing"))
-    incoming = links.select(F.col("target").alias("node"), F.col("weight").alias("incoming"))
-    nodes = (
-        outgoing.unionByName(incoming, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.sum("outgoing").alias("out_weight"),
-            F.zeroifnull(F.sum("incoming")).alias("in_weight"),
-            (F.count("outgoing") / part_size + 1).cast("int").alias("parts"),
-        )
+    spark = links.sparkSession
+    links = materialize(links.withColumnRenamed("source", "node"), "links")
+    weights = counts_side_by_side(
+        ["node"],
+        links.select("node", F.col("weight").alias("out_weight")),
+        links.select(F.col("target").alias("node"), F.col("weight").alias("in_weight")),
     )
-    nodes = materialize(nodes, "nodes")
-    transitions = materialize(_transitions(links, nodes), "transitions")
-    # Joins would infer this filter for some copies of a step only, and so prevent their reuse.
-    transitions = transitions.where(F.col("node").isNotNull())
-
-    waves = _waves(nodes, transitions, iterations)
-    totals = dict(waves.groupBy("step").sum("mass").collect())
-    weights = _wave_weights([totals.get(step, 0.0) for step in range(iterations + 1)], damping)
-    score = F.sum(F.col("mass") * F.get(F.lit(weights), "step")).alias("score")
-    return nodes.select("node", "in_weight").join(waves.groupBy("node").agg(score), "node")
+    nodes = materialize(weights, "nodes")
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    transitions = lookup(links, nodes, ["node"]).select("node", "target", share)
+    transitions = materialize(transitions, "transitions")
+
+    needed = math.ceil(links.count() / MIN_LINKS_PER_PARTITION) or 1
+    partitions = min(needed, shuffle_partitions(spark))
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return _scores(transitions, nodes, iterations).select("node", "in_weight", "score")

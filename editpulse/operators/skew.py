@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 
 # A key seen fewer times than this in the sample is small, whatever its share.
@@ -24,7 +26,7 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     key = F.xxhash64(*keys)
     sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     half_partition = sampled.agg(F.sum("count")).scalar() / (2 * partitions)
     hot = sampled.where((F.col("count") >= MIN_SAMPLED_ROWS) & (F.col("count") > half_partition))
     hashes = [row[0] for row in hot.collect()]

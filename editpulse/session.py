@@ -29,6 +29,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of `settings` for which the session has no explicit value."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -7,12 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from editpulse.operators import joins, ordering, ranking, skew, sliding
+from editpulse.operators import joins, ordering, pagerank, ranking, skew, sliding
 from editpulse.operators.chains import follow_chains
 from editpulse.operators.components import connected_components
 from editpulse.operators.numbering import unique_number
 from editpulse.operators.overlap import closest_groups
-from editpulse.operators.pagerank import page_rank
 from editpulse.session import overridden
 from tests import brute_force
 from tests.support import ORIGIN, dicts, in_order, physical_plan, table_of, tuples
@@ -173,13 +172,16 @@ def test_components_of_a_path_a_hub_and_scattered_links(spark, chance, block_siz
     assert tuples(labels) == sorted(expected)
 
 
-@pytest.mark.parametrize("part_size", [3, 1_000])
-def test_page_rank_equals_the_textbook_iteration(spark, chance, part_size):
+@pytest.mark.parametrize("has_hubs", [False, True])
+def test_page_rank_equals_the_textbook_iteration(spark, chance, request, monkeypatch, has_hubs):
+    monkeypatch.setattr(pagerank, "MIN_LINKS_PER_PARTITION", 30)
+    if has_hubs:
+        request.getfixturevalue("as_if_large")
     sources = [0] * 75 + chance.choices(range(25), k=75)
     weights = Counter((source, chance.randrange(1, 40)) for source in sources)
     rows = [(*link, weight) for link, weight in weights.items()]
     links = table_of(spark, "source bigint, target bigint, weight bigint", rows)
-    scores = {row["node"]: row["score"] for row in dicts(page_rank(links, 7, part_size=part_size))}
+    scores = {row["node"]: row["score"] for row in dicts(pagerank.page_rank(links, 7))}
     assert scores == pytest.approx(brute_force.page_rank(weights, 7), rel=1e-10)
 
 
