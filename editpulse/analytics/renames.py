@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, VariantType
 
 from editpulse.operators.chains import follow_chains
-from editpulse.operators.json_objects import string_only
+from editpulse.operators.json_objects import VARIANT_SETTINGS, string_only
 from editpulse.operators.ordering import evenly_sliced, least_of, with_preceding
 from editpulse.schemas import PAGE, struct_of
+from editpulse.session import overridden
 from editpulse.sources.feed import feed_events
 from editpulse.sources.tables import FEED_LINES
 from editpulse.storage.workspace import materialize
@@ -39,7 +40,9 @@ def page_moves(lines: DataFrame) -> DataFrame:
         .dropna()
     )
     first = F.min(F.struct("line_id", *PAGE, "target", "timestamp")).alias("first")
-    return moves.groupBy("event_id").agg(first).select("event_id", "first.*").drop("line_id")
+    once_each = moves.groupBy("event_id").agg(first).select("event_id", "first.*").drop("line_id")
+    with overridden(lines.sparkSession, VARIANT_SETTINGS):
+        return materialize(once_each, "moves")
 
 
 def _successions(moves: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def _successions(moves: DataFrame) -> DataFrame:
 
 def final_titles(lines: DataFrame) -> DataFrame:
     """Every rename with the title at which its page ended up, and the `hops` that it took."""
-    moves = materialize(page_moves(lines), "moves")
+    moves = page_moves(lines)
     ends = follow_chains(_successions(moves)).toDF("event_id", "final_title", "hops")
     return moves.drop("timestamp").join(ends, "event_id")
 

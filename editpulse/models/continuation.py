@@ -56,6 +56,7 @@ def _features() -> list[Column]:
         bot_share,
         idle,
         idle * bot_share,
+        F.col("last_offset") / PERIOD,
         (F.col("last_offset") - F.col("first_offset")) / PERIOD,
         *[F.log1p(name) for name in LOOKBACKS],
     ]

@@ -13,13 +13,17 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "problem",
 }
 
+# For jobs that parse variants: a key repeated inside one would cost the rest of its record.
+VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def with_json_object(
     rows: DataFrame, name: str, text: Column, shape: StructType | MapType
 ) -> DataFrame:
     """Add column `name`: `text` parsed as `shape` if it is exactly one JSON object, else null.
 
-    A value of the wrong type nulls only its own field.
+    A value of the wrong type nulls only its own field. Where a key is repeated, a struct takes
+    the last value that has the right type.
 
     Plain `from_json` ignores whatever follows the first value and returns the same struct of
     nulls for `{}` as for garbage. So the text is parsed as the first of two array items, and it

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from editpulse.operators.json_objects import string_only
+from editpulse.operators.json_objects import VARIANT_SETTINGS, string_only
 from editpulse.schemas import PAGE, edit_fields, struct_of
+from editpulse.session import overridden
 from editpulse.sources import replay
 from editpulse.sources.feed import feed_events, fields_or_defaults
 from editpulse.sources.tables import FEED_LINES
@@ -56,7 +57,8 @@ def drop_replays(lines: DataFrame, sink: str, settings: StreamSettings) -> int:
     def append(events: DataFrame, epoch: int) -> None:
         events.write.parquet(f"{sink}/epoch={epoch}", mode="overwrite")
 
-    totals = for_each_epoch(first_copies(lines), append, settings)
+    with overridden(lines.sparkSession, VARIANT_SETTINGS):
+        totals = for_each_epoch(first_copies(lines), append, settings)
     dropped = totals["events"] - totals["changed_rows"]
     log.info("Passed %d events and dropped %d copies", totals["changed_rows"], dropped)
     return dropped
