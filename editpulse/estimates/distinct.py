@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.records import is_filled
-from editpulse.functions.sketches import distinct_estimate, distinct_sketch, merged_estimate
+from editpulse.functions.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    fingerprint,
+    merged_estimate,
+)
 from editpulse.functions.times import arrival_date
 from editpulse.sources.tables import EDITS
 from editpulse.storage.parquet import read_table, replace_partitions
@@ -15,7 +20,8 @@ SKETCH_COLUMNS = "wiki string, arrival_date date, editors binary"
 
 def distinct_per_wiki(edits: DataFrame) -> DataFrame:
     """Each wiki's exact number of edits and its estimated numbers of titles and editors."""
-    return edits.groupBy("wiki").agg(
+    hashed = edits.select("wiki", fingerprint("title"), fingerprint("user"))
+    return hashed.groupBy("wiki").agg(
         F.count("*").alias("total_edits"),
         distinct_estimate("title").alias("titles"),
         distinct_estimate("user").alias("editors"),
@@ -28,7 +34,8 @@ def store_daily_editors(edits: DataFrame, path: str) -> None:
     Other dates stay as they are, so a daily job passes only the newest day.
     """
     named = edits.where(is_filled("wiki") & is_filled("user"))
-    days = named.groupBy("wiki", arrival_date().alias("arrival_date"))
+    hashed = named.select("wiki", arrival_date().alias("arrival_date"), fingerprint("user"))
+    days = hashed.groupBy("wiki", "arrival_date")
     replace_partitions(days.agg(distinct_sketch("user").alias("editors")), path, "arrival_date")
 
 

@@ -8,19 +8,27 @@ repetition or partitioning of the rows.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from editpulse.functions.records import filled
+from editpulse.functions.records import is_filled
 
 # 2^13 hashes: at most 64 KiB stored per sketch, for a standard error of 1.1%.
 LOG_CAPACITY = 13
 
 
+def fingerprint(name: str) -> Column:
+    """A text field as the 64-bit hash that sketches take; null where the field is null or ''.
+
+    Spark sorts the input of sketch aggregates, which is far cheaper for numbers than for titles.
+    """
+    return F.when(is_filled(name), F.xxhash64(name)).alias(name)
+
+
 def distinct_sketch(name: str) -> Column:
-    """Aggregate the values of a text field, other than null and '', into a sketch."""
-    return F.theta_sketch_agg(filled(name), LOG_CAPACITY)
+    """Aggregate fingerprints into a sketch."""
+    return F.theta_sketch_agg(name, LOG_CAPACITY)
 
 
 def distinct_estimate(name: str) -> Column:
-    """Aggregate to the estimated number of values of a text field other than null and ''."""
+    """Aggregate to the estimated number of different fingerprints."""
     return F.theta_sketch_estimate(distinct_sketch(name))
 
 

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.operators.ranking import top_per_group
+from editpulse.session import shuffle_partitions
 from editpulse.storage.workspace import materialize
 
 MAX_NARROW_GROUPS = 64
 
+# The classes of one wide member are compared in this many tasks.
+SALTS = 32
+
 
 def _narrow_overlap(memberships: DataFrame) -> DataFrame:
     lists = memberships.groupBy("member").agg(F.array_sort(F.collect_list("group")).alias("groups"))
@@ -34,18 +38,25 @@ def _classes(wide: DataFrame) -> DataFrame:
     return wide.groupBy("group").agg(F.struct(*halves).alias("class"))
 
 
+def _class_overlap(class_members: DataFrame) -> DataFrame:
+    """The number of `wide` members that each `class` shares with each `other_class`."""
+    keys, partitions = ["member", "salt"], shuffle_partitions(class_members.sparkSession)
+    salted = class_members.withColumn("salt", F.pmod(F.hash("class"), F.lit(SALTS)))
+    copied = class_members.withColumnRenamed("class", "other_class").withColumn(
+        "salt", F.explode(F.lit(list(range(SALTS))))
+    )
+    # The join's output is far larger than its input, so its partitions must not be merged.
+    pairs = salted.repartition(partitions, *keys).join(copied, keys)
+    return pairs.groupBy("class", "other_class").agg(F.count("*").alias("wide"))
+
+
 def _add_wide_overlap(narrow: DataFrame, wide: DataFrame, size: int) -> DataFrame:
     """Complete the narrow pairs' counts, and add the pairs that wide members alone could rank."""
     classes = materialize(_classes(wide), "classes")
     # One more than needed, because a group may find itself among them.
     firsts = top_per_group(classes, ["class"], size + 1, ["group"])
     class_members = wide.join(firsts.where(F.col("rank") == 1), "group").select("member", "class")
-    between = (
-        class_members.join(class_members.toDF("member", "other_class"), "member")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("wide"))
-    )
-    between = materialize(between, "class-overlap")
+    between = materialize(_class_overlap(class_members), "class-overlap")
 
     completed = (
         narrow.join(classes, "group", "left")

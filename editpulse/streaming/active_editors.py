@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.sketches import distinct_estimate
+from editpulse.functions.sketches import distinct_estimate, fingerprint
 from editpulse.functions.times import sliding_window, window_bounds
 from editpulse.sources import replay
 from editpulse.sources.payloads import allow_lateness, decode_timed
@@ -15,7 +15,9 @@ from editpulse.streaming.runner import StreamSettings, for_each_epoch
 
 def audience_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored estimates, one row per window and wiki."""
-    columns = "window_start timestamp, wiki string, edit_count bigint, editors bigint, titles bigint"
+    columns = (
+        "window_start timestamp, wiki string, edit_count bigint, editors bigint, titles bigint"
+    )
     return VersionedTable(spark, path, columns, keys=("window_start", "wiki"))
 
 
@@ -25,7 +27,8 @@ def keep_audiences(records: DataFrame, audiences: VersionedTable, settings: Stre
     State per window and wiki is two sketches of bounded size, however many people edit.
     """
     edits = allow_lateness(decode_timed(records, "wiki", "user", "title"))
-    windows = edits.groupBy(sliding_window(), "wiki").agg(
+    hashed = edits.select("event_time", "wiki", fingerprint("user"), fingerprint("title"))
+    windows = hashed.groupBy(sliding_window(), "wiki").agg(
         F.count("*").alias("edit_count"),
         distinct_estimate("user").alias("editors"),
         distinct_estimate("title").alias("titles"),

@@ -25,12 +25,13 @@ SHARDS = 8
 def keyed_records(lines: DataFrame) -> DataFrame:
     """One stream record for each event of the feed, holding its eight edit fields as JSON.
 
-    Data lines that are no JSON object are skipped; the observation `ingestion` counts them.
+    Data lines that are no JSON object are skipped. Each epoch's log counts them and quotes one.
     """
     parsed = with_event(lines.where(is_data_line()), EDIT_RECORD).observe(
         "ingestion",
         F.count("event").alias("published"),
         F.count_if(F.col("event").isNull()).alias("rejected"),
+        F.max(F.when(F.col("event").isNull(), F.col("line"))).alias("rejected_example"),
     )
     edits = parsed.where(F.col("event").isNotNull()).select(
         "line_id", "received_at", *fields_or_defaults(EDIT_FIELDS)

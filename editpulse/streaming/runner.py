@@ -52,7 +52,7 @@ def run_writers(
 ) -> Counter:
     """Run named writers side by side until all end or one fails.
 
-    Logs every epoch, and returns the totals of the counts that the queries `observe`.
+    Logs every epoch with what the queries `observe`, and returns the totals of observed counts.
     """
     trigger = (
         {"availableNow": True}
@@ -170,17 +170,17 @@ def _report(name: str, query: StreamingQuery, reported: int, totals: Counter) ->
         return reported
     for progress in query.recentProgress:
         if progress.batchId > reported and "addBatch" in progress.durationMs:
-            counts = Counter()
-            for observed in progress.observedMetrics.values():
-                counts.update(observed.asDict())
+            observed = {}
+            for metrics in progress.observedMetrics.values():
+                observed |= metrics.asDict()
             log.info(
                 "Epoch %d of %s read %d rows in %d ms %s",
                 progress.batchId,
                 name,
                 progress.numInputRows,
                 progress.batchDuration,
-                dict(counts) or "",
+                observed or "",
             )
-            totals.update(counts)
+            totals.update({key: n for key, n in observed.items() if isinstance(n, int)})
             reported = progress.batchId
     return reported

@@ -36,7 +36,8 @@ def _activity(records: DataFrame, known: DataFrame, silence_seconds: int) -> Dat
     past = known.withColumn("first_seen", F.col("last_seen"))
     in_time = Window.partitionBy("partition_key").orderBy("last_seen", "first_seen")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    return past.unionByName(panes.select(*past.columns)).select(
+    stretches = panes.select(*past.columns).union(past)
+    return stretches.select(
         "partition_key",
         "last_seen",
         F.lead("first_seen").over(in_time).alias("next_seen"),
@@ -74,8 +75,9 @@ def watch_for_silences(
                 F.col("next_seen").alias("resumed_at"),
                 F.col("records").alias("records_before"),
             )
-            alerts.upsert(silences, epoch)
-            keys.replace(activity.where(F.col("next_seen").isNull()), epoch=epoch)
+            alerts.upsert(silences.hint("rebalance"), epoch)
+            latest = activity.where(F.col("next_seen").isNull())
+            keys.replace(latest.hint("rebalance"), epoch=epoch)
         finally:
             activity.unpersist()
 

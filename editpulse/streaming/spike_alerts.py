@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.analytics.history import as_tally, history_seconds, page_history
-from editpulse.functions.times import WINDOW_SECONDS
+from editpulse.functions.records import names_page
+from editpulse.functions.times import MINUTE, SLIDE_SECONDS, WINDOW_SECONDS
 from editpulse.operators.joins import prefilter
 from editpulse.operators.spans import span_of
 from editpulse.schemas import PAGE
 from editpulse.sources import replay
+from editpulse.sources.payloads import allow_lateness, decode_timed
 from editpulse.sources.tables import EDITS, STREAM_RECORDS
 from editpulse.storage.parquet import read_table, replace_table
 from editpulse.storage.versioned import VersionedTable
 from editpulse.storage.workspace import new_folder
-from editpulse.streaming.page_windows import page_window_counts
 from editpulse.streaming.runner import StreamSettings, for_each_epoch
 
 BASELINE_COLUMNS = "wiki string, title string, history_edits bigint, expected double"
 
+BLOCK_SECONDS = 10 * MINUTE
+
 
 def alert_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored alerts, one per window and page."""
@@ -35,6 +38,36 @@ def store_baseline(edits: DataFrame, before: int, path: str) -> None:
     replace_table(page_history(tally, before).withColumn("expected", expected), path)
 
 
+def _block_counts(records: DataFrame) -> DataFrame:
+    """For each page and ten-minute block, the running `counts` of the windows that start in it.
+
+    An edit then touches one or two rows of state, where a row per window would make it five.
+    """
+    span = BLOCK_SECONDS - SLIDE_SECONDS + WINDOW_SECONDS
+    block = F.window("event_time", f"{span} seconds", f"{BLOCK_SECONDS} seconds")
+    edits = allow_lateness(decode_timed(records, *PAGE).where(names_page()))
+    offset = F.col("timestamp") - F.unix_seconds("block.start")
+    counts = [
+        F.count_if(offset.between(start, start + WINDOW_SECONDS - 1))
+        for start in range(0, BLOCK_SECONDS, SLIDE_SECONDS)
+    ]
+    blocks = edits.withColumn("block", block).groupBy("block", *PAGE)
+    # With the watermarked column left in, a self-join would miss the epoch's cache.
+    return blocks.agg(F.array(*counts).alias("counts")).select(
+        F.unix_seconds("block.start").alias("block_start"), *PAGE, "counts"
+    )
+
+
+def _busy_windows(blocks: DataFrame, min_edits: int) -> DataFrame:
+    start = F.timestamp_seconds(F.col("block_start") + F.col("index") * SLIDE_SECONDS)
+    return (
+        blocks.where(F.array_max("counts") >= min_edits)
+        .select("block_start", *PAGE, F.posexplode("counts").alias("index", "edit_count"))
+        .where(F.col("edit_count") >= min_edits)
+        .select(start.alias("window_start"), *PAGE, "edit_count")
+    )
+
+
 def watch_for_spikes(
     records: DataFrame,
     baseline_path: str,
@@ -45,17 +78,17 @@ def watch_for_spikes(
 ) -> None:
     """Alert as soon as a window holds `min_edits` of a page and `min_factor` times the expected.
 
-    The stored alert follows the count for as long as the window is open.
+    The stored alert follows the count until the last window of its block has closed.
     """
 
-    def raise_alerts(counts: DataFrame, epoch: int) -> None:
-        busy = counts.where(F.col("edit_count") >= min_edits)
-        baseline = read_table(counts.sparkSession, baseline_path, BASELINE_COLUMNS)
+    def raise_alerts(blocks: DataFrame, epoch: int) -> None:
+        busy = _busy_windows(blocks, min_edits)
+        baseline = read_table(blocks.sparkSession, baseline_path, BASELINE_COLUMNS)
         compared = busy.join(prefilter(baseline, busy, PAGE), list(PAGE), "left").fillna(0)
         spikes = compared.where(F.col("edit_count") >= min_factor * F.col("expected"))
         alerts.upsert(spikes, epoch)
 
-    for_each_epoch(page_window_counts(records), raise_alerts, settings)
+    for_each_epoch(_block_counts(records), raise_alerts, settings)
 
 
 def stream_title_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ def test_events_are_published_as_key_and_eight_fields(spark, feed, output, setti
     ]
     assert totals == {"published": 3, "rejected": 1}
     assert "Skipped 1 data lines" in job_log.text
+    assert "'rejected_example': 'data: {cut'" in job_log.text
     assert "Published 3 records" in job_log.text
 
 
