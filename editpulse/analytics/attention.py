@@ -23,7 +23,7 @@ def _visits(edits: DataFrame) -> DataFrame:
 
 
 def _as_nodes(visits: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The distinct pages and the visits, both with a `node` so that graphs need not carry titles."""
+    """The distinct pages and the visits, with a `node` so that graphs need not carry titles."""
     pages = materialize(visits.select(*keys).distinct(), "pages")
     node = unique_number(pages)
     return pages.withColumn("node", node), visits.withColumn("node", node)

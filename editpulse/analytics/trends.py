@@ -49,7 +49,7 @@ def burst_episodes(edits: DataFrame, min_edits: int = 5) -> DataFrame:
 
 
 def titles_across_wikis(edits: DataFrame) -> DataFrame:
-    """Windows in which one title was edited on several wikis: where it began, how fast it spread."""
+    """Windows with one title edited on several wikis: where it began and how fast it spread."""
     panes = (
         edits.where(names_page() & has_event_time())
         .groupBy(*PAGE, floor_to("timestamp", SLIDE_SECONDS).alias("minute"))

@@ -86,7 +86,8 @@ def hourly_anomalies(edits: DataFrame, arrivals: Span, days: int = 7) -> DataFra
     Only complete hours with a complete baseline within `arrivals` are scored. An hour without
     edits is scored too as long as its baseline has some, so that drops show as well as surges.
     """
-    hourly = edits.where(has_event_time()).groupBy("wiki", floor_to("timestamp", HOUR).alias("hour"))
+    hour = floor_to("timestamp", HOUR).alias("hour")
+    hourly = edits.where(has_event_time()).groupBy("wiki", hour)
     scored_hour = F.col("hour") + F.col("days_ago") * DAY
     earliest = math.ceil(arrivals.first_micros / MICROS_PER_SECOND) + days * DAY
 

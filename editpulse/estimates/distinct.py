@@ -40,7 +40,7 @@ def store_daily_editors(edits: DataFrame, path: str) -> None:
 
 
 def rolling_editors(spark: SparkSession, path: str, days: int = 7) -> DataFrame:
-    """Editors on each date and in the `days` days ending with it, from the stored sketches alone."""
+    """Editors on each date and in the `days` days ending with it, from stored sketches alone."""
     age = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
     own_estimate = F.when(F.col("age") == 0, F.theta_sketch_estimate("editors"))
     return (

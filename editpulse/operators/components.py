@@ -37,7 +37,7 @@ def _block_contraction(block_size: int) -> Callable[[Batches], Batches]:
             left, right = root[left], root[right]
         return pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    def contract(batches: Batches) -> Batches:
+    def merge_blocks(batches: Batches) -> Batches:
         block, size = [], 0
         for batch in batches:
             if size and size + batch.num_rows > block_size:
@@ -48,7 +48,7 @@ def _block_contraction(block_size: int) -> Callable[[Batches], Batches]:
         if size:
             yield stars(block)
 
-    return contract
+    return merge_blocks
 
 
 def connected_components(links: DataFrame, block_size: int = LINKS_PER_BLOCK) -> DataFrame:
@@ -57,12 +57,12 @@ def connected_components(links: DataFrame, block_size: int = LINKS_PER_BLOCK) ->
     Nodes are 64-bit numbers. If they are scattered, as hashes are, the graph shrinks
     geometrically whatever its diameter. No task holds more than `block_size` links at a time.
     """
-    contract = _block_contraction(block_size)
+    merge_blocks = _block_contraction(block_size)
     levels = []
     while True:
         # A task that is run again must form the same blocks, as others may have used its output.
         in_order = links.select("a", "b").sortWithinPartitions("a", "b")
-        stars = in_order.mapInArrow(contract, "node bigint, root bigint")
+        stars = in_order.mapInArrow(merge_blocks, "node bigint, root bigint")
         # A node has at most one root per block, however many links it has.
         roots = stars.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots"))
         level = materialize(roots.withColumn("component", F.get("roots", 0)), "contraction")

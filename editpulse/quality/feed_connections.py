@@ -14,7 +14,7 @@ OUTCOMES = ("ignored", "rejected", "published")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each line's `outcome` in ingestion and its `event_id`; only rejected lines keep their text."""
+    """Each line's `outcome` in ingestion and its `event_id`; only rejected ones keep `line`."""
     outcome = (
         F.when(F.col("event").isNotNull(), "published")
         .when(is_data_line(), "rejected")

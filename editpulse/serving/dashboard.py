@@ -27,8 +27,9 @@ PANEL_SIZE = 12
 
 def panels(history: DataFrame, live: DataFrame) -> DataFrame:
     """The rows of the `speed`, `batch` and `merged` panels with their labels and bar widths."""
+    both = tagged_by_source(history, live)
     # No panel reaches further into either layer than the merged one.
-    leaders = top_per_group(tagged_by_source(history, live), ["source"], MERGED_SIZE, merged_order())
+    leaders = top_per_group(both, ["source"], MERGED_SIZE, merged_order())
     in_panel = Window.partitionBy("panel").orderBy(*merged_order())
     placed = leaders.withColumn("panel", F.explode(F.array("source", F.lit("merged")))).withColumns(
         {"rank": F.row_number().over(in_panel), "greatest": F.max("total_edits").over(in_panel)}

@@ -38,9 +38,13 @@ def read_epochs(spark: SparkSession, root: str) -> DataFrame:
     Besides the speed layer's own partitions, this reads folders named `epoch-N` whose files hold
     an unflattened `window`, as plain Structured Streaming sinks tend to write them.
     """
-    if files.numbered_folders(spark, root, "epoch-"):
-        return _read_unflattened(spark, f"{root}/epoch-*")
-    return read_table(spark, root, STORED_COLUMNS)
+    if not files.numbered_folders(spark, root, "epoch-"):
+        return read_table(spark, root, STORED_COLUMNS)
+    unflattened = _read_unflattened(spark, f"{root}/epoch-*")
+    if not files.numbered_folders(spark, root, "epoch="):
+        return unflattened
+    own = spark.read.schema(STORED_COLUMNS).option("basePath", root).parquet(f"{root}/epoch=*")
+    return unflattened.unionByName(own)
 
 
 def read_epoch(spark: SparkSession, root: str, epoch: int) -> DataFrame:
@@ -65,8 +69,16 @@ def _read_unflattened(spark: SparkSession, folders: str) -> DataFrame:
 
 
 def newest_stored_epoch(spark: SparkSession, root: str) -> int:
-    """The greatest epoch under `root` by folder name alone, or 0 if there is none."""
-    return max(files.numbered_folders(spark, root, "epoch[=-]"), default=0)
+    """The greatest epoch under `root` that is not still being written, or 0 if there is none."""
+    for epoch in reversed(files.numbered_folders(spark, root, "epoch[=-]")):
+        if not files.exists(spark, f"{root}/epoch={epoch}/_temporary"):
+            return epoch
+    return 0
+
+
+def next_free_epoch(spark: SparkSession, root: str) -> int:
+    """The number that follows all epoch folders under `root`."""
+    return max(files.numbered_folders(spark, root, "epoch[=-]"), default=-1) + 1
 
 
 def latest_epoch(epochs: DataFrame) -> int:

@@ -80,11 +80,11 @@ class StreamSource:
         if broker := BROKERS.get(self.format):
             return replace(self, options={broker.position_option: position, **self.options}).read()
 
-        marker = f"{checkpoint}/starting-position.json"
-        if not files.exists(self.spark, marker):
-            backlog_end = self._newest_arrival() if position == "latest" else None
-            files.create_json(self.spark, marker, {"after_micros": backlog_end})
-        after = files.read_json(self.spark, marker)["after_micros"]
+        after = files.decided_once(
+            self.spark,
+            f"{checkpoint}/backlog-end.json",
+            lambda: self._newest_arrival() if position == "latest" else None,
+        )
         if after is None:
             return self.read()
         return self.read().where(F.col("arrived_at") > F.timestamp_micros(F.lit(after)))

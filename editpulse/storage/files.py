@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -83,3 +84,10 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def decided_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """What `decide` returned the first time, kept in a JSON file for all later runs."""
+    if not exists(spark, path):
+        create_json(spark, path, decide())
+    return read_json(spark, path)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from editpulse.functions.times import instant, sliding_window, window_bounds
 from editpulse.operators.preview import log_largest
 from editpulse.sources import replay
-from editpulse.sources.epochs import last_counts, read_epochs, write_epoch
+from editpulse.sources.epochs import last_counts, next_free_epoch, read_epochs, write_epoch
 from editpulse.sources.payloads import allow_lateness, decode_timed
 from editpulse.sources.stream import StreamSource
 from editpulse.sources.tables import STREAM_RECORDS
+from editpulse.storage import files
 from editpulse.storage.workspace import new_folder
 from editpulse.streaming.runner import EPOCH_SECONDS, StreamSettings, for_each_epoch, supervise
 
@@ -43,9 +44,18 @@ def run_speed_layer(
     starting_position: str = "latest",
     max_lead_seconds: int | None = None,
 ) -> Counter:
-    """Write the counts that each epoch changes to that epoch's folder under `output`."""
+    """Write the counts that each epoch changes to that epoch's folder under `output`.
 
-    def publish(changed: DataFrame, epoch: int) -> None:
+    A job with a new checkpoint numbers its epochs after those already there. Starting again at 0
+    would leave an old folder as the greatest, and the dashboard would go on serving it.
+    """
+    spark = source.spark
+    first_epoch = files.decided_once(
+        spark, f"{settings.checkpoint}/first-epoch.json", lambda: next_free_epoch(spark, output)
+    )
+
+    def publish(changed: DataFrame, batch: int) -> None:
+        epoch = first_epoch + batch
         write_epoch(changed, output, epoch)
         log_largest(log, f"Largest counts of epoch {epoch}", changed, "edit_count", PREVIEW_ROWS)
 

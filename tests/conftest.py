@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        # Tiny inputs spend their time on planning, which recording call sites would slow down.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # 13 3/4 hours off UTC, so a result that depended on the session's zone would be wrong.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

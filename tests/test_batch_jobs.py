@@ -12,7 +12,14 @@ import pytest
 
 from editpulse import schemas
 from editpulse.functions.times import DAY
-from editpulse.plans import backfill, batch_views, compaction, deduplication, incremental, restatement
+from editpulse.plans import (
+    backfill,
+    batch_views,
+    compaction,
+    deduplication,
+    incremental,
+    restatement,
+)
 from editpulse.plans.end_to_end import Deployment, RecordsLostError
 from editpulse.quality.feed_connections import connection_report
 from editpulse.sources.epochs import read_epochs

@@ -61,7 +61,8 @@ def test_followups_match_across_deliveries_in_either_order(append):
     append(new_page_followups, live_edit(3500, type="new"), live_edit(3500, user="At once"))
     others = [live_edit(3800, user="Just"), live_edit(3801, user="Too late"), live_edit(3600)]
     pairs = append(new_page_followups, *others, live_edit(3499, user="Before"))
-    assert tuples(pairs, "delay_seconds", "editor") == [(0, "At once"), (10, "Early"), (300, "Just")]
+    delays = tuples(pairs, "delay_seconds", "editor")
+    assert delays == [(0, "At once"), (10, "Early"), (300, "Just")]
 
 
 def test_a_replayed_epoch_adds_nothing_to_the_totals(spark, inbox, output, settings):

@@ -148,7 +148,7 @@ def test_the_stored_cutoff_gives_each_record_to_one_side(spark, output):
 
 def test_the_page_view_gives_the_same_trends_as_the_whole_history(spark, awkward_data, output):
     now, records = ORIGIN + 2 * HOUR, STREAM_RECORDS.read(spark, awkward_data)
-    ahead = [history_row(second, arrived=-9 * DAY, title="A") for second in (-5, HOUR, 2 * HOUR - 9)]
+    ahead = [history_row(time, arrived=-9 * DAY, title="A") for time in (-5, HOUR, 2 * HOUR - 9)]
     edits = EDITS.read(spark, awkward_data).union(history(spark, ahead))
     expected = tuples(trending_now(records, as_tally(edits), now))
 

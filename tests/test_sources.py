@@ -101,6 +101,7 @@ def test_epochs_are_told_apart_by_number_not_by_prefix(spark, tmp_path):
     columns = "window_start timestamp, window_end timestamp, wiki string, edit_count bigint"
     for number in (7, 9, 10, 71):
         epochs.write_epoch(table_of(spark, columns, [(at(0), at(300), "en", number)]), root, number)
+    (tmp_path / "epochs/epoch=72/_temporary").mkdir(parents=True)
 
     assert epochs.newest_stored_epoch(spark, root) == 71
     assert tuples(epochs.read_epoch(spark, root, 7), "epoch", "edit_count") == [(7, 7)]
@@ -119,6 +120,10 @@ def test_epoch_folders_with_unflattened_windows_are_read_too(spark, tmp_path):
     assert tuples(epochs.read_epoch(spark, str(tmp_path), 7), *shown) == [(7, at(300), 7)]
     assert tuples(epochs.read_epochs(spark, str(tmp_path)), "epoch") == [(7,), (71,)]
 
+    continued = epochs.read_epoch(spark, str(tmp_path), 71).drop("written_at", "epoch")
+    epochs.write_epoch(continued, str(tmp_path), epochs.next_free_epoch(spark, str(tmp_path)))
+    assert tuples(epochs.read_epochs(spark, str(tmp_path)), "epoch") == [(7,), (71,), (72,)]
+
 
 @pytest.mark.parametrize(
     ("broker", "columns", "messages"),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from editpulse.sources.epochs import last_counts, read_epochs, write_epoch
+from editpulse.sources.epochs import last_counts, newest_stored_epoch, read_epochs, write_epoch
 from editpulse.streaming import speed_layer
 from editpulse.streaming.runner import supervise
 from tests.support import ORIGIN, data_files, live_edit, stream_record, tuples
@@ -68,6 +68,18 @@ def test_the_backlog_is_skipped_on_the_first_start_only(run):
     assert run(live_edit(2), start="latest")[0] == 2
 
 
+def test_a_job_that_lost_its_checkpoint_numbers_on(spark, run, inbox, output, settings):
+    run(live_edit(0))
+    earlier = data_files(output)
+    inbox.deliver(live_edit(1))
+    fresh = replace(settings, checkpoint=f"{settings.checkpoint}-new")
+    speed_layer.run_speed_layer(inbox.source, output, fresh, "earliest")
+
+    assert newest_stored_epoch(spark, output) == 1
+    assert data_files(output) > earlier
+    assert by_start(last_counts(read_epochs(spark, output)))[0] == 2
+
+
 def test_an_unknown_starting_position_is_refused(run):
     with pytest.raises(ValueError, match="starting position"):
         run(start="yesterday")
