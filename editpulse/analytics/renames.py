@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, VariantType
 
+from editpulse.functions.records import names_page
+from editpulse.functions.times import has_event_time
 from editpulse.operators.chains import follow_chains
+from editpulse.operators.joins import prefilter
 from editpulse.operators.json_objects import VARIANT_SETTINGS, string_only
 from editpulse.operators.ordering import evenly_sliced, least_of, with_preceding
 from editpulse.schemas import PAGE, struct_of
 from editpulse.session import overridden
 from editpulse.sources.feed import feed_events
-from editpulse.sources.tables import FEED_LINES
+from editpulse.sources.tables import EDITS, FEED_LINES
 from editpulse.storage.workspace import materialize
 
 _MOVE_EVENT = struct_of(
@@ -68,9 +71,47 @@ def final_titles(lines: DataFrame) -> DataFrame:
     """Every rename with the title at which its page ended up, and the `hops` that it took."""
     moves = page_moves(lines)
     ends = follow_chains(_successions(moves)).toDF("event_id", "final_title", "hops")
-    return moves.drop("timestamp").join(ends, "event_id")
+    return moves.join(ends, "event_id")
+
+
+def history_across_renames(lines: DataFrame, edits: DataFrame) -> DataFrame:
+    """For each title at which renames end, its `total_edits` including the `inherited_edits`.
+
+    An edit goes along with the next move away from its title, even one in the same second. Edits
+    made under that title afterwards belong to another page.
+    """
+    moves = materialize(final_titles(lines).drop("target", "hops"), "followed-moves")
+    involved = moves.select(*PAGE).union(moves.select("wiki", "final_title"))
+    seconds = (
+        prefilter(edits.where(names_page() & has_event_time()), involved, PAGE)
+        .groupBy(*PAGE, "timestamp")
+        .agg(F.count("*").alias("edits"))
+    )
+    backwards = [F.desc("timestamp"), F.desc_nulls_last("event_id")]
+    timelines = evenly_sliced(
+        seconds.unionByName(moves.withColumn("edits", F.lit(0)), allowMissingColumns=True),
+        [*PAGE, *backwards],
+    )
+    move = F.when(F.col("event_id").isNotNull(), F.struct("timestamp", "event_id", "final_title"))
+    title_now = F.coalesce("final_title", "next_move.final_title", "title")
+    inherited = F.when(F.col("title") != title_now, F.col("edits")).otherwise(0)
+    return (
+        with_preceding(timelines, PAGE, backwards, next_move=least_of(move))
+        .groupBy("wiki", title_now.alias("title"))
+        .agg(
+            F.count("event_id").alias("moves"),
+            F.sum("edits").alias("total_edits"),
+            F.sum(inherited).alias("inherited_edits"),
+        )
+        .where(F.col("moves") > 0)
+    )
 
 
 def title_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renames of the retained feed, each followed to the end of its chain."""
-    return final_titles(FEED_LINES.read(spark, data_dir))
+    return final_titles(FEED_LINES.read(spark, data_dir)).drop("timestamp")
+
+
+def title_history_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of each page that the retained feed shows to have been renamed."""
+    return history_across_renames(FEED_LINES.read(spark, data_dir), EDITS.read(spark, data_dir))

@@ -21,6 +21,7 @@ from editpulse.operators.skew import per_key
 from editpulse.operators.sliding import trailing_counts
 from editpulse.operators.spans import span_of
 from editpulse.schemas import PAGE
+from editpulse.session import shuffle_partitions
 from editpulse.sources.payloads import decode
 from editpulse.sources.tables import EDITS, STREAM_RECORDS
 from editpulse.storage.workspace import materialize
@@ -87,7 +88,9 @@ def _with_past_of_hot_page(records: DataFrame) -> DataFrame:
         (edits_so_far - F.col("recent_edits")).alias("earlier_edits"),
         F.least("first_before", "timestamp").alias("first_second"),
     )
-    return lookup(records, past, [*PAGE, "timestamp"])
+    # A fixed number, since one page's rows compress so well that Spark would merge the partitions.
+    keys, partitions = [*PAGE, "timestamp"], shuffle_partitions(records.sparkSession)
+    return lookup(records, past.repartition(partitions, *keys), keys)
 
 
 def velocity_at_each_edit(edits: DataFrame) -> DataFrame:

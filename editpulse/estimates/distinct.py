@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.records import is_filled
 from editpulse.functions.sketches import (
-    distinct_estimate,
     distinct_sketch,
     fingerprint,
+    merge_group,
     merged_estimate,
+    merged_sketch,
 )
 from editpulse.functions.times import arrival_date
 from editpulse.sources.tables import EDITS
@@ -21,10 +22,15 @@ SKETCH_COLUMNS = "wiki string, arrival_date date, editors binary"
 def distinct_per_wiki(edits: DataFrame) -> DataFrame:
     """Each wiki's exact number of edits and its estimated numbers of titles and editors."""
     hashed = edits.select("wiki", fingerprint("title"), fingerprint("user"))
-    return hashed.groupBy("wiki").agg(
-        F.count("*").alias("total_edits"),
-        distinct_estimate("title").alias("titles"),
-        distinct_estimate("user").alias("editors"),
+    parts = hashed.groupBy("wiki", merge_group()).agg(
+        F.count("*").alias("edits"),
+        distinct_sketch("title").alias("titles"),
+        distinct_sketch("user").alias("editors"),
+    )
+    return parts.groupBy("wiki").agg(
+        F.sum("edits").alias("total_edits"),
+        merged_estimate("titles").alias("titles"),
+        merged_estimate("editors").alias("editors"),
     )
 
 
@@ -35,8 +41,11 @@ def store_daily_editors(edits: DataFrame, path: str) -> None:
     """
     named = edits.where(is_filled("wiki") & is_filled("user"))
     hashed = named.select("wiki", arrival_date().alias("arrival_date"), fingerprint("user"))
-    days = hashed.groupBy("wiki", "arrival_date")
-    replace_partitions(days.agg(distinct_sketch("user").alias("editors")), path, "arrival_date")
+    parts = hashed.groupBy("wiki", "arrival_date", merge_group()).agg(
+        distinct_sketch("user").alias("editors")
+    )
+    days = parts.groupBy("wiki", "arrival_date").agg(merged_sketch("editors").alias("editors"))
+    replace_partitions(days, path, "arrival_date")
 
 
 def rolling_editors(spark: SparkSession, path: str, days: int = 7) -> DataFrame:

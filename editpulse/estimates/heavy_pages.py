@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.records import names_page
+from editpulse.functions.sketches import merge_group
 from editpulse.sources.tables import EDITS
 
-# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
-MERGE_GROUPS = 256
-
 
 def heavy_pages(edits: DataFrame, one_in: int = 1_000) -> DataFrame:
     """Every page with more than one in `one_in` edits, and none with less than half that share.
@@ -21,7 +19,7 @@ def heavy_pages(edits: DataFrame, one_in: int = 1_000) -> DataFrame:
     page = F.concat(F.length("wiki"), F.lit(":"), "wiki", "title")
     partial = (
         edits.where(names_page())
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy(merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", page, counters).alias("sketch"),
             F.count("*").alias("edits"),

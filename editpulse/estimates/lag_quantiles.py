@@ -3,24 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.functions.sketches import merge_group
 from editpulse.functions.times import has_event_time
 from editpulse.sources.tables import EDITS
 
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
+# A KLL sketch of this size is exact up to as many values, and beyond that within 0.04% of the
+# ranks 99 times in 100. Its error is random, so two runs may differ by that much.
+SKETCH_SIZE = 8_192
 
-def lag_quantiles(edits: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Each wiki's lags in milliseconds. A quantile is off by at most 1/`accuracy` of the ranks."""
+
+def lag_quantiles(edits: DataFrame) -> DataFrame:
+    """Each wiki's estimated quantiles and exact maximum of the lag, in milliseconds."""
     lag = F.unix_millis("arrived_at") - F.col("timestamp") * 1000
-    summaries = (
+    parts = (
         edits.where(has_event_time())
-        .groupBy("wiki")
+        .groupBy("wiki", merge_group())
         .agg(
             F.count("*").alias("records"),
-            F.percentile_approx(lag, list(QUANTILES.values()), accuracy).alias("quantiles"),
+            F.kll_sketch_agg_bigint(lag, SKETCH_SIZE).alias("lags"),
             F.max(lag).alias("max_lag_ms"),
         )
     )
+    merged = F.kll_merge_agg_bigint("lags", SKETCH_SIZE)
+    shares = F.lit(list(QUANTILES.values()))
+    summaries = parts.groupBy("wiki").agg(
+        F.sum("records").alias("records"),
+        F.kll_sketch_get_quantile_bigint(merged, shares).alias("quantiles"),
+        F.max("max_lag_ms").alias("max_lag_ms"),
+    )
     quantiles = [F.get("quantiles", index).alias(name) for index, name in enumerate(QUANTILES)]
     return summaries.select("wiki", "records", *quantiles, "max_lag_ms")
 

@@ -1,6 +1,6 @@
-"""Distinct counts in bounded memory.
+"""Building and merging sketches.
 
-These are theta sketches, which keep the smallest hashes seen. They are exact up to their
+Distinct counts use theta sketches, which keep the smallest hashes seen. They are exact up to their
 capacity, and unlike Spark's HLL sketches their estimate does not depend on the order,
 repetition or partitioning of the rows.
 """
@@ -13,6 +13,16 @@ from editpulse.functions.records import is_filled
 # 2^13 hashes: at most 64 KiB stored per sketch, for a standard error of 1.1%.
 LOG_CAPACITY = 13
 
+TASKS_PER_MERGE = 1_000
+
+
+def merge_group() -> Column:
+    """An extra grouping key under which the tasks' sketches are merged first.
+
+    A busy key has a full sketch in every task of a scan, too many for one task to merge them all.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+
 
 def fingerprint(name: str) -> Column:
     """A text field as the 64-bit hash that sketches take; null where the field is null or ''.
@@ -32,6 +42,11 @@ def distinct_estimate(name: str) -> Column:
     return F.theta_sketch_estimate(distinct_sketch(name))
 
 
-def merged_estimate(sketch: Column | str) -> Column:
+def merged_sketch(name: str) -> Column:
+    """Aggregate sketches into that of the values in any of them."""
+    return F.theta_union_agg(name, LOG_CAPACITY)
+
+
+def merged_estimate(name: str) -> Column:
     """Aggregate sketches to the estimated number of values in any of them."""
-    return F.theta_sketch_estimate(F.theta_union_agg(sketch, LOG_CAPACITY))
+    return F.theta_sketch_estimate(merged_sketch(name))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.operators.skew import per_key
+from editpulse.session import shuffle_partitions
 from editpulse.storage.workspace import materialize
 
 SLICE = "_slice"
@@ -47,7 +48,9 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     def across_slices(hot: DataFrame) -> DataFrame:
         sliced = evenly_sliced(hot.distinct(), [*keys, *order])
         seams = _seams(sliced, F.struct(F.struct(*keys).alias("key"), item.alias("item")))
-        local = within(sliced, *keys, SLICE).join(F.broadcast(seams), SLICE)
+        # One task per slice. Left to itself, Spark would merge them for compressing so well.
+        apart = sliced.repartitionById(shuffle_partitions(hot.sparkSession), F.col(SLICE))
+        local = within(apart, *keys, SLICE).join(F.broadcast(seams), SLICE)
         return local.select(
             *rows.columns, or_across_cut("previous", "_before"), or_across_cut("next", "_after")
         )

@@ -38,6 +38,7 @@ from editpulse.quality import (
     outages,
     raw_files,
     shard_load,
+    spellings,
 )
 from editpulse.serving import catalog, current_counts, cutover, dashboard, health, lists, live
 from editpulse.sources import payloads
@@ -109,6 +110,7 @@ _ALL = (
     raw_files.delivery_reconciliation,
     raw_files.raw_delivery_audit,
     shard_load.shard_key_load,
+    spellings.title_spelling_variants,
     attention.coedited_title_clusters,
     attention.page_attention_rank,
     disputes.back_and_forth_edits,
@@ -117,6 +119,7 @@ _ALL = (
     editors.wiki_editor_overlap,
     frequency.title_edit_frequency,
     history.top_titles_per_wiki,
+    renames.title_history_across_renames,
     renames.title_rename_chains,
     rollups.edit_count_cube,
     rollups.edits_by_local_hour,
