@@ -22,4 +22,5 @@ def report(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=False)
+        leaders_first = result.orderBy("rank") if "rank" in result.columns else result
+        leaders_first.show(args.rows, truncate=False)

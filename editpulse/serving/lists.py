@@ -12,6 +12,7 @@ from editpulse.operators.ranking import top
 from editpulse.plans.batch_views import count_by
 from editpulse.sources.epochs import latest_epoch, read_epoch_table
 from editpulse.sources.tables import EDITS
+from editpulse.storage import files
 from editpulse.storage.workspace import materialize, new_folder
 
 ENDPOINTS = ("speed", "batch")
@@ -68,12 +69,11 @@ def json_rows(history: DataFrame, live: DataFrame, size: int = LIST_SIZE) -> Dat
 
 
 def publish_json(rows: DataFrame, output: str) -> None:
-    """Write each endpoint's list as one JSON array, `[]` without rows, to a folder of its own."""
-    in_order = F.array_sort(F.collect_list(F.struct("rank", "json_row")))["json_row"]
-    array = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]"))
-    for endpoint in ENDPOINTS:
-        answer = rows.where(F.col("endpoint") == endpoint).agg(array)
-        answer.write.mode("overwrite").text(f"{output}/endpoint={endpoint}")
+    """Write the two short lists of `json_rows` as arrays, to `speed.json` and `batch.json`."""
+    leaders = sorted(rows.select("rank", "endpoint", "json_row").collect())
+    for name in ENDPOINTS:
+        objects = ",".join(row.json_row for row in leaders if row.endpoint == name)
+        files.write_text(rows.sparkSession, f"{output}/{name}.json", f"[{objects}]")
 
 
 def serving_merged_top(spark: SparkSession, data_dir: str, epoch: int = 71) -> DataFrame:

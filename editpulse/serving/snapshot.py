@@ -1,6 +1,8 @@
 """The dashboard's data as static JSON files, which any web server or bucket can hand out."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import SparkSession
 
 from editpulse.functions.display import DASHBOARD_ZONE
 from editpulse.plans.batch_views import read_view
@@ -8,6 +10,7 @@ from editpulse.serving.dashboard import headline_figures, panels
 from editpulse.serving.health import live_status
 from editpulse.serving.lists import epoch_totals, json_rows, publish_json
 from editpulse.sources.epochs import newest_stored_epoch, read_epoch
+from editpulse.storage import files
 
 
 def publish_dashboard(
@@ -18,7 +21,7 @@ def publish_dashboard(
     epoch: int | None = None,
     zone: str = DASHBOARD_ZONE,
 ) -> int:
-    """Replace `lists`, `panels`, `headline` and `health` under `output`; return the epoch shown.
+    """Write the JSON files `speed`, `batch`, `panels`, `headline` and `health`; return the epoch.
 
     Reads only the per-wiki view and the folder of one epoch, by default the newest, so a refresh
     costs the same however long the history has become.
@@ -29,14 +32,13 @@ def publish_dashboard(
     epoch_rows = read_epoch(spark, epochs, epoch)
     live = epoch_totals(epoch_rows, epoch)
 
-    publish_json(json_rows(history, live), f"{output}/lists")
-    # The three panels have 44 rows between them.
-    in_order = panels(history, live).repartition(1).sortWithinPartitions("panel", "rank")
-    _replace_json(in_order, f"{output}/panels")
-    _replace_json(headline_figures(history, epoch_rows, epoch, zone), f"{output}/headline")
-    _replace_json(live_status(epoch_rows, epoch, zone), f"{output}/health")
+    publish_json(json_rows(history, live), output)
+    # The three panels have 44 rows between them, each led by its panel and rank.
+    documents = {
+        "panels": [row.asDict() for row in sorted(panels(history, live).collect())],
+        "headline": headline_figures(history, epoch_rows, epoch, zone).first().asDict(),
+        "health": live_status(epoch_rows, epoch, zone).first().asDict(),
+    }
+    for name, document in documents.items():
+        files.write_text(spark, f"{output}/{name}.json", json.dumps(document))
     return epoch
-
-
-def _replace_json(rows: DataFrame, path: str) -> None:
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)

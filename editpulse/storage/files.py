@@ -73,15 +73,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that readers see either whole or not at all."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file that readers see either whole or not at all."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    write_text(spark, draft.toString(), json.dumps(content))
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 

@@ -32,8 +32,7 @@ def capture(tmp_path):
     )
 
 
-def published_list(folder):
-    (file,) = data_files(folder)
+def published_list(file):
     return [tuple(row.values()) for row in json.loads(file.read_text())]
 
 
@@ -53,14 +52,14 @@ def test_the_layers_one_by_one(spark, run, capture, tmp_path):
     run(f"trending --stream @stream --edits @edits --page-view @pages --output @hot --now {NOW}")
 
     assert tuples(spark.table("commanded.domain_counts")) == [("de", 1), ("en", 2)]
-    assert published_list(tmp_path / "site/lists/endpoint=speed") == [("en", "10"), ("de", "5")]
+    assert published_list(tmp_path / "site/speed.json") == [("en", "10"), ("de", "5")]
     sizes = {"typed": 3, "edits": 3, "days": 2, "current": 10, "miscounted": 0, "hot": 2}
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
 
 def test_all_layers_at_once(run, capture, tmp_path):
     run("catch-up --feed @capture --feed-format text --root @root")
-    answer = published_list(tmp_path / "root/dashboard/lists/endpoint=batch")
+    answer = published_list(tmp_path / "root/dashboard/batch.json")
     assert answer == [("en", "2"), ("de", "1")]
 
 
@@ -107,6 +106,11 @@ def test_a_report_is_printed_unless_it_has_an_output(run, capsys):
     assert "total_edits" in capsys.readouterr().out
 
 
+def test_a_ranked_report_is_printed_from_the_top(run, capsys):
+    run("report editor_peak_velocity --data % --rows 1")
+    assert "|1   |\n" in capsys.readouterr().out
+
+
 def test_a_setting_without_a_value_is_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("--conf spark.master batch --history @history --views @views")

@@ -2,6 +2,7 @@
 
 import itertools
 import json
+from pathlib import Path
 
 import pytest
 
@@ -44,9 +45,8 @@ def store_epoch(spark, root, epoch, **counts):
     write_epoch(table_of(spark, columns, rows), str(root), epoch)
 
 
-def json_lines(folder):
-    (file,) = data_files(folder)
-    return [json.loads(line) for line in file.read_text().splitlines()]
+def published(folder, name):
+    return json.loads(Path(folder, f"{name}.json").read_text())
 
 
 def test_tables_are_external_and_pick_up_new_epochs(spark, views, tmp_path):
@@ -69,28 +69,30 @@ def test_tables_are_external_and_pick_up_new_epochs(spark, views, tmp_path):
 
 def test_the_dashboard_is_published_as_json(spark, views, tmp_path, output):
     store_epoch(spark, tmp_path / "epochs", 9, old=99)
+    assert publish_dashboard(spark, views, str(tmp_path / "epochs"), output) == 9
     store_epoch(spark, tmp_path / "epochs", 10, **{f"w{n:02}": n for n in range(1, 21)})
     assert publish_dashboard(spark, views, str(tmp_path / "epochs"), output) == 10
 
-    assert json_lines(f"{output}/lists/endpoint=speed") == [
-        [{"wiki": f"w{n:02}", "edit_count": str(n)} for n in range(20, 5, -1)]
+    assert published(output, "speed") == [
+        {"wiki": f"w{n:02}", "edit_count": str(n)} for n in range(20, 5, -1)
     ]
-    assert json_lines(f"{output}/lists/endpoint=batch") == [
-        [{"wiki": "", "total_edits": "2"}, {"wiki": "en", "total_edits": "1"}]
+    assert published(output, "batch") == [
+        {"wiki": "", "total_edits": "2"},
+        {"wiki": "en", "total_edits": "1"},
     ]
-    panels = [row["panel"] for row in json_lines(f"{output}/panels")]
+    panels = [row["panel"] for row in published(output, "panels")]
     assert panels == ["batch"] * 2 + ["merged"] * 20 + ["speed"] * 12
-    (headline,) = json_lines(f"{output}/headline")
+    headline = published(output, "headline")
     assert (headline["hottest_wiki"], headline["active_wikis"]) == ("w20", 20)
-    (status,) = json_lines(f"{output}/health")
+    status = published(output, "health")
     assert (status["status"], status["latest_epoch"]) == ("ok", 10)
 
 
 def test_before_the_first_epoch_the_live_list_is_an_empty_array(spark, views, tmp_path, output):
     assert publish_dashboard(spark, views, str(tmp_path / "epochs"), output) == 0
-    assert json_lines(f"{output}/lists/endpoint=speed") == [[]]
-    assert json_lines(f"{output}/headline")[0]["hottest_wiki"] is None
-    assert json_lines(f"{output}/health")[0]["status"] == "empty"
+    assert published(output, "speed") == []
+    assert published(output, "headline")["hottest_wiki"] is None
+    assert published(output, "health")["status"] == "empty"
 
 
 def test_a_layer_is_behind_once_it_has_missed_two_deliveries(spark):
