@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, VariantType
 
+from editpulse.functions.raw_filters import may_hold_word
 from editpulse.functions.records import names_page
 from editpulse.functions.times import has_event_time
 from editpulse.operators.chains import follow_chains
@@ -30,7 +31,7 @@ def page_moves(lines: DataFrame) -> DataFrame:
     """The feed's complete rename events, once each: `event_id`, page, `target`, `timestamp`."""
     is_move = (F.col("event.log_type") == "move") & (F.col("event.timestamp") > 0)
     moves = (
-        feed_events(lines, _MOVE_EVENT)
+        feed_events(lines.where(may_hold_word(F.col("line"), "move")), _MOVE_EVENT)
         .where(is_move)
         .select(
             "line_id",

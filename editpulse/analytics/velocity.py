@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.analytics.history import as_tally, history_seconds, page_history
+from editpulse.functions.raw_filters import may_hold_integer
 from editpulse.functions.records import names_page
 from editpulse.functions.times import (
     DAY,
@@ -22,7 +23,7 @@ from editpulse.operators.sliding import trailing_counts
 from editpulse.operators.spans import span_of
 from editpulse.schemas import PAGE
 from editpulse.session import shuffle_partitions
-from editpulse.sources.payloads import decode
+from editpulse.sources.payloads import decode, payload_text
 from editpulse.sources.tables import EDITS, STREAM_RECORDS
 from editpulse.storage.workspace import materialize
 
@@ -34,7 +35,8 @@ def trending_now(records: DataFrame, tally: DataFrame, now: int) -> DataFrame:
     in edits per minute. Their `ratio` is null for a page without history.
     """
     since = now - WINDOW_SECONDS
-    live = decode(records, *PAGE, "timestamp").where(names_page() & timed_within(since, now))
+    candidates = records.where(may_hold_integer(payload_text(), range(since, now)))
+    live = decode(candidates, *PAGE, "timestamp").where(names_page() & timed_within(since, now))
     recent = materialize(live.groupBy(*PAGE).agg(F.count("*").alias("recent_edits")), "recent")
     history = page_history(prefilter(tally, recent, PAGE), since)
 

@@ -36,14 +36,16 @@ from editpulse.streaming.spike_alerts import store_baseline
 commands = Commands()
 
 
-def _day(flag: str, purpose: str) -> Option:
-    return Option(flag, type=date.fromisoformat, required=True, metavar="YYYY-MM-DD", help=purpose)
+def _day(flag: str, purpose: str, required: bool = True) -> Option:
+    details = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    return Option(flag, required=required, help=purpose, **details)
 
 
-@commands.taking(HISTORY, OUTPUT, QUARANTINE)
+@commands.taking(HISTORY, _day("--day", "by default all", required=False), OUTPUT, QUARANTINE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the raw history as typed Parquet, partitioned by date."""
-    compaction.compact(read_raw_files(spark, args.history), args.output, args.quarantine)
+    """Rewrite the raw history, or one day of it, as typed Parquet partitioned by date."""
+    raw_files = read_raw_files(spark, args.history, args.day)
+    compaction.compact(raw_files, args.output, args.quarantine, keep_other_dates=bool(args.day))
 
 
 @commands.taking(EDITS, OUTPUT, QUARANTINE)

@@ -7,17 +7,19 @@ from editpulse.operators.json_objects import with_json_object
 from editpulse.schemas import EDIT_RECORD
 from editpulse.sources.raw_history import folder_date, pieces
 from editpulse.sources.tables import RAW_FILES
-from editpulse.storage.parquet import replace_table
+from editpulse.storage.parquet import read_table, replace_partitions, replace_table
 from editpulse.storage.workspace import materialize, new_folder
 
 ORIGIN = ("file_path", "piece_number", "folder_date")
 
 
-def compact(raw_files: DataFrame, output: str, quarantine: str) -> DataFrame:
+def compact(
+    raw_files: DataFrame, output: str, quarantine: str, keep_other_dates: bool = False
+) -> DataFrame:
     """Replace `output` by the files' records as Parquet, partitioned by folder date.
 
     Pieces that are no JSON object go to `quarantine` as they are. Both keep the file and position
-    that they came from. Returns a reader of `output`.
+    that they came from. A daily run passes `keep_other_dates`. Returns a reader of `output`.
     """
     cut = (
         raw_files.withColumn("folder_date", folder_date())
@@ -30,8 +32,11 @@ def compact(raw_files: DataFrame, output: str, quarantine: str) -> DataFrame:
     # Parsing is the expensive step, and both outputs need its result.
     parsed = materialize(parsed, "parsed-pieces")
     is_broken = F.col("piece").isNotNull()
-    replace_table(parsed.where(is_broken).select(*ORIGIN, "piece").hint("rebalance"), quarantine)
-    return replace_table(parsed.where(~is_broken).drop("piece"), output, "folder_date")
+    records = parsed.where(~is_broken).drop("piece")
+    replace = replace_partitions if keep_other_dates else replace_table
+    replace(parsed.where(is_broken).select(*ORIGIN, "piece"), quarantine, "folder_date")
+    replace(records, output, "folder_date")
+    return read_table(raw_files.sparkSession, output, records.schema)
 
 
 def raw_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from editpulse.operators.json_objects import with_json_object
 from editpulse.schemas import edit_fields
+from editpulse.sources.payloads import payload_text
 from editpulse.sources.raw_history import RECORD_OPENING, folder_date, pieces, visible_lines
 from editpulse.sources.tables import RAW_FILES, STREAM_RECORDS
 
@@ -73,7 +74,7 @@ def reconcile(records: DataFrame, raw_files: DataFrame) -> DataFrame:
     def identity(text: Column) -> Column:
         return _digest(F.rtrim(text, F.lit(" \r"))).alias("digest")
 
-    payload = F.col("data").cast("string")
+    payload = payload_text()
     sent = (
         records.where(payload.startswith(RECORD_OPENING) & F.is_valid_utf8(payload))
         .groupBy(identity(payload))

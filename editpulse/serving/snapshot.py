@@ -24,7 +24,7 @@ def publish_dashboard(
     """Write the JSON files `speed`, `batch`, `panels`, `headline` and `health`; return the epoch.
 
     Reads only the per-wiki view and the folder of one epoch, by default the newest, so a refresh
-    costs the same however long the history has become.
+    stays cheap however long the history has become.
     """
     if epoch is None:
         epoch = newest_stored_epoch(spark, epochs)

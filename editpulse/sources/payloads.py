@@ -1,6 +1,6 @@
 """Decoding the binary payloads of the keyed stream into edit records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.times import LATENESS_SECONDS, event_time, has_event_time
@@ -9,13 +9,18 @@ from editpulse.schemas import EDIT_FIELDS, edit_fields
 from editpulse.sources.tables import STREAM_RECORDS
 
 
+def payload_text() -> Column:
+    """A stream record's payload as a string, which need not be valid UTF-8."""
+    return F.col("data").cast("string")
+
+
 def decode(records: DataFrame, *fields: str) -> DataFrame:
     """Replace `data` by `readable` and the named edit fields, keeping every record.
 
     A payload is readable if it is a JSON object in UTF-8; otherwise all its fields are null.
     Absent and mistyped fields are null too. Works on streams and on bounded data.
     """
-    text = F.try_validate_utf8(F.col("data").cast("string"))
+    text = F.try_validate_utf8(payload_text())
     parsed = with_json_object(records, "record", text, edit_fields(fields))
     envelope = [name for name in records.columns if name != "data"]
     return parsed.select(*envelope, F.col("record").isNotNull().alias("readable"), "record.*")

@@ -43,18 +43,26 @@ def date_folders(day: Column) -> list[Column]:
     return [F.lpad(part(day).cast("string"), width, "0").alias(name) for name, part, width in parts]
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all files under `root`, as `value` with `year`, `month` and `day`.
-
-    The date is null throughout if `root` has no date folders, as before the first delivery.
-    """
+def _read_text(spark: SparkSession, root: str, **options: object) -> DataFrame:
     if not files.numbered_folders(spark, root, "year="):
-        undated = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        undated = spark.read.text(root, recursiveFileLookup=True, **options)
         return undated.withColumns(dict.fromkeys(DATE_FOLDERS, F.lit(None).cast("int")))
     # Over a folder that a stream wrote, the text reader accepts string columns only.
     reader = spark.read.schema("value string, year string, month string, day string")
     numbers = {name: F.col(name).try_cast("int") for name in DATE_FOLDERS}
-    return reader.text(root, lineSep="\n").withColumns(numbers)
+    return reader.text(root, **options).withColumns(numbers)
+
+
+def _partition_date() -> Column:
+    return F.concat_ws("-", *DATE_FOLDERS).try_cast("date")
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all files under `root`, as `value` with `year`, `month` and `day`.
+
+    The date is null throughout if `root` has no date folders, as before the first delivery.
+    """
+    return _read_text(spark, root, lineSep="\n")
 
 
 def read_raw_history(
@@ -68,7 +76,7 @@ def read_raw_history(
 
     Folders dated before `first` or after `last` are not opened.
     """
-    day = F.concat_ws("-", *DATE_FOLDERS).try_cast("date")
+    day = _partition_date()
     lines = read_lines(spark, root)
     if first:
         lines = lines.where(day >= first)
@@ -79,9 +87,10 @@ def read_raw_history(
     return parsed.select("folder_date", "record.*")
 
 
-def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per delivered file under `root`, in the shape of the `raw_files` table."""
-    return spark.read.text(root, wholetext=True).select(
+def read_raw_files(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+    """The files under `root`, or in one day's folder, in the shape of the `raw_files` table."""
+    texts = _read_text(spark, root, wholetext=True)
+    return (texts.where(_partition_date() == day) if day else texts).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.col("value").alias("body"),

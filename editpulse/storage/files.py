@@ -9,8 +9,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -58,9 +62,10 @@ def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    matches = (re.fullmatch(f"{prefix}([0-9]+)", name) for name in names)
-    return sorted(int(match[1]) for match in matches if match)
+    # One string for all entries, as fetching them one by one would take a call to the JVM each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(f"/{prefix}([0-9]+)[,}}]", listing)))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.functions.raw_filters import may_hold_word
 from editpulse.functions.records import is_filled, names_page
 from editpulse.functions.times import HOUR, WINDOW_SECONDS, floor_to
 from editpulse.schemas import PAGE
 from editpulse.sources import replay
-from editpulse.sources.payloads import allow_lateness, decode_timed
+from editpulse.sources.payloads import allow_lateness, decode_timed, payload_text
 from editpulse.sources.tables import STREAM_RECORDS
 from editpulse.streaming.runner import drain
 
@@ -15,6 +16,11 @@ from editpulse.streaming.runner import drain
 SALTS = 4
 
 
+def _of_type(records: DataFrame, kind: str) -> DataFrame:
+    edits = decode_timed(records.where(may_hold_word(payload_text(), kind)), *PAGE, "user", "type")
+    return allow_lateness(edits.where(names_page() & is_filled("user") & (F.col("type") == kind)))
+
+
 def new_page_followups(
     records: DataFrame, within_seconds: int = WINDOW_SECONDS, salts: int = SALTS
 ) -> DataFrame:
@@ -24,12 +30,10 @@ def new_page_followups(
     match. The edits of a busy page are split by hour and over `salts` tasks, and the much rarer
     creations are copied to each of these.
     """
-    edits = decode_timed(records, *PAGE, "user", "type").where(names_page() & is_filled("user"))
-
     last_match = F.col("timestamp") + within_seconds
     hours = F.sequence(floor_to("timestamp", HOUR), floor_to(last_match, HOUR), F.lit(HOUR))
     creations = (
-        allow_lateness(edits.where(F.col("type") == "new"))
+        _of_type(records, "new")
         .withColumn("hour", F.explode(hours))
         .select(
             *PAGE,
@@ -40,7 +44,7 @@ def new_page_followups(
             F.col("event_time").alias("created_at"),
         )
     )
-    changes = allow_lateness(edits.where(F.col("type") == "edit")).select(
+    changes = _of_type(records, "edit").select(
         *PAGE,
         floor_to("timestamp", HOUR).alias("hour"),
         F.pmod(F.hash("sequence_number"), F.lit(salts)).alias("salt"),

@@ -11,7 +11,7 @@ from editpulse.functions.records import partition_key
 from editpulse.schemas import EDIT_FIELDS, EDIT_RECORD, STREAM_RECORD
 from editpulse.sources import replay
 from editpulse.sources.feed import fields_or_defaults, is_data_line, with_event
-from editpulse.sources.payloads import decode
+from editpulse.sources.payloads import decode, payload_text
 from editpulse.sources.tables import FEED_LINES
 from editpulse.storage.parquet import read_table
 from editpulse.storage.workspace import new_folder
@@ -78,7 +78,7 @@ def ingest_feed_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_feed(lines, f"{folder}/stream", StreamSettings(f"{folder}/checkpoint"))
 
     published = read_table(spark, f"{folder}/stream", STREAM_RECORD)
-    decoded = decode(published.withColumn("json", F.col("data").cast("string")), *EDIT_FIELDS)
+    decoded = decode(published.withColumn("json", payload_text()), *EDIT_FIELDS)
     return decoded.select(
         F.col("sequence_number").alias("line_id"),
         "partition_key",

@@ -9,6 +9,7 @@ from editpulse.functions.times import arrival_date
 from editpulse.operators.joins import counts_side_by_side
 from editpulse.schemas import STREAM_RECORD
 from editpulse.sources import replay
+from editpulse.sources.payloads import payload_text
 from editpulse.sources.raw_history import DATE_FOLDERS, date_folders, read_lines
 from editpulse.sources.tables import STREAM_RECORDS
 from editpulse.storage.parquet import read_table
@@ -17,7 +18,7 @@ from editpulse.streaming.runner import StreamSettings, run_writers
 
 
 def _can_be_line() -> Column:
-    text = F.col("data").cast("string")
+    text = payload_text()
     has_line_end = text.contains("\n") | text.contains("\r")
     return (F.length("data") > 0) & F.is_valid_utf8(text) & ~has_line_end
 
@@ -33,7 +34,7 @@ def land_records(
     lines = (
         records.where(_can_be_line())
         .observe("lines", F.count("*").alias("landed"))
-        .select(F.col("data").cast("string").alias("value"), *date_folders(arrival_date()))
+        .select(payload_text().alias("value"), *date_folders(arrival_date()))
     )
     others = records.where(~_can_be_line()).observe("others", F.count("*").alias("set_aside"))
     by_date = lines.writeStream.partitionBy(*DATE_FOLDERS)

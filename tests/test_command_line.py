@@ -82,6 +82,17 @@ def test_batch_commands_write_their_output(run, line, output):
     assert data_files(output)
 
 
+def test_compacting_one_day_leaves_the_others_alone(spark, run, inbox, tmp_path, output):
+    inbox.deliver(live_edit(-1), live_edit(0), live_edit(1))
+    run("land --stream @inbox --history @history --quarantine @aside --checkpoint @a --once")
+    (tmp_path / "history/year=2026/month=10/day=25/never-committed").write_text(json.dumps(edit()))
+    sizes = []
+    for day in (24, 25, 25):
+        run(f"compact --history @history --day 2026-10-{day} --output @output --quarantine @broken")
+        sizes.append(spark.read.parquet(output).count())
+    assert sizes == [1, 3, 3]
+
+
 def test_merging_day_by_day_counts_every_edit_once(spark, run, small_data, output):
     for day in (24, 25, 25):
         run(f"merge-day --edits %/edits.parquet --day 2026-10-{day} --output @output")

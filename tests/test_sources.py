@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from editpulse import schemas
+from editpulse.functions.raw_filters import may_hold_integer, may_hold_word
 from editpulse.sources import epochs, raw_history, stream
 from editpulse.sources.feed import feed_events, fields_or_defaults
 from editpulse.sources.payloads import decode, decode_timed
@@ -57,6 +58,20 @@ def test_other_values_in_text_fields_give_their_json_text(spark):
     ]
 
 
+@pytest.mark.parametrize("first", [ORIGIN - 60, -150, 99_950])
+def test_a_text_filter_keeps_every_integer_in_its_range(spark, first):
+    wanted = range(first, first + 300)
+    texts = table_of(spark, "text string", [(json.dumps({"n": n}),) for n in wanted])
+    assert texts.where(may_hold_integer(texts.text, wanted)).count() == 300
+    assert texts.where(may_hold_integer(texts.text, range(5_550_000, 5_550_300))).isEmpty()
+
+
+def test_a_text_filter_keeps_a_word_however_it_is_escaped(spark):
+    spellings = ['"move"', '"\\u006Dove"', '"mo\\u0076e"']
+    texts = table_of(spark, "text string", zip([*spellings, '"removed"', '"\\u00e9"']))
+    assert tuples(texts.where(may_hold_word(texts.text, "move"))) == sorted(zip(spellings))
+
+
 def test_event_times_stay_apart_in_the_hour_that_dublin_repeats(spark):
     rows = [live_edit(1800), live_edit(5400), live_edit(timestamp=ORIGIN * 1000)]
     timed = decode_timed(frame(spark, rows, schemas.STREAM_RECORD))
