@@ -11,16 +11,13 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 
     `steps` has `node`, `value` and `next`, which is null at the end of a chain. Chains may merge
     but must not loop. Every pass doubles the distance that a pointer covers, so a chain of a
-    million steps takes twenty passes, and finished nodes are not written again.
+    million steps takes twenty passes.
     """
-    current = materialize(steps.select("node", "next", "value", F.lit(1).alias("hops")), "chains")
-    finished = current.where(F.col("next").isNull())
-    while not (unfinished := current.where(F.col("next").isNotNull())).isEmpty():
-        ahead = finished.union(unfinished).toDF("next", "beyond", "value", "further")
-        jumped = unfinished.drop("value").join(ahead, "next")
-        hops = (F.col("hops") + F.col("further")).alias("hops")
-        current = materialize(
-            jumped.select("node", F.col("beyond").alias("next"), "value", hops), "chains"
-        )
-        finished = finished.union(current.where(F.col("next").isNull()))
-    return finished.drop("next")
+    chains = materialize(steps.select("node", "next", "value", F.lit(1).alias("hops")), "chains")
+    while not (unfinished := chains.where(F.col("next").isNotNull())).isEmpty():
+        ahead = chains.toDF("next", "beyond", "value_there", "further")
+        hops = F.col("hops") + F.col("further")
+        jumped = unfinished.join(ahead, "next").select("node", "beyond", "value_there", hops)
+        finished = chains.where(F.col("next").isNull())
+        chains = materialize(finished.union(jumped).hint("rebalance", "node"), "chains")
+    return chains.drop("next")

@@ -1,99 +1,111 @@
 """For each group, the few other groups with which it shares the most members, found exactly.
 
-Pairing up the groups of every member is quadratic in the groups of a member that is nearly
-everywhere. So only *narrow* members, which are in a bounded number of groups, are paired up.
-For the *wide* ones, groups with the same wide members form a class, and overlap is worked out
-between classes. Groups of one class tie on wide members, and ties go to the first name, so from
-each class only the first few names can be anybody's partner without a narrow member in common.
+Pairing up the groups of a member that is nearly everywhere would be quadratic in the number of
+groups. So the *wide* members, those in the most groups, are never paired up. Each is a bit in a
+mask per group, and two groups share as many of them as their masks share bits.
+
+That leaves finding the partners with which a group shares wide members only. Among the groups of
+one wide member, those that agree on all still wider members form a class. They tie as far as these
+members go, and ties go to the first name, so only a class's first few names are candidates. The
+widest member has a single class, the next at most two, and so on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.operators.ranking import top_per_group
+from editpulse.operators.ranking import top, top_per_group
 from editpulse.session import shuffle_partitions
 from editpulse.storage.workspace import materialize
 
+# Wide members are in more groups than this. The mask has room for the widest 63 of them.
 MAX_NARROW_GROUPS = 64
+MASK_BITS = 63
 
-# The classes of one wide member are compared in this many tasks.
+# The comparisons that one member causes are spread over up to this many tasks.
 SALTS = 32
 
 
-def _narrow_overlap(memberships: DataFrame) -> DataFrame:
-    lists = memberships.groupBy("member").agg(F.array_sort(F.collect_list("group")).alias("groups"))
-    return (
-        lists.groupBy("groups")
-        .count()
-        .withColumn("group", F.explode("groups"))
-        .withColumn("other", F.explode(F.array_remove("groups", F.col("group"))))
-        .groupBy("group", "other")
-        .agg(F.sum("count").alias("shared"))
-    )
+def _shift_left(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", value.cast("bigint"), bits)
 
 
-def _classes(wide: DataFrame) -> DataFrame:
-    """Each `group` with its `class`: a 128-bit fingerprint of its set of wide members."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low")]
-    return wide.groupBy("group").agg(F.struct(*halves).alias("class"))
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep Spark from merging small partitions whose rows are about to multiply."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def _class_overlap(class_members: DataFrame) -> DataFrame:
-    """The number of `wide` members that each `class` shares with each `other_class`."""
-    keys, partitions = ["member", "salt"], shuffle_partitions(class_members.sparkSession)
-    salted = class_members.withColumn("salt", F.pmod(F.hash("class"), F.lit(SALTS)))
-    copied = class_members.withColumnRenamed("class", "other_class").withColumn(
-        "salt", F.explode(F.lit(list(range(SALTS))))
+def _counted_pairs(memberships: DataFrame) -> DataFrame:
+    """Rows of `group` and `other` whose `shared` add up to the members that the two share."""
+    lists = memberships.groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("groups"))
+    alike = lists.where(F.size("groups") > 1).groupBy("groups").count()
+    salts = F.least(F.ceil(F.size("groups") / MAX_NARROW_GROUPS), F.lit(SALTS))
+    copies = alike.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return (
+        _spread(copies, "groups", "salt")
+        .withColumn("group", F.explode("groups"))
+        .where(F.pmod(F.hash("group"), salts) == F.col("salt"))
+        .select("group", F.explode("groups").alias("other"), F.col("count").alias("shared"))
     )
-    # The join's output is far larger than its input, so its partitions must not be merged.
-    pairs = salted.repartition(partitions, *keys).join(copied, keys)
-    return pairs.groupBy("class", "other_class").agg(F.count("*").alias("wide"))
 
 
-def _add_wide_overlap(narrow: DataFrame, wide: DataFrame, size: int) -> DataFrame:
-    """Complete the narrow pairs' counts, and add the pairs that wide members alone could rank."""
-    classes = materialize(_classes(wide), "classes")
+def _wide_candidates(groups: DataFrame, size: int) -> DataFrame:
+    """Pairs of `group` and `other` among which are all the partners by wide members alone."""
+    key = ["bit", "wider"]
+    entries = (
+        groups.where(F.col("mask") != 0)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))))
+        .where(F.getbit("mask", "bit") == 1)
+        .select("group", "bit", _shift_left(F.col("mask"), MASK_BITS - F.col("bit")).alias("wider"))
+    )
     # One more than needed, because a group may find itself among them.
-    firsts = top_per_group(classes, ["class"], size + 1, ["group"])
-    class_members = wide.join(firsts.where(F.col("rank") == 1), "group").select("member", "class")
-    between = materialize(_class_overlap(class_members), "class-overlap")
-
-    completed = (
-        narrow.join(classes, "group", "left")
-        .join(classes.toDF("other", "other_class"), "other", "left")
-        .join(between, ["class", "other_class"], "left")
-        .select("group", "other", (F.col("shared") + F.zeroifnull("wide")).alias("shared"))
+    firsts = top_per_group(entries, key, size + 1, ["group"])
+    classes = firsts.where(F.col("rank") == 1).select(
+        *key, F.pmod(F.hash("wider"), F.lit(SALTS)).alias("salt")
+    )
+    others = firsts.select(
+        "bit",
+        F.col("group").alias("other"),
+        F.col("wider").alias("other_wider"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"),
     )
-    candidates = between.join(firsts.drop("rank").toDF("other", "other_class"), "other_class")
-    best = top_per_group(candidates, ["class"], size + 1, [F.desc("wide"), "other"])
-    added = classes.join(best, "class").where(F.col("group") != F.col("other"))
-    pairs = completed.union(added.select("group", "other", "wide"))
-    return pairs.groupBy("group", "other").agg(F.max("shared").alias("shared"))
+    compared = _spread(classes, "bit", "salt").join(others, ["bit", "salt"])
+    shared = F.bit_count(F.col("wider").bitwiseAND(F.col("other_wider")))
+    best = top_per_group(compared, key, size + 1, [shared.desc(), "other"])
+    return entries.join(best, key).select("group", "other")
 
 
 def closest_groups(
-    memberships: DataFrame, size: int, max_narrow: int = MAX_NARROW_GROUPS
+    memberships: DataFrame,
+    size: int,
+    max_narrow: int = MAX_NARROW_GROUPS,
+    max_wide: int = MASK_BITS,
 ) -> DataFrame:
     """Up to `size` partners per group: `group`, `rank`, `other`, `shared` members and `jaccard`.
 
-    `memberships` has `group` and `member`, neither null, and may repeat rows. `max_narrow` only
-    chooses between two exact methods and does not affect the result.
+    `memberships` has `group` and `member`, neither null, and may repeat rows. `max_narrow` and
+    `max_wide` only divide the members between two exact methods and do not affect the result.
     """
     memberships = materialize(memberships.select("group", "member").distinct(), "memberships")
-    reach = memberships.groupBy("member").count().where(F.col("count") > 1)
-    reach = materialize(reach, "reach")
-    is_wide = F.col("count") > max_narrow
-
-    pairs = _narrow_overlap(memberships.join(reach.where(~is_wide), "member", "semi"))
-    if not reach.where(is_wide).isEmpty():
-        wide = memberships.join(reach.where(is_wide), "member", "semi")
-        pairs = _add_wide_overlap(pairs, wide, size)
+    reach = memberships.groupBy("member").count().where(F.col("count") > max_narrow)
+    wide = top(reach, min(max_wide, MASK_BITS), [F.desc("count"), "member"])
+    flags = wide.select("member", _shift_left(F.lit(1), F.col("rank") - 1).alias("flag"))
+    flagged = memberships.join(F.broadcast(flags), "member", "left")
+    groups = flagged.groupBy("group").agg(
+        F.count("*").alias("members"), F.bit_or(F.zeroifnull("flag")).alias("mask")
+    )
+    groups = materialize(groups, "groups")
 
-    sizes = materialize(memberships.groupBy("group").count(), "group-sizes")
-    either = F.col("count") + F.col("other_count") - F.col("shared")
-    return (
-        top_per_group(pairs, ["group"], size, [F.desc("shared"), "other"])
-        .join(sizes, "group")
-        .join(sizes.toDF("other", "other_count"), "other")
-        .select("group", "rank", "other", "shared", (F.col("shared") / either).alias("jaccard"))
+    pairs = (
+        _counted_pairs(flagged.where(F.col("flag").isNull()))
+        .union(_wide_candidates(groups, size).withColumn("shared", F.lit(0)))
+        .where(F.col("group") != F.col("other"))
+        .groupBy("group", "other")
+        .agg(F.sum("shared").alias("shared"))
+        .join(groups, "group")
+        .join(groups.toDF("other", "other_members", "other_mask"), "other")
     )
+    shared = F.col("shared") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+    jaccard = shared / (F.col("members") + F.col("other_members") - shared)
+    scored = pairs.select("group", "other", shared.alias("shared"), jaccard.alias("jaccard"))
+    partners = top_per_group(scored, ["group"], size, [F.desc("shared"), "other"])
+    return partners.select("group", "rank", "other", "shared", "jaccard")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.raw_filters import may_hold_word
 from editpulse.functions.records import is_filled, names_page
-from editpulse.functions.times import HOUR, WINDOW_SECONDS, floor_to
+from editpulse.functions.times import WINDOW_SECONDS, floor_to
 from editpulse.schemas import PAGE
 from editpulse.sources import replay
 from editpulse.sources.payloads import allow_lateness, decode_timed, payload_text
@@ -27,17 +27,16 @@ def new_page_followups(
     """Pair each creation with other accounts' edits of that page in the next `within_seconds`.
 
     Either record may arrive first. The time bound lets Spark forget records that can no longer
-    match. The edits of a busy page are split by hour and over `salts` tasks, and the much rarer
-    creations are copied to each of these.
+    match. The edits of a busy page are split into periods of that length and over `salts` tasks.
+    The much rarer creations are copied to each part that they can match.
     """
-    last_match = F.col("timestamp") + within_seconds
-    hours = F.sequence(floor_to("timestamp", HOUR), floor_to(last_match, HOUR), F.lit(HOUR))
+    period = floor_to("timestamp", within_seconds)
     creations = (
         _of_type(records, "new")
-        .withColumn("hour", F.explode(hours))
+        .withColumn("period", F.explode(F.array(period, period + within_seconds)))
         .select(
             *PAGE,
-            "hour",
+            "period",
             F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
             F.col("sequence_number").alias("new_sequence_number"),
             F.col("user").alias("creator"),
@@ -46,7 +45,7 @@ def new_page_followups(
     )
     changes = _of_type(records, "edit").select(
         *PAGE,
-        floor_to("timestamp", HOUR).alias("hour"),
+        period.alias("period"),
         F.pmod(F.hash("sequence_number"), F.lit(salts)).alias("salt"),
         F.col("sequence_number").alias("edit_sequence_number"),
         F.col("user").alias("editor"),
@@ -55,7 +54,7 @@ def new_page_followups(
 
     deadline = F.col("created_at") + F.expr(f"INTERVAL {within_seconds} SECONDS")
     follows = [
-        *[F.col(f"creation.{key}") == F.col(f"change.{key}") for key in (*PAGE, "hour", "salt")],
+        *[F.col(f"creation.{key}") == F.col(f"change.{key}") for key in (*PAGE, "period", "salt")],
         F.col("edited_at").between(F.col("created_at"), deadline),
         F.col("editor") != F.col("creator"),
     ]

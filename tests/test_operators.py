@@ -185,13 +185,14 @@ def test_page_rank_equals_the_textbook_iteration(spark, chance, request, monkeyp
     assert scores == pytest.approx(brute_force.page_rank(weights, 7), rel=1e-10)
 
 
-@pytest.mark.parametrize("max_narrow", [1, 4, 64])
-def test_closest_groups_are_exact_however_members_are_divided(spark, chance, max_narrow):
+@pytest.mark.parametrize("limits", [(1, 63), (4, 63), (64, 63), (1, 1), (1, 5)])
+def test_closest_groups_are_exact_however_members_are_divided(spark, chance, limits):
     members = {f"g{group:02}": {"everywhere"} for group in range(30)}
     for member in range(60):
         for group in chance.sample(sorted(members), chance.choice([1, 1, 2, 3, 12])):
             members[group].add(f"m{member}")
     members["apart"] = {"hermit"}
+    members |= {f"tiny{group}": {"everywhere", "in many"} for group in range(70)}
     rows = [(group, member) for group in members for member in members[group]] * 2
 
     expected = []
@@ -199,5 +200,5 @@ def test_closest_groups_are_exact_however_members_are_divided(spark, chance, max
         shared = [(-len(own & members[other]), other) for other in members if other != group]
         for rank, (count, other) in enumerate(sorted(s for s in shared if s[0])[:3], 1):
             expected.append((group, rank, other, -count, -count / len(own | members[other])))
-    found = closest_groups(table_of(spark, "group string, member string", rows), 3, max_narrow)
+    found = closest_groups(table_of(spark, "group string, member string", rows), 3, *limits)
     assert tuples(found) == sorted(expected)
