@@ -13,33 +13,39 @@ from editpulse.functions.display import (
 )
 from editpulse.functions.records import UNKNOWN, filled
 from editpulse.functions.times import HOUR, floor_to, has_event_time
+from editpulse.operators.skew import per_key
 from editpulse.sources.tables import EDITS
 from editpulse.storage.workspace import materialize
 
 CUBE_DIMENSIONS = ("wiki", "type", "bot", "namespace")
 
 
-def count_cube(edits: DataFrame) -> DataFrame:
-    """Edits and exact distinct editors for all 16 subsets of the cube's dimensions.
-
-    `level` has a bit for each dimension left out, wiki being the highest, which tells these from
-    values that really are null.
-    """
-    per_user = edits.groupBy(*CUBE_DIMENSIONS, filled("user").alias("user")).count()
-    # `cube` would shuffle every account once per cell to count it. With an account's counts
-    # gathered first, the sixteenfold expansion stays within the task, and only cells leave it.
-    level = F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS)))))
+def _cells_per_account(edits: DataFrame) -> DataFrame:
     kept = [
         F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name)).alias(name)
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
     ]
     return (
-        per_user.repartition("user")
-        .withColumn("level", level)
+        edits.groupBy("user", *CUBE_DIMENSIONS)
+        .count()
+        .withColumn("level", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
         .groupBy("user", "level", *kept)
-        .agg(F.sum("count").alias("count"))
-        .groupBy("level", *CUBE_DIMENSIONS)
-        .agg(F.sum("count").alias("total_edits"), F.count("user").alias("editors"))
+        .agg(F.sum("count").alias("edits"))
+    )
+
+
+def count_cube(edits: DataFrame) -> DataFrame:
+    """Edits and exact distinct editors for all 16 subsets of the cube's dimensions.
+
+    `level` has a bit for each dimension left out, wiki being the highest, which tells these from
+    values that really are null.
+    """
+    # `cube` would shuffle every account once per cell to count it. With ordinary accounts gathered
+    # first, their sixteenfold expansion stays within the task, and only sums per cell leave it.
+    named = edits.select(*CUBE_DIMENSIONS, filled("user").alias("user"))
+    cells = per_key(named, ["user"], _cells_per_account, _cells_per_account)
+    return cells.groupBy("level", *CUBE_DIMENSIONS).agg(
+        F.sum("edits").alias("total_edits"), F.count("user").alias("editors")
     )
 
 

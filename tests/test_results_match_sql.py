@@ -11,6 +11,7 @@ WITHOUT_SQL = sorted(REPORTS.keys() - set(sql_checks.names()))
 
 WITH_HOT_KEY_PLANS = [
     "back_and_forth_edits",
+    "edit_count_cube",
     "editor_peak_velocity",
     "history_deduplicate",
     "title_edit_frequency",
