@@ -1,5 +1,7 @@
 """Every report with an exact result agrees with its plain SQL statement, run by DuckDB."""
 
+from pathlib import Path
+
 import pytest
 
 from editpulse import sql_checks
@@ -7,6 +9,8 @@ from editpulse.reports import REPORTS
 from tests.awkward_data import crowded_edits
 from tests.support import assert_same_rows, query_folder, write_data_folder
 
+COLUMNS_PAGE = Path(__file__).parents[1] / "docs/columns.md"
+
 WITHOUT_SQL = sorted(REPORTS.keys() - set(sql_checks.names()))
 
 WITH_HOT_KEY_PLANS = [
@@ -19,13 +23,20 @@ WITH_HOT_KEY_PLANS = [
 ]
 
 
+def assert_columns_documented(name, result):
+    columns = ", ".join(f"`{column}` {kind}" for column, kind in result.dtypes)
+    assert f"| `{name}` | {columns} |" in COLUMNS_PAGE.read_text(encoding="utf-8").splitlines()
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", sql_checks.names())
 def test_report_matches_its_statement(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
     expected = query_folder(data_dir, sql_checks.statement(name))
     assert expected.num_rows or data == "empty_data"
-    assert_same_rows(REPORTS[name](spark, data_dir).toArrow(), expected)
+    result = REPORTS[name](spark, data_dir)
+    assert_same_rows(result.toArrow(), expected)
+    assert_columns_documented(name, result)
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_PLANS)
@@ -37,4 +48,6 @@ def test_the_plan_for_hot_keys_matches_the_statement_too(spark, as_if_large, tmp
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_reports_are_empty_over_empty_tables(spark, empty_data, name):
-    assert REPORTS[name](spark, empty_data).collect() == []
+    result = REPORTS[name](spark, empty_data)
+    assert result.collect() == []
+    assert_columns_documented(name, result)
