@@ -22,7 +22,7 @@ from editpulse.cli.options import (
 from editpulse.estimates.distinct import store_daily_editors
 from editpulse.estimates.known_pages import known_pages_table, store_known_pages
 from editpulse.estimates.page_counts import store_page_counts
-from editpulse.functions.times import midnight_of
+from editpulse.functions.times import DAY, midnight_of
 from editpulse.plans import backfill, batch_views, compaction, deduplication, incremental
 from editpulse.plans.restatement import publish_daily_counts, restate_late_days
 from editpulse.quality.live_counts import miscounted_windows
@@ -30,6 +30,7 @@ from editpulse.serving.current_counts import upsert_counts
 from editpulse.serving.trending import advance_page_view, page_view
 from editpulse.sources.epochs import last_counts, read_epoch, read_epochs
 from editpulse.sources.raw_history import read_raw_files
+from editpulse.sources.typed_history import arrived_within
 from editpulse.storage.parquet import replace_table
 from editpulse.streaming.spike_alerts import store_baseline
 
@@ -62,10 +63,11 @@ def count_days(spark: SparkSession, args: Namespace) -> None:
 
 @commands.taking(EDITS, _day("--day", "a complete UTC date of arrival"), OUTPUT)
 def merge_day(spark: SparkSession, args: Namespace) -> None:
-    """Add a day to the stored all-time counts; the first run also counts the days before it."""
+    """Add a day to the stored all-time counts, after any days that earlier runs have missed."""
     view, edits = incremental.counts_table(spark, args.output), edits_of(spark, args)
-    if not incremental.merged_days(view):
-        incremental.merge_days_before(view, edits, args.day)
+    merged = incremental.merged_days(view)
+    unmerged = arrived_within(edits, midnight_of(max(merged)) + DAY) if merged else edits
+    incremental.merge_days_before(view, unmerged, args.day)
     incremental.merge_day(view, edits, args.day)
 
 

@@ -93,8 +93,9 @@ def test_compacting_one_day_leaves_the_others_alone(spark, run, inbox, tmp_path,
     assert sizes == [1, 3, 3]
 
 
-def test_merging_day_by_day_counts_every_edit_once(spark, run, small_data, output):
-    for day in (24, 25, 25):
+@pytest.mark.parametrize("days", [(24, 25, 25), (21, 25)], ids=["repeated run", "missed runs"])
+def test_merging_day_by_day_counts_every_edit_once(spark, run, small_data, output, days):
+    for day in days:
         run(f"merge-day --edits %/edits.parquet --day 2026-10-{day} --output @output")
     totals = counts_table(spark, output).read().groupBy().sum("total_edits")
     assert tuples(totals) == [(spark.read.parquet(f"{small_data}/edits.parquet").count(),)]
