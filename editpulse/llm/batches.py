@@ -94,3 +94,14 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` positions lie in any of the ranges, whose ends are excluded."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(steps[:size]) > 0
+
+
+def as_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values between each two `offsets` in ascending order, and their new offsets."""
+    values = values.copy()
+    for start, end in zip(offsets, offsets[1:]):
+        values[start:end].sort()
+    distinct = np.ones(len(values) + 1, bool)
+    distinct[1:-1] = values[1:] != values[:-1]
+    distinct[offsets] = True
+    return values[distinct[:-1]], offsets_of(count_between(distinct[:-1], offsets))

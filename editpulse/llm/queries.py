@@ -3,17 +3,38 @@
 Bulky outputs, such as token ids, are reported as digests, which makes runs easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.llm import packing, tokens
-from editpulse.llm.corpus import DOCUMENTS
+from editpulse.llm.boilerplate import drop_boilerplate, host_of, visible_text
+from editpulse.llm.corpus import DOCUMENTS, LABELS, PAGES
+from editpulse.llm.credentials import STRONG_KINDS, find_secrets
 from editpulse.llm.exact_dedup import exact_duplicates
+from editpulse.llm.jaccard_join import similar_documents
+from editpulse.llm.quality_classifier import score_quality, train_quality_model
+from editpulse.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from editpulse.llm.substring_dedup import remove_repeated_passages
+from editpulse.llm.surrogates import replace_personal_data
+from editpulse.storage.workspace import materialize
 
 # The id that ends each document in a training sequence.
 SEPARATOR_ID = 1
 
+# The session setting that holds the key of the surrogates.
+SURROGATE_SECRET = "spark.editpulse.surrogates.secret"
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, from a model trained on the corpus itself."""
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return score_quality(docs, train_quality_model(docs)).drop("text")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    return similar_documents(DOCUMENTS.read(spark, data_dir))
+
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
@@ -36,11 +57,56 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data.
+
+    Set `SURROGATE_SECRET` before publishing the result: the default key is known to everybody.
+    """
+    key = spark.conf.get(SURROGATE_SECRET, "editpulse").encode()
+    return replace_personal_data(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), key)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has parts of credentials, with counts and a digest of the strong ones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda part: part["kind"].isin(*kinds))
+
+    def listed(parts: Column) -> Column:
+        spans = F.transform(parts, lambda part: F.concat_ws(":", part.kind, part.start, part.end))
+        return F.array_join(spans, ",")
+
+    return find_secrets(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in STRONG_KINDS],
+        F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each web page, less the lines that are common on its host."""
+    pages = PAGES.read(spark, data_dir).select(
+        F.col("page_id").alias("doc_id"),
+        host_of(F.col("url")).alias("host"),
+        visible_text(F.col("html")).alias("text"),
+    )
+    return drop_boilerplate(materialize(pages, "pages")).withColumnRenamed("doc_id", "page_id")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those equal to it but for the case of A to Z."""
     return exact_duplicates(DOCUMENTS.read(spark, data_dir))
 
 
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the base rules and those from `labels`."""
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    judged = apply_quality_rules(docs, learn_quality_rules(docs, LABELS.read(spark, data_dir)))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word passages, and a digest of the rest."""
     cleaned = remove_repeated_passages(DOCUMENTS.read(spark, data_dir))
