@@ -1,12 +1,10 @@
 """Each wiki's hourly edits for a day ahead.
 
 The forecast is a product of three factors, each estimated where there is enough data for it:
-the day's volume over all wikis, the wiki's share of that volume, and its daily rhythm.
+the day's volume over all wikis, the wiki's share of that volume, and its daily rhythm. All of
+history counts towards each of them, and the older a day is, the less.
 """
 
-import statistics
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,21 +15,30 @@ from editpulse.sources.tables import EDITS
 from editpulse.storage.workspace import materialize
 
 HOURS = range(24)
-TRAINING_DAYS = 28
+
+# A day this long ago counts half. The weight goes on falling with age, but never reaches 0.
+HALF_WEIGHT_DAYS = 7
+
+# A day on the same weekday says this many times more about the volume than the usual day does.
+SAME_WEEKDAY_WEIGHT = 6
 
 # The rhythm of all wikis weighs as much as this many of a wiki's own edits.
 RHYTHM_PRIOR_EDITS = 100
 
 
-def _expected_volume(volumes: dict[int, int]) -> float:
-    """Edits expected on a day, given the edits on earlier days by how long ago they were."""
-    if not volumes:
-        return 0.0
-    usual = statistics.median(volumes[days_ago] for days_ago in sorted(volumes)[:7])
-    same_weekday = [volume for days_ago, volume in volumes.items() if days_ago % 7 == 0]
+def _day_weight() -> Column:
+    return 1 / (1 + F.pow(F.col("days_ago") / HALF_WEIGHT_DAYS, 2))
+
+
+def _expected_volume(earlier: DataFrame) -> float:
+    """Edits expected on a day: the weighted median of all earlier days, drawn to the same weekday."""
+    days = earlier.groupBy("days_ago").agg(F.sum("count").alias("volume"))
+    usual = days.agg(F.percentile("volume", 0.5, F.ceil(1e6 * _day_weight()))).first()[0] or 0.0
     # A weekday that was only partly recorded, or had a surge, must not decide the forecast.
-    plausible = [volume for volume in same_weekday if usual / 2 <= volume <= usual * 2]
-    return (usual + 3 * sum(plausible)) / (1 + 3 * len(plausible))
+    alike = days.where((F.col("days_ago") % 7 == 0) & F.col("volume").between(usual / 2, usual * 2))
+    weight = SAME_WEEKDAY_WEIGHT * _day_weight()
+    blended = (usual + F.sum(weight * F.col("volume"))) / (1 + F.sum(weight))
+    return alike.agg(blended).first()[0] or usual
 
 
 def forecast_day(edits: DataFrame, midnight: int) -> DataFrame:
@@ -47,15 +54,12 @@ def forecast_day(edits: DataFrame, midnight: int) -> DataFrame:
         .count()
     )
     counts = materialize(counts, "hourly-counts")
-    is_training = F.col("days_ago").between(1, TRAINING_DAYS)
+    is_earlier, faded = F.col("days_ago") > 0, F.col("count") * _day_weight()
+    volume = _expected_volume(counts.where(is_earlier))
 
-    all_wikis = counts.where(is_training).groupBy("days_ago", "hour").sum("count")
-    by_day, by_hour = Counter(), Counter()
-    for day, hour, count in all_wikis.collect():
-        by_day[day] += count
-        by_hour[hour] += count
-    all_edits = max(by_day.total(), 1)
-    common_rhythm = F.get(F.lit([by_hour[hour] / all_edits for hour in HOURS]), "hour")
+    by_hour = dict(counts.where(is_earlier).groupBy("hour").agg(F.sum(faded)).collect())
+    all_edits = sum(by_hour.values()) or 1.0
+    common_rhythm = F.get(F.lit([by_hour.get(hour, 0) / all_edits for hour in HOURS]), "hour")
 
     def edits_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -68,7 +72,7 @@ def forecast_day(edits: DataFrame, midnight: int) -> DataFrame:
         .agg(
             edits_where(F.col("days_ago") == 0).alias("actual"),
             edits_where(F.col("days_ago") == 1).alias("previous_day"),
-            edits_where(is_training).alias("hour_edits"),
+            F.sum(F.when(is_earlier, faded).otherwise(0)).alias("hour_edits"),
             F.max("days_ago").alias("age"),
         )
         .withColumns({"wiki_edits": F.sum("hour_edits").over(wiki), "age": F.max("age").over(wiki)})
@@ -81,7 +85,7 @@ def forecast_day(edits: DataFrame, midnight: int) -> DataFrame:
         F.timestamp_seconds(F.col("hour").cast("bigint") * HOUR + midnight).alias("hour_start"),
         "actual",
         "previous_day",
-        (_expected_volume(by_day) * (F.col("wiki_edits") / all_edits) * rhythm).alias("forecast"),
+        (volume * (F.col("wiki_edits") / all_edits) * rhythm).alias("forecast"),
     )
 
 

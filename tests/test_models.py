@@ -114,6 +114,15 @@ def test_the_forecast_beats_repeating_the_previous_day(spark, realistic_data):
     assert actual.sum() / 2 <= predicted.sum() <= actual.sum() * 2
 
 
+def test_edits_of_any_age_move_the_forecast_and_recent_ones_most(spark):
+    ages = {"recent": range(1, 21), "old": range(40, 60), "ancient": range(9_000, 9_020)}
+    rows = [history_row(-days * DAY, wiki=wiki) for wiki in ages for days in ages[wiki]]
+    hours = forecast.forecast_day(history(spark, rows), ORIGIN)
+    totals = dict(tuples(hours.groupBy("wiki").sum("forecast")))
+    assert totals["recent"] > totals["old"] > totals["ancient"] > 0
+    assert sum(totals.values()) == pytest.approx(1)
+
+
 def test_the_forecast_does_not_see_its_own_day(spark, sample_data):
     def predictions(edits):
         rows = forecast.forecast_day(edits, YESTERDAY).withColumnRenamed("forecast", "score")
