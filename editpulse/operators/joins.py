@@ -10,6 +10,9 @@ from editpulse.operators.skew import hot_key_condition
 # At eight bytes a key, this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# With more keys than this to each of its 64-bit words, a Bloom filter lets half of all rows pass.
+MAX_KEYS_PER_WORD = 32
+
 
 def prefilter(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_KEYS
@@ -17,13 +20,22 @@ def prefilter(
     """Thin out `rows` before a shuffle, ahead of a join that keeps only the keys of `wanted`.
 
     Every row with a wanted key stays, and so may others. Hashes of the wanted keys are broadcast
-    if there are at most `limit`; with more, `rows` is returned as it is. `wanted` is counted, so
-    it should be stored or cached.
+    if there are at most `limit`, and else a Bloom filter of `limit` words. With too many even for
+    that, `rows` is returned as it is. `wanted` is counted, so it should be stored or cached.
     """
-    if wanted.count() > limit:
+    key, size = F.xxhash64(*keys), wanted.count()
+    if size <= limit:
+        hashes = wanted.select(key.alias("_wanted"))
+        return rows.join(F.broadcast(hashes), key == F.col("_wanted"), "semi")
+    if size > limit * MAX_KEYS_PER_WORD:
         return rows
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+    word, one = F.pmod(F.shiftright(key, 18), F.lit(limit)), F.lit(1).cast("bigint")
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    flags = [F.call_function("shiftleft", one, place) for place in places]
+    bits = flags[0].bitwiseOR(flags[1]).bitwiseOR(flags[2])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_be_wanted, "semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

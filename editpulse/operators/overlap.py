@@ -4,29 +4,39 @@ Pairing up the groups of a member that is nearly everywhere would be quadratic i
 groups. So the *wide* members, those in the most groups, are never paired up. Each is a bit in a
 mask per group, and two groups share as many of them as their masks share bits.
 
-That leaves finding the partners with which a group shares wide members only. Among the groups of
-one wide member, those that agree on all still wider members form a class. They tie as far as these
-members go, and ties go to the first name, so only a class's first few names are candidates. The
-widest member has a single class, the next at most two, and so on.
+That leaves finding the partners with which a group shares wide members only. Groups with the same
+mask tie, and ties go to the first name, so only a mask's first few names are contenders. These are
+cut into blocks by how many bits they have. Comparing each block with itself shows how many members
+a partner must share at the least. Two different blocks are compared only if they could reach that,
+and then once, keeping just the best few for each mask.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.operators.ranking import top, top_per_group
+from editpulse.operators.ranking import numbered, top, top_per_group
 from editpulse.session import shuffle_partitions
 from editpulse.storage.workspace import materialize
 
-# Wide members are in more groups than this. The mask has room for the widest 63 of them.
+# Wide members are in more groups than this. The mask has room for the widest of them.
 MAX_NARROW_GROUPS = 64
-MASK_BITS = 63
+MASK_BITS = 2048
 
-# The comparisons that one member causes are spread over up to this many tasks.
+# The comparisons that one narrow member causes are spread over up to this many tasks.
 SALTS = 32
 
+# Comparing two blocks of this many masks takes some tens of megabytes.
+BLOCK_SIZE = 1024
+
 
-def _shift_left(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value.cast("bigint"), bits)
+def _shared_bits(mask: Column | str, other: Column | str) -> Column:
+    per_word = F.zip_with(mask, other, lambda a, b: F.bit_count(a.bitwiseAND(b)))
+    return F.aggregate(per_word, F.lit(0), lambda total, bits: total + bits)
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -48,30 +58,66 @@ def _counted_pairs(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _wide_candidates(groups: DataFrame, size: int) -> DataFrame:
+def _best_in_tiles(contenders: DataFrame, keep: int) -> DataFrame:
+    """For each mask, its `keep` best partners in each tile: a pair of blocks `low` and `high`."""
+
+    # Nested functions are shipped by value, so executors need not have this package installed.
+    def best_of(shared: np.ndarray, own: pa.Table, others: pa.Table) -> pa.Table:
+        count = min(keep, len(others))
+        worse = np.arange(len(others)) - shared * len(others)
+        columns = np.argpartition(worse, count - 1, axis=1)[:, :count].ravel()
+        rows = np.repeat(np.arange(len(own)), count)
+        found = {"group": own["group"].take(rows), "other": others["group"].take(columns)}
+        wanted = own["leads"].to_numpy()[rows] & (shared[rows, columns] > 0)
+        return pa.table(found | {"shared": shared[rows, columns]}).filter(wanted)
+
+    def compare(blocks: tuple, tile: pa.Table) -> pa.Table:
+        left, right = (tile.filter(pc.field("block") == n).sort_by("group") for n in blocks)
+        words = (np.stack(side["mask"].to_numpy()).view(np.uint64).T for side in (left, right))
+        shared = np.zeros((len(left), len(right)), np.int64)
+        for ours, theirs in zip(*words):
+            shared += np.bitwise_count(ours[:, None] & theirs)
+        if blocks[0] == blocks[1]:
+            return best_of(shared, left, right)
+        return pa.concat_tables([best_of(shared, left, right), best_of(shared.T, right, left)])
+
+    tiles = _spread(contenders, "low", "high").groupBy("low", "high")
+    return tiles.applyInArrow(compare, "group string, other string, shared bigint")
+
+
+def _wide_candidates(groups: DataFrame, size: int, words: int) -> DataFrame:
     """Pairs of `group` and `other` among which are all the partners by wide members alone."""
-    key = ["bit", "wider"]
-    entries = (
-        groups.where(F.col("mask") != 0)
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))))
-        .where(F.getbit("mask", "bit") == 1)
-        .select("group", "bit", _shift_left(F.col("mask"), MASK_BITS - F.col("bit")).alias("wider"))
-    )
     # One more than needed, because a group may find itself among them.
-    firsts = top_per_group(entries, key, size + 1, ["group"])
-    classes = firsts.where(F.col("rank") == 1).select(
-        *key, F.pmod(F.hash("wider"), F.lit(SALTS)).alias("salt")
+    keep, block = size + 1, F.col("block")
+    masked = groups.withColumn("bits", _shared_bits("mask", "mask")).where(F.col("bits") > 0)
+    firsts = top_per_group(masked, ["mask"], keep, ["group"]).withColumn("leads", F.col("rank") == 1)
+    ordered = numbered(firsts.drop("rank", "members"), [F.desc("bits"), "mask", "group"])
+    contenders = ordered.withColumn("block", F.floor((F.col("rank") - 1) / BLOCK_SIZE))
+    contenders = materialize(contenders, "contenders")
+    seeds = _best_in_tiles(contenders.withColumns({"low": block, "high": block}), keep)
+    seeds = materialize(seeds, "seeds")
+
+    last_place = F.when(F.count("*") == keep, F.min("shared")).alias("needed")
+    needs = contenders.join(seeds.groupBy("group").agg(last_place), "group", "left")
+    summary = F.struct(
+        F.max("bits").alias("bits"),
+        F.array(*[F.bit_or(F.get("mask", word)) for word in range(words)]).alias("mask"),
+        F.min(F.when(F.col("leads"), F.coalesce("needed", F.lit(1)))).alias("needed"),
     )
-    others = firsts.select(
-        "bit",
-        F.col("group").alias("other"),
-        F.col("wider").alias("other_wider"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"),
+    blocks = needs.groupBy("block").agg(summary)
+    reachable = F.least("a.bits", "b.bits", _shared_bits("a.mask", "b.mask"))
+    tiles = (
+        blocks.toDF("high", "b")
+        .where(F.col("high") > 0)
+        .withColumn("low", F.explode(F.sequence(F.lit(0), F.col("high") - 1)))
+        .join(blocks.toDF("low", "a"), "low")
+        .where(reachable >= F.least("a.needed", "b.needed"))
+        .select("low", "high", F.explode(F.array("low", "high")).alias("block"))
     )
-    compared = _spread(classes, "bit", "salt").join(others, ["bit", "salt"])
-    shared = F.bit_count(F.col("wider").bitwiseAND(F.col("other_wider")))
-    best = top_per_group(compared, key, size + 1, [shared.desc(), "other"])
-    return entries.join(best, key).select("group", "other")
+    found = seeds.union(_best_in_tiles(contenders.join(tiles, "block"), keep))
+    best = top_per_group(found, ["group"], keep, [F.desc("shared"), "other"])
+    by_mask = best.join(contenders, "group").select("mask", "other")
+    return masked.join(by_mask, "mask").select("group", "other")
 
 
 def closest_groups(
@@ -82,30 +128,32 @@ def closest_groups(
 ) -> DataFrame:
     """Up to `size` partners per group: `group`, `rank`, `other`, `shared` members and `jaccard`.
 
-    `memberships` has `group` and `member`, neither null, and may repeat rows. `max_narrow` and
-    `max_wide` only divide the members between two exact methods and do not affect the result.
+    `memberships` has the names `group` and `member`, neither null, and may repeat rows. `max_narrow`
+    and `max_wide` only divide the members between two exact methods and do not affect the result.
     """
     memberships = materialize(memberships.select("group", "member").distinct(), "memberships")
     reach = memberships.groupBy("member").count().where(F.col("count") > max_narrow)
-    wide = top(reach, min(max_wide, MASK_BITS), [F.desc("count"), "member"])
-    flags = wide.select("member", _shift_left(F.lit(1), F.col("rank") - 1).alias("flag"))
-    flagged = memberships.join(F.broadcast(flags), "member", "left")
-    groups = flagged.groupBy("group").agg(
-        F.count("*").alias("members"), F.bit_or(F.zeroifnull("flag")).alias("mask")
-    )
+    wide = materialize(top(reach, max_wide, [F.desc("count"), "member"]), "wide-members")
+    words, bit = math.ceil(wide.count() / 64), F.col("rank") - 1
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    mask = [F.bit_or(F.when(F.floor(bit / 64) == n, flag).otherwise(0)) for n in range(words or 1)]
+    flagged = memberships.join(F.broadcast(wide.drop("count")), "member", "left")
+    groups = flagged.groupBy("group").agg(F.count("*").alias("members"), F.array(*mask).alias("mask"))
     groups = materialize(groups, "groups")
 
+    pairs = _counted_pairs(flagged.where(bit.isNull()))
+    if words:
+        pairs = pairs.union(_wide_candidates(groups, size, words).withColumn("shared", F.lit(0)))
     pairs = (
-        _counted_pairs(flagged.where(F.col("flag").isNull()))
-        .union(_wide_candidates(groups, size).withColumn("shared", F.lit(0)))
-        .where(F.col("group") != F.col("other"))
+        pairs.where(F.col("group") != F.col("other"))
         .groupBy("group", "other")
         .agg(F.sum("shared").alias("shared"))
         .join(groups, "group")
         .join(groups.toDF("other", "other_members", "other_mask"), "other")
     )
-    shared = F.col("shared") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    jaccard = shared / (F.col("members") + F.col("other_members") - shared)
-    scored = pairs.select("group", "other", shared.alias("shared"), jaccard.alias("jaccard"))
-    partners = top_per_group(scored, ["group"], size, [F.desc("shared"), "other"])
-    return partners.select("group", "rank", "other", "shared", "jaccard")
+    shared = F.col("shared") + (_shared_bits("mask", "other_mask") if words else 0)
+    partners = top_per_group(
+        pairs.withColumn("shared", shared), ["group"], size, [F.desc("shared"), "other"]
+    )
+    jaccard = F.col("shared") / (F.col("members") + F.col("other_members") - F.col("shared"))
+    return partners.select("group", "rank", "other", "shared", jaccard.alias("jaccard"))

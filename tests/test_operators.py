@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from editpulse.operators import joins, ordering, pagerank, ranking, skew, sliding
+from editpulse.operators import joins, ordering, overlap, pagerank, ranking, skew, sliding
 from editpulse.operators.chains import follow_chains
 from editpulse.operators.components import connected_components
 from editpulse.operators.numbering import unique_number
@@ -138,11 +138,16 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_every_row(spark):
 def test_a_prefilter_broadcasts_only_below_its_limit(spark):
     rows, wanted = spark.range(100), spark.range(10)
     assert joins.prefilter(rows, wanted, ["id"], limit=10).count() == 10
-    beyond = joins.prefilter(rows, wanted, ["id"], limit=9)
+    beyond = joins.prefilter(rows, spark.range(joins.MAX_KEYS_PER_WORD + 1), ["id"], limit=1)
     assert beyond.count() == 100
     assert "Broadcast" not in physical_plan(beyond)
 
 
+def test_a_prefilter_of_many_keys_loses_none_and_lets_few_others_pass(spark):
+    passed = joins.prefilter(spark.range(50_000), spark.range(4_000), ["id"], limit=1_000)
+    assert passed.where("id < 4000").count() == 4_000 <= passed.count() < 5_000
+
+
 def test_null_keys_match_side_by_side(spark):
     left = table_of(spark, "key string, a bigint", [(None, 1), ("", 2)])
     right = table_of(spark, "key string, b bigint", [(None, 3), ("x", 4)])
@@ -185,10 +190,11 @@ def test_page_rank_equals_the_textbook_iteration(spark, chance, request, monkeyp
     assert scores == pytest.approx(brute_force.page_rank(weights, 7), rel=1e-10)
 
 
-@pytest.mark.parametrize("limits", [(1, 63), (4, 63), (64, 63), (1, 1), (1, 5)])
-def test_closest_groups_are_exact_however_members_are_divided(spark, chance, limits):
+@pytest.mark.parametrize("limits", [(1, 63), (4, 63), (64, 63), (1, 1), (1, 5), (0, 200), (999, 1)])
+def test_closest_groups_are_exact_however_members_are_divided(spark, monkeypatch, chance, limits):
+    monkeypatch.setattr(overlap, "BLOCK_SIZE", 7)
     members = {f"g{group:02}": {"everywhere"} for group in range(30)}
-    for member in range(60):
+    for member in range(90):
         for group in chance.sample(sorted(members), chance.choice([1, 1, 2, 3, 12])):
             members[group].add(f"m{member}")
     members["apart"] = {"hermit"}
