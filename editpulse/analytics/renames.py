@@ -1,5 +1,7 @@
 """Following page renames to the final title, so that a page's history survives its moves."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, VariantType
@@ -17,6 +19,9 @@ from editpulse.sources.feed import feed_events
 from editpulse.sources.tables import EDITS, FEED_LINES
 from editpulse.storage.workspace import materialize
 
+# What happens under one title within one second is taken to happen in this order.
+_ARRIVAL, _EDIT, _DEPARTURE = range(3)
+
 _MOVE_EVENT = struct_of(
     meta=struct_of(id=VariantType()),
     wiki=VariantType(),
@@ -79,25 +84,33 @@ def history_across_renames(lines: DataFrame, edits: DataFrame) -> DataFrame:
     """For each title at which renames end, its `total_edits` including the `inherited_edits`.
 
     An edit goes along with the next move away from its title, even one in the same second. Edits
-    made under that title afterwards belong to another page.
+    made under that title afterwards belong to another page, and so do those from before the second
+    in which the page moved there.
     """
-    moves = materialize(final_titles(lines).drop("target", "hops"), "followed-moves")
-    involved = moves.select(*PAGE).union(moves.select("wiki", "final_title"))
+    moves = materialize(final_titles(lines).drop("hops"), "followed-moves")
+    involved = moves.select(*PAGE).union(moves.select("wiki", "target"))
     seconds = (
         prefilter(edits.where(names_page() & has_event_time()), involved, PAGE)
         .groupBy(*PAGE, "timestamp")
         .agg(F.count("*").alias("edits"))
     )
-    backwards = [F.desc("timestamp"), F.desc_nulls_last("event_id")]
-    timelines = evenly_sliced(
-        seconds.unionByName(moves.withColumn("edits", F.lit(0)), allowMissingColumns=True),
-        [*PAGE, *backwards],
+    arrivals = moves.select("wiki", F.col("target").alias("title"), "timestamp", "event_id")
+    departures = moves.drop("target").withColumn("edits", F.lit(0))
+    steps = {_ARRIVAL: arrivals, _EDIT: seconds, _DEPARTURE: departures}
+    events = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [rows.withColumn("step", F.lit(step)) for step, rows in steps.items()],
     )
-    move = F.when(F.col("event_id").isNotNull(), F.struct("timestamp", "event_id", "final_title"))
+    backwards = [F.desc("timestamp"), F.desc("step"), F.desc("event_id")]
+    timelines = evenly_sliced(events, [*PAGE, *backwards])
+    arrives = (F.col("step") == _ARRIVAL).alias("arrives")
+    move = F.when(F.col("step") != _EDIT, F.struct("timestamp", "event_id", arrives, "final_title"))
+    displaced = (F.col("step") == _EDIT) & F.col("next_move.arrives").eqNullSafe(True)
     title_now = F.coalesce("final_title", "next_move.final_title", "title")
     inherited = F.when(F.col("title") != title_now, F.col("edits")).otherwise(0)
     return (
         with_preceding(timelines, PAGE, backwards, next_move=least_of(move))
+        .where(~arrives & ~displaced)
         .groupBy("wiki", title_now.alias("title"))
         .agg(
             F.count("event_id").alias("moves"),

@@ -1,15 +1,20 @@
 WITH numbered AS (
     SELECT row_number() OVER () AS number, wiki, title, timestamp FROM timed_edits
 ),
+changes AS (
+    SELECT wiki, title, timestamp, event_id, false AS arrives, final_title FROM followed_moves
+    UNION ALL
+    SELECT wiki, target, timestamp, event_id, true, NULL FROM followed_moves
+),
 carried AS (
     SELECT
         e.wiki,
         e.title AS edited_title,
-        coalesce(first(m.final_title ORDER BY m.timestamp, m.event_id), e.title) AS title
+        if(c.event_id IS NULL, e.title, c.final_title) AS title
     FROM numbered e
-    LEFT JOIN followed_moves m
-        ON m.wiki = e.wiki AND m.title = e.title AND m.timestamp >= e.timestamp
-    GROUP BY e.number, e.wiki, e.title
+    LEFT JOIN changes c ON c.wiki = e.wiki AND c.title = e.title
+        AND c.timestamp - CAST(c.arrives AS INTEGER) >= e.timestamp
+    QUALIFY row_number() OVER (PARTITION BY e.number ORDER BY c.timestamp, c.event_id, arrives) = 1
 ),
 ends AS (
     SELECT wiki, final_title AS title, count(*) AS moves FROM followed_moves GROUP BY ALL

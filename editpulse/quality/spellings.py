@@ -3,7 +3,8 @@
 Everywhere else titles are compared exactly, so such a page ranks lower than it should.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.records import names_page
@@ -11,9 +12,18 @@ from editpulse.schemas import PAGE
 from editpulse.sources.tables import EDITS
 
 
+def _evenly_spaced() -> Column:
+    return F.trim(F.regexp_replace("title", "[_ ]+", " "))
+
+
 def _as_people_read_it() -> Column:
     """The title without regard to case, Unicode form, underscores or surplus spaces."""
-    return F.collate(F.trim(F.regexp_replace("title", "[_ ]+", " ")), "UNICODE_CI")
+
+    @F.pandas_udf("string")
+    def folded(titles: pd.Series) -> pd.Series:
+        return titles.str.normalize("NFKC").str.casefold().str.normalize("NFKC")
+
+    return folded(_evenly_spaced())
 
 
 def split_pages(edits: DataFrame) -> DataFrame:
@@ -22,7 +32,11 @@ def split_pages(edits: DataFrame) -> DataFrame:
     `stray_edits` are those of its `total_edits` that were made under the other spellings.
     """
     spellings = edits.where(names_page()).groupBy(*PAGE).count()
-    pages = spellings.groupBy("wiki", _as_people_read_it().alias("reading")).agg(
+    # The collation is cheap but too lax: it also takes different kana for one. So it only picks the
+    # few titles that are worth normalising.
+    alike = Window.partitionBy("wiki", F.collate(_evenly_spaced(), "UNICODE_CI"))
+    candidates = spellings.withColumn("alike", F.count("*").over(alike)).where(F.col("alike") > 1)
+    pages = candidates.groupBy("wiki", _as_people_read_it().alias("reading")).agg(
         F.min_by("title", F.struct(-F.col("count"), "title")).alias("title"),
         F.count("*").alias("spellings"),
         F.sum("count").alias("total_edits"),

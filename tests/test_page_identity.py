@@ -38,11 +38,26 @@ def test_spellings_equal_those_found_by_normalising(spark, request, data):
     assert tuples(title_spelling_variants(spark, data_dir)) == sorted(expected)
 
 
-def test_edits_follow_their_page_and_not_its_old_title(spark):
-    def move(second, title, target):
-        details = {"meta": {"id": str(second)}, "log_params": {"target": target}}
-        return feed_line(edit(second, title=title, log_type="move", **details))
+def test_small_kana_and_katakana_make_other_words(spark):
+    titles = ["びょういん", "びよういん", "はし", "ハシ", "ﾊｼ"]
+    pages = split_pages(history(spark, [history_row(title=title) for title in titles]))
+    assert tuples(pages) == [("en", "ハシ", 2, 2, 1)]
+
+
+def move(second, title, target):
+    details = {"meta": {"id": str(second)}, "log_params": {"target": target}}
+    return feed_line(edit(second, title=title, log_type="move", **details))
+
 
+@pytest.mark.parametrize(("second", "edits"), [(99, 1), (100, 2)])
+def test_a_page_does_not_inherit_from_earlier_holders_of_its_titles(spark, second, edits):
+    lines = frame(spark, [move(100, "A", "B"), move(200, "B", "C")], FEED_LINE)
+    rows = [history_row(5, title=title) for title in "ABBBCC"] + [history_row(second, title="B")]
+    pages = history_across_renames(lines, history(spark, rows))
+    assert tuples(pages) == [("en", "C", 2, edits, edits)]
+
+
+def test_edits_follow_their_page_and_not_its_old_title(spark):
     lines = frame(spark, [move(10, "A", "B"), move(20, "B", "C"), move(30, "X", "Y")], FEED_LINE)
     own = [(5, "A"), (10, "A"), (15, "B"), (25, "C")]
     of_new_pages = [(11, "A"), (21, "B")]
