@@ -1,12 +1,22 @@
 """Strict JSON parsing in one pass over each text."""
 
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from editpulse.schemas import struct_of
 
-_END_MARK = "__end_of_text__"
+# Random, so that no input can imitate them.
+_END_MARK = f"end_{uuid.uuid4().hex[-16:]}"
+_NUMBER_MARK = uuid.uuid4().hex
+
+# All up to the next number that has a fraction or an exponent and is not in a string; that number.
+_UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-])*+)(-?\d[\d.eE+-]*+)'
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,7 +33,7 @@ def with_json_object(
     """Add column `name`: `text` parsed as `shape` if it is exactly one JSON object, else null.
 
     A value of the wrong type nulls only its own field. Where a key is repeated, a struct takes
-    the last value that has the right type.
+    the last value that has the right type. A text field takes any other value as its JSON text.
 
     Plain `from_json` ignores whatever follows the first value and returns the same struct of
     nulls for `{}` as for garbage. So the text is parsed as the first of two array items, and it
@@ -39,7 +49,9 @@ def with_json_object(
     # The parser reports type errors and syntax errors alike, and sometimes recovers from the
     # latter. The few texts with a report are read again without types to tell which it was.
     is_valid = F.col("_parsed.problem").isNull() | F.json_object_keys(text).isNotNull()
-    value = F.get(items, 0).dropFields(_END_MARK) if is_struct else F.get(items, 0)
+    value = F.get(items, 0)
+    if is_struct:
+        value = _with_numbers_as_written(value, text, shape)
 
     # The optimizer copies a projected expression into every filter that uses it, which would
     # repeat the parse. It never moves a filter through a generator.
@@ -47,6 +59,29 @@ def with_json_object(
     return rows.withColumn("_parsed", parsed).withColumn(name, once).drop("_parsed")
 
 
+def _with_numbers_as_written(item: Column, text: Column, shape: StructType) -> Column:
+    """The fields of `shape`, with any fractions in its text fields just as `text` has them.
+
+    The parser rounds these to doubles. The rare record that may have one is read again, with all its
+    fractions turned into marked strings.
+    """
+    names = [field.name for field in shape if field.dataType == StringType()]
+    ordinary = item.dropFields(_END_MARK)
+    if not names:
+        return ordinary
+
+    def corrected(again: Column) -> Column:
+        marked = f'"?{_NUMBER_MARK}(.*?){_NUMBER_MARK}"?'
+        exact = {name: F.regexp_replace(again[name], marked, "$1") for name in names}
+        return F.struct(*[exact.get(name, item[name]).alias(name) for name in shape.names])
+
+    quoted = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    again = F.from_json(quoted, StructType([shape[name] for name in names]))
+    rounded = (item[name].rlike(r'^(?:[\[{](?s:.*))?(?:-?\d+\.\d|"-?Infinity")') for name in names)
+    reread = F.get(F.transform(F.array(again), corrected), 0)
+    return F.when(reduce(or_, rounded), reread).otherwise(ordinary)
+
+
 def string_only(value: Column) -> Column:
     """The text of a variant that is a non-empty JSON string; null for anything else."""
     text = value.try_cast("string")

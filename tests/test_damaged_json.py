@@ -96,7 +96,7 @@ def assert_fields(row: dict, event: dict, names=schemas.EDIT_FIELDS) -> None:
         if name in TYPES or value is None or isinstance(value, str):
             assert found == value, event
         else:
-            assert value == float("inf") or json.loads(found) == value, event
+            assert json.loads(found) == value, event
 
 
 def text_at(event: dict, *path: str) -> str | None:
@@ -151,3 +151,17 @@ def test_moves(lines, events):
         if event.get("log_type") == "move" and is_timed and all(move):
             moves.setdefault(move[0], move)
     assert tuples(page_moves(lines)) == sorted(moves.values())
+
+
+def test_fractions_in_text_fields_keep_their_digits(spark):
+    values = ["12345678901234567890.5", "1e400", "-1E-400", "1.50", '[1,2.50,{"a 1.0":1e3}]']
+    payloads = [f'{{"user":"\\"1.50","wiki":{value},"namespace":1}}'.encode() for value in values]
+    records = frame(spark, map(stream_record, payloads), schemas.STREAM_RECORD)
+    decoded = tuples(decode(records, "wiki", "user", "namespace"), "wiki", "user", "namespace")
+    assert decoded == sorted((value, '"1.50', 1) for value in values)
+
+
+def test_a_payload_cannot_imitate_the_end_of_its_text(spark):
+    forged = stream_record(b'{"wiki":"x"},{"__end_of_text__":""}]} junk')
+    decoded = decode(frame(spark, [forged], schemas.STREAM_RECORD), "wiki")
+    assert tuples(decoded, "readable", "wiki") == [(False, None)]
