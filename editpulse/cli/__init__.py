@@ -8,6 +8,7 @@ import editpulse
 from editpulse.cli import layers, maintenance, monitors, reports
 from editpulse.cli.options import key_value
 from editpulse.session import build_session
+from editpulse.storage.workspace import scratch_tables
 
 COMMANDS = (*layers.commands, *maintenance.commands, *monitors.commands, *reports.commands)
 
@@ -38,4 +39,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("editpulse").setLevel(logging.WARNING if args.quiet else logging.INFO)
-    args.run(build_session(f"editpulse {args.command}", dict(args.conf)), args)
+    spark = build_session(f"editpulse {args.command}", dict(args.conf))
+    with scratch_tables(spark):
+        args.run(spark, args)

@@ -17,12 +17,13 @@ from editpulse.cli.options import (
     Commands,
     Option,
     edits_of,
+    location,
     retained_records_of,
 )
 from editpulse.estimates.distinct import store_daily_editors
 from editpulse.estimates.known_pages import known_pages_table, store_known_pages
 from editpulse.estimates.page_counts import store_page_counts
-from editpulse.functions.times import DAY, midnight_of
+from editpulse.functions.times import midnight_of
 from editpulse.plans import backfill, batch_views, compaction, deduplication, incremental
 from editpulse.plans.restatement import publish_daily_counts, restate_late_days
 from editpulse.quality.live_counts import miscounted_windows
@@ -32,6 +33,7 @@ from editpulse.sources.epochs import last_counts, read_epoch, read_epochs
 from editpulse.sources.raw_history import read_raw_files
 from editpulse.sources.typed_history import arrived_within
 from editpulse.storage.parquet import replace_table
+from editpulse.storage.versioned import VersionedTable
 from editpulse.streaming.spike_alerts import store_baseline
 
 commands = Commands()
@@ -61,12 +63,12 @@ def count_days(spark: SparkSession, args: Namespace) -> None:
     replace_table(batch_views.daily_counts(spark, args.history, args.first, args.last), args.output)
 
 
-@commands.taking(EDITS, _day("--day", "a complete UTC date of arrival"), OUTPUT)
+@commands.taking(EDITS, _day("--day", "a UTC date of arrival; it may still be open"), OUTPUT)
 def merge_day(spark: SparkSession, args: Namespace) -> None:
-    """Add a day to the stored all-time counts, after any days that earlier runs have missed."""
+    """Add a day to the stored all-time counts, after all that earlier runs have missed."""
     view, edits = incremental.counts_table(spark, args.output), edits_of(spark, args)
     merged = incremental.merged_days(view)
-    unmerged = arrived_within(edits, midnight_of(max(merged)) + DAY) if merged else edits
+    unmerged = arrived_within(edits, midnight_of(max(merged))) if merged else edits
     incremental.merge_days_before(view, unmerged, args.day)
     incremental.merge_day(view, edits, args.day)
 
@@ -143,3 +145,10 @@ def summarise(spark: SparkSession, args: Namespace) -> None:
     store_daily_editors(edits, f"{args.output}/daily-editors")
     store_page_counts(edits, f"{args.output}/page-counts")
     store_known_pages(edits, known_pages_table(spark, f"{args.output}/known-pages"))
+
+
+@commands.taking(location("--table", "folder of a table that is merged or upserted by version"))
+def list_expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of the versions that earlier runs left and the table no longer needs."""
+    for folder in VersionedTable(spark, args.table, columns="", keys=()).superseded_folders():
+        print(folder)

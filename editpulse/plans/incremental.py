@@ -1,4 +1,8 @@
-"""Keeping the all-time counts current one day at a time, without recounting history."""
+"""Keeping the all-time counts current one day at a time, without recounting history.
+
+The counts remember their days and their newest arrival. A day that was merged while it was still
+open is therefore completed by the next merge that covers it.
+"""
 
 from datetime import date
 
@@ -30,21 +34,28 @@ def merged_days(view: VersionedTable) -> list[date]:
 
 
 def merge_days_before(view: VersionedTable, edits: DataFrame, day: date) -> None:
-    """Add every arrival date before `day` that the counts do not include yet."""
-    earlier = arrived_within(edits, end=midnight_of(day))
-    missing = earlier.where(~arrival_date().isin(merged_days(view)))
-    days = [row[0] for row in missing.select(arrival_date()).distinct().collect()]
-    if days:
-        _add(view, missing, days)
+    """Add the edits that arrived before a UTC date and that the counts do not include yet."""
+    _add_missing(view, arrived_within(edits, end=midnight_of(day)))
 
 
 def merge_day(view: VersionedTable, edits: DataFrame, day: date) -> None:
-    """Add the edits that arrived on a UTC date, unless the counts already include it."""
-    if day not in merged_days(view):
-        _add(view, arrived_within(edits, midnight_of(day), midnight_of(day) + DAY), [day])
+    """Add the edits that arrived on a UTC date and that the counts do not include yet."""
+    _add_missing(view, arrived_within(edits, midnight_of(day), midnight_of(day) + DAY))
+
 
+def _add_missing(view: VersionedTable, edits: DataFrame) -> None:
+    days, newest = merged_days(view), view.last_commit().notes.get("newest_arrival")
+    is_missing = ~arrival_date().isin(days)
+    if newest is not None:
+        is_missing |= F.col("arrived_at") > F.timestamp_micros(F.lit(newest))
+    missing = edits.where(is_missing)
+    ends = dict(missing.groupBy(arrival_date()).agg(F.unix_micros(F.max("arrived_at"))).collect())
+    if ends:
+        all_days = sorted(day.isoformat() for day in {*days, *ends})
+        _add(view, missing, days=all_days, newest_arrival=max(newest or 0, *ends.values()))
 
-def _add(view: VersionedTable, edits: DataFrame, days: list[date]) -> None:
+
+def _add(view: VersionedTable, edits: DataFrame, **coverage: object) -> None:
     stored = view.read().select(*DIMENSIONS, F.col("total_edits").alias("previous_edits"))
     added = count_by(edits, *DIMENSIONS).withColumnRenamed("total_edits", "added_edits")
     merged = counts_side_by_side(DIMENSIONS, stored, added)
@@ -54,11 +65,8 @@ def _add(view: VersionedTable, edits: DataFrame, days: list[date]) -> None:
         .otherwise("updated")
     )
     total = F.col("previous_edits") + F.col("added_edits")
-    # The counts and the list of their days are committed together or not at all.
-    view.replace(
-        merged.withColumns({"total_edits": total, "action": action}),
-        days=sorted(day.isoformat() for day in [*merged_days(view), *days]),
-    )
+    # The counts and what they cover are committed together or not at all.
+    view.replace(merged.withColumns({"total_edits": total, "action": action}), **coverage)
 
 
 def batch_views_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,19 @@ def remove_on_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, so that it appears all at once."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The full address of `path`, scheme included."""
     system, location = _locate(spark, path)
@@ -90,11 +103,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    write_text(spark, draft.toString(), json.dumps(content))
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, json.dumps(content))
+    publish(spark, draft, path)
 
 
 def decided_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:

@@ -5,6 +5,7 @@ which lists the folders that make up the table from then on. A stopped write the
 the previous version readable, and an upsert costs its changed rows, not the whole table.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -31,6 +32,7 @@ class VersionedTable:
     """A table with one row per value of `keys` (nulls match each other) and a single writer.
 
     Once there are `max_parts` folders, the recent ones are folded into one to keep reading cheap.
+    Each fold removes the folders that this very writer made and an earlier fold has superseded.
     """
 
     spark: SparkSession
@@ -38,6 +40,20 @@ class VersionedTable:
     columns: str
     keys: Sequence[str]
     max_parts: int = 30
+    _written: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def claim(self, checkpoint: str) -> None:
+        """Tie the table to the stream that keeps its position in `checkpoint`, or refuse that one.
+
+        A stream that lost its checkpoint numbers its epochs from 0 again. They would be taken for
+        replays, or would replace whole totals by partial ones.
+        """
+        stream = files.decided_once(self.spark, f"{checkpoint}/id.json", lambda: uuid.uuid4().hex)
+        if files.decided_once(self.spark, f"{self.path}/_stream.json", lambda: stream) != stream:
+            raise ValueError(
+                f"{self.path} was written from another checkpoint than {checkpoint}. "
+                "Restore the table's checkpoint or start a new table."
+            )
 
     def last_commit(self) -> Commit:
         """The newest finished version; version -1 stands for a table never written."""
@@ -82,6 +98,9 @@ class VersionedTable:
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
         kept = recent.alias("stored").join(changes.alias("new"), same_key, "anti")
         self._commit(kept.unionByName(changes.select(*kept.columns)), epoch, settled, last.notes)
+        for version in self._written - {*last.parts, epoch}:
+            files.remove(self.spark, self._folder(version))
+            self._written.remove(version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire."""
@@ -102,6 +121,7 @@ class VersionedTable:
         rows.select(*names).write.parquet(self._folder(version), mode="overwrite")
         commit = Commit(version, [*on_top_of, version], notes)
         files.create_json(self.spark, self._commit_file(version), asdict(commit))
+        self._written.add(version)
 
     def _versions(self) -> list[int]:
         return files.numbered_folders(self.spark, self.path, "version=")

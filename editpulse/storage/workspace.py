@@ -1,12 +1,16 @@
 """Intermediate tables on storage that every executor shares and that outlives any of them."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.storage import files
 
+_to_release: ContextVar[list[str]] = ContextVar("to_release")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -15,12 +19,14 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="editpulse-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `spark.checkpoint.dir`, grouped by application."""
+    """An unused path under `spark.checkpoint.dir`, grouped by application.
+
+    A local session without that setting uses its warehouse folder instead.
+    """
     application = f"editpulse-{spark.sparkContext.applicationId}"
     return f"{_shared_root(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
 
@@ -30,10 +36,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Besides cutting the lineage, this gives the planner the table's true size, so that a later
     join broadcasts it only if it really is small and can otherwise split skewed partitions.
-    The table is a new folder of this run's own, and lasts until the application ends.
+    The table is a new folder of this run's own. It lasts until the enclosing `scratch_tables`
+    block ends, or else the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path, mode="errorifexists")
     files.remove_on_exit(spark, path)
+    _to_release.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block that writes its own output, the tables materialised in it."""
+    made: list[str] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for path in made:
+            files.remove(spark, path)

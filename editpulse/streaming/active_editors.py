@@ -33,6 +33,7 @@ def keep_audiences(records: DataFrame, audiences: VersionedTable, settings: Stre
         distinct_estimate("user").alias("editors"),
         distinct_estimate("title").alias("titles"),
     )
+    audiences.claim(settings.checkpoint)
     for_each_epoch(windows.select(*window_bounds(), "*").drop("window"), audiences.upsert, settings)
 
 

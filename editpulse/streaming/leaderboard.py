@@ -53,6 +53,7 @@ def keep_leaderboard(
         windows = changed.select("window_start").distinct()
         ranking.upsert(rank_windows(recent, size).join(windows, "window_start", "semi"), epoch)
 
+    counts.claim(settings.checkpoint)
     for_each_epoch(live_counts(records), rank_changed_windows, settings)
 
 

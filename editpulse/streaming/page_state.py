@@ -41,6 +41,7 @@ def page_states(records: DataFrame) -> DataFrame:
 
 def keep_page_states(records: DataFrame, pages: VersionedTable, settings: StreamSettings) -> None:
     """Upsert the pages that each epoch changed. There is no watermark, so nothing is too late."""
+    pages.claim(settings.checkpoint)
     for_each_epoch(page_states(records), pages.upsert, settings)
 
 

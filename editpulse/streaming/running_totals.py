@@ -28,6 +28,7 @@ def keep_totals(records: DataFrame, totals: VersionedTable, settings: StreamSett
     running = groups.agg(
         F.count("*").alias("total_edits"), F.max("arrived_at").alias("last_arrived_at")
     )
+    totals.claim(settings.checkpoint)
     for_each_epoch(running, totals.upsert, settings)
 
 

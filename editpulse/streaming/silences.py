@@ -81,6 +81,7 @@ def watch_for_silences(
         finally:
             activity.unpersist()
 
+    alerts.claim(settings.checkpoint)
     writer = records.select("partition_key", "arrived_at").writeStream.foreachBatch(check)
     run_writers(spark, {"silences": writer}, settings)
 

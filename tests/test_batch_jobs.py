@@ -134,6 +134,15 @@ def test_a_day_is_merged_once_and_without_the_days_before_it(spark, output):
     ]
 
 
+def test_a_day_that_was_merged_while_open_is_completed_later(spark, output):
+    view, rows = incremental.counts_table(spark, output), [history_row(n) for n in (1, 2, 3, 4)]
+    for arrived, total in ((rows[:2], 2), (rows[:3], 3), (rows[:3], 3)):
+        incremental.merge_day(view, history(spark, arrived), at(0).date())
+        assert tuples(view.read(), "total_edits") == [(total,)]
+    incremental.merge_days_before(view, history(spark, rows), at(DAY).date())
+    assert tuples(view.read(), "total_edits") == [(4,)]
+
+
 def test_a_merge_that_is_stopped_leaves_the_old_counts(spark, output, monkeypatch):
     view = incremental.counts_table(spark, output)
     edits = history(spark, [history_row(-DAY), history_row(0)])

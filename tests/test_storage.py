@@ -1,12 +1,14 @@
 """Tables that change all at once, and the folder that intermediate results go to."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from editpulse.session import overridden
+from editpulse.storage import files
 from editpulse.storage.versioned import VersionedTable
-from editpulse.storage.workspace import materialize, new_folder
+from editpulse.storage.workspace import materialize, new_folder, scratch_tables
 from tests.support import in_order, table_of, tuples
 
 COLUMNS = "key string, value int"
@@ -36,6 +38,17 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, table):
     assert tuples(table.read().groupBy("value").count()) == [(0, 19_998), (2, 1), (3, 1)]
 
 
+def test_a_writer_expires_its_own_old_versions_and_no_others(spark, table, output):
+    earlier_run = VersionedTable(spark, output, COLUMNS, keys=["key"])
+    earlier_run.upsert(table_of(spark, COLUMNS, [("first", 0)]), 0)
+    for epoch in range(1, 7):
+        table.upsert(table_of(spark, COLUMNS, [("last", epoch)]), epoch)
+
+    versions = sorted(folder.name for folder in Path(output).iterdir())
+    assert versions[0] == "version=0" and len(versions) <= 1 + 2 * table.max_parts
+    assert tuples(table.read()) == [("first", 0), ("last", 6)]
+
+
 def test_epochs_from_a_new_checkpoint_are_refused(spark, table):
     table.upsert(table_of(spark, COLUMNS, [("a", 1)]), 5)
     with pytest.raises(ValueError, match="another checkpoint"):
@@ -48,6 +61,20 @@ def test_intermediate_tables_go_to_the_clusters_shared_folder(spark):
     assert stored.count() == 10
 
 
+def test_a_block_releases_only_its_own_intermediate_tables(spark):
+    outer = materialize(spark.range(1), "outer")
+    with scratch_tables(spark):
+        inner_files = materialize(outer, "inner").inputFiles()
+    assert not any(files.exists(spark, file) for file in inner_files)
+    assert outer.count() == 1
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local", applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "store:/tables"})
+    assert new_folder(session, "anything").startswith("store:/tables/")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
