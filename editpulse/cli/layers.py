@@ -10,6 +10,7 @@ from editpulse.cli.options import (
     EPOCHS,
     FEED,
     HISTORY,
+    MAX_LEAD,
     OUTPUT,
     PAGE_VIEW,
     QUARANTINE,
@@ -45,10 +46,6 @@ from editpulse.streaming.speed_layer import run_speed_layer
 
 commands = Commands()
 
-MAX_LEAD = Option(
-    "--max-lead", type=int, metavar="SECONDS", help="ignore edits timed this far after arrival"
-)
-
 
 @commands.taking(
     *FEED,

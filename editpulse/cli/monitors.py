@@ -3,10 +3,11 @@
 from argparse import Namespace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.cli.options import (
     FEED,
+    MAX_LEAD,
     OUTPUT,
     SERVICE,
     STREAM,
@@ -17,6 +18,7 @@ from editpulse.cli.options import (
     serve,
     stream_of,
 )
+from editpulse.sources.payloads import is_premature, with_timestamp
 from editpulse.streaming.active_editors import audience_table, keep_audiences
 from editpulse.streaming.feed_replays import drop_replays
 from editpulse.streaming.followups import SALTS, new_page_followups
@@ -31,7 +33,14 @@ from editpulse.streaming.spike_alerts import alert_table, watch_for_spikes
 
 commands = Commands()
 
-MONITOR = (*STREAM, OUTPUT, *SERVICE)
+MONITOR = (*STREAM, MAX_LEAD, OUTPUT, *SERVICE)
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    records = stream_of(spark, args).read()
+    if args.max_lead is None:
+        return records
+    return with_timestamp(records).where(~is_premature(args.max_lead)).drop("timestamp")
 
 
 @commands.taking(*FEED, OUTPUT, *SERVICE)
@@ -44,40 +53,40 @@ def watch_feed(spark: SparkSession, args: Namespace) -> None:
 def watch_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep the all-time counts by wiki, type and bot flag."""
     totals = totals_table(spark, args.output)
-    serve(args, partial(keep_totals, stream_of(spark, args).read(), totals))
+    serve(args, partial(keep_totals, _records(spark, args), totals))
 
 
 @commands.taking(*MONITOR)
 def watch_leaders(spark: SparkSession, args: Namespace) -> None:
     """Keep the ranking of the 15 busiest wikis of every window."""
-    serve(args, partial(keep_leaderboard, stream_of(spark, args).read(), args.output))
+    serve(args, partial(keep_leaderboard, _records(spark, args), args.output))
 
 
 @commands.taking(*MONITOR)
 def watch_audiences(spark: SparkSession, args: Namespace) -> None:
     """Keep estimates of the editors and titles behind each live count."""
     audiences = audience_table(spark, args.output)
-    serve(args, partial(keep_audiences, stream_of(spark, args).read(), audiences))
+    serve(args, partial(keep_audiences, _records(spark, args), audiences))
 
 
 @commands.taking(*MONITOR)
 def watch_pages(spark: SparkSession, args: Namespace) -> None:
     """Keep each page's latest change."""
     pages = page_table(spark, args.output)
-    serve(args, partial(keep_page_states, stream_of(spark, args).read(), pages))
+    serve(args, partial(keep_page_states, _records(spark, args), pages))
 
 
 @commands.taking(*MONITOR)
 def watch_page_windows(spark: SparkSession, args: Namespace) -> None:
     """Append each page's five-minute counts as their windows close."""
-    windows = page_window_counts(stream_of(spark, args).read())
+    windows = page_window_counts(_records(spark, args))
     serve(args, partial(append_to_parquet, windows, args.output))
 
 
 @commands.taking(*MONITOR)
 def watch_sessions(spark: SparkSession, args: Namespace) -> None:
     """Append each account's work sessions as they end."""
-    sessions = editor_sessions(stream_of(spark, args).read())
+    sessions = editor_sessions(_records(spark, args))
     serve(args, partial(append_to_parquet, sessions, args.output))
 
 
@@ -87,7 +96,7 @@ def watch_sessions(spark: SparkSession, args: Namespace) -> None:
 )
 def watch_followups(spark: SparkSession, args: Namespace) -> None:
     """Append the edits that others make to a page in its first five minutes."""
-    followups = new_page_followups(stream_of(spark, args).read(), salts=args.salts)
+    followups = new_page_followups(_records(spark, args), salts=args.salts)
     serve(args, partial(append_to_parquet, followups, args.output))
 
 
@@ -95,10 +104,10 @@ def watch_followups(spark: SparkSession, args: Namespace) -> None:
 def watch_spikes(spark: SparkSession, args: Namespace) -> None:
     """Alert on pages that are edited far faster than usual."""
     alerts = alert_table(spark, args.output)
-    serve(args, partial(watch_for_spikes, stream_of(spark, args).read(), args.baseline, alerts))
+    serve(args, partial(watch_for_spikes, _records(spark, args), args.baseline, alerts))
 
 
 @commands.taking(*MONITOR)
 def watch_silences(spark: SparkSession, args: Namespace) -> None:
     """Alert on wikis that send nothing for more than five minutes."""
-    serve(args, partial(watch_for_silences, stream_of(spark, args).read(), args.output))
+    serve(args, partial(watch_for_silences, _records(spark, args), args.output))

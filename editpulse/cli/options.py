@@ -74,6 +74,10 @@ QUARANTINE = location("--quarantine", "folder for the input that cannot be used"
 RETAINED = location("--stream", "folder of retained stream records")
 VIEWS = location("--views", "folder of the four all-time views")
 
+MAX_LEAD = Option(
+    "--max-lead", type=int, metavar="SECONDS", help="ignore edits timed this far after arrival"
+)
+
 FEED = (
     location("--feed", "folder in which feed lines appear"),
     Option("--feed-format", choices=("parquet", "text"), default="parquet"),

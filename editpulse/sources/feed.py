@@ -48,14 +48,30 @@ def fields_or_defaults(names: Sequence[str]) -> list[Column]:
 def read_feed(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """Follow a folder of feed lines: Parquet rows, or `text` files captured from the wire.
 
-    A text file stands for one connection, and its lines count as received when it was closed.
+    A connection that is still open is captured into a series of small files, each moved into the
+    folder when it is full. Its path names the connection and the epoch second of closing, as in
+    `connection-7/captured-1792886460.txt`. A file without these is a connection of its own, closed
+    when it was last changed. Lines from text files also get their `line_number` in the file.
     """
     if file_format != "text":
         return spark.readStream.schema(FEED_LINE).format(file_format).load(folder)
-    captures = spark.readStream.text(folder, wholetext=True).select(
-        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("connection_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
+
+    def named(label: str) -> Column:
+        number = F.regexp_extract("_metadata.file_path", rf".*\b{label}[=-](-?\d+)", 1)
+        return number.try_cast("bigint")
+
+    file_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
+    closed = F.coalesce(F.timestamp_seconds(named("captured")), "_metadata.file_modification_time")
+    captures = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        file_id.alias("file_id"),
+        F.coalesce(named("connection"), file_id).alias("connection_id"),
+        closed.alias("received_at"),
         F.posexplode(F.split("value", r"\r\n|\r|\n")).alias("position", "line"),
     )
-    line_id = F.col("connection_id") + F.col("position")
-    return captures.select(line_id.alias("line_id"), "connection_id", "received_at", "line")
+    return captures.select(
+        (F.col("file_id") + F.col("position")).alias("line_id"),
+        "connection_id",
+        "received_at",
+        "line",
+        (F.col("position") + 1).cast("bigint").alias("line_number"),
+    )

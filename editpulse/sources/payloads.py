@@ -32,6 +32,21 @@ def decode_timed(records: DataFrame, *fields: str) -> DataFrame:
     return decoded.where(has_event_time()).withColumn("event_time", event_time())
 
 
+def with_timestamp(records: DataFrame) -> DataFrame:
+    """The records as they are, and beside each the `timestamp` in its payload."""
+    decoded = decode(records.withColumn("payload", F.col("data")), "timestamp")
+    return decoded.withColumnRenamed("payload", "data").select(*records.columns, "timestamp")
+
+
+def is_premature(max_lead_seconds: int) -> Column:
+    """Whether a record is timed more than so long after its own arrival; never null.
+
+    One such record would move a stream's watermark there, and make all real ones late.
+    """
+    lead = F.unix_seconds(event_time()) - F.unix_seconds("arrived_at")
+    return F.coalesce(lead > max_lead_seconds, F.lit(False))
+
+
 def allow_lateness(edits: DataFrame) -> DataFrame:
     """Let a stream wait 30 seconds of event time for stragglers before it forgets state."""
     return edits.withWatermark("event_time", f"{LATENESS_SECONDS} seconds")

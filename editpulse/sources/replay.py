@@ -3,13 +3,14 @@
 The rows reach the job unchanged; only the grouping into deliveries is chosen here.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.times import HOUR, instant
 from editpulse.operators.spans import span_of
+from editpulse.sources.payloads import with_timestamp
 from editpulse.sources.stream import StreamSource
 from editpulse.sources.tables import Table
 from editpulse.storage import files
@@ -32,6 +33,25 @@ def last_hour_start(rows: DataFrame, column: str = "arrived_at") -> int:
     return span_of(rows, column).last_minute - HOUR
 
 
+def one_by_one(deliveries: Iterable[DataFrame]) -> Iterator[StreamSource]:
+    """Yield one stream again and again, each time with a further delivery that appears at once."""
+    folder = None
+    for number, rows in enumerate(deliveries):
+        spark = rows.sparkSession
+        folder = folder or new_folder(spark, "deliveries")
+        rows.write.parquet(f"{folder}/draft-{number}")
+        files.publish(spark, f"{folder}/draft-{number}", f"{folder}/delivery-{number}")
+        yield StreamSource(spark, f"{folder}/delivery-*", schema=rows.schema)
+
+
+def on_time(records: DataFrame, cuts: list[int]) -> Iterator[StreamSource]:
+    """Deliver stream records by event time, cut at rising epoch seconds, so that none is late."""
+    timed = with_timestamp(records)
+    delivery = sum(F.zeroifnull((F.col("timestamp") >= cut).cast("int")) for cut in cuts)
+    numbers = range(len(cuts) + 1)
+    return one_by_one(timed.where(delivery == number).drop("timestamp") for number in numbers)
+
+
 def in_two_deliveries(
     rows: DataFrame, column: str = "arrived_at", cut: int | None = None
 ) -> Iterator[StreamSource]:
@@ -39,9 +59,5 @@ def in_two_deliveries(
 
     `cut` is in epoch seconds; by default the second delivery is the table's last hour.
     """
-    spark = rows.sparkSession
-    source = StreamSource(spark, new_folder(spark, "deliveries"), schema=rows.schema)
     is_early = F.col(column) < instant(last_hour_start(rows, column) if cut is None else cut)
-    for delivery in (is_early, ~is_early):
-        rows.where(delivery).write.parquet(source.location, mode="append")
-        yield source
+    return one_by_one([rows.where(is_early), rows.where(~is_early)])

@@ -1,14 +1,13 @@
 """Edits that other people make to a page just after its creation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.raw_filters import may_hold_word
 from editpulse.functions.records import is_filled, names_page
 from editpulse.functions.times import WINDOW_SECONDS, floor_to
 from editpulse.schemas import PAGE
 from editpulse.sources import replay
-from editpulse.sources.payloads import allow_lateness, decode_timed, payload_text
+from editpulse.sources.payloads import allow_lateness, decode_timed
 from editpulse.sources.tables import STREAM_RECORDS
 from editpulse.streaming.runner import drain
 
@@ -16,9 +15,15 @@ from editpulse.streaming.runner import drain
 SALTS = 4
 
 
-def _of_type(records: DataFrame, kind: str) -> DataFrame:
-    edits = decode_timed(records.where(may_hold_word(payload_text(), kind)), *PAGE, "user", "type")
-    return allow_lateness(edits.where(names_page() & is_filled("user") & (F.col("type") == kind)))
+def _of_type(records: DataFrame, kind: str, salts: Column) -> DataFrame:
+    """The records of one type, once with each of their `salts`.
+
+    Records of all types move the watermark, or a quiet side would keep the other's state for ever.
+    Spark would apply a filter before the watermark, so the others are given no salt instead.
+    """
+    edits = allow_lateness(decode_timed(records, *PAGE, "user", "type"))
+    wanted = names_page() & is_filled("user") & (F.col("type") == kind)
+    return edits.withColumn("salt", F.explode(F.when(wanted, salts)))
 
 
 def new_page_followups(
@@ -32,21 +37,22 @@ def new_page_followups(
     """
     period = floor_to("timestamp", within_seconds)
     creations = (
-        _of_type(records, "new")
+        _of_type(records, "new", F.lit(list(range(salts))))
         .withColumn("period", F.explode(F.array(period, period + within_seconds)))
         .select(
             *PAGE,
             "period",
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+            "salt",
             F.col("sequence_number").alias("new_sequence_number"),
             F.col("user").alias("creator"),
             F.col("event_time").alias("created_at"),
         )
     )
-    changes = _of_type(records, "edit").select(
+    own_salt = F.pmod(F.hash("sequence_number"), F.lit(salts))
+    changes = _of_type(records, "edit", F.array(own_salt)).select(
         *PAGE,
         period.alias("period"),
-        F.pmod(F.hash("sequence_number"), F.lit(salts)).alias("salt"),
+        "salt",
         F.col("sequence_number").alias("edit_sequence_number"),
         F.col("user").alias("editor"),
         F.col("event_time").alias("edited_at"),

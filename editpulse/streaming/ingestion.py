@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,11 @@ log = logging.getLogger(__name__)
 SHARDS = 8
 
 
-def keyed_records(lines: DataFrame) -> DataFrame:
+def keyed_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One stream record for each event of the feed, holding its eight edit fields as JSON.
 
     Data lines that are no JSON object are skipped. Each epoch's log counts them and quotes one.
+    The columns of `lines` that `keep` names follow those of the record, to trace it to its line.
     """
     parsed = with_event(lines.where(is_data_line()), EDIT_RECORD).observe(
         "ingestion",
@@ -34,7 +35,7 @@ def keyed_records(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col("event").isNull(), F.col("line"))).alias("rejected_example"),
     )
     edits = parsed.where(F.col("event").isNotNull()).select(
-        "line_id", "received_at", *fields_or_defaults(EDIT_FIELDS)
+        "line_id", "received_at", *keep, *fields_or_defaults(EDIT_FIELDS)
     )
     payload = F.to_json(F.struct(*EDIT_FIELDS), {"ignoreNullFields": "false"})
     shard = F.pmod(F.xxhash64(partition_key()), F.lit(SHARDS))
@@ -44,6 +45,7 @@ def keyed_records(lines: DataFrame) -> DataFrame:
         partition_key().alias("partition_key"),
         F.col("received_at").alias("arrived_at"),
         payload.cast("binary").alias("data"),
+        *keep,
     )
 
 
@@ -52,13 +54,14 @@ def publish_feed(
     sink: str,
     settings: StreamSettings,
     kafka_options: Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
 ) -> Counter:
     """Publish a stream of feed lines and return how many were `published` and `rejected`.
 
-    `sink` is a folder, which gets each record exactly once. Given `kafka_options`, it is a topic
-    instead, which gets each record at least once.
+    `sink` is a folder, which gets each record exactly once, with the columns in `keep`. Given
+    `kafka_options`, it is a topic instead, which gets each record at least once.
     """
-    records = keyed_records(lines)
+    records = keyed_records(lines, keep)
     if kafka_options is None:
         totals = append_to_parquet(records, sink, settings)
     else:

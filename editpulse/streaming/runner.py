@@ -38,13 +38,14 @@ class StreamSettings:
             the job processes what has arrived so far and ends.
         state_partitions: Number of state partitions, fixed for the life of the checkpoint. By
             default `spark.sql.shuffle.partitions` if that is set, or else the number of cores.
-        stop_after_epoch: Ends a job on a clock once this epoch is done, for trial runs.
+        expect_more: Asked whenever a job on a clock has drained its source. The job ends when the
+            answer is no, and without this runs until it is stopped.
     """
 
     checkpoint: str
     interval_seconds: int | None = None
     state_partitions: int | None = None
-    stop_after_epoch: int | None = None
+    expect_more: Callable[[], bool] | None = None
 
 
 def run_writers(
@@ -151,15 +152,16 @@ def _query_settings(spark: SparkSession, settings: StreamSettings) -> dict[str,
 def _follow(queries: Mapping[str, StreamingQuery], settings: StreamSettings) -> Counter:
     totals = Counter()
     reported = dict.fromkeys(queries, -1)
-    last_epoch = math.inf if settings.stop_after_epoch is None else settings.stop_after_epoch
     running = dict(queries)
     while running:
         for name, query in list(running.items()):
+            if settings.expect_more and query.isActive:
+                query.processAllAvailable()
             if query.awaitTermination(POLL_SECONDS):
                 del running[name]
             reported[name] = _report(name, query, reported[name], totals)
-            if reported[name] >= last_epoch:
-                query.stop()
+        if settings.expect_more and not settings.expect_more():
+            break
     return totals
 
 

@@ -6,16 +6,17 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.times import instant, sliding_window, window_bounds
+from editpulse.functions.times import HOUR, WINDOW_SECONDS, instant, sliding_window, window_bounds
 from editpulse.operators.preview import log_largest
+from editpulse.operators.spans import span_of
 from editpulse.sources import replay
 from editpulse.sources.epochs import last_counts, next_free_epoch, read_epochs, write_epoch
-from editpulse.sources.payloads import allow_lateness, decode_timed
+from editpulse.sources.payloads import allow_lateness, decode_timed, is_premature
 from editpulse.sources.stream import StreamSource
 from editpulse.sources.tables import STREAM_RECORDS
 from editpulse.storage import files
 from editpulse.storage.workspace import new_folder
-from editpulse.streaming.runner import EPOCH_SECONDS, StreamSettings, for_each_epoch, supervise
+from editpulse.streaming.runner import StreamSettings, for_each_epoch, supervise
 
 log = logging.getLogger(__name__)
 
@@ -25,12 +26,11 @@ PREVIEW_ROWS = 15
 def live_counts(records: DataFrame, max_lead_seconds: int | None = None) -> DataFrame:
     """The running `edit_count` of each window and wiki over a stream of records.
 
-    One record stamped far in the future would move the watermark there and make all real ones
-    late. `max_lead_seconds` leaves out records timed that much after their own arrival.
+    `max_lead_seconds` leaves out records timed more than that after their own arrival.
     """
     edits = decode_timed(records, "wiki")
     if max_lead_seconds is not None:
-        edits = edits.where(F.col("timestamp") <= F.unix_seconds("arrived_at") + max_lead_seconds)
+        edits = edits.where(~is_premature(max_lead_seconds))
     windows = allow_lateness(edits).groupBy(sliding_window(), "wiki")
     return windows.agg(F.count("*").alias("edit_count")).select(
         *window_bounds(), "wiki", "edit_count"
@@ -97,14 +97,21 @@ def speed_layer_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.withColumn("partial", F.col("window_start") < instant(started))
 
 
-def speed_layer_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the supervised service on its one-minute clock and return the epochs it publishes.
+def speed_layer_live_service(spark: SparkSession, data_dir: str, tick_seconds: int = 1) -> DataFrame:
+    """Feed the retained stream to the running, supervised service and return all its epochs.
 
-    A retained stream never grows, so the service is stopped after the epoch that takes it in.
+    The backlog, the last hour and the last five minutes are each delivered once the service has
+    caught up, and it ends when all are drained. A replay need not wait a minute for each epoch as
+    `editpulse speed` does, so its clock ticks every `tick_seconds`.
     """
     folder = new_folder(spark, "speed")
-    source = replay.at_once(spark, data_dir, STREAM_RECORDS)
-    settings = StreamSettings(f"{folder}/checkpoint", EPOCH_SECONDS, stop_after_epoch=0)
+    records = STREAM_RECORDS.read(spark, data_dir)
+    end = span_of(records).last_minute
+    deliveries = replay.on_time(records, [end - HOUR, end - WINDOW_SECONDS])
+    source = next(deliveries)
+    settings = StreamSettings(
+        f"{folder}/checkpoint", tick_seconds, expect_more=lambda: bool(next(deliveries, None))
+    )
     supervise(
         lambda: run_speed_layer(source, f"{folder}/epochs", settings, "earliest"), max_restarts=2
     )

@@ -1,5 +1,8 @@
 """Alerts for pages that are edited far faster than their history would suggest."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,15 @@ from editpulse.storage.versioned import VersionedTable
 from editpulse.storage.workspace import new_folder
 from editpulse.streaming.runner import StreamSettings, for_each_epoch
 
-BASELINE_COLUMNS = "wiki string, title string, history_edits bigint, expected double"
+BASELINE_COLUMNS = (
+    "wiki string, title string, history_edits bigint, expected double, page_hash bigint"
+)
+
+# Up to this many pages are looked up by their hashes. More than that touch most files anyway.
+MAX_LOOKUPS = 1_000
+
+# Spark has Parquet test a list of up to this many values one by one, and a longer one as a range.
+_VALUES_PER_LIST = 10
 
 BLOCK_SECONDS = 10 * MINUTE
 
@@ -32,10 +43,24 @@ def alert_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def store_baseline(edits: DataFrame, before: int, path: str) -> None:
-    """Store each page's edits before an epoch second, and its `expected` edits per window."""
+    """Store each page's edits before an epoch second, and its `expected` edits per window.
+
+    The table is sorted by a hash of the page, so that looking one up reads next to nothing else.
+    """
     tally = as_tally(edits)
     expected = F.try_divide(WINDOW_SECONDS * F.col("history_edits"), history_seconds(tally, before))
-    replace_table(page_history(tally, before).withColumn("expected", expected), path)
+    pages = page_history(tally, before).withColumn("expected", expected)
+    replace_table(pages.withColumn("page_hash", F.xxhash64(*PAGE)).orderBy("page_hash"), path)
+
+
+def baseline_of(pages: DataFrame, path: str) -> DataFrame:
+    """The rows that the baseline at `path` has for some stored or cached `pages`, and few others."""
+    baseline = read_table(pages.sparkSession, path, BASELINE_COLUMNS)
+    hashes = [row[0] for row in pages.select(F.xxhash64(*PAGE)).distinct().take(MAX_LOOKUPS + 1)]
+    if len(hashes) > MAX_LOOKUPS:
+        return prefilter(baseline, pages, PAGE)
+    lists = (hashes[at : at + _VALUES_PER_LIST] for at in range(0, len(hashes), _VALUES_PER_LIST))
+    return baseline.where(reduce(or_, map(F.col("page_hash").isin, lists), F.lit(False)))
 
 
 def _block_counts(records: DataFrame) -> DataFrame:
@@ -83,11 +108,11 @@ def watch_for_spikes(
 
     def raise_alerts(blocks: DataFrame, epoch: int) -> None:
         busy = _busy_windows(blocks, min_edits)
-        baseline = read_table(blocks.sparkSession, baseline_path, BASELINE_COLUMNS)
-        compared = busy.join(prefilter(baseline, busy, PAGE), list(PAGE), "left").fillna(0)
+        compared = busy.join(baseline_of(busy, baseline_path), list(PAGE), "left").fillna(0)
         spikes = compared.where(F.col("edit_count") >= min_factor * F.col("expected"))
         alerts.upsert(spikes, epoch)
 
+    alerts.claim(settings.checkpoint)
     for_each_epoch(_block_counts(records), raise_alerts, settings)
 
 

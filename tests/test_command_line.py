@@ -6,7 +6,7 @@ import pytest
 
 from editpulse.cli import COMMANDS, main
 from editpulse.plans.incremental import counts_table
-from tests.support import ORIGIN, data_files, edit, feed_line, live_edit, tuples
+from tests.support import ORIGIN, at, data_files, edit, feed_line, live_edit, tuples
 
 NOW = ORIGIN + 60
 MONITORS = [command.name for command in COMMANDS if command.name.startswith("watch-")]
@@ -127,3 +127,30 @@ def test_a_setting_without_a_value_is_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("--conf spark.master batch --history @history --views @views")
     assert "expected KEY=VALUE" in capsys.readouterr().err
+
+
+def test_a_monitor_can_ignore_an_edit_from_the_future(spark, run, inbox, output):
+    line = "watch-page-windows --stream @inbox --output @output --checkpoint @a --max-lead 60 --once"
+    inbox.deliver(live_edit(1_000_000, arrived=0))
+    run(line)
+    inbox.deliver(live_edit(0), live_edit(9_000, title="Clock"))
+    run(line)
+    assert tuples(spark.read.parquet(output), "title") == [("Page",)] * 5
+
+
+def test_versions_left_by_earlier_runs_are_listed_for_expiry(run, capsys, output):
+    for day in (23, 24):
+        run(f"merge-day --edits %/edits.parquet --day 2026-10-{day} --output @output")
+    run("list-expired --table @output")
+    assert capsys.readouterr().out.split() == [f"{output}/version={n}" for n in (0, 1)]
+
+
+def test_an_open_connection_is_published_file_by_file(spark, run, tmp_path):
+    connection = tmp_path / "rolled/connection-7"
+    connection.mkdir(parents=True)
+    for minute in (1, 2):
+        text = f"event: message\ndata: {json.dumps(edit(wiki=str(minute)))}\n\n"
+        (connection / f"captured-{ORIGIN + 60 * minute}.txt").write_text(text)
+        run("ingest --feed @rolled --feed-format text --stream @stream --checkpoint @a --once")
+        published = tuples(spark.read.parquet(f"{tmp_path}/stream"), "partition_key", "arrived_at")
+        assert published == [("1", at(60)), ("2", at(120))][:minute]

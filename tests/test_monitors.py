@@ -1,5 +1,7 @@
 """What the other streaming jobs remember across a stop, and what they publish when."""
 
+from dataclasses import replace
+
 import pytest
 
 from editpulse.streaming import (
@@ -24,6 +26,7 @@ from tests.support import (
     history,
     history_row,
     live_edit,
+    physical_plan,
     stream_record,
     tuples,
 )
@@ -65,6 +68,21 @@ def test_followups_match_across_deliveries_in_either_order(append):
     assert delays == [(0, "At once"), (10, "Early"), (300, "Just")]
 
 
+def test_edits_are_forgotten_although_no_page_is_created(spark, append, settings):
+    append(new_page_followups, live_edit(0, type="new"), *map(live_edit, range(1000, 1020)))
+    append(new_page_followups, live_edit(7200))
+    state = spark.read.format("statestore").option("joinSide", "right")
+    assert state.load(f"{settings.checkpoint}/rows").count() == 1
+
+
+def test_totals_refuse_a_stream_that_lost_its_checkpoint(spark, inbox, output, settings):
+    totals = running_totals.totals_table(spark, output)
+    running_totals.keep_totals(inbox.deliver(live_edit()), totals, settings)
+    fresh = replace(settings, checkpoint=f"{settings.checkpoint}-new")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        running_totals.keep_totals(inbox.deliver(live_edit(wiki="de")), totals, fresh)
+
+
 def test_a_replayed_epoch_adds_nothing_to_the_totals(spark, inbox, output, settings):
     totals = running_totals.totals_table(spark, output)
     running_totals.keep_totals(inbox.deliver(live_edit(9), stream_record(b"")), totals, settings)
@@ -117,6 +135,16 @@ def test_a_spike_keeps_one_alert_per_window(spark, inbox, tmp_path, output, sett
     assert alerts_after(2) == [("Page", 7)] * 5
 
 
+@pytest.mark.parametrize("max_lookups", [1000, 5])
+def test_few_busy_pages_are_looked_up_in_the_baseline_files(spark, monkeypatch, output, max_lookups):
+    monkeypatch.setattr(spike_alerts, "MAX_LOOKUPS", max_lookups)
+    edits = history(spark, [history_row(-600, title=str(n)) for n in range(100)])
+    spike_alerts.store_baseline(edits, ORIGIN, output)
+    found = spike_alerts.baseline_of(edits.where("title < 25"), output)
+    assert tuples(found, "title") == sorted((str(n),) for n in range(25))
+    assert ("In(page_hash" in physical_plan(found)) == (max_lookups > 25)
+
+
 def test_replays_are_dropped_however_late_they_come(spark, feed, output, settings):
     def event(event_id, received):
         return feed_line(edit(meta={"id": event_id}), received)

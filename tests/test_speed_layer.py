@@ -1,7 +1,5 @@
 """The live counts across epochs, restarts, late records and failures."""
 
-import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -114,20 +112,14 @@ def test_supervision_gives_up_when_told_to(run, failures):
 
 
 def test_the_service_publishes_what_arrives_while_it_runs(spark, inbox, output, settings):
-    # Epoch 1 either takes in the second record or only moves the watermark.
-    on_clock = replace(settings, interval_seconds=1, stop_after_epoch=2)
-    inbox.deliver(live_edit(0))
+    pending = [live_edit(5)]
 
-    def deliver_after_first_epoch():
-        deadline = time.monotonic() + 60
-        while not data_files(output) and time.monotonic() < deadline:
-            time.sleep(0.1)
-        inbox.deliver(live_edit(5))
+    def deliver_next() -> bool:
+        return bool(pending) and inbox.deliver(pending.pop()).isStreaming
 
-    with ThreadPoolExecutor() as background:
-        delivery = background.submit(deliver_after_first_epoch)
-        speed_layer.run_speed_layer(inbox.source, output, on_clock, "earliest")
-        delivery.result()
+    inbox.deliver(live_edit(0))
+    on_clock = replace(settings, interval_seconds=1, expect_more=deliver_next)
+    speed_layer.run_speed_layer(inbox.source, output, on_clock, "earliest")
     assert list(by_start(last_counts(read_epochs(spark, output))).values()) == [2] * 5
     assert not spark.streams.active
 
@@ -135,4 +127,5 @@ def test_the_service_publishes_what_arrives_while_it_runs(spark, inbox, output,
 def test_the_service_counts_a_retained_stream_like_a_single_run(spark, awkward_data):
     published = speed_layer.speed_layer_live_service(spark, awkward_data)
     expected = speed_layer.speed_layer_sliding_counts(spark, awkward_data)
-    assert tuples(published.drop("epoch")) == tuples(expected)
+    assert tuples(last_counts(published)) == tuples(expected)
+    assert published.select("epoch").distinct().count() >= 2
