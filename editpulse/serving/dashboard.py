@@ -10,7 +10,6 @@ from editpulse.functions.display import (
     local_time_label,
     with_thousands,
 )
-from editpulse.functions.records import busiest_first
 from editpulse.operators.ranking import top_per_group
 from editpulse.serving.lists import (
     LIST_SIZE,
@@ -20,7 +19,7 @@ from editpulse.serving.lists import (
     merged_order,
     tagged_by_source,
 )
-from editpulse.sources.epochs import latest_epoch, read_epoch_table
+from editpulse.sources.epochs import in_epoch, latest_epoch, read_epoch_table
 
 PANEL_SIZE = 12
 
@@ -53,26 +52,27 @@ def headline_figures(
 
     Figures ending in `_shown` cover only the 15 wikis that the lists show; the others all wikis.
     """
-    live = epoch_totals(epochs, epoch)
-    hottest = live.orderBy(*busiest_first("edit_count")).limit(1)
+    wikis = in_epoch(epochs, epoch).groupBy("wiki")
+    totals = wikis.agg(F.sum("edit_count").alias("edits"), F.max("written_at").alias("written_at"))
+    busiest_first = F.struct(-F.col("edits"), F.col("wiki").isNull(), "wiki", "edits")
+    live = F.struct(
+        F.min(busiest_first).alias("hottest"),
+        F.count("edits").alias("active_wikis"),
+        F.max("written_at").alias("updated"),
+    )
     shown = history.orderBy(F.desc("total_edits")).limit(LIST_SIZE)
     figures = history.agg(F.zeroifnull(F.sum("total_edits")).alias("total_edits")).withColumns(
-        {
-            "hottest": hottest.select(F.struct("wiki", "edit_count")).scalar(),
-            "active_wikis": live.agg(F.count("edit_count")).scalar(),
-            "shown": shown.agg(F.sum("total_edits")).scalar(),
-            "updated": epochs.where(F.col("epoch") == epoch).agg(F.max("written_at")).scalar(),
-        }
+        {"live": totals.agg(live).scalar(), "shown": shown.agg(F.sum("total_edits")).scalar()}
     )
     return figures.select(
         F.lit(epoch).cast("bigint").alias("latest_epoch"),
-        F.col("hottest.wiki").alias("hottest_wiki"),
-        F.col("hottest.edit_count").alias("hottest_edits"),
-        "active_wikis",
-        F.least("active_wikis", F.lit(LIST_SIZE)).alias("active_wikis_shown"),
+        F.col("live.hottest.wiki").alias("hottest_wiki"),
+        F.col("live.hottest.edits").alias("hottest_edits"),
+        "live.active_wikis",
+        F.least("live.active_wikis", F.lit(LIST_SIZE)).alias("active_wikis_shown"),
         "total_edits",
         F.zeroifnull("shown").alias("total_edits_shown"),
-        local_time_label(F.col("updated"), zone).alias("updated_local"),
+        local_time_label(F.col("live.updated"), zone).alias("updated_local"),
     )
 
 

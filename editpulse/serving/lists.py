@@ -10,7 +10,7 @@ from editpulse.functions.display import as_text
 from editpulse.functions.records import busiest_first
 from editpulse.operators.ranking import top
 from editpulse.plans.batch_views import count_by
-from editpulse.sources.epochs import latest_epoch, read_epoch_table
+from editpulse.sources.epochs import in_epoch, latest_epoch, read_epoch_table
 from editpulse.sources.tables import EDITS
 from editpulse.storage import files
 from editpulse.storage.workspace import materialize, new_folder
@@ -31,8 +31,7 @@ def epoch_totals(epochs: DataFrame, epoch: int) -> DataFrame:
     This is a quick gauge of activity, not a number of edits: an edit is in five windows, and a
     wiki that the epoch did not touch is missing. `serving.live` gives the true counts.
     """
-    rows = epochs.where(F.col("epoch") == epoch)
-    return rows.groupBy("wiki").agg(F.sum("edit_count").alias("edit_count"))
+    return in_epoch(epochs, epoch).groupBy("wiki").agg(F.sum("edit_count").alias("edit_count"))
 
 
 def tagged_by_source(history: DataFrame, live: DataFrame) -> DataFrame:

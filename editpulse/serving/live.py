@@ -4,29 +4,43 @@ Epoch numbers start again when a checkpoint is lost, so here the time of writing
 row is current, never the number of its epoch.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.records import busiest_first
 from editpulse.operators.joins import counts_side_by_side
 from editpulse.operators.ranking import top
 from editpulse.serving.lists import LIST_SIZE, epoch_totals, history_totals
-from editpulse.sources.epochs import latest_epoch, read_epoch_table
+from editpulse.sources.epochs import read_epoch_table
 
 
-def live_window_counts(epochs: DataFrame) -> DataFrame:
-    """Each wiki's current `edit_count` in the newest window that had ended at the last write."""
-    last_write = epochs.agg(F.max("written_at")).scalar()
-    newest_end = epochs.where(F.col("window_end") <= last_write).agg(F.max("window_end")).scalar()
+def _newest(epochs: DataFrame) -> Row:
+    """From one pass, the latest `epoch` and the `end` of the last window to have ended by then."""
+    # One row per minute of the calendar, however many wikis and epochs there are.
+    windows = epochs.groupBy("window_end").agg(
+        F.max("written_at").alias("written_at"), F.max("epoch").alias("epoch")
+    )
+    ended = F.col("window_end") <= F.max("written_at").over(Window.partitionBy())
+    marked = windows.withColumn("end", F.when(ended, F.unix_micros("window_end")))
+    return marked.agg(F.zeroifnull(F.max("epoch")).alias("epoch"), F.max("end").alias("end")).first()
+
+
+def _current_counts(epochs: DataFrame, end_micros: int | None) -> DataFrame:
     current = F.max(F.struct("written_at", "edit_count"))["edit_count"]
-    rows = epochs.where(F.col("window_end") == newest_end)
+    rows = epochs.where(F.col("window_end") == F.timestamp_micros(F.lit(end_micros).cast("bigint")))
     return rows.groupBy("wiki", "window_end").agg(current.alias("edit_count"))
 
 
+def live_window_counts(epochs: DataFrame) -> DataFrame:
+    """Each wiki's current `edit_count` in the newest window that had ended at the last write."""
+    return _current_counts(epochs, _newest(epochs).end)
+
+
 def live_leaders(epochs: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """The busiest wikis of the live window, beside their inflated sum over the latest epoch."""
-    leaders = top(live_window_counts(epochs), size, busiest_first("edit_count"))
-    sums = epoch_totals(epochs, latest_epoch(epochs)).toDF("epoch_wiki", "epoch_sum")
+    newest = _newest(epochs)
+    leaders = top(_current_counts(epochs, newest.end), size, busiest_first("edit_count"))
+    sums = epoch_totals(epochs, newest.epoch).toDF("epoch_wiki", "epoch_sum")
     compared = leaders.join(sums, F.col("wiki").eqNullSafe(F.col("epoch_wiki")), "left")
     return compared.select(
         "rank", "wiki", "window_end", "edit_count", F.zeroifnull("epoch_sum").alias("epoch_sum")

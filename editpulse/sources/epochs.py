@@ -15,6 +15,9 @@ STORED_COLUMNS = (
     "wiki string, edit_count bigint, epoch bigint"
 )
 
+# What files in `epoch-N` folders have in place of `window_start` and `window_end`.
+WINDOW_COLUMN = "window struct<start: timestamp, end: timestamp>"
+
 
 def epoch_in_path() -> Column:
     """The whole number after `epoch-` in `file_path`, or null without one."""
@@ -56,8 +59,7 @@ def read_epoch(spark: SparkSession, root: str, epoch: int) -> DataFrame:
 
 
 def _read_unflattened(spark: SparkSession, folders: str) -> DataFrame:
-    columns = "window struct<start: timestamp, end: timestamp>, wiki string, edit_count bigint"
-    rows = spark.read.schema(columns).parquet(folders)
+    rows = spark.read.schema(f"{WINDOW_COLUMN}, wiki string, edit_count bigint").parquet(folders)
     return rows.withColumn("file_path", F.col("_metadata.file_path")).select(
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("window.start").alias("window_start"),
@@ -86,6 +88,15 @@ def latest_epoch(epochs: DataFrame) -> int:
     return epochs.agg(F.max("epoch")).first()[0] or 0
 
 
+def in_epoch(epochs: DataFrame, epoch: int) -> DataFrame:
+    """The rows of one epoch, by a filter that reaches the files."""
+    if "file_path" in epochs.columns:
+        # Parquet can test for a substring, but not for the number that `epoch_in_path` finds.
+        path = F.col("file_path")
+        epochs = epochs.where(path.contains(f"epoch-{epoch}") | path.contains("epoch-0"))
+    return epochs.where(F.col("epoch") == epoch)
+
+
 def last_counts(epochs: DataFrame) -> DataFrame:
     """The count that the latest epoch of one run gave to each window and wiki."""
     pairs = epochs.groupBy("window_start", "window_end", "wiki")

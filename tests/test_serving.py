@@ -14,7 +14,7 @@ from editpulse.plans.batch_views import write_views
 from editpulse.serving import catalog, current_counts, dashboard, health, lists, trending
 from editpulse.serving.cutover import batch_view, current_totals, store_batch_view
 from editpulse.serving.snapshot import publish_dashboard
-from editpulse.sources.epochs import write_epoch
+from editpulse.sources.epochs import WINDOW_COLUMN, write_epoch
 from editpulse.sources.tables import EDITS, STREAM_RECORDS
 from editpulse.storage.parquet import read_table
 from tests.support import (
@@ -67,6 +67,35 @@ def test_tables_are_external_and_pick_up_new_epochs(spark, views, tmp_path):
     assert data_files(tmp_path) == stored
 
 
+def test_plain_epoch_folders_are_served_where_they_lie(spark, output):
+    def append(epoch):
+        row = [((at(0), at(300)), "en", epoch)]
+        rows = table_of(spark, f"{WINDOW_COLUMN}, wiki string, edit_count bigint", row)
+        rows.write.parquet(f"{output}/epoch-{epoch}", mode="append")
+
+    store_epoch(spark, output, 8, en=8)
+    for epoch in (7, 71, 7):
+        append(epoch)
+        stored = data_files(output)
+        catalog.register_epochs(spark, "in_place", output)
+        served = tuples(spark.sql("SELECT epoch, window.end FROM in_place.speed_counts"))
+    assert served == [(7, at(300)), (7, at(300)), (8, None), (71, at(300))]
+    assert spark.table("in_place.speed_counts").where("epoch = 7").count() == 2
+
+    catalog.unregister_tables(spark, "in_place")
+    assert data_files(output) == stored and not spark.catalog.listTables("in_place")
+    append(8)
+    with pytest.raises(ValueError, match="two folders"):
+        catalog.register_epochs(spark, "in_place", output)
+
+
+def test_the_set_up_runs_twice_on_one_database(spark, awkward_data, empty_data):
+    first = catalog.serving_catalog_setup(spark, awkward_data)
+    databases, summary = spark.catalog.listDatabases(), tuples(first)
+    assert set(tuples(catalog.serving_catalog_setup(spark, empty_data), "row_count")) == {(0,)}
+    assert (spark.catalog.listDatabases(), tuples(first)) == (databases, summary)
+
+
 def test_the_dashboard_is_published_as_json(spark, views, tmp_path, output):
     store_epoch(spark, tmp_path / "epochs", 9, old=99)
     assert publish_dashboard(spark, views, str(tmp_path / "epochs"), output) == 9
