@@ -129,7 +129,9 @@ def decayed_heat(
     def heat(half_life: int) -> Column:
         return F.sum(F.pow(F.lit(0.5), age / half_life))
 
-    pages = edits.where(names_page() & timed_within(1, now)).groupBy(*PAGE)
+    edits = edits.where(names_page() & timed_within(1, now))
+    active = edits.where(F.col("timestamp") >= now - max_idle).select(*PAGE).distinct()
+    pages = prefilter(edits, materialize(active, "active-pages"), PAGE).groupBy(*PAGE)
     heats = pages.agg(
         heat(short_half_life).alias("short_heat"),
         heat(long_half_life).alias("long_heat"),

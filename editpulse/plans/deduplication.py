@@ -1,17 +1,20 @@
 """A history in which an event that was sent or delivered several times appears once."""
 
+import math
+from collections import Counter
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.times import arrival_date
-from editpulse.operators.skew import per_key
 from editpulse.schemas import EDIT_FIELDS
+from editpulse.session import shuffle_partitions
 from editpulse.sources.tables import EDITS
 from editpulse.storage.parquet import replace_table
-from editpulse.storage.workspace import new_folder
+from editpulse.storage.workspace import materialize, new_folder
 
 # The time comes first because it alone settles nearly every comparison in a sort.
 EVENT = ("timestamp", *[name for name in EDIT_FIELDS if name != "timestamp"])
@@ -21,10 +24,10 @@ def _is_unreadable() -> Column:
     return reduce(and_, [F.col(name).isNull() for name in EDIT_FIELDS])
 
 
-def _events(rows: DataFrame, copies: Column, sends: Column) -> DataFrame:
+def _events(rows: DataFrame, copies: Column, sends: Column, *within: str) -> DataFrame:
     first = F.min(F.struct("arrived_at", "record_id")).alias("first")
     return (
-        rows.groupBy(*EVENT)
+        rows.groupBy(*EVENT, *within)
         .agg(first, copies.alias("copies"), sends.cast("bigint").alias("sends"))
         .select("first.record_id", *EDIT_FIELDS, "first.arrived_at", "copies", "sends")
         .withColumn("arrival_date", arrival_date())
@@ -32,8 +35,8 @@ def _events(rows: DataFrame, copies: Column, sends: Column) -> DataFrame:
 
 
 def _by_sorting(edits: DataFrame) -> DataFrame:
-    send = F.dense_rank().over(Window.partitionBy(*EVENT).orderBy("record_id"))
-    return _events(edits.withColumn("send", send), F.count("*"), F.max("send"))
+    send = F.dense_rank().over(Window.partitionBy(*EVENT, "range").orderBy("record_id"))
+    return _events(edits.withColumn("send", send), F.count("*"), F.max("send"), "range")
 
 
 def _by_counting(edits: DataFrame) -> DataFrame:
@@ -41,25 +44,48 @@ def _by_counting(edits: DataFrame) -> DataFrame:
     return _events(sends, F.sum("count"), F.count("*")).hint("rebalance", "arrival_date")
 
 
-def distinct_events(edits: DataFrame) -> DataFrame:
+def _time() -> Column:
+    return F.zeroifnull("timestamp").cast("double")
+
+
+def _time_cuts(spark: SparkSession) -> Column:
+    """The times that divide the readable rows into as many equal parts as there are partitions."""
+    parts = shuffle_partitions(spark)
+    shares = [part / parts for part in range(parts + 1)]
+    return F.percentile_approx(F.when(~_is_unreadable(), _time()), shares, 10 * parts).alias("cuts")
+
+
+def distinct_events(edits: DataFrame, cuts: list[float] | None = None) -> DataFrame:
     """The first copy of each event, with its number of rows (`copies`) and of ids (`sends`).
 
     An edit record carries no event id, so rows that agree in all eight fields are one event.
 
-    Copies share their `timestamp`. One shuffle into ranges of time therefore brings them together
-    and also leaves each task with few values of `arrival_date`. Timestamps too frequent for one
-    task, as the stand-in 0 can be, are counted on the map side instead.
+    Copies share their `timestamp`. One shuffle into the ranges of time between `cuts` therefore
+    brings them together, and also leaves each task with few values of `arrival_date`. A timestamp
+    that fills a whole range, as the stand-in 0 can, is counted on the map side instead.
     """
-    return per_key(edits, ["timestamp"], _by_sorting, _by_counting, in_ranges=True)
+    if cuts is None:
+        cuts = edits.agg(_time_cuts(edits.sparkSession)).first().cuts or []
+    hot = [time for time, count in Counter(cuts).items() if count > 1]
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    ordinary = edits.where(~_time().isin(hot)).withColumn("time", _time())
+    ranged = Bucketizer(splits=splits, inputCol="time", outputCol="range").transform(ordinary)
+    ranged = ranged.withColumn("range", F.col("range").cast("int"))
+    events = _by_sorting(ranged.repartitionById(len(splits) - 1, "range"))
+    return events.union(_by_counting(edits.where(_time().isin(hot)))) if hot else events
 
 
 def deduplicate(edits: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Replace `output` by the distinct events, partitioned by arrival date, and read it back.
 
-    Rows without any field cannot be told apart and go to `quarantine` instead.
+    Rows without any field cannot be told apart and go to `quarantine` instead. The pass that finds
+    them also measures how the others are spread over time.
     """
-    replace_table(edits.where(_is_unreadable()).hint("rebalance"), quarantine)
-    events = distinct_events(edits.where(~_is_unreadable()))
+    spread = Observation()
+    measured = edits.observe(spread, _time_cuts(edits.sparkSession))
+    unreadable = materialize(measured.where(_is_unreadable()), "unreadable")
+    replace_table(unreadable.hint("rebalance"), quarantine)
+    events = distinct_events(edits.where(~_is_unreadable()), spread.get.get("cuts") or [])
     return replace_table(events, output, "arrival_date", regroup=False)
 
 

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from editpulse.operators.joins import prefilter
 from editpulse.operators.json_objects import with_json_object
 from editpulse.schemas import edit_fields
 from editpulse.sources.payloads import payload_text
 from editpulse.sources.raw_history import RECORD_OPENING, folder_date, pieces, visible_lines
 from editpulse.sources.tables import RAW_FILES, STREAM_RECORDS
+from editpulse.storage.workspace import materialize
 
 
 def _digest(text: Column | str) -> Column:
@@ -68,7 +70,8 @@ def reconcile(records: DataFrame, raw_files: DataFrame) -> DataFrame:
     """The payloads that were `sent` on the stream more or less often than they `landed`.
 
     Only payloads that open like a record can be found again among pieces. Each is reported under
-    its smallest sequence number. Pieces without a payload are older than the stream's retention.
+    its smallest sequence number. Pieces without a payload are older than the stream's retention,
+    and are left out before the shuffle.
     """
 
     def identity(text: Column) -> Column:
@@ -83,11 +86,9 @@ def reconcile(records: DataFrame, raw_files: DataFrame) -> DataFrame:
             F.count("*").alias("sent"),
         )
     )
-    landed = (
-        raw_files.select(F.explode(pieces("body")).alias("piece"))
-        .groupBy(identity(F.col("piece")))
-        .agg(F.count("*").alias("landed"))
-    )
+    sent = materialize(sent, "sent")
+    cut = raw_files.select(F.explode(pieces("body")).alias("piece")).select(identity(F.col("piece")))
+    landed = prefilter(cut, sent, ["digest"]).groupBy("digest").agg(F.count("*").alias("landed"))
     compared = sent.join(landed, "digest", "left").fillna({"landed": 0})
     status = F.when(F.col("landed") < F.col("sent"), "missing").otherwise("surplus")
     return compared.where(F.col("landed") != F.col("sent")).select(

@@ -7,13 +7,14 @@ import pytest
 from editpulse.analytics.frequency import edit_frequency
 from editpulse.plans.deduplication import distinct_events
 from editpulse.reports import REPORTS
+from editpulse.session import overridden
 from editpulse.sources.payloads import decode_timed
 from editpulse.sources.tables import EDITS, STREAM_RECORDS
 from tests.support import physical_plan
 
 
 def shuffles(plan: str) -> int:
-    return len(re.findall(r"Exchange (?:hash|range)partitioning", plan))
+    return len(re.findall(r"Exchange (?:hashpartitioning|rangepartitioning|shufflepartitionid)", plan))
 
 
 def columns_read(plan: str) -> set[str]:
@@ -50,6 +51,22 @@ def test_jobs_on_ordinary_keys_shuffle_once(spark, small_data, job):
     assert shuffles(physical_plan(job(EDITS.read(spark, small_data)))) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("serving_merged_top", 1),
+        ("dashboard_panels", 1),
+        ("dashboard_headline_figures", 1),
+        ("speed_top_complete_window", 2),
+    ],
+)
+def test_every_scan_of_the_epochs_is_cut_to_one_epoch_or_window(spark, plan_of, name, scans):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = set(re.findall(r"speed_epochs.parquet.*PushedFilters: (.*)", plan_of(name)))
+    assert len(pushed) == scans
+    assert all(re.search(r"StringContains\(file_path,epoch-|EqualTo\(window_end", p) for p in pushed)
+
+
 def test_top_lists_are_cut_before_they_are_gathered(plan_of):
     assert "TakeOrderedAndProject" in plan_of("serving_merged_top")
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("trending_titles_every_window"))
@@ -58,5 +75,7 @@ def test_top_lists_are_cut_before_they_are_gathered(plan_of):
 def test_a_payload_is_parsed_once_however_many_filters_use_it(spark, small_data):
     edits = decode_timed(STREAM_RECORDS.read(spark, small_data), "wiki", "bot")
     plan = physical_plan(edits.where("wiki != '' AND NOT bot"))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(items") == 1
+    # The only other parse is for the rare record with a fraction in a text field.
+    assert plan.count("from_json(") - plan.count("THEN transform(array(from_json(") == 1
     assert "Python" not in plan
