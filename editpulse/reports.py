@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.analytics import (
     attention,
+    churn,
     disputes,
     editors,
     frequency,
@@ -31,6 +32,7 @@ from editpulse.quality import (
     completeness,
     epoch_folders,
     feed_connections,
+    feed_losses,
     feed_schema,
     latency,
     lateness,
@@ -102,6 +104,7 @@ _ALL = (
     completeness.history_field_completeness,
     epoch_folders.speed_epoch_audit,
     feed_connections.feed_connection_report,
+    feed_losses.feed_lost_events,
     feed_schema.feed_schema_drift,
     latency.latency_by_ingest_rate,
     lateness.late_record_loss,
@@ -113,6 +116,7 @@ _ALL = (
     spellings.title_spelling_variants,
     attention.coedited_title_clusters,
     attention.page_attention_rank,
+    churn.page_size_churn,
     disputes.back_and_forth_edits,
     editors.editor_peak_velocity,
     editors.editor_retention_cohorts,

@@ -170,6 +170,19 @@ def _feed_lines(chance: random.Random) -> list[dict]:
         prefix = chance.choice(["data: "] * 10 + ["data:", "data:\t ", "Data: ", " data: "])
         for text in (prefix + sent[-1], chance.choice(["", "event: message", ": ok", "data"])):
             lines.append(feed_line(text, second, connection=number // 90 + number % 2))
+    return lines + _announced_changes(random.Random(len(lines)))
+
+
+def _announced_changes(chance: random.Random) -> list[dict]:
+    """Messages with `id:` lines, whose events state sizes."""
+    lines, sizes = [], [0, 5, 90, 2**31 - 1] * 3 + [None, -1, 2**31, 1.5, "7"]
+    for second in range(150):
+        length = {side: chance.choice(sizes) for side in ("old", "new") if chance.random() < 0.9}
+        event = _json_text(chance, second, meta={"id": f"change-{second // 2}"}, length=length)
+        announced = chance.choice([f"id: {second // 3} "] * 6 + ["id:", "ID: 1", f"id:\t{second}"])
+        for text in (announced, f"data: {event}", ""):
+            if chance.random() < 0.85:
+                lines.append(feed_line(text, second, connection=50 + second % 2))
     return lines
 
 
