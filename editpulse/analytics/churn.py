@@ -51,7 +51,7 @@ def size_changes(lines: DataFrame) -> DataFrame:
 
 
 def size_churn(lines: DataFrame) -> DataFrame:
-    """Per page, its `changes` in size, the bytes added, removed and net, and those moved by bots."""
+    """Per page, its `changes`, the bytes added, removed and net, and those moved by bots."""
     difference = F.col("difference")
     pages = size_changes(lines).groupBy(*PAGE)
     churn = pages.agg(

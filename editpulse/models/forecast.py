@@ -31,7 +31,7 @@ def _day_weight() -> Column:
 
 
 def _expected_volume(earlier: DataFrame) -> float:
-    """Edits expected on a day: the weighted median of all earlier days, drawn to the same weekday."""
+    """Edits expected on a day: the weighted median of earlier days, drawn to the same weekday."""
     days = earlier.groupBy("days_ago").agg(F.sum("count").alias("volume"))
     usual = days.agg(F.percentile("volume", 0.5, F.ceil(1e6 * _day_weight()))).first()[0] or 0.0
     # A weekday that was only partly recorded, or had a surge, must not decide the forecast.

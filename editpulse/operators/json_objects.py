@@ -62,8 +62,8 @@ def with_json_object(
 def _with_numbers_as_written(item: Column, text: Column, shape: StructType) -> Column:
     """The fields of `shape`, with any fractions in its text fields just as `text` has them.
 
-    The parser rounds these to doubles. The rare record that may have one is read again, with all its
-    fractions turned into marked strings.
+    The parser rounds these to doubles. The rare record that may have one is read again, with all
+    its fractions turned into marked strings.
     """
     names = [field.name for field in shape if field.dataType == StringType()]
     ordinary = item.dropFields(_END_MARK)

@@ -90,8 +90,9 @@ def _wide_candidates(groups: DataFrame, size: int, words: int) -> DataFrame:
     # One more than needed, because a group may find itself among them.
     keep, block = size + 1, F.col("block")
     masked = groups.withColumn("bits", _shared_bits("mask", "mask")).where(F.col("bits") > 0)
-    firsts = top_per_group(masked, ["mask"], keep, ["group"]).withColumn("leads", F.col("rank") == 1)
-    ordered = numbered(firsts.drop("rank", "members"), [F.desc("bits"), "mask", "group"])
+    firsts = top_per_group(masked, ["mask"], keep, ["group"])
+    firsts = firsts.select("group", "mask", "bits", (F.col("rank") == 1).alias("leads"))
+    ordered = numbered(firsts, [F.desc("bits"), "mask", "group"])
     contenders = ordered.withColumn("block", F.floor((F.col("rank") - 1) / BLOCK_SIZE))
     contenders = materialize(contenders, "contenders")
     seeds = _best_in_tiles(contenders.withColumns({"low": block, "high": block}), keep)
@@ -128,8 +129,8 @@ def closest_groups(
 ) -> DataFrame:
     """Up to `size` partners per group: `group`, `rank`, `other`, `shared` members and `jaccard`.
 
-    `memberships` has the names `group` and `member`, neither null, and may repeat rows. `max_narrow`
-    and `max_wide` only divide the members between two exact methods and do not affect the result.
+    `memberships` has the names `group` and `member`, neither null, and may repeat rows. The limits
+    only divide the members between two exact methods and do not affect the result.
     """
     memberships = materialize(memberships.select("group", "member").distinct(), "memberships")
     reach = memberships.groupBy("member").count().where(F.col("count") > max_narrow)
@@ -138,7 +139,9 @@ def closest_groups(
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
     mask = [F.bit_or(F.when(F.floor(bit / 64) == n, flag).otherwise(0)) for n in range(words or 1)]
     flagged = memberships.join(F.broadcast(wide.drop("count")), "member", "left")
-    groups = flagged.groupBy("group").agg(F.count("*").alias("members"), F.array(*mask).alias("mask"))
+    groups = flagged.groupBy("group").agg(
+        F.count("*").alias("members"), F.array(*mask).alias("mask")
+    )
     groups = materialize(groups, "groups")
 
     pairs = _counted_pairs(flagged.where(bit.isNull()))

@@ -5,7 +5,7 @@ import time
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -65,11 +65,13 @@ def write_views(edits: DataFrame, output: str) -> int:
     return finest.agg(F.sum("total_edits")).first()[0] or 0
 
 
-def run_batch_layer(spark: SparkSession, history: str, output: str) -> int:
+def run_batch_layer(
+    spark: SparkSession, history: str, output: str, scanned: Observation | None = None
+) -> int:
     """Recount the raw history under `history` into the views; return the records read."""
     started = time.perf_counter()
     with overridden(spark, unset_among(spark, RAW_SCAN_SETTINGS)):
-        records = write_views(read_raw_history(spark, history, DIMENSIONS), output)
+        records = write_views(read_raw_history(spark, history, DIMENSIONS, scanned=scanned), output)
     seconds = time.perf_counter() - started
     for view in PREVIEWED_VIEWS:
         log_largest(log, view, read_view(spark, output, view), "total_edits", PREVIEW_ROWS)

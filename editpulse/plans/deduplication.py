@@ -85,7 +85,7 @@ def deduplicate(edits: DataFrame, output: str, quarantine: str) -> DataFrame:
     measured = edits.observe(spread, _time_cuts(edits.sparkSession))
     unreadable = materialize(measured.where(_is_unreadable()), "unreadable")
     replace_table(unreadable.hint("rebalance"), quarantine)
-    events = distinct_events(edits.where(~_is_unreadable()), spread.get.get("cuts") or [])
+    events = distinct_events(edits.where(~_is_unreadable()), spread.get["cuts"] or [])
     return replace_table(events, output, "arrival_date", regroup=False)
 
 

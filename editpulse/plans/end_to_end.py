@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.times import instant
@@ -14,7 +14,6 @@ from editpulse.schemas import STREAM_RECORD
 from editpulse.serving.lists import merged_order, tagged_by_source
 from editpulse.sources import replay
 from editpulse.sources.epochs import last_counts, read_epochs
-from editpulse.sources.raw_history import read_lines
 from editpulse.sources.stream import StreamSource
 from editpulse.sources.tables import FEED_LINES
 from editpulse.storage.parquet import read_table
@@ -54,14 +53,15 @@ class Deployment:
         Each streaming step has its own checkpoint, so running this again adds nothing.
         """
         stream = StreamSource(self.spark, f"{self.root}/stream")
-        history = f"{self.root}/history"
+        history, scanned = f"{self.root}/history", Observation()
         publish_feed(lines, stream.location, self._settings("ingestion"))
         land_records(stream.read(), history, f"{self.root}/set-aside", self._settings("landing"))
-        counted = run_batch_layer(self.spark, history, self.views)
+        counted = run_batch_layer(self.spark, history, self.views, scanned)
         run_speed_layer(stream, self.epochs, self._settings("speed"), "earliest")
 
         published = read_table(self.spark, stream.location, STREAM_RECORD).count()
-        landed = read_lines(self.spark, history).count()
+        # Spark drops a scan that yields nothing from its plan, and the observation with it.
+        landed = scanned.get["lines"] if counted else 0
         if not published == landed == counted:
             raise RecordsLostError(f"published {published}, landed {landed}, counted {counted}")
         log.info("All layers agree on %d records", counted)

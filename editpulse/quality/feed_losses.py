@@ -1,4 +1,4 @@
-"""Events that the feed announced but ingestion could not publish, and whether a replay saved them."""
+"""Announced events that ingestion could not publish, and whether a replay saved them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -87,8 +87,9 @@ def reconcile(records: DataFrame, raw_files: DataFrame) -> DataFrame:
         )
     )
     sent = materialize(sent, "sent")
-    cut = raw_files.select(F.explode(pieces("body")).alias("piece")).select(identity(F.col("piece")))
-    landed = prefilter(cut, sent, ["digest"]).groupBy("digest").agg(F.count("*").alias("landed"))
+    cut = raw_files.select(F.explode(pieces("body")).alias("piece"))
+    recent = prefilter(cut.select(identity(F.col("piece"))), sent, ["digest"])
+    landed = recent.groupBy("digest").agg(F.count("*").alias("landed"))
     compared = sent.join(landed, "digest", "left").fillna({"landed": 0})
     status = F.when(F.col("landed") < F.col("sent"), "missing").otherwise("surplus")
     return compared.where(F.col("landed") != F.col("sent")).select(

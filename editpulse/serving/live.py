@@ -22,7 +22,7 @@ def _newest(epochs: DataFrame) -> Row:
     )
     ended = F.col("window_end") <= F.max("written_at").over(Window.partitionBy())
     marked = windows.withColumn("end", F.when(ended, F.unix_micros("window_end")))
-    return marked.agg(F.zeroifnull(F.max("epoch")).alias("epoch"), F.max("end").alias("end")).first()
+    return marked.agg(F.zeroifnull(F.max("epoch")), F.max("end")).toDF("epoch", "end").first()
 
 
 def _current_counts(epochs: DataFrame, end_micros: int | None) -> DataFrame:

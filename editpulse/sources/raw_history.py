@@ -8,7 +8,7 @@ quotes inside JSON strings are escaped, that opening cannot occur within a value
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.operators.json_objects import with_json_object
@@ -71,10 +71,12 @@ def read_raw_history(
     fields: tuple[str, ...] = EDIT_FIELDS,
     first: date | None = None,
     last: date | None = None,
+    scanned: Observation | None = None,
 ) -> DataFrame:
     """One row per piece, with `folder_date` and `fields`; a broken piece has them all null.
 
-    Folders dated before `first` or after `last` are not opened.
+    Folders dated before `first` or after `last` are not opened. `scanned` is told how many `lines`
+    the pieces came from.
     """
     day = _partition_date()
     lines = read_lines(spark, root)
@@ -82,6 +84,8 @@ def read_raw_history(
         lines = lines.where(day >= first)
     if last:
         lines = lines.where(day <= last)
+    if scanned:
+        lines = lines.observe(scanned, F.count("*").alias("lines"))
     cut = lines.select(day.alias("folder_date"), F.explode(pieces("value")).alias("piece"))
     parsed = with_json_object(cut, "record", F.col("piece"), edit_fields(fields))
     return parsed.select("folder_date", "record.*")

@@ -1,9 +1,9 @@
 """Intermediate tables on storage that every executor shares and that outlives any of them."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +58,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
         _to_release.reset(outer)
         for path in made:
             files.remove(spark, path)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what `step` returns, and then remove the intermediate tables that it took."""
+    enclosing = copy_context()
+    with scratch_tables(spark):
+        return enclosing.run(materialize, step(), purpose)

@@ -16,6 +16,9 @@ from editpulse.storage.parquet import read_table
 from editpulse.storage.workspace import new_folder
 from editpulse.streaming.runner import StreamSettings, run_writers
 
+# Compaction reads each raw file whole, so a file is closed at some tens of megabytes.
+MAX_LINES_PER_FILE = 100_000
+
 
 def _can_be_line() -> Column:
     text = payload_text()
@@ -37,9 +40,9 @@ def land_records(
         .select(payload_text().alias("value"), *date_folders(arrival_date()))
     )
     others = records.where(~_can_be_line()).observe("others", F.count("*").alias("set_aside"))
-    by_date = lines.writeStream.partitionBy(*DATE_FOLDERS)
+    by_date = lines.writeStream.partitionBy(*DATE_FOLDERS).format("text")
     writers = {
-        "history": by_date.format("text").option("path", history),
+        "history": by_date.options(path=history, maxRecordsPerFile=MAX_LINES_PER_FILE),
         "set-aside": others.writeStream.format("parquet").option("path", set_aside),
     }
     return run_writers(records.sparkSession, writers, settings)

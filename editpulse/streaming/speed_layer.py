@@ -97,7 +97,9 @@ def speed_layer_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.withColumn("partial", F.col("window_start") < instant(started))
 
 
-def speed_layer_live_service(spark: SparkSession, data_dir: str, tick_seconds: int = 1) -> DataFrame:
+def speed_layer_live_service(
+    spark: SparkSession, data_dir: str, tick_seconds: int = 1
+) -> DataFrame:
     """Feed the retained stream to the running, supervised service and return all its epochs.
 
     The backlog, the last hour and the last five minutes are each delivered once the service has

@@ -54,7 +54,7 @@ def store_baseline(edits: DataFrame, before: int, path: str) -> None:
 
 
 def baseline_of(pages: DataFrame, path: str) -> DataFrame:
-    """The rows that the baseline at `path` has for some stored or cached `pages`, and few others."""
+    """The rows of the baseline at `path` for some stored or cached `pages`, and few others."""
     baseline = read_table(pages.sparkSession, path, BASELINE_COLUMNS)
     hashes = [row[0] for row in pages.select(F.xxhash64(*PAGE)).distinct().take(MAX_LOOKUPS + 1)]
     if len(hashes) > MAX_LOOKUPS:

@@ -206,3 +206,8 @@ def test_all_layers_catch_up_once_and_notice_a_loss(spark, feed, output):
     landed.with_name(f".{landed.name}.crc").unlink()
     with pytest.raises(RecordsLostError):
         deployment.catch_up(feed.source.read())
+
+
+def test_a_history_folder_without_files_is_deduplicated_to_nothing(spark, tmp_path, output):
+    edits = spark.read.schema(schemas.HISTORY_ROW).parquet(str(tmp_path))
+    assert deduplication.deduplicate(edits, output, f"{output}-quarantine").isEmpty()

@@ -130,11 +130,10 @@ def test_a_setting_without_a_value_is_refused(run, capsys):
 
 
 def test_a_monitor_can_ignore_an_edit_from_the_future(spark, run, inbox, output):
-    line = "watch-page-windows --stream @inbox --output @output --checkpoint @a --max-lead 60 --once"
-    inbox.deliver(live_edit(1_000_000, arrived=0))
-    run(line)
-    inbox.deliver(live_edit(0), live_edit(9_000, title="Clock"))
-    run(line)
+    line = "watch-page-windows --stream @inbox --output @output --checkpoint @a --once"
+    for delivery in ([live_edit(10**6, arrived=0)], [live_edit(0), live_edit(900, title="Clock")]):
+        inbox.deliver(*delivery)
+        run(f"{line} --max-lead 60")
     assert tuples(spark.read.parquet(output), "title") == [("Page",)] * 5
 
 

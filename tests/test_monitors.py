@@ -136,7 +136,7 @@ def test_a_spike_keeps_one_alert_per_window(spark, inbox, tmp_path, output, sett
 
 
 @pytest.mark.parametrize("max_lookups", [1000, 5])
-def test_few_busy_pages_are_looked_up_in_the_baseline_files(spark, monkeypatch, output, max_lookups):
+def test_busy_pages_are_looked_up_in_the_baseline_files(spark, monkeypatch, output, max_lookups):
     monkeypatch.setattr(spike_alerts, "MAX_LOOKUPS", max_lookups)
     edits = history(spark, [history_row(-600, title=str(n)) for n in range(100)])
     spike_alerts.store_baseline(edits, ORIGIN, output)

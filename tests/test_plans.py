@@ -14,7 +14,7 @@ from tests.support import physical_plan
 
 
 def shuffles(plan: str) -> int:
-    return len(re.findall(r"Exchange (?:hashpartitioning|rangepartitioning|shufflepartitionid)", plan))
+    return len(re.findall(r"Exchange (?:hash|range|shuffle)partition", plan))
 
 
 def columns_read(plan: str) -> set[str]:
@@ -64,7 +64,8 @@ def test_every_scan_of_the_epochs_is_cut_to_one_epoch_or_window(spark, plan_of,
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         pushed = set(re.findall(r"speed_epochs.parquet.*PushedFilters: (.*)", plan_of(name)))
     assert len(pushed) == scans
-    assert all(re.search(r"StringContains\(file_path,epoch-|EqualTo\(window_end", p) for p in pushed)
+    for filters in pushed:
+        assert re.search(r"StringContains\(file_path,epoch-|EqualTo\(window_end", filters)
 
 
 def test_top_lists_are_cut_before_they_are_gathered(plan_of):

@@ -5,6 +5,7 @@ The damaged inputs here are made up for the tests.
 
 import json
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,3 +162,16 @@ def test_broker_messages_become_stream_records(spark, broker, columns, messages)
     assert records.schema.simpleString() == schemas.STREAM_RECORD.simpleString()
     assert tuples(records, "partition_key", "data", "arrived_at") == [("en", b"{}", at(0))] * 3
     assert records.agg(F.count_distinct("sequence_number")).first()[0] == 3
+
+
+@pytest.mark.parametrize("position", stream.STARTING_POSITIONS)
+@pytest.mark.parametrize(
+    ("broker", "name", "start"),
+    [("kafka", "subscribe", "startingOffsets"), ("kinesis", "streamName", "startingPosition")],
+)
+def test_a_connector_is_told_its_stream_and_where_to_start(spark, broker, name, start, position):
+    session = MagicMock()
+    stream.StreamSource(session, "edits", broker, {"region": "here"}).read_from(position, "unused")
+    session.readStream.format.assert_called_once_with(broker)
+    options = session.readStream.format.return_value.options
+    options.assert_called_once_with(**{name: "edits", start: position, "region": "here"})

@@ -8,7 +8,7 @@ import pytest
 from editpulse.session import overridden
 from editpulse.storage import files
 from editpulse.storage.versioned import VersionedTable
-from editpulse.storage.workspace import materialize, new_folder, scratch_tables
+from editpulse.storage.workspace import materialize, materialize_step, new_folder, scratch_tables
 from tests.support import in_order, table_of, tuples
 
 COLUMNS = "key string, value int"
@@ -69,10 +69,22 @@ def test_a_block_releases_only_its_own_intermediate_tables(spark):
     assert outer.count() == 1
 
 
+def test_a_step_keeps_its_result_and_releases_the_rest(spark):
+    used = []
+
+    def step():
+        numbers = materialize(spark.range(3), "numbers")
+        used.extend(numbers.inputFiles())
+        return numbers
+
+    assert materialize_step(spark, step, "result").count() == 3
+    assert used and not any(files.exists(spark, file) for file in used)
+
+
 def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
     context = SimpleNamespace(master="local", applicationId="app", getCheckpointDir=lambda: None)
-    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "store:/tables"})
-    assert new_folder(session, "anything").startswith("store:/tables/")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "store:/all"})
+    assert new_folder(session, "anything").startswith("store:/all/")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

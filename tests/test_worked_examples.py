@@ -206,7 +206,8 @@ def test_the_hour_that_dublin_has_twice(report):
 
 def test_families_and_languages(report):
     servers = [" EN.Lore.example ", "en.lore.example", "de.lore.example", "en..example", None]
-    assert report("language_family_rollup", edits=[history_row(server_name=s) for s in servers]) == [
+    edits = [history_row(server_name=server) for server in servers]
+    assert report("language_family_rollup", edits=edits) == [
         ("all", None, None, 5, 1, 1.0),
         ("family", "lore", None, 3, 1, 0.6),
         ("family", "unknown", None, 2, 1, 0.4),
@@ -263,7 +264,7 @@ def test_comebacks_within_five_minutes(report):
 
 
 def test_heat_halves_with_age(report):
-    edits = [history_row(0), history_row(HOUR), history_row(HOUR - DAY), history_row(-1, title="Cold")]
+    edits = [*map(history_row, (0, HOUR, HOUR - DAY)), history_row(-1, title="Cold")]
     # Aged an hour and a day, the two edits before the last minute give 0.5 ** (1 / 24) + 0.5.
     shown = ("title", "short_heat", "long_heat")
     assert report("title_decayed_heat", *shown, edits=edits) == [("Page", 0.000244, 1.471532)]
