@@ -48,7 +48,7 @@ def _line_hash(line: Column) -> Column:
 
 
 def _boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The `host` and `line` hash of all boilerplate. Both counts are summed before their shuffle."""
+    """The `host` and `line` hash of all boilerplate. Both counts start on the map side."""
     totals = pages.groupBy("host").agg(F.count("*").alias("total"))
     present = pages.select("host", F.explode(F.array_distinct("lines")).alias("line")).dropna()
     recurring = present.groupBy("host", "line").count().where(F.col("count") >= min_pages)
@@ -65,8 +65,8 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.05, min_pages: int =
     without outer white space. A line counts once per page, and at exactly the ratio it stays.
 
     Blank lines are neither counted nor dropped. A null text is an empty page, and a page without a
-    host loses nothing. Rows without an id are left out, rows that repeat an id count once, and other
-    columns are ignored.
+    host loses nothing. Rows without an id are left out, rows that repeat an id count once, and
+    other columns are ignored.
     """
     pages = one_per_id(pages.select("doc_id", "host", whole_text().alias("text")))
     lines = F.split("text", "\n")

@@ -30,7 +30,7 @@ _SAMPLED_PAIRS = 4
 
 @dataclass(frozen=True)
 class ChosenPaths:
-    """Finds a pair with a similarity of `threshold` with probability `recall`, closer ones likelier."""
+    """Finds a pair at the `threshold` with probability `recall`, and closer ones more surely."""
 
     threshold: float
     recall: float
@@ -43,7 +43,7 @@ class ChosenPaths:
 
     @property
     def min_matches(self) -> int:
-        """Pairs with fewer equal tokens need no exact test; this uses a tenth of the allowed loss."""
+        """Pairs with fewer equal tokens need no exact test; this takes a tenth of the risk."""
         return int(np.searchsorted(np.cumsum(self._match_chances()), (1 - self.recall) / 10))
 
     def chance_of_finding(self, depths: list[int]) -> float:
@@ -116,8 +116,8 @@ class ChosenPaths:
 
         def matches(one: Column, other: Column) -> Column:
             positions = F.sequence(F.lit(1), F.lit(SKETCH_SIZE))
-            equal = F.filter(positions, lambda n: F.substring(one, n, 1) == F.substring(other, n, 1))
-            return F.size(equal)
+            same = F.filter(positions, lambda n: F.substring(one, n, 1) == F.substring(other, n, 1))
+            return F.size(same)
 
         equal = sum(matches(sampled(2 * n), sampled(2 * n + 1)) for n in range(_SAMPLED_PAIRS))
         similarity = (equal / (_SAMPLED_PAIRS * SKETCH_SIZE)).alias("similarity")

@@ -57,8 +57,8 @@ _DETECTORS = (
 )
 
 
-def _matches(number: int, detector: _Detector) -> Column:
-    """Each match with its value, and how far it ends from the previous one in characters and bytes."""
+def _scan(number: int, detector: _Detector) -> Column:
+    """All that a detector has `found` in `text`: each `match`, its `value` and the `gap` before."""
     pattern = F.lit(detector.pattern)
     found = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -70,41 +70,46 @@ def _matches(number: int, detector: _Detector) -> Column:
     )
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """Every part, weak or strong, with its `key`, `scope`, `kind` and place in the text."""
-    # Without a secret or a strong part nothing can be reported, so most texts are scanned only once.
+def _matches(docs: DataFrame) -> DataFrame:
+    """One row per match, with its `length` and the `stride` from the end of the previous one."""
+    # Without a secret or a strong part nothing is reported, so most texts are scanned only once.
     decisive = [d for d in _DETECTORS if d.kind in STRONG_KINDS or ROLES.get(d.kind) == "secret"]
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     texts = texts.where(F.col("text").rlike("|".join(detector.pattern for detector in decisive)))
-    scans = F.array(*[_matches(number, detector) for number, detector in enumerate(_DETECTORS)])
+    scans = F.array(*[_scan(number, detector) for number, detector in enumerate(_DETECTORS)])
     matches = texts.select("key", F.inline(scans)).select(
         "key", "detector", "kind", F.posexplode("found").alias("place", "found")
     )
 
-    value, stride = F.col("found.value"), F.concat("found.gap", "found.match")
-    too_short = (F.col("kind") == "assign") & (F.length(value) < _STRONG_LENGTH)
+    kind, value, stride = F.col("kind"), F.col("found.value"), F.concat("found.gap", "found.match")
+    too_short = (kind == "assign") & (F.length(value) < _STRONG_LENGTH)
     random_looking = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
-    plausible = (F.length(value) >= _MIN_WEAK_LENGTH) & ((F.col("kind") != "opaque") | random_looking)
-    measured = matches.where(value.isNotNull()).select(
+    plausible = (F.length(value) >= _MIN_WEAK_LENGTH) & ((kind != "opaque") | random_looking)
+    return matches.where(value.isNotNull()).select(
         "key",
         "detector",
         "place",
-        F.when(too_short, "password").otherwise(F.col("kind")).alias("kind"),
-        plausible.alias("plausible"),
+        F.when(too_short, "password").otherwise(kind).alias("kind"),
+        (plausible & kind.isin(*ROLES)).alias("is_part"),
         F.length(stride).alias("stride"),
         F.length(value).alias("length"),
         F.octet_length(stride).alias("byte_stride"),
         F.octet_length(value).alias("byte_length"),
     )
 
+
+def _candidates(docs: DataFrame) -> DataFrame:
+    """Every part, weak or strong, with its `key`, `scope`, `kind` and place in the text."""
     so_far = Window.partitionBy("key", "detector").orderBy("place")
-    located = measured.distinct().repartition("key")
+    places = {}
     for unit in ("", "byte_"):
         end = F.sum(f"{unit}stride").over(so_far)
-        located = located.withColumns({f"{unit}start": end - F.col(f"{unit}length"), f"{unit}end": end})
-    scope = F.count_if(F.col("kind") == "paragraph").over(Window.partitionBy("key").orderBy("start"))
-    scoped = located.withColumn("scope", scope).where(F.col("plausible") & F.col("kind").isin(*ROLES))
-    return scoped.select("key", "scope", "kind", "start", "end", "byte_start", "byte_end")
+        places |= {f"{unit}start": end - F.col(f"{unit}length"), f"{unit}end": end}
+    located = _matches(docs).distinct().repartition("key").withColumns(places)
+
+    in_text = Window.partitionBy("key").orderBy("start")
+    scoped = located.withColumn("scope", F.count_if(F.col("kind") == "paragraph").over(in_text))
+    return scoped.where("is_part").select("key", "scope", "kind", *places)
 
 
 def _reported_parts(docs: DataFrame, reach: int) -> DataFrame:
@@ -162,10 +167,13 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", reach: int = 200) ->
     so do all other columns.
     """
     in_order = Window.partitionBy("key").orderBy("byte_start", "byte_end")
-    resume = F.zeroifnull(F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-    gap = F.when(F.col("byte_start") >= F.col("resume"), F.struct("resume", "byte_start"))
-    layout = F.struct(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("byte_end").alias("rest"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    resume = F.zeroifnull(F.max("byte_end").over(earlier))
     parts = _reported_parts(docs, reach).withColumn("resume", resume)
+    gap = F.when(F.col("byte_start") >= F.col("resume"), F.struct("resume", "byte_start"))
+    layout = F.struct(
+        F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("byte_end").alias("rest")
+    )
     findings = materialize(parts.groupBy("key").agg(layout.alias("value")), "redactions")
 
     # Bytes can be cut at a given place at once, while characters would be counted from the start.

@@ -113,7 +113,8 @@ def exact_duplicates(
     shards = max(shuffle_partitions(docs.sparkSession), total // FINGERPRINTS_PER_FILTER)
     bits = min(total.bit_length() + spare_bits, _DIGEST_BITS)
     leading = F.conv(F.substring("text_sha256", 1, _DIGEST_BITS // 4), 16, 10).cast("bigint")
-    prints = digests.select("doc_id", F.shiftright(leading, _DIGEST_BITS - bits).alias("fingerprint"))
+    fingerprint = F.shiftright(leading, _DIGEST_BITS - bits).alias("fingerprint")
+    prints = digests.select("doc_id", fingerprint)
     repeated = repeated_fingerprints(prints, bits, min(shards.bit_length(), bits))
     salts = F.least(F.ceil(F.col("count") / COPIES_PER_SALT), F.lit(shards))
     repeated = materialize(repeated.select("fingerprint", salts.alias("salts")), "repeated")

@@ -86,7 +86,7 @@ class _BruteForce:
         return tile.drop_columns("sketch").filter(likely)
 
     def verify(self, tile: pa.Table) -> pa.Table:
-        """For each set with links here, how many documents they reach and a set that they lead to."""
+        """Each set with links here: how many documents they reach, and a set they lead to."""
         left, right, own = _own_pairs(tile)
         hashes, offsets = shingle_sets(tile["text"].combine_chunks(), self.width)
         sizes = np.diff(offsets)

@@ -55,7 +55,8 @@ def mention_pattern(text: Column) -> Column:
     introduced = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 1), " ")
     names = F.array_join(F.sort_array(F.array_distinct(F.split(introduced, " ")), False), "|")
     any_name = F.regexp_replace(names, "^.+", r"(?=\\p{Lu})(?<!\\p{L})(?:$0)(?!\\p{L})")
-    return F.concat_ws("|", F.when(text.contains("@"), _EMAIL), F.lit(_ANY_NUMBER), F.nullif(any_name, F.lit("")))
+    any_email = F.when(text.contains("@"), _EMAIL)
+    return F.concat_ws("|", any_email, F.lit(_ANY_NUMBER), F.nullif(any_name, F.lit("")))
 
 
 def kind_of(mention: Column) -> Column:
@@ -72,7 +73,7 @@ def digits_of(mention: Column) -> Column:
 
 
 def value_of(mention: Column, kind: Column) -> Column:
-    """What all mentions of the same entity have in common. A phone number loses its country code."""
+    """What all mentions of one entity have in common. A phone number loses its country code."""
     national = F.regexp_replace(mention, r"^\+\d{1,3}(?=\D)", "")
     return (
         F.when(kind == "email", F.lower(mention))

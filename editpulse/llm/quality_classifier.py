@@ -116,7 +116,8 @@ def train_quality_model(
         raise ValueError(f"At most {MAX_LABELLERS} labellers are supported.")
     texts = docs.select(whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     ballot = F.array(*[F.zeroifnull(vote).cast("tinyint") for vote in labellers.values()])
-    ballots = materialize(with_statistics(texts).select("text_hash", ballot.alias("votes")), "votes")
+    ballots = with_statistics(texts).select("text_hash", ballot.alias("votes"))
+    ballots = materialize(ballots, "votes")
 
     patterns = ballots.groupBy("votes").count().toArrow()
     votes = np.array(patterns["votes"].to_pylist(), float).reshape(-1, len(labellers))
@@ -125,7 +126,8 @@ def train_quality_model(
     if not votes.any():
         return QualityModel(accuracies, np.zeros(1 << FEATURE_BITS), 0.0)
 
-    log_odds = sum(F.get("votes", n) * weight for n, weight in enumerate(label_model.weights.tolist()))
+    weights = label_model.weights.tolist()
+    log_odds = sum(F.get("votes", place) * weight for place, weight in enumerate(weights))
     voted = ballots.where(F.exists("votes", lambda vote: vote != 0))
     labelled = voted.select("text_hash", (1 / (1 + F.exp(-log_odds))).alias("posterior"))
     chosen = labelled.distinct().orderBy("text_hash").limit(max_examples)

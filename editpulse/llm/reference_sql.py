@@ -27,7 +27,8 @@ WITH lists AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), repeats AS (
     SELECT doc_id, place, word,
-           width = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
+           width = 20
+               AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
     FROM windows
 ), judged AS (
     SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
@@ -36,7 +37,8 @@ WITH lists AS (
 SELECT doc_id,
        count(word) AS n_words,
        count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM lists LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

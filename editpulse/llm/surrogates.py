@@ -76,7 +76,7 @@ def _digits(length: Column) -> Column:
 def _luhn_remainder(digits: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     backwards = F.split(F.reverse(digits), "").cast("array<int>")
-    terms = F.transform(backwards, lambda d, at: F.when(at % 2 == 1, F.get(doubled, d)).otherwise(d))
+    terms = F.transform(backwards, lambda d, n: F.when(n % 2 == 1, F.get(doubled, d)).otherwise(d))
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
@@ -106,7 +106,7 @@ def _email(value: Column, extra: int) -> Column:
 
 
 def _family_name(value: Column, extra: int) -> Column:
-    """A pronounceable name of about the same length, in the same script and with the same ending."""
+    """A pronounceable name of about the same length, with the same script and ending."""
     ending = F.regexp_extract(value, _GENDER_ENDING, 1)
     length = F.greatest(F.floor((F.length(value) - F.length(ending)) / 2), F.lit(2)) + extra
 
@@ -147,8 +147,8 @@ def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """A `surrogate` for each distinct `kind` and `value`; no two of one kind are equal.
 
-    Given names are exchanged for each other. No other surrogate equals a real value. Of the entities
-    that draw the same surrogate, the least value keeps it and the others draw again.
+    Given names are exchanged for each other. No other surrogate equals a real value. Of the
+    entities that draw the same surrogate, the least value keeps it and the others draw again.
     """
     entities = materialize(entities.select(*_ENTITY).distinct(), "entities")
     is_given = F.col("kind") == "given_name"
@@ -214,10 +214,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     replacements = F.col(name)
     gaps = F.split(whole_text(), personal_data.mention_pattern(whole_text()))
     rewritten = F.when(replacements.isNotNull(), _interleaved(gaps, replacements["text"]))
+    kinds = F.coalesce(replacements["kind"], F.array())
     results = {
         "text": rewritten.otherwise(F.col("text")),
         "n_replaced": F.zeroifnull(F.array_size(replacements)).cast("bigint"),
-        "replaced_kinds": F.sort_array(F.array_distinct(F.coalesce(replacements["kind"], F.array()))),
+        "replaced_kinds": F.sort_array(F.array_distinct(kinds)),
     }
     marked = attach(docs, row_key(), materialize(findings, "replacements"), name)
     return marked.withColumns(results).drop(name)

@@ -22,7 +22,7 @@ def load_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `token_ids` and `n_tokens`, as the tokenizers library encodes `text` when it adds nothing.
+    """Add `token_ids` and `n_tokens`, as the tokenizers library encodes `text`, adding nothing.
 
     Null and empty texts have no ids, and no text is truncated. Every row is encoded on its own,
     repeated ones too. Other columns pass through, unless they have one of these two names.

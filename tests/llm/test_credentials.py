@@ -15,7 +15,8 @@ ACCESS = "AKIA" + "MADEUP0000000000"
 HEX = "0123456789abcdef"
 OPAQUE = "MadeUp0/MadeUp1+MadeUp2MadeUp3"
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KEYS = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({KEYS})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
 
 

@@ -45,7 +45,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def test_boundaries_chains_copies_and_a_cluster_of_many_tiles(spark, as_if_large):
-    at_and_below = [numbered("a", 0, 84), numbered("a", 0, 104), numbered("b", 0, 83), numbered("b", 0, 104)]
+    at_and_below = [numbered(name, 0, length) for name, length in zip("aabb", (84, 104, 83, 104))]
     chain = [numbered("c", 8 * step, 8 * step + 100) for step in range(12)]
     cluster = [edited(prose(1, 150), seed, seed % 4) for seed in range(120)]
     long = [prose(2, 20_000), edited(prose(2, 20_000), 0, 100)]

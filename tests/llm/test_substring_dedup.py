@@ -59,7 +59,8 @@ def test_texts_of_two_words_repeat_in_every_possible_way(spark, as_if_large, win
 
 
 def test_copies_loops_and_a_passage_in_every_document(spark):
-    texts = [f"{prose(seed, seed % 30)} {prose(-1000, 55)}\n{prose(seed + 500, 5)}" for seed in range(90)]
+    passage = prose(1000, 55)
+    texts = [f"{prose(seed, seed % 30)} {passage}\n{prose(seed + 500, 5)}" for seed in range(90)]
     assert_matches_brute_force(spark, texts * 2 + ["la " * 30_000, prose(999, 20_000)], 20, 13)
 
 

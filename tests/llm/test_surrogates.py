@@ -16,7 +16,7 @@ from tests.support import table_of, tuples
 KEY = b"made-up key"
 
 TEXTS = {
-    "email": "Write to ann.42@mail7.example.com, or ANN.42@MAIL7.EXAMPLE.COM, or яна@почта.example.",
+    "email": "Mail ann.42@mail7.example.com, or ANN.42@MAIL7.EXAMPLE.COM, or яна@почта.example.",
     "phone": "+1 (706) 555-0138 is 706.555.0138, not +49 30 5550138 today",
     "card": "4111 1111 1111 1111 = 4111111111111111 ≠ 5111-1111-1111-1111",
     "numbers": "😀 from 192.0.2.17 and 192.000.002.017, SSN 900-12-3456.",
@@ -25,7 +25,7 @@ TEXTS = {
     "scripts": "Анна Смирнова, Иван Смирнов, Ελένη Παπαδοπούλου",
     "long": " ".join(f"é user{n % 700}@mail.example" for n in range(6000)),
 }
-HARMLESS = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2026-10-25 costs 1,299.00 @ Maria in New York.", "Mr. "]
+HARMLESS = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2026-10-25 costs 1,299 @ Maria in New York.", "Mr. "]
 
 
 @pytest.fixture(scope="module")
@@ -50,10 +50,11 @@ def passes_luhn(number: str) -> bool:
 
 def test_addresses_keep_layout_case_and_script(rewritten):
     latin = r"[a-z]{3}\.\d\d@[a-z]{4}\d\.[a-z]{7}\.com"
-    pattern = rf"Write to ({latin}), or (\S+), or ([а-я]{{3}}@[а-я]{{5}})\.example\."
+    pattern = rf"Mail ({latin}), or (\S+), or ([а-я]{{3}}@[а-я]{{5}})\.example\."
     lower, upper, _ = parts(rewritten, "email", pattern)
     assert upper == lower.upper()
-    assert (rewritten["email"]["n_replaced"], rewritten["email"]["replaced_kinds"]) == (3, ["email"])
+    assert rewritten["email"]["n_replaced"] == 3
+    assert rewritten["email"]["replaced_kinds"] == ["email"]
 
 
 def test_one_phone_number_has_the_same_digits_in_every_format_and_document(rewritten):
