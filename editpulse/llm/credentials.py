@@ -7,6 +7,8 @@ paragraph. Everything here runs as built-in Spark functions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,30 +32,46 @@ STRONG_KINDS = ("assign", "access", "hex")
 _STRONG_LENGTH = 12
 _MIN_WEAK_LENGTH = 4
 
-_IS = r"""["']?\x20*+[:=]\x20*+["']?"""
-
 
 @dataclass(frozen=True)
 class _Detector:
-    """A pattern whose only group is the part itself, and ends where the match does."""
+    """A `pattern` whose only group is the part itself, and ends where the match does.
+
+    Every text with a match also matches `hint`, which is far quicker to search for.
+    """
 
     kind: str
+    hint: str
     pattern: str
 
+    @classmethod
+    def of_assignment(cls, kind: str, names: str, value: str) -> "_Detector":
+        name = rf"""(?i:{names})["']?"""
+        hint = rf"[:=](?<={name}\x20?[:=]|\x20\x20[:=])"
+        return cls(kind, hint, rf"""{name}\x20*+[:=]\x20*+["']?{value}""")
+
 
 _DETECTORS = (
-    _Detector("assign", rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"),
-    _Detector("access", r"(AKIA[A-Z0-9]{14,})"),
-    _Detector("hex", r"([0-9a-f]{16,})"),
-    _Detector("password", rf"(?i:pwd|passphrase|(?:secret|access|private)_?key){_IS}([!#-&*-~]+)"),
-    _Detector("password", r"://[^\s:/@]++:([^\s/@]++)(?=@)"),
-    _Detector("opaque", r"(?<![\w+/.-])([\w+/-]{24,})"),
-    _Detector("account", rf"(?i:user(?:_?name)?|login|(?:client|account|key)_?id){_IS}([\w.@-]+)"),
-    _Detector("account", r"://([^\s:/@]++)(?=:[^\s/@]++@)"),
-    _Detector("account", r"\b(ASIA[A-Z0-9]{16})\b"),
-    _Detector("endpoint", rf"(?i:host(?:name)?|server|endpoint){_IS}([\w.-]++(?::\d++)?+)(?!://)"),
-    _Detector("endpoint", r"://(?:[^\s/@]++@)?+([\w.-]*\w(?::\d+)?)"),
-    _Detector("paragraph", r"(\n[\x20\t\r]*+\n)"),
+    _Detector.of_assignment(
+        "assign", "password|passwd|secret|token|api_?key", r"([A-Za-z0-9+/_.=-]+)"
+    ),
+    _Detector("access", "AKIA", r"(AKIA[A-Z0-9]{14,})"),
+    _Detector("hex", "[0-9a-f]{16}", r"([0-9a-f]{16,})"),
+    _Detector.of_assignment(
+        "password", "pwd|passphrase|(?:secret|access|private)_?key", r"([!#-&*-~]+)"
+    ),
+    _Detector("password", "://", r"://[^\s:/@]++:([^\s/@]++)(?=@)"),
+    _Detector("opaque", r"\d(?:[\w+/-]{12}|(?<=[\w+/-]{12}))", r"(?<![\w+/.-])([\w+/-]{24,})"),
+    _Detector.of_assignment(
+        "account", "user(?:_?name)?|login|(?:client|account|key)_?id", r"([\w.@-]+)"
+    ),
+    _Detector("account", "://", r"://([^\s:/@]++)(?=:[^\s/@]++@)"),
+    _Detector("account", "ASIA", r"\b(ASIA[A-Z0-9]{16})\b"),
+    _Detector.of_assignment(
+        "endpoint", "host(?:name)?|server|endpoint", r"([\w.-]++(?::\d++)?+)(?!://)"
+    ),
+    _Detector("endpoint", "://", r"://(?:[^\s/@]++@)?+([\w.-]*\w(?::\d+)?)"),
+    _Detector("paragraph", r"\n", r"(\n[\x20\t\r]*+\n)"),
 )
 
 
@@ -66,16 +84,18 @@ def _scan(number: int, detector: _Detector) -> Column:
         F.regexp_extract_all("text", pattern, 1).alias("value"),
     )
     return F.struct(
-        F.lit(number).alias("detector"), F.lit(detector.kind).alias("kind"), found.alias("found")
+        F.lit(number).alias("detector"),
+        F.lit(detector.kind).alias("kind"),
+        F.when(F.col("text").rlike(detector.hint), found).alias("found"),
     )
 
 
 def _matches(docs: DataFrame) -> DataFrame:
     """One row per match, with its `length` and the `stride` from the end of the previous one."""
-    # Without a secret or a strong part nothing is reported, so most texts are scanned only once.
+    # Without a secret or a strong part nothing is reported, so most texts end here.
     decisive = [d for d in _DETECTORS if d.kind in STRONG_KINDS or ROLES.get(d.kind) == "secret"]
-    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    texts = texts.where(F.col("text").rlike("|".join(detector.pattern for detector in decisive)))
+    hinted = reduce(or_, [F.col("text").rlike(detector.hint) for detector in decisive])
+    texts = docs.where(hinted).select(row_key().alias("key"), whole_text().alias("text"))
     scans = F.array(*[_scan(number, detector) for number, detector in enumerate(_DETECTORS)])
     matches = texts.select("key", F.inline(scans)).select(
         "key", "detector", "kind", F.posexplode("found").alias("place", "found")

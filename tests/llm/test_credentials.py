@@ -64,6 +64,8 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
         f"user=adam{' ' * 21}password=hunter2": ["account adam", "password hunter2"],
         f"user=adam{' ' * 22}password=hunter2": [],
         f"pwd='hunter2'{' ' * 22}server=db:5432": ["password hunter2", "endpoint db:5432"],
+        f"Token'{' ' * 40}= madeupmadeup": ["assign madeupmadeup"],
+        f"user=adam {'Up' * 12}1": ["account adam", f"opaque {'Up' * 12}1"],
         OPAQUE: [],
         f"{ACCESS} {OPAQUE}": [f"access {ACCESS}", f"opaque {OPAQUE}"],
         f"{ACCESS} {OPAQUE.lower()}": [f"access {ACCESS}"],
