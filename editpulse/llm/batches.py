@@ -24,10 +24,10 @@ def _limit_transfers(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def _slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of rows that exceed `BATCH_BYTES` by no more than their last value."""
+def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
+    """Runs of rows that exceed `max_bytes` by no more than their last value."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    bounds = [*run_starts((np.cumsum(sizes) - sizes) // BATCH_BYTES), len(values)]
+    bounds = [*run_starts((np.cumsum(sizes) - sizes) // max_bytes), len(values)]
     return map(slice, bounds, bounds[1:])
 
 
@@ -38,24 +38,30 @@ def computed(function: Callable[[pa.Array], pa.Array], values: Column, result: s
     @F.arrow_udf(result)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([function(batch[rows]) for rows in _slices(batch)])
+            yield pa.concat_arrays([function(batch[rows]) for rows in slices(batch, BATCH_BYTES)])
 
     # Otherwise Spark would repeat the work for each filter or function that uses the column.
     return in_slices.asNondeterministic()(values)
 
 
-def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """The rows that `function` makes of each batch of `rows`, which have a column `text`."""
+    """The rows that `function` makes of each partition of `rows`, which have a column `text`."""
     _limit_transfers(rows.sparkSession)
 
     def in_slices(batches: Batches) -> Batches:
         for batch in batches:
-            for part in _slices(batch["text"]):
-                yield function(batch[part])
+            yield from (batch[part] for part in slices(batch["text"], BATCH_BYTES))
+
+    return rows.mapInArrow(lambda batches: function(in_slices(batches)), schema)
+
 
-    return rows.mapInArrow(in_slices, schema)
+def map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """The rows that `function` makes of each batch of `rows`, which have a column `text`."""
+    return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
-from editpulse.llm.batches import binary_array, bytes_of, offsets_of
+from editpulse.llm.batches import binary_array, bytes_of, offsets_of, slices
+
+# Merging takes some 80 bytes of memory for each byte of distinct words.
+_BYTES_PER_STEP = 1 << 19
 
 # Fragments of up to this many bytes are merged side by side, longer ones one by one.
 _SHORT_FRAGMENT = 64
@@ -133,7 +136,9 @@ class Vocabulary:
             return binary_array(data, offsets)
         bounds = self._word_bounds(data, offsets)
         words = pc.dictionary_encode(binary_array(data, bounds))
-        ids, id_offsets = bytes_of(self._encode_words(words.dictionary).take(words.indices))
+        steps = slices(words.dictionary, _BYTES_PER_STEP)
+        encoded = pa.concat_arrays([self._encode_words(words.dictionary[step]) for step in steps])
+        ids, id_offsets = bytes_of(encoded.take(words.indices))
         return binary_array(ids, id_offsets[np.searchsorted(bounds, offsets)])
 
     def decode(self, encoded: pa.Array) -> pa.Array:

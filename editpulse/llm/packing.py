@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from editpulse.llm.batches import BATCH_BYTES, Batches
+from editpulse.llm.batches import BATCH_BYTES, Batches, map_partitions
 from editpulse.llm.bpe import Vocabulary
 from editpulse.llm.corpus import texts_by_id
-from editpulse.llm.tokens import ID_BYTES, encode
+from editpulse.llm.tokens import ID_BYTES
 from editpulse.storage.workspace import materialize
 
 # One task merges the leftovers of this many partitions: 32 MB with the default parameters.
@@ -68,17 +68,19 @@ class _Window:
     def rows(self) -> Iterator[tuple]:
         offset = 0
         for piece in self.pieces:
-            place = (self.sequence_id, offset, piece.ids, self.leftover)
+            # As bytes, because PyArrow never releases a memoryview that it has converted.
+            place = (self.sequence_id, offset, bytes(piece.ids), self.leftover)
             yield piece.doc_id, piece.start, len(piece), piece.doc_tokens, *place
             offset += len(piece)
 
 
 @dataclass(frozen=True)
 class _Packer:
+    vocabulary: Vocabulary
+    separator_id: int
     capacity: int
     open_windows: int
     max_padding: int
-    separator: bytes
 
     def pack_partition(self, batches: Batches) -> Batches:
         first_id = TaskContext.get().partitionId() << 32
@@ -95,9 +97,11 @@ class _Packer:
         return pa.Table.from_batches(self._as_batches(merged), _PIECES)
 
     def _documents(self, batches: Batches) -> Iterator[_Piece]:
+        separator = self.separator_id.to_bytes(ID_BYTES, "little")
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["token_ids"]):
-                ids = memoryview(ids.as_py() + self.separator)
+            encoded = self.vocabulary.encode(batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+                ids = memoryview(ids.as_py() + separator)
                 yield _Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
 
     def _best_fit(self, documents: Iterable[_Piece], first_id: int) -> Iterator[_Window]:
@@ -155,7 +159,7 @@ def pack(
     """Lay out all documents, each followed by `separator_id`, in sequences of `capacity` tokens.
 
     Returns one row per piece: its `token_ids` are the `length` ids from `start` on among the
-    `doc_tokens` of `doc_id`, and lie at `offset` in `sequence_id`. Sequence ids are not consecutive.
+    `doc_tokens` of `doc_id`, and lie at `offset` in `sequence_id`. Sequence ids have gaps.
 
     A document is cut if it is longer than a sequence, or to top up a window that would be emitted
     with more than `max_padding` free slots. So only one sequence in each merge of leftovers has
@@ -167,10 +171,9 @@ def pack(
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding at least 0.")
-    packer = _Packer(capacity, open_windows, max_padding, separator_id.to_bytes(ID_BYTES, "little"))
+    packer = _Packer(vocabulary, separator_id, capacity, open_windows, max_padding)
     schema = from_arrow_schema(_PIECES)
-    encoded = encode(texts_by_id(docs), vocabulary).select("doc_id", "token_ids")
-    pieces = materialize(encoded.mapInArrow(packer.pack_partition, schema), "pieces")
+    pieces = materialize(map_partitions(texts_by_id(docs), packer.pack_partition, schema), "pieces")
 
     merge = F.floor(F.shiftright("sequence_id", 32) / PARTITIONS_PER_MERGE)
     leftovers = pieces.where("leftover").groupBy(merge)
