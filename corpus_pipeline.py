@@ -22,7 +22,7 @@ from editpulse.llm.quality_classifier import score_quality, train_quality_model
 from editpulse.llm.queries import SEPARATOR_ID
 from editpulse.llm.tokens import load_vocabulary
 from editpulse.session import build_session
-from editpulse.storage.workspace import materialize
+from editpulse.storage.workspace import materialize, materialize_step
 
 COLUMNS = DOCUMENTS.schema.fieldNames()
 
@@ -70,11 +70,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder, storing each result for the next."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the `documents` of a data folder.
+
+    Each result is written to the shared folder and read again by the next stage. Once that one has
+    written its own, the earlier result and all intermediate tables are removed.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return DOCUMENTS.read(spark, sf_dir)
+        *earlier, (name, stage) = stages
+        return materialize_step(spark, lambda: stage(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
 
 
 def main() -> None:
