@@ -12,6 +12,7 @@ size of the corpus.
 """
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,8 +36,8 @@ from editpulse.session import shuffle_partitions
 # There is a bucket for this much text: about 400,000 anchors, and at most 4 million windows.
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
-_OCCURRENCES = "bucket bigint, doc_id binary, position binary, key binary, repeated binary"
-_MARKS = "bucket bigint, doc_id binary, position binary"
+_OCCURRENCES = "bucket int, doc_id binary, position binary, key binary, repeated binary"
+_MARKS = "bucket int, doc_id binary, position binary"
 _RANGES = "doc_id bigint, firsts array<int>, lasts array<int>"
 _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 
@@ -60,7 +61,12 @@ def _dealt(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     firsts = run_starts(bucket[order])
     offsets = np.append(firsts, len(order))
     arrays = {name: binary_array(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64)} | arrays)
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32)} | arrays)
+
+
+def _per_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    evenly = rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")
+    return evenly.groupBy("bucket").applyInArrow(work, schema)
 
 
 def _gathered(rows: pa.Table, column: str, kind: type) -> np.ndarray:
@@ -89,36 +95,30 @@ def _marked_ranges(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.
 
 @dataclass(frozen=True)
 class _Search:
+    """The steps that run inside tasks."""
+
     window: int
     period: int
     cover: tuple[int, ...]
     buckets: int
 
     def anchors(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The occurrences of the short windows that start at cover positions."""
         words, width = Words(batch["text"]), self.window - self.period + 1
         in_cover = np.isin(np.arange(self.period), self.cover)[words.positions() % self.period]
         starts = np.flatnonzero(in_cover & (words.remaining() >= width))
         return self._occurrences(batch, words, starts, width, anchors=True)
 
     def extensions(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The occurrences of the full windows that contain a marked anchor."""
         words = Words(batch["text"])
         firsts, lasts = _marked_ranges(batch, words)
         around = covered(np.maximum(firsts - self.period + 1, 0), lasts + 1, len(words))
         starts = np.flatnonzero(around & (words.remaining() >= self.window))
         return self._occurrences(batch, words, starts, self.window, anchors=False)
 
-    def repeats(self, occurrences: DataFrame, anchors: bool) -> DataFrame:
-        """Per document, the ranges of anchors that occur elsewhere, or of windows that did before.
-
-        Marks so close that the words they stand for touch are joined into one range.
-        """
-        marks = occurrences.groupBy("bucket").applyInArrow(
-            lambda rows: self._marks(rows, anchors), _MARKS
-        )
-        reach = self.period if anchors else self.window
-        return marks.groupBy("bucket").applyInArrow(lambda rows: self._ranges(rows, reach), _RANGES)
-
     def remove(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The texts without their marked windows."""
         words = Words(batch["text"])
         firsts, lasts = _marked_ranges(batch, words)
         ends = lasts + self.window
@@ -156,7 +156,8 @@ class _Search:
         found = {"doc_id": doc_id, "position": position, "key": key}
         return _dealt(home % self.buckets, **found, repeated=shared if anchors else later)
 
-    def _marks(self, rows: pa.Table, anchors: bool) -> pa.Table:
+    def marks(self, rows: pa.Table, anchors: bool) -> pa.Table:
+        """The repeats among the occurrences of one bucket, dealt out again by document."""
         doc_id = _gathered(rows, "doc_id", np.int64)
         position = _gathered(rows, "position", np.int32)
         key = _gathered(rows, "key", np.uint32 if anchors else np.uint64)
@@ -166,23 +167,37 @@ class _Search:
         by_document = mixed(doc_id.view(np.uint64)) % self.buckets
         return pa.table(_dealt(by_document, doc_id=doc_id, position=position))
 
-    @staticmethod
-    def _ranges(marks: pa.Table, reach: int) -> pa.Table:
-        doc_id = _gathered(marks, "doc_id", np.int64)
-        position = _gathered(marks, "position", np.int32)
-        order = np.lexsort((position, doc_id))
-        doc_id, position = doc_id[order], position[order]
-        apart = (doc_id[1:] != doc_id[:-1]) | (np.diff(position) > reach)
-        opens, closes = np.append(True, apart), np.append(apart, True)
-        owners = run_starts(doc_id[opens])
-        offsets = pa.array(np.append(owners, opens.sum()), pa.int32())
-        return pa.table(
-            {
-                "doc_id": doc_id[opens][owners],
-                "firsts": pa.ListArray.from_arrays(offsets, position[opens]),
-                "lasts": pa.ListArray.from_arrays(offsets, position[closes]),
-            }
-        )
+
+def _ranges(marks: pa.Table, reach: int) -> pa.Table:
+    doc_id = _gathered(marks, "doc_id", np.int64)
+    position = _gathered(marks, "position", np.int32)
+    order = np.lexsort((position, doc_id))
+    doc_id, position = doc_id[order], position[order]
+    apart = (doc_id[1:] != doc_id[:-1]) | (np.diff(position) > reach)
+    opens, closes = np.append(True, apart), np.append(apart, True)
+    owners = run_starts(doc_id[opens])
+    offsets = pa.array(np.append(owners, opens.sum()), pa.int32())
+    return pa.table(
+        {
+            "doc_id": doc_id[opens][owners],
+            "firsts": pa.ListArray.from_arrays(offsets, position[opens]),
+            "lasts": pa.ListArray.from_arrays(offsets, position[closes]),
+        }
+    )
+
+
+def _repeats(texts: DataFrame, search: _Search, anchors: bool) -> DataFrame:
+    """Per document, the ranges of anchors that occur elsewhere, or of windows that did before.
+
+    Marks so close that the words they stand for touch are joined into one range.
+    """
+    # Where an occurrence goes depends on its batch, so a task that is run again after the loss of
+    # an executor must form the same batches.
+    in_order = texts.sortWithinPartitions("doc_id")
+    found = map_texts(in_order, search.anchors if anchors else search.extensions, _OCCURRENCES)
+    marks = _per_bucket(found, lambda rows: search.marks(rows, anchors), _MARKS)
+    reach = search.period if anchors else search.window
+    return _per_bucket(marks, lambda rows: _ranges(rows, reach), _RANGES)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13) -> DataFrame:
@@ -207,7 +222,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
     search = _Search(window, period, difference_cover(period), buckets)
 
     # Both joins read one and the same shuffle of the texts.
-    seeds = search.repeats(map_texts(texts, search.anchors, _OCCURRENCES), anchors=True)
-    windows = map_texts(texts.join(seeds, "doc_id", "left"), search.extensions, _OCCURRENCES)
-    repeats = search.repeats(windows, anchors=False)
+    seeds = _repeats(texts, search, anchors=True)
+    repeats = _repeats(texts.join(seeds, "doc_id", "left"), search, anchors=False)
     return map_texts(texts.join(repeats, "doc_id", "left"), search.remove, _RESULT)
