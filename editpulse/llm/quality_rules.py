@@ -17,7 +17,8 @@ def features() -> dict[str, Column]:
         "capital_share": ratio("n_capitals", "n_letters"),
         "loop_share": ratio("n_loop_words", "n_words"),
         "repeat_share": ratio("n_repeat_words", "n_words"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        # Unlike the plain share of distinct words, this hardly falls as good prose gets longer.
+        "word_variety": ratio(F.log1p("n_distinct_words"), F.log1p("n_words")),
         "duplicate_line_share": ratio("n_dup_lines", "n_lines"),
         "exclamations_per_word": ratio("n_exclamations", "n_words"),
         "full_stops_per_word": ratio("n_full_stops", "n_words"),

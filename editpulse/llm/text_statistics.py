@@ -111,6 +111,6 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: F.col(measured)[name] for name in COUNTS}).drop(measured)
 
 
-def ratio(part: str | Column, whole: str) -> Column:
+def ratio(part: str | Column, whole: str | Column) -> Column:
     """One count divided by another, or 0 where that is 0."""
     return F.zeroifnull(F.try_divide(part, whole))

@@ -128,6 +128,8 @@ def test_learnt_rules_hold_on_other_documents(spark, sample_data, large_data):
     judged = apply_quality_rules(DOCUMENTS.read(spark, large_data), rules, 0, 100)
     kept = share_kept(spark, judged, large_data)
     assert kept[1] > 0.99 and kept[0] < 0.08
+    long_prose = judged.where("n_words > 3000 AND n_symbols = 0 AND n_loop_words < n_words / 20")
+    assert set(tuples(long_prose, "kept")) == {(True,)}
     assert physical_plan(judged.where("kept")).count("ArrowEvalPython") == 1
 
 
