@@ -114,3 +114,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        quality_rule_verdicts,
+        exact_copies,
+        near_copies,
+        repeated_passages,
+        pages_without_boilerplate,
+        pseudonymised_texts,
+        secret_spans,
+        token_round_trip,
+        packed_pieces,
+    )
+}

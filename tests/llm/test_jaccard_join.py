@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from editpulse.llm import chosen_path, queries
+from editpulse.llm import chosen_path, jaccard_join, queries
 from editpulse.llm.chosen_path import ChosenPaths
 from editpulse.llm.jaccard_join import similar_documents
 from tests.llm.support import ODD_TEXTS, corpus, prose, stored_texts, words_of
@@ -44,7 +44,8 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
-def test_boundaries_chains_copies_and_a_cluster_of_many_tiles(spark, as_if_large):
+def test_boundaries_chains_copies_and_a_cluster_of_many_tiles(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 9_000)
     at_and_below = [numbered(name, 0, length) for name, length in zip("aabb", (84, 104, 83, 104))]
     chain = [numbered("c", 8 * step, 8 * step + 100) for step in range(12)]
     cluster = [edited(prose(1, 150), seed, seed % 4) for seed in range(120)]

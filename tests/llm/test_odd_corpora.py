@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from editpulse.llm import batches, queries, reference_sql
+from editpulse.llm.__main__ import main
 from editpulse.llm.boilerplate import drop_boilerplate
 from editpulse.llm.corpus import attach, without
 from editpulse.llm.credentials import find_secrets, redact_secrets
@@ -22,7 +23,7 @@ from editpulse.llm.text_statistics import with_statistics
 from editpulse.llm.tokens import encode
 from tests.llm.support import ODD_TEXTS, corpus, documents, prose
 from tests.llm.test_tokens import VOCABULARY, library_ids
-from tests.support import assert_same_rows, dicts, in_order, table_of, tuples
+from tests.support import assert_same_rows, dicts, in_order, physical_plan, table_of, tuples
 
 TEXT = f"{prose(1, 60)} ann@mail.example token=madeupmadeup"
 ROWS = [(1, TEXT), (1, TEXT), (2, TEXT), (2, "A"), (3, None), (None, TEXT), (None, None)]
@@ -117,3 +118,16 @@ def test_exact_queries_match_their_sql(spark, sample_data, query, statement):
         database.execute(f"CREATE VIEW documents AS FROM '{sample_data}/documents.parquet'")
         expected = database.sql(statement).to_arrow_table()
     assert_same_rows(query(spark, sample_data).toArrow(), expected)
+
+
+def test_scoring_and_encoding_need_no_shuffle_and_read_each_text_once(spark, small_data):
+    for query, python_steps in ((queries.quality_scores, 1), (queries.token_round_trip, 2)):
+        plan = physical_plan(query(spark, small_data))
+        assert "Exchange" not in plan
+        assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, python_steps)
+
+
+def test_a_job_runs_from_the_command_line(spark, small_data, output):
+    main(["secret_spans", "--data", small_data, "--output", output])
+    documents_read = spark.read.parquet(f"{small_data}/documents.parquet")
+    assert tuples(spark.read.parquet(output), "doc_id") == tuples(documents_read, "doc_id")
