@@ -31,6 +31,19 @@ def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def portions(batches: Batches, max_bytes: int) -> Iterator[pa.Table]:
+    """The batches in tables that exceed `max_bytes` by no more than their last batch."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= max_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def computed(function: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
     """The column of type `result` that `function` makes of a string or binary column."""
     _limit_transfers(SparkSession.active())

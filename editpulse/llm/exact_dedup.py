@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm.batches import Batches, run_starts
+from editpulse.llm.batches import Batches, portions, run_starts
 from editpulse.llm.corpus import texts_by_id, with_texts
 from editpulse.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
 from editpulse.operators.joins import lookup
@@ -38,26 +38,17 @@ def ascii_lower(text: Column) -> Column:
 
 def repeated_fingerprints(fingerprints: DataFrame, bits: int, shard_bits: int) -> DataFrame:
     """Each `fingerprint` of `bits` bits that occurs more than once, with its `count`."""
-    local_bits, portion = bits - shard_bits, FINGERPRINTS_PER_FILTER
-
-    def filters_of(held: list[np.ndarray]) -> pa.RecordBatch:
-        values = np.sort(np.concatenate(held))
-        filters = []
-        for part in np.split(values, run_starts(values >> local_bits)[1:]):
-            shard = int(part[0]) >> local_bits
-            counted = QuotientFilter.of(part - (shard << local_bits), local_bits)
-            filters.append({"shard": shard} | asdict(counted))
-        return pa.RecordBatch.from_pylist(filters)
+    local_bits = bits - shard_bits
 
     def count_partition(batches: Batches) -> Batches:
-        held = []
-        for batch in batches:
-            held.append(batch["fingerprint"].to_numpy())
-            if sum(map(len, held)) >= portion:
-                yield filters_of(held)
-                held = []
-        if held:
-            yield filters_of(held)
+        for portion in portions(batches, 8 * FINGERPRINTS_PER_FILTER):
+            values = np.sort(portion["fingerprint"].to_numpy())
+            filters = []
+            for part in np.split(values, run_starts(values >> local_bits)[1:]):
+                shard = int(part[0]) >> local_bits
+                counted = QuotientFilter.of(part - (shard << local_bits), local_bits)
+                filters.append({"shard": shard} | asdict(counted))
+            yield pa.RecordBatch.from_pylist(filters)
 
     def merge_shard(filters: pa.Table) -> pa.Table:
         parts = (QuotientFilter(**row) for row in filters.drop_columns("shard").to_pylist())

@@ -12,21 +12,22 @@ size of the corpus.
 """
 
 import itertools
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from editpulse.llm.batches import (
+    Batches,
     binary_array,
     bytes_of,
     count_between,
     covered,
     map_texts,
     offsets_of,
+    portions,
     run_starts,
 )
 from editpulse.llm.corpus import texts_by_id
@@ -36,6 +37,9 @@ from editpulse.session import shuffle_partitions
 # There is a bucket for this much text: about 400,000 anchors, and at most 4 million windows.
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
+# A task takes in this much of a bucket before it lets go of the repeats found so far.
+BYTES_PER_COMPARISON = 32 << 20
+
 _OCCURRENCES = "bucket int, doc_id binary, position binary, key binary, repeated binary"
 _MARKS = "bucket int, doc_id binary, position binary"
 _RANGES = "doc_id bigint, firsts array<int>, lasts array<int>"
@@ -64,9 +68,8 @@ def _dealt(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32)} | arrays)
 
 
-def _per_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    evenly = rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")
-    return evenly.groupBy("bucket").applyInArrow(work, schema)
+def _by_bucket(rows: DataFrame) -> GroupedData:
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
 
 
 def _gathered(rows: pa.Table, column: str, kind: type) -> np.ndarray:
@@ -117,6 +120,20 @@ class _Search:
         starts = np.flatnonzero(around & (words.remaining() >= self.window))
         return self._occurrences(batch, words, starts, self.window, anchors=False)
 
+    def marks(self, occurrences: Batches, anchors: bool) -> Batches:
+        """The repeats in one bucket. Only each key's first occurrence so far stays in memory."""
+        key = np.uint32 if anchors else np.uint64
+        kinds = {"key": key, "doc_id": np.int64, "position": np.int32, "repeated": np.bool_}
+        held = {name: np.empty(0, kind) for name, kind in kinds.items()}
+        for rows in portions(occurrences, BYTES_PER_COMPARISON):
+            for name, kind in kinds.items():
+                held[name] = np.concatenate([held[name], _gathered(rows, name, kind)])
+            later, shared = _compare(held["key"], held["doc_id"], held["position"])
+            held["repeated"] |= shared & anchors
+            yield self._by_document(held, later)
+            held = {name: values[~later] for name, values in held.items()}
+        yield self._by_document(held, held["repeated"])
+
     def remove(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The texts without their marked windows."""
         words = Words(batch["text"])
@@ -156,19 +173,14 @@ class _Search:
         found = {"doc_id": doc_id, "position": position, "key": key}
         return _dealt(home % self.buckets, **found, repeated=shared if anchors else later)
 
-    def marks(self, rows: pa.Table, anchors: bool) -> pa.Table:
-        """The repeats among the occurrences of one bucket, dealt out again by document."""
-        doc_id = _gathered(rows, "doc_id", np.int64)
-        position = _gathered(rows, "position", np.int32)
-        key = _gathered(rows, "key", np.uint32 if anchors else np.uint64)
-        later, shared = _compare(key, doc_id, position)
-        marked = _gathered(rows, "repeated", np.bool_) | (shared if anchors else later)
-        doc_id, position = doc_id[marked], position[marked]
-        by_document = mixed(doc_id.view(np.uint64)) % self.buckets
-        return pa.table(_dealt(by_document, doc_id=doc_id, position=position))
+    def _by_document(self, found: dict[str, np.ndarray], marked: np.ndarray) -> pa.RecordBatch:
+        doc_id, position = found["doc_id"][marked], found["position"][marked]
+        home = mixed(doc_id.view(np.uint64))
+        return _dealt(home % self.buckets, doc_id=doc_id, position=position)
 
 
 def _ranges(marks: pa.Table, reach: int) -> pa.Table:
+    """Per document, the `firsts` and `lasts` of its runs of marks at most `reach` apart."""
     doc_id = _gathered(marks, "doc_id", np.int64)
     position = _gathered(marks, "position", np.int32)
     order = np.lexsort((position, doc_id))
@@ -195,9 +207,13 @@ def _repeats(texts: DataFrame, search: _Search, anchors: bool) -> DataFrame:
     # an executor must form the same batches.
     in_order = texts.sortWithinPartitions("doc_id")
     found = map_texts(in_order, search.anchors if anchors else search.extensions, _OCCURRENCES)
-    marks = _per_bucket(found, lambda rows: search.marks(rows, anchors), _MARKS)
+
+    def compare(occurrences: Batches) -> Batches:
+        return search.marks(occurrences, anchors)
+
+    marks = _by_bucket(found).applyInArrow(compare, _MARKS)
     reach = search.period if anchors else search.window
-    return _per_bucket(marks, lambda rows: _ranges(rows, reach), _RANGES)
+    return _by_bucket(marks).applyInArrow(lambda rows: _ranges(rows, reach), _RANGES)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13) -> DataFrame:

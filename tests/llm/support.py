@@ -15,9 +15,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "word",
     "  spaces   around  ",
-    "no break here\u0085either \x1c\x00 and on",
-    "ÀÉÎ Straße İstanbul ΣΊΣΥΦΟΣ 漢字 かな 😀👩‍👩‍👧 é",
-    "﻿marked\r\nlines\r\n\r\nlines\r\n",
+    "no\u00a0break\u2003here\u0085either \x1c\x00 and on",
+    "ÀÉÎ Straße İstanbul ΣΊΣΥΦΟΣ 漢字 かな 😀👩\u200d👩\u200d👧 e\u0301",
+    "\ufeffmarked\r\nlines\r\n\r\nlines\r\n",
     "x" * 70_000,
 ]
 

@@ -37,7 +37,7 @@ def reported(row: dict) -> list[str]:
 def test_strong_spans_and_masks_in_random_mixtures(spark, as_if_large):
     chance = random.Random(0)
     parts = ["token", "PassWD", "api_key", "toKen", "=", " : ", '"', " ", "\n\n", "é😀", "x.y"]
-    parts += [ACCESS, ACCESS[:17], HEX, HEX[:15], "token=", "user=ada ", "﻿"]
+    parts += [ACCESS, ACCESS[:17], HEX, HEX[:15], "token=", "user=ada ", "\ufeff"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(600)]
     texts += ODD_TEXTS + [f"é {HEX} user=adam " * 4000]
     docs = corpus(spark, texts)

@@ -40,7 +40,7 @@ def test_groups_match_brute_force_even_if_all_fingerprints_clash(
     spark, as_if_large, monkeypatch, spare_bits
 ):
     monkeypatch.setattr(exact_dedup, "FINGERPRINTS_PER_FILTER", 50)
-    variants = ["Ab É", "aB É", "ab é", "ab É ", "WORD", "K", "k", "x" * 69_999 + "y"]
+    variants = ["Ab É", "aB É", "ab é", "ab É ", "WORD", "\u212a", "k", "x" * 69_999 + "y"]
     texts = ODD_TEXTS * 2 + variants + [prose(seed, 8) for seed in range(300)] + ["Hot", "hoT"] * 90
     normalised = [(text or "").encode().lower() for text in texts]
     found = by_id(exact_duplicates(corpus(spark, texts), spare_bits=spare_bits))

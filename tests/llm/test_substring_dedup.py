@@ -5,8 +5,9 @@ import random
 
 import pytest
 
-from editpulse.llm import queries
+from editpulse.llm import queries, substring_dedup
 from editpulse.llm.substring_dedup import difference_cover, remove_repeated_passages
+from editpulse.session import overridden
 from tests.llm.support import ODD_TEXTS, by_id, corpus, documents, prose, stored_texts, words_of
 from tests.support import physical_plan, tuples
 
@@ -64,6 +65,14 @@ def test_copies_loops_and_a_passage_in_every_document(spark):
     assert_matches_brute_force(spark, texts * 2 + ["la " * 30_000, prose(999, 20_000)], 20, 13)
 
 
+def test_a_bucket_may_arrive_in_any_number_of_portions(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BYTES_PER_COMPARISON", 1)
+    monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_BUCKET", 1_000)
+    texts = [f"{prose(seed, seed % 17)} {prose(1000 + seed % 9, 25)}" for seed in range(60)]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_matches_brute_force(spark, texts, 20, 13)
+
+
 def test_the_smallest_id_keeps_the_passage_and_the_layout_stays(spark):
     rows = [(2**62, " one\ta b c\n\ntwo  three\n"), (-5, "a b c"), (7, "zero\na b c ")]
     found = remove_repeated_passages(documents(spark, rows), window=3, period=3)

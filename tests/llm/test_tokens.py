@@ -21,8 +21,8 @@ VOCABULARY = tokens.load_vocabulary()
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 TRICKY_PARTS = [
-    *"' s t re ve m ll d S a the 1 23 . ?! é ß 漢 ² Ⅷ 😀 é <|endoftext|> <|end | >".split(),
-    *" \n\t\r\x0b\x1c\x00\u0085     　​᠎﻿",
+    *"' s t re ve m ll d S a the 1 23 . ?! é ß 漢 ² Ⅷ 😀 e\u0301 <|endoftext|> <|end | >".split(),
+    *" \n\t\r\x0b\x1c\x00\u0085\u00a0\u1680\u2003\u2028\u205f\u3000\u200b\u180e\ufeff",
 ]
 
 
