@@ -61,7 +61,7 @@ class ChosenPaths:
         """Each `doc_id` with every final `bucket` that it shares, its `size` and total `shingles`.
 
         `sets` is a stored table of `doc_id`, `shingles` and `sketch`. A bucket is named after its
-        members, so one that several paths lead to has a single name.
+        members, so one that several paths lead to appears only once.
         """
         depths: list[int] = []
         leaves: list[DataFrame] = []
@@ -72,7 +72,7 @@ class ChosenPaths:
             found, reached = self._run_together(sets, range(len(depths), len(depths) + more))
             leaves += found
             depths += reached
-        return reduce(DataFrame.union, leaves)
+        return reduce(DataFrame.union, leaves).distinct()
 
     def _match_chances(self) -> np.ndarray:
         n, p = SKETCH_SIZE, self.threshold

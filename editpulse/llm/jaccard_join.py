@@ -4,7 +4,8 @@ Documents with equal sets become one set. Chosen paths bring similar sets into c
 each bucket is searched by brute force: first on sketches, and for the sets that have a likely
 partner there, exactly. A large bucket is cut into blocks, and each pair of blocks is a *tile* that
 one task can hold. A pair that shares several buckets belongs to the largest of them alone, so links
-are counted where they are found and never become rows.
+are counted where they are found and never become rows. Links within a clique of close variants are
+counted without any comparison.
 """
 
 from dataclasses import dataclass
@@ -15,36 +16,61 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from editpulse.llm.batches import bytes_of, map_texts
 from editpulse.llm.chosen_path import ChosenPaths
+from editpulse.llm.cliques import CLIQUE_COLUMNS, find_cliques
 from editpulse.llm.corpus import texts_by_id, with_texts
 from editpulse.llm.shingles import SKETCH_SIZE, SUMMARY_COLUMNS, overlaps, shingle_sets, summarise
 from editpulse.operators.components import connected_components
 from editpulse.operators.joins import lookup
+from editpulse.operators.ranking import top_per_group
 from editpulse.session import shuffle_partitions
+from editpulse.storage.parquet import empty_table
 from editpulse.storage.workspace import materialize
 
 # A block holds about this many shingles at most, however few sets that may be.
 SHINGLES_PER_BLOCK = 500_000
 
 _TILE = ["bucket", "low", "high"]
+_LINK_COLUMNS = "doc_id bigint, root bigint, reached bigint"
 
 
-def _tiles(buckets: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
-    """Each set once for every tile that it is in, with its `earlier` buckets."""
-    blocks = F.ceil(F.greatest(F.col("size") / block_size, F.col("shingles") / SHINGLES_PER_BLOCK))
-    entry = F.struct((-F.col("size")).alias("order"), "bucket", blocks.alias("blocks"))
-    listed = buckets.groupBy("doc_id").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
-    members = listed.join(sets, "doc_id").select("*", F.posexplode("entries").alias("at", "entry"))
+def _with_cores(buckets: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Add each bucket's largest clique as `core`, and count its `inner` and `outer` blocks."""
+    present = buckets.where(F.col("blocks") > 1).join(cliques, "doc_id").groupBy("bucket", "clique")
+    cores = top_per_group(present.count(), ["bucket"], 1, [F.desc("count"), "clique"])
+    cores = materialize(cores.select("bucket", F.col("clique").alias("core"), "count"), "cores")
+    share = F.zeroifnull("count") / F.col("size")
+    return buckets.join(cores, "bucket", "left").withColumns(
+        {"inner": F.ceil(share * F.col("blocks")), "outer": F.ceil((1 - share) * F.col("blocks"))}
+    )
+
+
+def _tiles(buckets: DataFrame, sets: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each set once for every tile that it is in, with its clique and `earlier` buckets.
+
+    The blocks of a bucket's core come last, and share no tile with each other.
+    """
+    entry = F.struct((-F.col("size")).alias("order"), "bucket", "core", "inner", "outer")
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    listed = _with_cores(buckets, cliques).groupBy("doc_id").agg(entries)
+    members = listed.join(sets, "doc_id").join(cliques, "doc_id", "left")
+    members = members.select("*", F.posexplode("entries").alias("at", "entry"))
+
+    inner, outer, lot = F.col("entry.inner"), F.col("entry.outer"), F.xxhash64("doc_id")
+    in_core = F.col("clique") == F.col("entry.core")
+    partners = F.when(in_core, outer).otherwise(outer + inner)
+    earlier = F.array_append(F.slice("entries.bucket", 1, F.col("at")), F.col("clique"))
     members = members.select(
         "doc_id",
         "copies",
         "sketch",
         "entry.bucket",
-        F.slice("entries.bucket", 1, F.col("at")).alias("earlier"),
-        F.pmod(F.xxhash64("doc_id"), F.col("entry.blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("entry.blocks") - 1)).alias("other"),
+        F.array_compact(earlier).alias("earlier"),
+        F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
+        F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("other"),
     )
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     return members.withColumns(tile).drop("other")
@@ -106,6 +132,32 @@ def _per_tile(rows: DataFrame, function, schema) -> DataFrame:
     return spread.groupBy(*_TILE).applyInArrow(lambda tile: function(tile), schema)
 
 
+def _clique_links(cliques: DataFrame, sets: DataFrame) -> DataFrame:
+    members = cliques.join(sets.select("doc_id", "copies"), "doc_id")
+    totals = members.groupBy("clique").agg(
+        F.min("doc_id").alias("root"), F.sum("copies").alias("all")
+    )
+    reached = (F.col("all") - F.col("copies")).alias("reached")
+    return members.join(materialize(totals, "totals"), "clique").select("doc_id", "root", reached)
+
+
+def _links(sets: DataFrame, texts: DataFrame, paths: ChosenPaths, width: int) -> DataFrame:
+    """Rows whose `reached` add up to a set's links, and whose `root` is in its class."""
+    fill = F.greatest(F.col("size") / paths.small_bucket, F.col("shingles") / SHINGLES_PER_BLOCK)
+    buckets = paths.buckets(sets.select("doc_id", "shingles", "sketch"))
+    buckets = materialize(buckets.withColumn("blocks", F.ceil(fill)), "final-buckets")
+    crowded = buckets.where(F.col("blocks") > 1)
+    cliques = empty_table(sets.sparkSession, StructType.fromDDL(CLIQUE_COLUMNS))
+    if not crowded.isEmpty():
+        cliques = materialize(find_cliques(crowded, texts, width, paths.threshold), "cliques")
+
+    search = _BruteForce(width, paths.threshold, paths.min_matches)
+    tiles = _tiles(buckets, sets, cliques)
+    likely = materialize(_per_tile(tiles, search.screen, tiles.drop("sketch").schema), "likely")
+    verified = _per_tile(with_texts(likely, texts), search.verify, _LINK_COLUMNS)
+    return verified.union(_clique_links(cliques, sets))
+
+
 def similar_documents(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -124,7 +176,6 @@ def similar_documents(
     other columns are ignored.
     """
     paths = ChosenPaths(threshold, recall, block_size)
-    search = _BruteForce(width, threshold, paths.min_matches)
     texts = texts_by_id(docs)
     summaries = map_texts(texts, partial(summarise, width=width), SUMMARY_COLUMNS)
     summaries = materialize(summaries, "summaries")
@@ -132,11 +183,7 @@ def similar_documents(
     sets = alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     sets = materialize(sets, "sets")
 
-    tiles = _tiles(paths.buckets(sets.select("doc_id", "shingles", "sketch")), sets, block_size)
-    likely = materialize(_per_tile(tiles, search.screen, tiles.drop("sketch").schema), "likely")
-    link_columns = "doc_id bigint, root bigint, reached bigint"
-    links = materialize(_per_tile(with_texts(likely, texts), search.verify, link_columns), "links")
-
+    links = materialize(_links(sets, texts, paths, width), "links")
     classes = connected_components(links.select("doc_id", "root").toDF("a", "b"))
     reach = links.groupBy("doc_id").agg(F.sum("reached").alias("reached"))
     linked = reach.join(classes.withColumnRenamed("node", "doc_id"), "doc_id")

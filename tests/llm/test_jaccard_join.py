@@ -57,6 +57,20 @@ def test_boundaries_chains_copies_and_a_cluster_of_many_tiles(spark, as_if_large
     assert tuples(found, "doc_id", "class_id", "n_links") == expected
 
 
+def test_close_variants_of_one_template_are_counted_without_pairing_blocks(spark, monkeypatch):
+    tile_rows, tiles_of = [], jaccard_join._tiles
+
+    def recording(*arguments):
+        tile_rows.append(tiles_of(*arguments))
+        return tile_rows[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", recording)
+    variants = [edited(prose(1, 150), seed, 1) for seed in range(3_000)]
+    found = similar_documents(corpus(spark, variants + variants[:5]))
+    assert set(tuples(found, "class_id", "n_links")) == {(0, 3_004)}
+    assert tile_rows[0].where("low != high").isEmpty()
+
+
 def test_a_common_template_is_split_further_and_the_recall_still_holds(spark, monkeypatch):
     depths = []
     run_together = ChosenPaths._run_together
