@@ -49,37 +49,43 @@ def with_json_object(
     # The parser reports type errors and syntax errors alike, and sometimes recovers from the
     # latter. The few texts with a report are read again without types to tell which it was.
     is_valid = F.col("_parsed.problem").isNull() | F.json_object_keys(text).isNotNull()
-    value = F.get(items, 0)
+    rows, value = rows.withColumn("_parsed", parsed), F.get(items, 0)
     if is_struct:
-        value = _with_numbers_as_written(value, text, shape)
+        rows, value = _with_numbers_as_written(rows, value, text, shape)
 
     # The optimizer copies a projected expression into every filter that uses it, which would
     # repeat the parse. It never moves a filter through a generator.
     once = F.explode(F.array(F.when(is_whole & is_valid, value)))
-    return rows.withColumn("_parsed", parsed).withColumn(name, once).drop("_parsed")
+    return rows.withColumn(name, once).drop("_parsed", "_again")
 
 
-def _with_numbers_as_written(item: Column, text: Column, shape: StructType) -> Column:
+def _may_be_rounded(field: Column) -> Column:
+    # The first character alone rules out nearly all values.
+    opens_like_json = (field < ":") | field.startswith("[") | field.startswith("{")
+    return opens_like_json & field.rlike(r"\d\.\d|Infinity")
+
+
+def _with_numbers_as_written(
+    rows: DataFrame, item: Column, text: Column, shape: StructType
+) -> tuple[DataFrame, Column]:
     """The fields of `shape`, with any fractions in its text fields just as `text` has them.
 
-    The parser rounds these to doubles. The rare record that may have one is read again, with all
+    The parser rounds these to doubles. The rare record that may have one is read `_again`, with all
     its fractions turned into marked strings.
     """
     names = [field.name for field in shape if field.dataType == StringType()]
-    ordinary = item.dropFields(_END_MARK)
+    ordinary, again = item.dropFields(_END_MARK), F.col("_again")
     if not names:
-        return ordinary
-
-    def corrected(again: Column) -> Column:
-        marked = f'"?{_NUMBER_MARK}(.*?){_NUMBER_MARK}"?'
-        exact = {name: F.regexp_replace(again[name], marked, "$1") for name in names}
-        return F.struct(*[exact.get(name, item[name]).alias(name) for name in shape.names])
-
+        return rows, ordinary
     quoted = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
-    again = F.from_json(quoted, StructType([shape[name] for name in names]))
-    rounded = (item[name].rlike(r'^(?:[\[{](?s:.*))?(?:-?\d+\.\d|"-?Infinity")') for name in names)
-    reread = F.get(F.transform(F.array(again), corrected), 0)
-    return F.when(reduce(or_, rounded), reread).otherwise(ordinary)
+    reread = F.from_json(quoted, StructType([shape[name] for name in names]))
+    suspect = reduce(or_, [_may_be_rounded(item[name]) for name in names])
+
+    marked = f'"?{_NUMBER_MARK}(.*?){_NUMBER_MARK}"?'
+    exact = {name: F.regexp_replace(again[name], marked, "$1") for name in names}
+    corrected = F.struct(*[exact.get(name, item[name]).alias(name) for name in shape.names])
+    value = F.when(again.isNull(), ordinary).otherwise(corrected)
+    return rows.withColumn("_again", F.when(suspect, reread)), value
 
 
 def string_only(value: Column) -> Column:

@@ -78,5 +78,5 @@ def test_a_payload_is_parsed_once_however_many_filters_use_it(spark, small_data)
     plan = physical_plan(edits.where("wiki != '' AND NOT bot"))
     assert plan.count("from_json(StructField(items") == 1
     # The only other parse is for the rare record with a fraction in a text field.
-    assert plan.count("from_json(") - plan.count("THEN transform(array(from_json(") == 1
+    assert plan.count("from_json(") - plan.count("THEN from_json(") == 1
     assert "Python" not in plan
