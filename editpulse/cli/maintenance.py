@@ -4,6 +4,7 @@ from argparse import Namespace
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from editpulse.analytics.frequency import edit_frequency
 from editpulse.cli.options import (
@@ -28,6 +29,7 @@ from editpulse.plans import backfill, batch_views, compaction, deduplication, in
 from editpulse.plans.restatement import publish_daily_counts, restate_late_days
 from editpulse.quality.live_counts import miscounted_windows
 from editpulse.serving.current_counts import upsert_counts
+from editpulse.serving.retention import archive_old_windows
 from editpulse.serving.trending import advance_page_view, page_view
 from editpulse.sources.epochs import last_counts, read_epoch, read_epochs
 from editpulse.sources.raw_history import read_raw_files
@@ -112,6 +114,19 @@ def fold_epochs(spark: SparkSession, args: Namespace) -> None:
         upsert_counts(read_epoch(spark, args.epochs, args.epoch), args.output)
 
 
+@commands.taking(
+    EPOCHS,
+    Option("--cutoff", type=int, metavar="SECOND", help="Unix time; by default the last full hour"),
+    OUTPUT,
+)
+def archive_epochs(spark: SparkSession, args: Namespace) -> None:
+    """Archive the last counts of old windows, then print the epoch files that may be removed."""
+    epochs = read_epochs(spark, args.epochs).withColumn("file_path", F.input_file_name())
+    verdicts = archive_old_windows(epochs, args.output, args.cutoff)
+    for file in verdicts.where(F.col("action") == "removed").toLocalIterator():
+        print(file.file_path)
+
+
 @commands.taking(EPOCHS, EDITS, OUTPUT)
 def check_live(spark: SparkSession, args: Namespace) -> None:
     """List the windows whose live count differs from a recount of the typed history."""

@@ -42,7 +42,16 @@ from editpulse.quality import (
     shard_load,
     spellings,
 )
-from editpulse.serving import catalog, current_counts, cutover, dashboard, health, lists, live
+from editpulse.serving import (
+    catalog,
+    current_counts,
+    cutover,
+    dashboard,
+    health,
+    lists,
+    live,
+    retention,
+)
 from editpulse.sources import payloads
 from editpulse.streaming import (
     active_editors,
@@ -93,6 +102,7 @@ _ALL = (
     restatement.daily_counts_late_restatement,
     catalog.serving_catalog_setup,
     current_counts.speed_view_upsert,
+    retention.speed_epoch_retention,
     cutover.batch_speed_cutover_totals,
     dashboard.dashboard_headline_figures,
     dashboard.dashboard_panels,

@@ -35,6 +35,12 @@ def upsert_counts(epoch_rows: DataFrame, path: str) -> None:
     merge_into_partitions(changes, path, "window_hour", keep_newest)
 
 
+def counts_since(spark: SparkSession, path: str, second: int) -> DataFrame:
+    """The stored counts of the windows that start in the hour of `second` or later."""
+    stored = read_table(spark, path, f"{COLUMNS}, window_hour bigint")
+    return stored.where(F.col("window_hour") > second - HOUR).drop("window_hour")
+
+
 def speed_view_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all epochs but the last two minutes, upsert those, and return the table."""
     epochs = SPEED_EPOCHS.read(spark, data_dir)

@@ -6,7 +6,18 @@ import pytest
 
 from editpulse.cli import COMMANDS, main
 from editpulse.plans.incremental import counts_table
-from tests.support import ORIGIN, at, data_files, edit, feed_line, live_edit, tuples
+from editpulse.schemas import EPOCH_ROW
+from tests.support import (
+    ORIGIN,
+    at,
+    data_files,
+    edit,
+    epoch_row,
+    feed_line,
+    frame,
+    live_edit,
+    tuples,
+)
 
 NOW = ORIGIN + 60
 MONITORS = [command.name for command in COMMANDS if command.name.startswith("watch-")]
@@ -57,6 +68,19 @@ def test_the_layers_one_by_one(spark, run, capture, tmp_path):
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
 
+@pytest.mark.parametrize("older", ["epoch=0", "epoch-0"])
+def test_archiving_epochs_lists_files_and_removes_none(spark, run, tmp_path, capsys, older):
+    for folder, start in ((older, 0), ("epoch=1", 60)):
+        rows = frame(spark, [epoch_row("", start, start, "en", 3)], EPOCH_ROW).drop("file_path")
+        rows = rows.selectExpr("*", "struct(window_start AS start, window_end AS end) AS window")
+        rows.coalesce(1).write.parquet(f"{tmp_path}/epochs/{folder}")
+    (old,) = data_files(tmp_path / "epochs" / older)
+    run(f"archive-epochs --epochs @epochs --cutoff {ORIGIN + 300} --output @archive")
+    (listed,) = capsys.readouterr().out.split()
+    assert listed.endswith(f"{older}/{old.name}") and old.exists()
+    assert tuples(spark.read.parquet(f"{tmp_path}/archive"), "window_end") == [(at(300),)]
+
+
 def test_all_layers_at_once(run, capture, tmp_path):
     run("catch-up --feed @capture --feed-format text --root @root")
     answer = published_list(tmp_path / "root/dashboard/batch.json")
