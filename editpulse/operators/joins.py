@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.operators.skew import hot_key_condition
@@ -14,28 +14,47 @@ MAX_BROADCAST_KEYS = 1_000_000
 MAX_KEYS_PER_WORD = 32
 
 
+def _bloom_place(key: Column, words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a hash belongs to, and its three bits there."""
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    flags = [F.call_function("shiftleft", one, place) for place in places]
+    bits = flags[0].bitwiseOR(flags[1]).bitwiseOR(flags[2])
+    return F.pmod(F.shiftright(key, 18), F.lit(words)), bits
+
+
+def set_apart(
+    rows: DataFrame, key: Column, hashes: DataFrame, limit: int = MAX_BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose hash `key` may be among `hashes`, and all the others.
+
+    The hashes are broadcast if there are at most `limit`, and else a Bloom filter of `limit` words.
+    With too many even for that, any row may be among them. `hashes` has a single column and is
+    counted, so it should come from a stored or cached table.
+    """
+    known, size = hashes.toDF("_wanted"), hashes.count()
+    if size <= limit:
+        summary, matches = known, key == known["_wanted"]
+    elif size <= limit * MAX_KEYS_PER_WORD:
+        word, bits = _bloom_place(F.col("_wanted"), limit)
+        summary = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        word, bits = _bloom_place(key, limit)
+        matches = (word == summary["_word"]) & (summary["_bits"].bitwiseAND(bits) == bits)
+    else:
+        return rows, rows.where(F.lit(False))
+    summary = F.broadcast(summary)
+    return rows.join(summary, matches, "semi"), rows.join(summary, matches, "anti")
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
     """Thin out `rows` before a shuffle, ahead of a join that keeps only the keys of `wanted`.
 
-    Every row with a wanted key stays, and so may others. Hashes of the wanted keys are broadcast
-    if there are at most `limit`, and else a Bloom filter of `limit` words. With too many even for
-    that, `rows` is returned as it is. `wanted` is counted, so it should be stored or cached.
+    Every row with a wanted key stays, and so may others; see `set_apart`.
     """
-    key, size = F.xxhash64(*keys), wanted.count()
-    if size <= limit:
-        hashes = wanted.select(key.alias("_wanted"))
-        return rows.join(F.broadcast(hashes), key == F.col("_wanted"), "semi")
-    if size > limit * MAX_KEYS_PER_WORD:
-        return rows
-    word, one = F.pmod(F.shiftright(key, 18), F.lit(limit)), F.lit(1).cast("bigint")
-    places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    flags = [F.call_function("shiftleft", one, place) for place in places]
-    bits = flags[0].bitwiseOR(flags[1]).bitwiseOR(flags[2])
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_be_wanted, "semi")
+    key = F.xxhash64(*keys)
+    return set_apart(rows, key, wanted.select(key), limit)[0]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

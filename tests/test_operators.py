@@ -148,6 +148,15 @@ def test_a_prefilter_of_many_keys_loses_none_and_lets_few_others_pass(spark):
     assert passed.where("id < 4000").count() == 4_000 <= passed.count() < 5_000
 
 
+@pytest.mark.parametrize("limit, most_concerned", [(400, 400), (100, 500), (1, 5_000)])
+def test_rows_set_apart_are_each_on_one_side_and_not_shuffled(spark, limit, most_concerned):
+    key, rows = F.xxhash64("id"), spark.range(5_000)
+    concerned, others = joins.set_apart(rows, key, rows.where("id < 400").select(key), limit)
+    assert concerned.where("id < 400").count() == 400 <= concerned.count() <= most_concerned
+    assert tuples(concerned.union(others)) == tuples(rows)
+    assert "SortMergeJoin" not in physical_plan(others)
+
+
 def test_null_keys_match_side_by_side(spark):
     left = table_of(spark, "key string, a bigint", [(None, 1), ("", 2)])
     right = table_of(spark, "key string, b bigint", [(None, 3), ("x", 4)])
