@@ -23,6 +23,9 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.spli
 # Forms of address that announce a name.
 _TITLES = r"(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\.|Mr|Mrs|Miss|Herr|Frau|Madame|Monsieur|Señor|Señora"
 
+# Words in lower case that may begin a family name.
+_PARTICLES = "bin|da|de|de la|del|di|van|van den|van der|von"
+
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,10}\p{L}{2,}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
@@ -38,22 +41,25 @@ NUMBER_KINDS = tuple(_NUMBERS)
 KINDS = ("email", *_NUMBERS, "given_name", "family_name")
 
 _ANY_NUMBER = rf"(?=[\d+(])(?<!\w)(?:{'|'.join(_NUMBERS.values())})(?!\w)"
-_NAME = r"\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_NAME = r"(?:[OD]['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
 _GIVEN = "|".join(ALL_GIVEN_NAMES)
+_NEXT_NAME = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{_PARTICLES}) )?(?!(?:{_TITLES}) ){_NAME}"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLES}) |(?=(?:{_GIVEN}) \p{{Lu}}\p{{Ll}}))"
-    rf"((?:(?:{_GIVEN}) ){{0,3}}(?!(?:{_TITLES}) ){_NAME})(?!\p{{L}})"
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLES}) |(?=(?:{_GIVEN}) {_NEXT_NAME}))"
+    rf"((?:(?:{_GIVEN}) ){{0,3}}{_NEXT_NAME}(?: (?!(?:{_GIVEN}) ){_NEXT_NAME})?)"
 )
 
 
 def mention_pattern(text: Column) -> Column:
     """The regular expression that finds all mentions in this particular text.
 
-    A name is introduced by a title or by a known given name before a capitalised word. Its parts
-    are then mentions wherever the same text has them, also on their own.
+    A name is introduced by a title or by a known given name before a capitalised word, and has up
+    to two parts beyond its known given names. These are then mentions wherever the same text has
+    them, also on their own. Initials and particles such as "van" may lie between, and are none.
     """
     introduced = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 1), " ")
-    names = F.array_join(F.sort_array(F.array_distinct(F.split(introduced, " ")), False), "|")
+    parts = F.array_distinct(F.regexp_extract_all(introduced, F.lit(_NAME), 0))
+    names = F.array_join(F.sort_array(parts, False), "|")
     any_name = F.regexp_replace(names, "^.+", r"(?=\\p{Lu})(?<!\\p{L})(?:$0)(?!\\p{L})")
     any_email = F.when(text.contains("@"), _EMAIL)
     return F.concat_ws("|", any_email, F.lit(_ANY_NUMBER), F.nullif(any_name, F.lit("")))

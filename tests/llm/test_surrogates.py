@@ -23,6 +23,8 @@ TEXTS = {
     "names": "Maria Lindqvist met Dr. John McAllen. Then Lindqvist left, and John too.",
     "elsewhere": "Frau Lindqvist has 706-555-0138",
     "scripts": "Анна Смирнова, Иван Смирнов, Ελένη Παπαδοπούλου",
+    "whole names": "Mr. Ethan Quorn, John F. Kesswick, Mary Jane Wexley, Hugo van der Brugg "
+    "and Emma O'Dwyer met. Kesswick left.",
     "long": " ".join(f"é user{n % 700}@mail.example" for n in range(6000)),
 }
 HARMLESS = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2026-10-25 costs 1,299 @ Maria in New York.", "Mr. "]
@@ -71,6 +73,12 @@ def test_cards_keep_their_network_and_validity(rewritten):
     assert passes_luhn(plain) and not passes_luhn(invalid)
 
 
+def test_no_family_name_is_left_after_an_unknown_given_name_an_initial_or_a_particle(rewritten):
+    pattern = r"Mr\. (\w+) (\w+), \w+ F\. (\w+), \w+ (\w+) (\w+), \w+ van der (\w+) "
+    names = parts(rewritten, "whole names", pattern + r"and \w+ (\w+) met\. \3 left\.")
+    assert len(set(names)) == 7
+
+
 def test_other_numbers(rewritten):
     pattern = r"😀 from (\d+\.\d+\.\d+\.\d+) and \1, SSN (\d{3}-\d\d-\d{4})\."
     address, _ = parts(rewritten, "numbers", pattern)
