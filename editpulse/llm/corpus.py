@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from editpulse.operators.joins import MAX_BROADCAST_KEYS, prefilter
+from editpulse.operators.joins import MAX_BROADCAST_KEYS, prefilter, set_apart
 from editpulse.sources.tables import Table
 
 
@@ -70,11 +70,18 @@ def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 def without(docs: DataFrame, dropped: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in the stored table `dropped`.
 
-    Up to `limit` ids are broadcast; with more, both sides are shuffled.
+    Up to `limit` ids are broadcast. With more, the rows that `set_apart` cannot clear are shuffled.
     """
     ids = dropped.select("doc_id")
-    kept = docs.join(F.broadcast(ids) if ids.count() <= limit else ids, "doc_id", "anti")
-    return kept.select(*[docs[f"`{name}`"] for name in docs.columns])
+
+    def kept(part: DataFrame, unwanted: DataFrame) -> DataFrame:
+        return part.join(unwanted, "doc_id", "anti").select(*[f"`{name}`" for name in docs.columns])
+
+    if ids.count() <= limit:
+        return kept(docs, F.broadcast(ids))
+    key = F.xxhash64(F.col("doc_id").cast("bigint"))
+    concerned, others = set_apart(docs, key, ids.select(key), limit)
+    return kept(concerned, ids).union(others)
 
 
 def attach(
@@ -82,19 +89,11 @@ def attach(
 ) -> DataFrame:
     """Add column `name`: the `value` that the stored `findings` have for each row's `key`, or null.
 
-    With up to `limit` findings, the hashes of their keys are broadcast and only the rows that they
-    concern are shuffled. With more, all rows are.
+    Only the rows that `set_apart` cannot clear are shuffled. Both keys must be of the same type.
     """
+    hashes = findings.select(F.xxhash64("key"))
+    concerned, others = set_apart(rows.drop(name), F.xxhash64(key), hashes, limit)
     found_key = unused_name(rows, f"{name}_key")
     findings = findings.select(F.col("key").alias(found_key), F.col("value").alias(name))
-
-    def joined(part: DataFrame) -> DataFrame:
-        return part.join(findings, key == F.col(found_key), "left").drop(found_key)
-
-    rows = rows.drop(name)
-    if findings.count() > limit:
-        return joined(rows)
-    hashes = F.broadcast(findings.select(F.xxhash64(found_key).alias(found_key)))
-    concerned = F.xxhash64(key) == F.col(found_key)
-    others = rows.join(hashes, concerned, "anti").withColumn(name, F.lit(None))
-    return joined(rows.join(hashes, concerned, "semi")).union(others)
+    joined = concerned.join(findings, key == F.col(found_key), "left").drop(found_key)
+    return joined.union(others.withColumn(name, F.lit(None)))
