@@ -1,23 +1,27 @@
-"""Settling the tight core of a crowded bucket in linear time.
+"""Settling the core of a crowded bucket in linear time, so that its pairs need no comparison.
 
 Jaccard distance is a metric. So sets that each lie within half the allowed distance of one centre
-are all similar to each other, and need not be compared. A bucket's centre is the set of shingles
-that most of a few of its members have: for copies of one template, the template.
+are all similar to each other: a *clique*. A bucket's centre is the set of shingles that most of a
+few of its members have: for copies of one template, the template.
+
+Where links need not be counted, a core may be much looser. A *cluster* is any group of sets that
+verified links are already known to connect, as one more link among them would change no class.
 """
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from editpulse.llm.batches import count_between
 from editpulse.llm.corpus import with_texts
-from editpulse.llm.shingles import shingle_sets
+from editpulse.llm.shingles import roots_of, shingle_sets, similarities
+from editpulse.operators.components import connected_components
 from editpulse.operators.ranking import top_per_group
 from editpulse.storage.workspace import materialize
 
-# A centre is voted on by this many members. A poor centre costs time, but never a link.
+# This many members sit in every block of their bucket. A poor choice costs time, but never a link.
 VOTERS = 9
 
 CLIQUE_COLUMNS = "doc_id bigint, clique bigint"
@@ -36,8 +40,15 @@ def _near_centre(block: pa.Table, width: int, threshold: float) -> pa.Table:
     return pa.table({"doc_id": block["doc_id"], "clique": clique}).filter(near & ~votes)
 
 
-def find_cliques(crowded: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The `clique` of each `doc_id` that is close to the centre of its largest bucket.
+def _linked_within(block: pa.Table, width: int, threshold: float) -> pa.Table:
+    ids, everyone = block["doc_id"].to_numpy(), np.arange(len(block))
+    linked = similarities(block["text"].combine_chunks(), width, everyone, everyone) >= threshold
+    roots = ids[roots_of(linked)]
+    return pa.table({"a": ids, "b": roots}).filter(ids != roots)
+
+
+def _blocks(crowded: DataFrame, texts: DataFrame) -> GroupedData:
+    """Each text in one block of its largest bucket, and that bucket's voters in all of its blocks.
 
     `crowded` has each `doc_id` once per `bucket`, with that bucket's `size` and number of `blocks`.
     """
@@ -48,5 +59,21 @@ def find_cliques(crowded: DataFrame, texts: DataFrame, width: int, threshold: fl
         {"block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "votes": F.lit(True)}
     )
     seats = materialize(homes.union(voters).select("doc_id", "bucket", "block", "votes"), "seats")
-    blocks = with_texts(seats, texts).groupBy("bucket", "block")
+    return with_texts(seats, texts).groupBy("bucket", "block")
+
+
+def find_cliques(crowded: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The `clique` of each `doc_id` that is close to the centre of its largest bucket."""
+    blocks = _blocks(crowded, texts)
     return blocks.applyInArrow(lambda block: _near_centre(block, width, threshold), CLIQUE_COLUMNS)
+
+
+def find_clusters(crowded: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """As `clique`, the cluster of each `doc_id` that has a link within its own block.
+
+    The voters tie the blocks of a bucket together, so no two blocks have to meet.
+    """
+    links = _blocks(crowded, texts).applyInArrow(
+        lambda block: _linked_within(block, width, threshold), "a bigint, b bigint"
+    )
+    return connected_components(materialize(links, "block-links")).toDF("doc_id", "clique")

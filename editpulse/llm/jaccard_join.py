@@ -5,9 +5,11 @@ each bucket is searched by brute force: first on sketches, and for the sets that
 partner there, exactly. A large bucket is cut into blocks, and each pair of blocks is a *tile* that
 one task can hold. A pair that shares several buckets belongs to the largest of them alone, so links
 are counted where they are found and never become rows. Links within a clique of close variants are
-counted without any comparison.
+counted without any comparison. If only the classes are wanted, no pair is compared that a first
+pass within the blocks has already connected.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,9 +22,16 @@ from pyspark.sql.types import StructType
 
 from editpulse.llm.batches import bytes_of, map_texts
 from editpulse.llm.chosen_path import ChosenPaths
-from editpulse.llm.cliques import CLIQUE_COLUMNS, find_cliques
+from editpulse.llm.cliques import CLIQUE_COLUMNS, find_cliques, find_clusters
 from editpulse.llm.corpus import texts_by_id, with_texts
-from editpulse.llm.shingles import SKETCH_SIZE, SUMMARY_COLUMNS, overlaps, shingle_sets, summarise
+from editpulse.llm.shingles import (
+    SKETCH_SIZE,
+    SUMMARY_COLUMNS,
+    overlaps,
+    roots_of,
+    similarities,
+    summarise,
+)
 from editpulse.operators.components import connected_components
 from editpulse.operators.joins import lookup
 from editpulse.operators.ranking import top_per_group
@@ -36,6 +45,8 @@ SHINGLES_PER_BLOCK = 500_000
 _TILE = ["bucket", "low", "high"]
 _LINK_COLUMNS = "doc_id bigint, root bigint, reached bigint"
 
+_CoreFinder = Callable[[DataFrame, DataFrame, int, float], DataFrame]
+
 
 def _with_cores(buckets: DataFrame, cliques: DataFrame) -> DataFrame:
     """Add each bucket's largest clique as `core`, and count its `inner` and `outer` blocks."""
@@ -85,14 +96,6 @@ def _own_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return left, right, (met == 0) & (left[:, None] != right)
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix, the first node of its component."""
-    roots = np.arange(len(linked), dtype=np.int32)
-    while ((least := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():
-        roots = least[least]
-    return roots
-
-
 @dataclass(frozen=True)
 class _BruteForce:
     width: int
@@ -114,15 +117,12 @@ class _BruteForce:
     def verify(self, tile: pa.Table) -> pa.Table:
         """Each set with links here: how many documents they reach, and a set they lead to."""
         left, right, own = _own_pairs(tile)
-        hashes, offsets = shingle_sets(tile["text"].combine_chunks(), self.width)
-        sizes = np.diff(offsets)
-        shared = overlaps(hashes, sizes, left, right)
-        similar = shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
+        similarity = similarities(tile["text"].combine_chunks(), self.width, left, right)
         linked = np.zeros((len(tile), len(tile)), bool)
-        linked[np.ix_(left, right)] = own & similar
+        linked[np.ix_(left, right)] = own & (similarity >= self.threshold)
         linked |= linked.T
         ids, reached = tile["doc_id"].to_numpy(), linked @ tile["copies"].to_numpy()
-        links = pa.table({"doc_id": ids, "root": ids[_roots(linked)], "reached": reached})
+        links = pa.table({"doc_id": ids, "root": ids[roots_of(linked)], "reached": reached})
         return links.filter(reached > 0)
 
 
@@ -141,7 +141,9 @@ def _clique_links(cliques: DataFrame, sets: DataFrame) -> DataFrame:
     return members.join(materialize(totals, "totals"), "clique").select("doc_id", "root", reached)
 
 
-def _links(sets: DataFrame, texts: DataFrame, paths: ChosenPaths, width: int) -> DataFrame:
+def _links(
+    sets: DataFrame, texts: DataFrame, paths: ChosenPaths, width: int, find_cores: _CoreFinder
+) -> DataFrame:
     """Rows whose `reached` add up to a set's links, and whose `root` is in its class."""
     fill = F.greatest(F.col("size") / paths.small_bucket, F.col("shingles") / SHINGLES_PER_BLOCK)
     buckets = paths.buckets(sets.select("doc_id", "shingles", "sketch"))
@@ -149,7 +151,7 @@ def _links(sets: DataFrame, texts: DataFrame, paths: ChosenPaths, width: int) ->
     crowded = buckets.where(F.col("blocks") > 1)
     cliques = empty_table(sets.sparkSession, StructType.fromDDL(CLIQUE_COLUMNS))
     if not crowded.isEmpty():
-        cliques = materialize(find_cliques(crowded, texts, width, paths.threshold), "cliques")
+        cliques = materialize(find_cores(crowded, texts, width, paths.threshold), "cliques")
 
     search = _BruteForce(width, paths.threshold, paths.min_matches)
     tiles = _tiles(buckets, sets, cliques)
@@ -158,24 +160,8 @@ def _links(sets: DataFrame, texts: DataFrame, paths: ChosenPaths, width: int) ->
     return verified.union(_clique_links(cliques, sets))
 
 
-def similar_documents(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    width: int = 5,
-    recall: float = 0.99,
-    block_size: int = 512,
-) -> DataFrame:
-    """Link documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
-
-    Returns per document `doc_id`, `n_links` (the other documents that it is linked to), `class_id`
-    (the least id that chains of links lead to) and `kept` (whether that is its own). No link is
-    false. One at the very threshold is found with probability `recall`, closer ones more surely.
-
-    A text shorter than `width` is linked to those with the same words. Null, empty and blank texts
-    are linked to nothing. Rows without an id are left out, rows that repeat an id count once, and
-    other columns are ignored.
-    """
-    paths = ChosenPaths(threshold, recall, block_size)
+def _join(docs: DataFrame, paths: ChosenPaths, width: int, find_cores: _CoreFinder) -> DataFrame:
+    """Each document's class, and its number of links if all sets of a core count as linked."""
     texts = texts_by_id(docs)
     summaries = map_texts(texts, partial(summarise, width=width), SUMMARY_COLUMNS)
     summaries = materialize(summaries, "summaries")
@@ -183,7 +169,7 @@ def similar_documents(
     sets = alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     sets = materialize(sets, "sets")
 
-    links = materialize(_links(sets, texts, paths, width), "links")
+    links = materialize(_links(sets, texts, paths, width, find_cores), "links")
     classes = connected_components(links.select("doc_id", "root").toDF("a", "b"))
     reach = links.groupBy("doc_id").agg(F.sum("reached").alias("reached"))
     linked = reach.join(classes.withColumnRenamed("node", "doc_id"), "doc_id")
@@ -200,3 +186,42 @@ def similar_documents(
         F.zeroifnull("n_links").alias("n_links"),
         (class_id == F.col("doc_id")).alias("kept"),
     )
+
+
+def similar_documents(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    recall: float = 0.99,
+    block_size: int = 512,
+) -> DataFrame:
+    """Link documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
+
+    Returns per document `doc_id`, `n_links` (the other documents that it is linked to), `class_id`
+    (the least id that chains of links lead to) and `kept` (whether that is its own). No link is
+    false. One at the very threshold is found with probability `recall`, closer ones more surely.
+
+    A text shorter than `width` is linked to those with the same words. Null, empty and blank texts
+    are linked to nothing. Rows without an id are left out, rows that repeat an id count once, and
+    other columns are ignored.
+    """
+    return _join(docs, ChosenPaths(threshold, recall, block_size), width, find_cliques)
+
+
+def similarity_classes(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    recall: float = 0.99,
+    block_size: int = 512,
+) -> DataFrame:
+    """The `doc_id`, `class_id` and `kept` of `similar_documents`, with the same guarantees.
+
+    This is the one to deduplicate with. As links are not counted, a large cluster of near copies
+    is settled block by block even if only a small share of its pairs are similar.
+
+    Null, empty and blank texts are each a class of their own. Rows without an id are left out, rows
+    that repeat an id count once, and other columns are ignored.
+    """
+    paths = ChosenPaths(threshold, recall, block_size)
+    return _join(docs, paths, width, find_clusters).drop("n_links")

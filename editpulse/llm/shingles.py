@@ -67,3 +67,19 @@ def overlaps(
         incidence[rows[part], columns[part] - first] = 1
         total += (incidence[left] @ incidence[right].T).astype(np.int64)
     return total
+
+
+def similarities(texts: pa.Array, width: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact Jaccard similarity of each `left` text with each `right` one. None may be blank."""
+    hashes, offsets = shingle_sets(texts, width)
+    sizes = np.diff(offsets)
+    shared = overlaps(hashes, sizes, left, right)
+    return shared / (sizes[left, None] + sizes[right] - shared)
+
+
+def roots_of(linked: np.ndarray) -> np.ndarray:
+    """For each set of a symmetric matrix of links, the first set that a chain of them leads to."""
+    roots = np.arange(len(linked), dtype=np.int32)
+    while ((least := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():
+        roots = least[least]
+    return roots

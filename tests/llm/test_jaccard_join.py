@@ -8,7 +8,7 @@ import pytest
 
 from editpulse.llm import chosen_path, jaccard_join, queries
 from editpulse.llm.chosen_path import ChosenPaths
-from editpulse.llm.jaccard_join import similar_documents
+from editpulse.llm.jaccard_join import similar_documents, similarity_classes
 from tests.llm.support import ODD_TEXTS, corpus, prose, stored_texts, words_of
 from tests.support import tuples
 
@@ -44,6 +44,19 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list:
+    """The table of tiles of each join that the test runs."""
+    tables, tiles_of = [], jaccard_join._tiles
+
+    def recording(*arguments):
+        tables.append(tiles_of(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", recording)
+    return tables
+
+
 def test_boundaries_chains_copies_and_a_cluster_of_many_tiles(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SHINGLES_PER_BLOCK", 9_000)
     at_and_below = [numbered(name, 0, length) for name, length in zip("aabb", (84, 104, 83, 104))]
@@ -55,22 +68,25 @@ def test_boundaries_chains_copies_and_a_cluster_of_many_tiles(spark, as_if_large
     expected = brute_force(dict(enumerate(texts)))
     assert expected[:4] == [(0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 0)]
     assert tuples(found, "doc_id", "class_id", "n_links") == expected
+    classes = similarity_classes(corpus(spark, texts), recall=CERTAIN, block_size=24)
+    assert tuples(classes) == [(doc_id, least, doc_id == least) for doc_id, least, _ in expected]
 
 
-def test_close_variants_of_one_template_are_counted_without_pairing_blocks(spark, monkeypatch):
-    tile_rows, tiles_of = [], jaccard_join._tiles
-
-    def recording(*arguments):
-        tile_rows.append(tiles_of(*arguments))
-        return tile_rows[-1]
-
-    monkeypatch.setattr(jaccard_join, "_tiles", recording)
+def test_close_variants_of_one_template_are_counted_without_pairing_blocks(spark, tile_rows):
     variants = [edited(prose(1, 150), seed, 1) for seed in range(3_000)]
     found = similar_documents(corpus(spark, variants + variants[:5]))
     assert set(tuples(found, "class_id", "n_links")) == {(0, 3_004)}
     assert tile_rows[0].where("low != high").isEmpty()
 
 
+def test_the_class_of_a_loose_cluster_is_found_without_pairing_blocks(spark, tile_rows):
+    # Texts with one edit are similar to all others. Those with two are seldom so among themselves.
+    variants = [edited(prose(1, 150), seed, 1 + seed % 2) for seed in range(4_000)]
+    found = similarity_classes(corpus(spark, [*variants, prose(2, 150)]))
+    assert Counter(tuples(found, "class_id")) == {(0,): 4_000, (4_000,): 1}
+    assert tile_rows[0].where("low != high").isEmpty()
+
+
 def test_a_common_template_is_split_further_and_the_recall_still_holds(spark, monkeypatch):
     depths = []
     run_together = ChosenPaths._run_together

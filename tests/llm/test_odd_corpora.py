@@ -13,7 +13,7 @@ from editpulse.llm.boilerplate import drop_boilerplate
 from editpulse.llm.corpus import attach, without
 from editpulse.llm.credentials import find_secrets, redact_secrets
 from editpulse.llm.exact_dedup import exact_duplicates
-from editpulse.llm.jaccard_join import similar_documents
+from editpulse.llm.jaccard_join import similar_documents, similarity_classes
 from editpulse.llm.packing import pack
 from editpulse.llm.quality_classifier import score_quality, train_quality_model
 from editpulse.llm.quality_rules import apply_quality_rules, learn_quality_rules
@@ -53,6 +53,7 @@ ADDING = {
 COMPARING = {
     "exact": (exact_duplicates, "group_size", [2, 2, 1]),
     "near": (similar_documents, "n_links", [1, 1, 0]),
+    "classes": (similarity_classes, "class_id", [1, 1, 3]),
     "passages": (remove_repeated_passages, "n_removed", [0, 62, 0]),
     "lines": (lambda docs: drop_boilerplate(docs, 0.6, 2), "n_dropped", [2, 2, 0]),
     "pack": (lambda d: pack(d, VOCABULARY, 1), "length", [len(library_ids(TEXT)) + 1] * 2 + [1]),
@@ -87,7 +88,7 @@ def test_operators_that_compare_take_one_row_per_id(spark, name):
     assert (empty.dtypes, dicts(empty)) == (result.dtypes, [])
 
 
-@pytest.mark.parametrize("limit", [0, 100])
+@pytest.mark.parametrize("limit", [0, 1, 100])
 def test_joins_give_the_same_rows_on_both_sides_of_their_broadcast_limit(spark, limit):
     docs = documents(spark, [(1, "a"), (2, "b"), (None, "c")])
     findings = table_of(spark, "key bigint, value string", [(2, "found"), (7, "stray")])
@@ -99,6 +100,17 @@ def test_joins_give_the_same_rows_on_both_sides_of_their_broadcast_limit(spark,
     assert tuples(without(docs, findings.toDF("doc_id", "note"), limit)) == [(None, "c"), (1, "a")]
 
 
+def test_the_bloom_filter_route_is_exact_for_narrow_ids_and_clashing_columns(spark):
+    extras = dict.fromkeys(["_word", "_bits", "_wanted", "a.b"], F.lit("extra"))
+    docs = spark.range(3_000).withColumns(extras).withColumn("doc_id", F.col("id").cast("int"))
+    tenths = spark.range(0, 3_000, 10)
+    kept = without(docs, tenths.toDF("doc_id"), limit=16)
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "doc_id") == [(n,) for n in range(3_000) if n % 10]
+    noted = attach(docs, F.col("id"), tenths.selectExpr("id AS key", "-id AS value"), "note", 16)
+    assert tuples(noted, "id", "note") == [(n, None if n % 10 else -n) for n in range(3_000)]
+
+
 def test_the_size_of_a_batch_changes_nothing(spark, monkeypatch):
     docs = corpus(spark, ODD_TEXTS + [prose(seed % 5) for seed in range(12)], partitions=1)
     whole = tuples(with_statistics(docs)), tuples(remove_repeated_passages(docs))
