@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from editpulse.llm.corpus import DOCUMENTS, one_per_id, without
 from editpulse.llm.credentials import redact_secrets
 from editpulse.llm.exact_dedup import exact_duplicates
-from editpulse.llm.jaccard_join import similar_documents
+from editpulse.llm.jaccard_join import similarity_classes
 from editpulse.llm.packing import pack
 from editpulse.llm.quality_classifier import score_quality, train_quality_model
 from editpulse.llm.queries import SEPARATOR_ID
@@ -46,7 +46,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of texts with similar five-word shingles, keep the one with the least id."""
     docs = one_per_id(docs.select(*COLUMNS))
-    return _kept(docs, similar_documents(docs))
+    return _kept(docs, similarity_classes(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
