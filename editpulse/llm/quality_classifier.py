@@ -132,8 +132,10 @@ def train_quality_model(
     labelled = voted.select("text_hash", (1 / (1 + F.exp(-log_odds))).alias("posterior"))
     chosen = labelled.distinct().orderBy("text_hash").limit(max_examples)
     sample = texts.join(F.broadcast(chosen), "text_hash").distinct()
-    examples = map_texts(sample, _as_examples, _EXAMPLES).toArrow().sort_by("text_hash")
-    return QualityModel(accuracies, *_fit_scorer(examples))
+    scorer = _fit_scorer(map_texts(sample, _as_examples, _EXAMPLES).toArrow().sort_by("text_hash"))
+    # Arrow would keep the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return QualityModel(accuracies, *scorer)
 
 
 def _fit_scorer(examples: pa.Table) -> tuple[np.ndarray, float]:
