@@ -44,14 +44,24 @@ def portions(batches: Batches, max_bytes: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """A task's results. Workers outlive their tasks, and Arrow would keep the memory they freed."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    # The system's allocator is also the one that NumPy uses.
+    pa.system_memory_pool().release_unused()
+
+
 def computed(function: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
     """The column of type `result` that `function` makes of a string or binary column."""
     _limit_transfers(SparkSession.active())
 
+    def of_batch(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(batch[rows]) for rows in slices(batch, BATCH_BYTES)])
+
     @F.arrow_udf(result)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.concat_arrays([function(batch[rows]) for rows in slices(batch, BATCH_BYTES)])
+        return _then_release(map(of_batch, batches))
 
     # Otherwise Spark would repeat the work for each filter or function that uses the column.
     return in_slices.asNondeterministic()(values)
@@ -67,7 +77,7 @@ def map_partitions(
         for batch in batches:
             yield from (batch[part] for part in slices(batch["text"], BATCH_BYTES))
 
-    return rows.mapInArrow(lambda batches: function(in_slices(batches)), schema)
+    return rows.mapInArrow(lambda batches: _then_release(function(in_slices(batches))), schema)
 
 
 def map_texts(
