@@ -113,6 +113,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         (plausible & kind.isin(*ROLES)).alias("is_part"),
         F.length(stride).alias("stride"),
         F.length(value).alias("length"),
+        F.length("found.match").alias("match_length"),
         F.octet_length(stride).alias("byte_stride"),
         F.octet_length(value).alias("byte_length"),
     )
@@ -125,6 +126,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     for unit in ("", "byte_"):
         end = F.sum(f"{unit}stride").over(so_far)
         places |= {f"{unit}start": end - F.col(f"{unit}length"), f"{unit}end": end}
+    places["name_start"] = F.when(F.col("kind") == "assign", places["end"] - F.col("match_length"))
     located = _matches(docs).distinct().repartition("key").withColumns(places)
 
     in_text = Window.partitionBy("key").orderBy("start")
@@ -161,18 +163,20 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     Places count code points from 0 and exclude the end, and for an assignment they are those of
     the value. `partner` is where the nearest complementary part starts, the earlier one in a tie,
-    if one lies within `reach` characters. Parts are ordered by start, then as in `ROLES`.
+    if one lies within `reach` characters. Parts are ordered by start, then as in `ROLES`. Those of
+    kind `assign` also have `name_start`, where the whole assignment begins; it is null for others.
 
     Null and empty texts give an empty array. Every row is scanned on its own, whatever its id, and
     other columns pass through unless they are named `secrets`.
     """
     order = F.array_position(F.lit(list(ROLES)), F.col("kind")).cast("int").alias("order")
-    parts = F.sort_array(F.collect_list(F.struct("start", order, "end", "kind", "partner")))
+    sortable = F.struct("start", order, "end", "kind", "partner", "name_start")
+    parts = F.sort_array(F.collect_list(sortable))
 
     def described(part: Column) -> Column:
         role = F.element_at(F.lit(list(ROLES.values())), part["order"]).alias("role")
         fields = [part[name].alias(name) for name in ("start", "end", "kind", "partner")]
-        return F.struct(*fields, role)
+        return F.struct(*fields, role, part["name_start"].alias("name_start"))
 
     found = _reported_parts(docs, reach).groupBy("key")
     findings = materialize(found.agg(F.transform(parts, described).alias("value")), "secrets")

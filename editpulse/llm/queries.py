@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from editpulse.llm import packing, tokens
 from editpulse.llm.boilerplate import drop_boilerplate, host_of, visible_text
 from editpulse.llm.corpus import DOCUMENTS, LABELS, PAGES
-from editpulse.llm.credentials import STRONG_KINDS, find_secrets
+from editpulse.llm.credentials import ROLES, STRONG_KINDS, find_secrets
 from editpulse.llm.exact_dedup import exact_duplicates
 from editpulse.llm.jaccard_join import similar_documents
 from editpulse.llm.quality_classifier import score_quality, train_quality_model
@@ -67,13 +67,22 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has parts of credentials, with counts and a digest of the strong ones."""
+    """Where each document has parts of credentials, with counts and a digest of the strong ones.
+
+    The span of kind `assign` is the whole assignment, from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda part: part["kind"].isin(*kinds))
 
+    def span_of(part: Column) -> Column:
+        start = F.coalesce(part.name_start, part.start).alias("start")
+        order = F.array_position(F.lit(list(ROLES)), part.kind).alias("order")
+        return F.struct(start, order, part.end.alias("end"), part.kind.alias("kind"))
+
     def listed(parts: Column) -> Column:
-        spans = F.transform(parts, lambda part: F.concat_ws(":", part.kind, part.start, part.end))
+        ordered = F.sort_array(F.transform(parts, span_of))
+        spans = F.transform(ordered, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(spans, ",")
 
     return find_secrets(DOCUMENTS.read(spark, data_dir)).select(

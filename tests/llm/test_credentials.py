@@ -20,9 +20,9 @@ ASSIGN = rf"""(?ai)({KEYS})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
 
 
-def strong_spans(text: str | None) -> list[tuple]:
+def strong_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -92,10 +92,24 @@ def test_each_part_names_its_nearest_partner(spark):
     ]
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    cases = {
+        f'é😀 Token = "{HEX}"': "assign:3:28,hex:12:28",
+        f"api_key={ACCESS}": "assign:0:28,access:8:28",
+        f"{HEX}apikey:madeupmadeup": "hex:0:17,assign:16:35",
+        "token=tooshort": "",
+    }
+    corpus(spark, cases).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for doc_id, listed in enumerate(cases.values()):
+        assert found[doc_id]["spans"] == listed
+        assert found[doc_id]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_digests_of_the_sample_documents(spark, sample_data):
     found = by_id(queries.secret_spans(spark, sample_data))
     for doc_id, text in stored_texts(sample_data).items():
-        spans = strong_spans(text)
+        spans = strong_spans(text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in STRONG_KINDS}
         digest = hashlib.sha256(listed.encode()).hexdigest()
