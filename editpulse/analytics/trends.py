@@ -58,7 +58,8 @@ def titles_across_wikis(edits: DataFrame) -> DataFrame:
     # Most titles are on one wiki only within an hour, and need not be copied into windows.
     title_hour = Window.partitionBy("title", SLICE)
     is_shared = F.min("wiki").over(title_hour) != F.max("wiki").over(title_hour)
-    shared = by_hour(panes, ["title"]).withColumn("is_shared", is_shared).where("is_shared")
+    placed = by_hour(panes, ["title"], edits.count())
+    shared = placed.withColumn("is_shared", is_shared).where("is_shared")
 
     title_window = ("title", SLICE, "start")
     per_wiki = (

@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.times import DAY, HOUR, SLIDE_SECONDS, WINDOW_SECONDS, floor_to
 from editpulse.operators.ordering import SLICE
+from editpulse.operators.sizing import tasks_for
 
 
 def _first_start() -> Column:
     return F.col("minute") - (WINDOW_SECONDS - SLIDE_SECONDS)
 
 
-def by_hour(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def by_hour(panes: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Send each row, which sums up one `minute`, to the hours in which its windows start.
 
     Adds that hour as `SLICE`. Grouping by `keys`, `SLICE` and more needs no further shuffle.
+    `size` is the number of records behind the panes, and decides on the number of tasks.
     """
     hours = F.sequence(floor_to(_first_start(), HOUR), floor_to("minute", HOUR), F.lit(HOUR))
-    return panes.withColumn(SLICE, F.explode(hours)).repartition(*keys, SLICE)
+    tasks = tasks_for(panes.sparkSession, size)
+    # In ranges of time a task sees few windows, so a top list per window leaves little to shuffle.
+    return panes.withColumn(SLICE, F.explode(hours)).repartitionByRange(tasks, SLICE, *keys)
 
 
 def into_windows(placed: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def sliding_counts(edits: DataFrame, keys: Sequence[str], at_least: int = 1) ->
     Only windows with `at_least` that many rows are returned.
     """
     panes = edits.groupBy(*keys, floor_to("timestamp", SLIDE_SECONDS).alias("minute")).count()
-    placed = by_hour(panes, keys)
+    placed = by_hour(panes, keys, edits.count())
     if at_least > 1:
         # An hour that falls short as a whole need not be copied into windows.
         in_hour = F.sum("count").over(Window.partitionBy(*keys, SLICE))

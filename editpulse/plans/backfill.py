@@ -46,7 +46,8 @@ def epoch_changes(records: DataFrame, first_minute: int) -> DataFrame:
     epoch = F.floor((arrival_second() - first_minute) / MINUTE).alias("epoch")
     minute = floor_to("timestamp", MINUTE).alias("minute")
     panes = decode_timed(records, "wiki").groupBy("wiki", minute, epoch).count()
-    added = into_windows(by_hour(panes, ["wiki"])).groupBy("wiki", SLICE, "start", "epoch")
+    placed = by_hour(panes, ["wiki"], records.count())
+    added = into_windows(placed).groupBy("wiki", SLICE, "start", "epoch")
     so_far = Window.partitionBy("wiki", SLICE, "start").orderBy("epoch")
     return added.agg(F.sum("count").alias("added")).select(
         "epoch",
