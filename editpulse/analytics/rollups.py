@@ -14,26 +14,35 @@ from editpulse.functions.display import (
 from editpulse.functions.records import UNKNOWN, filled
 from editpulse.functions.times import HOUR, floor_to, has_event_time
 from editpulse.operators.skew import per_key
+from editpulse.session import shuffle_partitions
 from editpulse.sources.tables import EDITS
 from editpulse.storage.workspace import materialize
 
 CUBE_DIMENSIONS = ("wiki", "type", "bot", "namespace")
 
 
-def _cells_per_account(edits: DataFrame) -> DataFrame:
+def _at_all_levels(finest: DataFrame) -> DataFrame:
     kept = [
         F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name)).alias(name)
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
     ]
     return (
-        edits.groupBy("user", *CUBE_DIMENSIONS)
-        .count()
-        .withColumn("level", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
+        finest.withColumn("level", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
         .groupBy("user", "level", *kept)
         .agg(F.sum("count").alias("edits"))
     )
 
 
+def _cells_per_account(edits: DataFrame) -> DataFrame:
+    return _at_all_levels(edits.groupBy("user", *CUBE_DIMENSIONS).count())
+
+
+def _cells_per_hot_account(edits: DataFrame) -> DataFrame:
+    # A fixed number, since Spark would size the partitions without regard to their expansion.
+    keys, partitions = ["user", *CUBE_DIMENSIONS], shuffle_partitions(edits.sparkSession)
+    return _at_all_levels(edits.groupBy(*keys).count().repartition(partitions, "user", "wiki"))
+
+
 def count_cube(edits: DataFrame) -> DataFrame:
     """Edits and exact distinct editors for all 16 subsets of the cube's dimensions.
 
@@ -43,7 +52,7 @@ def count_cube(edits: DataFrame) -> DataFrame:
     # `cube` would shuffle every account once per cell to count it. With ordinary accounts gathered
     # first, their sixteenfold expansion stays within the task, and only sums per cell leave it.
     named = edits.select(*CUBE_DIMENSIONS, filled("user").alias("user"))
-    cells = per_key(named, ["user"], _cells_per_account, _cells_per_account)
+    cells = per_key(named, ["user"], _cells_per_account, _cells_per_hot_account)
     return cells.groupBy("level", *CUBE_DIMENSIONS).agg(
         F.sum("edits").alias("total_edits"), F.count("user").alias("editors")
     )

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.operators.sizing import tasks_for
 from editpulse.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -41,10 +42,13 @@ def per_key(
     `plan` gets the rows of ordinary keys already partitioned by key (by hash, or `in_ranges`), so
     its groupings and windows on `keys` and more need no shuffle of their own. `hot_plan` gets the
     rows of hot keys where they lie. It must give the same result without gathering a whole key.
+    `rows` is counted first, so that more rows make more tasks rather than larger ones.
     """
+    tasks = tasks_for(rows.sparkSession, rows.count())
 
     def gathered(part: DataFrame) -> DataFrame:
-        return part.repartitionByRange(*keys) if in_ranges else part.repartition(*keys)
+        repartition = part.repartitionByRange if in_ranges else part.repartition
+        return repartition(tasks, *keys)
 
     is_hot = hot_key_condition(rows, keys)
     if is_hot is None:

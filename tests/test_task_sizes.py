@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from editpulse.analytics import rollups
 from editpulse.operators import sizing, sliding
 from editpulse.schemas import PAGE
 from editpulse.storage.workspace import materialize
@@ -41,3 +42,23 @@ def test_the_windows_of_a_busy_minute_are_counted_in_bounded_tasks(spark, size):
     counts = sliding.sliding_counts(one_busy_minute(spark, size), PAGE)
     assert largest_task(counts) <= 2 * 5 * ROWS_PER_TASK
     assert tuples(counts.groupBy("edit_count").count()) == [(1, 5 * size)]
+
+
+def inputs_of(monkeypatch, module, name: str) -> list[DataFrame]:
+    """What a plan of `module` is given from now on."""
+    plan, given = getattr(module, name), []
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        given.append(rows)
+        return plan(rows)
+
+    monkeypatch.setattr(module, name, recorded)
+    return given
+
+
+@pytest.mark.parametrize("size", [2_000, 8_000])
+def test_the_cube_expands_accounts_in_bounded_tasks(spark, monkeypatch, size):
+    gathered = inputs_of(monkeypatch, rollups, "_cells_per_account")
+    cube = rollups.count_cube(one_busy_minute(spark, size))
+    assert largest_task(gathered[0]) <= 2 * ROWS_PER_TASK
+    assert tuples(cube, "total_edits", "editors") == [(size, size)] * 16
