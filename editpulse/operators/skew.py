@@ -20,14 +20,15 @@ MIN_SAMPLED_ROWS = 50
 Plan = Callable[[DataFrame], DataFrame]
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_condition(rows: DataFrame, keys: Sequence[str], tasks: int = 1) -> Column | None:
     """A condition, never null, that holds for the rows of hot keys; None if no key is hot.
 
     It lists their hashes, of which there are fewer than twice the number of shuffle partitions.
+    That number is the session's, or `tasks` if the rows are to be spread over more.
     """
     key = F.xxhash64(*keys)
     sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = max(shuffle_partitions(rows.sparkSession), tasks)
     half_partition = sampled.agg(F.sum("count")).scalar() / (2 * partitions)
     hot = sampled.where((F.col("count") >= MIN_SAMPLED_ROWS) & (F.col("count") > half_partition))
     hashes = [row[0] for row in hot.collect()]
@@ -50,7 +51,7 @@ def per_key(
         repartition = part.repartitionByRange if in_ranges else part.repartition
         return repartition(tasks, *keys)
 
-    is_hot = hot_key_condition(rows, keys)
+    is_hot = hot_key_condition(rows, keys, tasks)
     if is_hot is None:
         return plan(gathered(rows))
     return plan(gathered(rows.where(~is_hot))).unionByName(hot_plan(rows.where(is_hot)))

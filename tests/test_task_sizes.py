@@ -2,9 +2,10 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from editpulse.analytics import rollups
-from editpulse.operators import sizing, sliding
+from editpulse.analytics import editors, rollups
+from editpulse.operators import sizing, skew, sliding
 from editpulse.schemas import PAGE
 from editpulse.storage.workspace import materialize
 from tests.support import ORIGIN, tuples
@@ -62,3 +63,12 @@ def test_the_cube_expands_accounts_in_bounded_tasks(spark, monkeypatch, size):
     cube = rollups.count_cube(one_busy_minute(spark, size))
     assert largest_task(gathered[0]) <= 2 * ROWS_PER_TASK
     assert tuples(cube, "total_edits", "editors") == [(size, size)] * 16
+
+
+def test_an_account_larger_than_a_task_is_not_gathered_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    gathered = inputs_of(monkeypatch, editors, "_profiles")
+    user = F.when(F.col("record_id") < 600, "busy").otherwise(F.col("user"))
+    profiles = editors.account_profiles(one_busy_minute(spark, 12_000).withColumn("user", user))
+    assert largest_task(gathered[0]) <= 2 * ROWS_PER_TASK
+    assert tuples(profiles.groupBy("peak_edits", "rank").count()) == [(1, 2, 11_400), (600, 1, 1)]
