@@ -8,6 +8,7 @@ from pyspark.sql.types import MapType, StructType
 
 from editpulse.operators.json_objects import with_json_object
 from editpulse.schemas import EDIT_DEFAULTS, FEED_LINE
+from editpulse.session import batched_listings
 
 DATA_PREFIX = "data:"
 WHITE_SPACE = " \t\n\v\f\r"
@@ -62,7 +63,9 @@ def read_feed(spark: SparkSession, folder: str, file_format: str = "parquet") ->
 
     file_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
     closed = F.coalesce(F.timestamp_seconds(named("captured")), "_metadata.file_modification_time")
-    captures = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    with batched_listings(spark):
+        texts = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    captures = texts.select(
         file_id.alias("file_id"),
         F.coalesce(named("connection"), file_id).alias("connection_id"),
         closed.alias("received_at"),

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from editpulse.session import overridden, unset_among
+from editpulse.session import batched_listings, overridden, unset_among
 from editpulse.storage.parquet import read_table
 from editpulse.storage.workspace import new_folder
 
@@ -62,11 +62,13 @@ def run_writers(
     )
     queries = {}
     try:
-        with overridden(spark, _query_settings(spark, settings)):
-            for name, writer in writers.items():
-                writer = writer.option("checkpointLocation", f"{settings.checkpoint}/{name}")
-                queries[name] = writer.trigger(**trigger).start()
-        return _follow(queries, settings)
+        # A file source lists by this session's current settings, not by those at the query's start.
+        with batched_listings(spark):
+            with overridden(spark, _query_settings(spark, settings)):
+                for name, writer in writers.items():
+                    writer = writer.option("checkpointLocation", f"{settings.checkpoint}/{name}")
+                    queries[name] = writer.trigger(**trigger).start()
+            return _follow(queries, settings)
     finally:
         for query in queries.values():
             query.stop()

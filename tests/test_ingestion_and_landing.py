@@ -6,8 +6,11 @@ The damaged lines and payloads here are made up for the tests.
 import json
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from editpulse.functions.times import DAY
 from editpulse.schemas import EDIT_DEFAULTS
+from editpulse.sources.feed import read_feed
 from editpulse.sources.typed_history import arrived_within, read_history
 from editpulse.streaming.ingestion import publish_feed
 from editpulse.streaming.landing import land_records, landing_report
@@ -53,6 +56,24 @@ def test_ingestion_neither_loses_nor_repeats_after_a_crash(spark, feed, output,
     ]
 
 
+def test_captures_are_listed_without_a_task_for_each(spark, tmp_path, output, settings):
+    def tasks_so_far() -> int:
+        probe = spark.sparkContext.parallelize([0], 1)
+        return probe.map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    connections = range(100 + 10 * spark.sparkContext.defaultParallelism)
+    for connection in connections:
+        folder = tmp_path / f"captures/connection-{connection}"
+        folder.mkdir(parents=True)
+        (folder / f"captured-{ORIGIN}.txt").write_text(f"data: {json.dumps(edit())}\n")
+
+    before = tasks_so_far()
+    publish_feed(read_feed(spark, f"{tmp_path}/captures", "text"), output, settings)
+    assert tasks_so_far() - before < len(connections) / 2
+    assert spark.read.parquet(output).count() == len(connections)
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
 def test_payloads_land_unchanged_under_their_arrival_date(spark, inbox, tmp_path, settings):
     no_lines = [stream_record(payload, 5) for payload in (b"", b"\xff", b"a\nb", b"a\r")]
     records = inbox.deliver(stream_record(b"{cut ", -0.5), stream_record("é".encode()), *no_lines)
