Drop one-wiki titles early in cross_wiki_trending_titles

Symptom: cross_wiki_trending_titles wrote 153 MB of shuffle and read 228 MB for 58 MB of edits.
Evidence: every title crossed two shuffles (75 and 78 MB, the first read twice) before those of a single wiki were dropped; only 365,086 of 1,714,307 rows had a title that is on several wikis.
Fix: find those titles by their hashes first, and thin out the edits with the size-capped key filter before any title is shuffled.
Effect: at 1 GB of input CPU 424 -> 374 s, shuffle 1.65 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.69 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1433 -> 1045 s, shuffle 9.76 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 4.14 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 447 -> 350 s, shuffle 1.65 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.69 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.records import names_page
 from editpulse.functions.times import SLIDE_SECONDS, WINDOW_SECONDS, floor_to, has_event_time
+from editpulse.operators.joins import prefilter
 from editpulse.operators.ordering import SLICE
 from editpulse.operators.ranking import top_per_group
 from editpulse.operators.sliding import by_hour, into_windows, sliding_counts
 from editpulse.schemas import PAGE
 from editpulse.sources.tables import EDITS
+from editpulse.storage.workspace import materialize
 
 
 def top_pages_per_window(edits: DataFrame, size: int = 15) -> DataFrame:
@@ -48,10 +50,21 @@ def burst_episodes(edits: DataFrame, min_edits: int = 5) -> DataFrame:
     )
 
 
+def _with_shared_titles(edits: DataFrame) -> DataFrame:
+    """All edits of the titles that occur on several wikis, and perhaps others; see `prefilter`.
+
+    Only hashes of titles are shuffled to find them. Two titles of one hash merely let more pass.
+    """
+    hashed = edits.withColumn("title_hash", F.xxhash64("title"))
+    titles = hashed.groupBy("title_hash").agg((F.min("wiki") != F.max("wiki")).alias("is_shared"))
+    shared = materialize(titles.where("is_shared").select("title_hash"), "shared-titles")
+    return prefilter(hashed, shared, ["title_hash"]).drop("title_hash")
+
+
 def titles_across_wikis(edits: DataFrame) -> DataFrame:
     """Windows with one title edited on several wikis: where it began and how fast it spread."""
     panes = (
-        edits.where(names_page() & has_event_time())
+        _with_shared_titles(edits.where(names_page() & has_event_time()))
         .groupBy(*PAGE, floor_to("timestamp", SLIDE_SECONDS).alias("minute"))
         .agg(F.count("*").alias("edits"), F.min("timestamp").alias("first"))
     )
