@@ -2,7 +2,8 @@
 
 Each partition counts short fingerprints of its texts in one filter per shard of the fingerprint
 range, and the filters of a shard are merged. However many copies a text has, they are one counter
-per filter. Only texts whose fingerprint was counted more than once are compared.
+per filter. Only texts whose fingerprint was counted more than once are compared. A group of equal
+texts that is as large as that count has the fingerprint to itself, and finds its members by it.
 """
 
 import string
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from editpulse.llm.batches import Batches, portions, run_starts
 from editpulse.llm.corpus import texts_by_id, with_texts
 from editpulse.llm.quotient_filter import FILTER_COLUMNS, QuotientFilter
-from editpulse.operators.joins import lookup
+from editpulse.operators.joins import MAX_BROADCAST_KEYS, lookup, prefilter
 from editpulse.session import shuffle_partitions
 from editpulse.storage.workspace import materialize
 
@@ -27,6 +28,9 @@ FINGERPRINTS_PER_FILTER = 1 << 20
 # The copies of one text are dealt out in portions of about this many.
 COPIES_PER_SALT = 64
 
+# Up to this many suspects, `prefilter` lets only a few in a hundred of the other texts pass.
+MAX_FILTERED_SUSPECTS = 8 * MAX_BROADCAST_KEYS
+
 _DIGEST_BITS = 60
 
 
@@ -82,6 +86,35 @@ def _verified_groups(suspects: DataFrame) -> DataFrame:
     return verified.select("doc_id", "keep_id", "group_size")
 
 
+def _suspected_texts(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of all suspects, and perhaps of a few other documents if that saves a shuffle."""
+    if suspects.count() <= MAX_FILTERED_SUSPECTS:
+        return prefilter(texts, suspects, ["doc_id"])
+    return with_texts(suspects.select("doc_id"), texts)
+
+
+def _groups(suspects: DataFrame, copies: DataFrame) -> DataFrame:
+    """`keep_id` and `group_size` for at least the suspects whose text recurs among `copies`.
+
+    Texts are shuffled once, to be counted. Only where a group shares its fingerprint with another
+    text are they needed again, to tell who belongs to it.
+    """
+    groups = copies.groupBy("text").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+    keepers = suspects.withColumnRenamed("doc_id", "keep_id")
+    groups = groups.where(F.col("group_size") > 1).drop("text").join(keepers, "keep_id")
+    groups = materialize(groups, "groups")
+
+    is_alone = F.col("group_size") == F.col("count")
+    members = suspects.drop("count")
+    settled = _join_salted(members, groups.where(is_alone), ["fingerprint"])
+    clashes = groups.where(~is_alone).select("fingerprint", "salts").distinct()
+    mixed = materialize(_join_salted(members, clashes, ["fingerprint"]).drop("salt"), "mixed")
+    told_apart = _verified_groups(materialize(with_texts(mixed, copies), "mixed-copies"))
+    return settled.select(*told_apart.columns).union(told_apart)
+
+
 def exact_duplicates(
     docs: DataFrame, normalise: Callable[[Column], Column] = ascii_lower, spare_bits: int = 10
 ) -> DataFrame:
@@ -108,12 +141,12 @@ def exact_duplicates(
     prints = digests.select("doc_id", fingerprint)
     repeated = repeated_fingerprints(prints, bits, min(shards.bit_length(), bits))
     salts = F.least(F.ceil(F.col("count") / COPIES_PER_SALT), F.lit(shards))
-    repeated = materialize(repeated.select("fingerprint", salts.alias("salts")), "repeated")
+    repeated = materialize(repeated.withColumn("salts", salts), "repeated")
 
     suspects = materialize(lookup(prints, repeated, ["fingerprint"]), "suspects")
-    suspects = materialize(with_texts(suspects, texts).withColumn("text", normalised), "copies")
+    copies = materialize(_suspected_texts(suspects, texts).withColumn("text", normalised), "copies")
     keep_id = F.coalesce("keep_id", "doc_id")
-    return digests.join(_verified_groups(suspects), "doc_id", "left").select(
+    return digests.join(_groups(suspects, copies), "doc_id", "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -1,6 +1,7 @@
 """Quotient filters count without loss, and only equal bytes make a group."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from editpulse.llm import exact_dedup
 from editpulse.llm.exact_dedup import exact_duplicates
 from editpulse.llm.quotient_filter import QuotientFilter
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
-from tests.support import tuples
+from tests.llm.support import ODD_TEXTS, by_id, corpus, documents, prose
+from tests.support import physical_plan, tuples
 
 
 @settings(deadline=None, database=None)
@@ -59,3 +60,33 @@ def test_groups_match_brute_force_even_if_all_fingerprints_clash(
 def test_the_caller_decides_what_is_equal(spark):
     found = exact_duplicates(corpus(spark, ["a", " a ", "A"]), normalise=F.trim)
     assert tuples(found, "doc_id", "keep_id") == [(0, 1), (1, 1), (2, 2)]
+
+
+def test_copies_with_a_fingerprint_to_themselves_are_shuffled_once(spark, as_if_large, monkeypatch):
+    plans, tables, materialize = {}, {}, exact_dedup.materialize
+
+    def recording(rows, purpose):
+        plans[purpose], tables[purpose] = physical_plan(rows), materialize(rows, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(exact_dedup, "materialize", recording)
+    texts = ["one", "Two", "two"] + ["hot"] * 200
+    found = exact_duplicates(documents(spark, enumerate(texts)), spare_bits=40)
+    assert "Exchange hashpartitioning" not in plans["copies"]
+    assert set(found.inputFiles()).isdisjoint(tables["copies"].inputFiles())
+    assert len(re.findall(r"Exchange hashpartitioning.*\btext#", plans["groups"])) == 1
+    assert tables["mixed-copies"].isEmpty()
+    assert tuples(found, "keep_id", "group_size") == [(0, 1), (2, 2), (2, 2)] + [(202, 200)] * 200
+
+
+@pytest.mark.parametrize(
+    ("name", "value"),
+    [("MAX_FILTERED_SUSPECTS", 0), ("prefilter", lambda texts, *_: texts)],
+    ids=["joined", "unfiltered"],
+)
+def test_odd_rows_are_grouped_alike_however_the_texts_are_picked(spark, monkeypatch, name, value):
+    monkeypatch.setattr(exact_dedup, name, value)
+    rows = [(1, "b"), (1, "b"), (2, "B"), (2, "A"), (3, None), (4, ""), (5, " "), (None, "b")]
+    found = exact_duplicates(documents(spark, rows))
+    expected = [(1, 2, 2), (2, 2, 2), (3, 4, 2), (4, 4, 2), (5, 5, 1)]
+    assert tuples(found, "doc_id", "keep_id", "group_size") == expected
