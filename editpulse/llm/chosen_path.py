@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from editpulse.llm.shingles import SKETCH_SIZE
 from editpulse.operators.joins import prefilter
+from editpulse.session import overridden
 from editpulse.storage.workspace import materialize
 
 # Buckets are split this many times over before they are counted, as counting takes a shuffle.
@@ -125,13 +126,24 @@ class ChosenPaths:
         return buckets.where(F.col("similarity") < 0.9 * self.threshold).select("run", "path")
 
 
+def _shared_paths(frontier: DataFrame) -> DataFrame:
+    """Each `path` that several sets are on. Few are, so paths are counted with nothing attached."""
+    repeated = frontier.groupBy("path").count().where(F.col("count") > 1)
+    # Merged by their bytes, partitions of such narrow rows would give a task too many keys to hold.
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(frontier.sparkSession, unmerged):
+        return materialize(repeated.select("path"), "shared-paths")
+
+
 def _in_shared_buckets(frontier: DataFrame) -> DataFrame:
     """The sets that are not alone on their path, each with the figures of that bucket."""
-    buckets = frontier.groupBy("run", "path").agg(
+    shared = _shared_paths(frontier)
+    members = prefilter(frontier.select("run", "path", "doc_id", "shingles"), shared, ["path"])
+    members = materialize(members.join(shared, "path", "semi"), "members")
+    buckets = members.groupBy("run", "path").agg(
         F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
         F.count("*").alias("size"),
         F.sum("shingles").alias("shingles"),
     )
-    shared = materialize(buckets.where(F.col("size") > 1), "buckets")
-    members = prefilter(frontier.select("path", "doc_id"), shared, ["path"])
-    return materialize(members.join(shared, "path"), "members")
+    placed = members.select("path", "doc_id").join(buckets.where(F.col("size") > 1), "path")
+    return materialize(placed, "buckets")

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,8 +10,8 @@ import pytest
 from editpulse.llm import chosen_path, jaccard_join, queries
 from editpulse.llm.chosen_path import ChosenPaths
 from editpulse.llm.jaccard_join import similar_documents, similarity_classes
-from tests.llm.support import ODD_TEXTS, corpus, prose, stored_texts, words_of
-from tests.support import tuples
+from tests.llm.support import ODD_TEXTS, corpus, documents, prose, stored_texts, words_of
+from tests.support import physical_plan, table_of, tuples
 
 CERTAIN = 1 - 1e-7
 
@@ -106,6 +107,34 @@ def test_a_common_template_is_split_further_and_the_recall_still_holds(spark, mo
     assert sum(links for _, _, links, _ in found) >= 0.9 * len(texts)
 
 
+def test_paths_are_counted_bare_and_only_shared_ones_get_figures(spark, as_if_large, monkeypatch):
+    plans, materialize = [], chosen_path.materialize
+
+    def recording(rows, purpose):
+        plans.append(physical_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(chosen_path, "materialize", recording)
+    lone = [(0, 100 + doc_id, doc_id, 5) for doc_id in range(3, 50)]
+    shared = [(0, 7, 1, 10), (0, 7, 2, 20), (1, 8, 1, 10), (1, 8, 2, 20)]
+    frontier = table_of(spark, "run int, path long, doc_id long, shingles long", lone + shared)
+    placed = chosen_path._in_shared_buckets(materialize(frontier, "frontier"))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plans[0]) == ["path:bigint"]
+    expected = [(run, path, doc_id, 2, 30) for run, path, doc_id, _ in shared]
+    assert tuples(placed, "run", "path", "doc_id", "size", "shingles") == expected
+    assert len(set(tuples(placed, "bucket"))) == 1
+
+
+@pytest.mark.parametrize("edits", [1, 150], ids=["shared paths", "no shared path"])
+def test_null_and_repeated_rows_take_no_part_in_paths(spark, edits):
+    text, other = prose(1, 150), edited(prose(1, 150), 0, edits)
+    rows = [(1, text), (1, text), (2, other), (2, None), (3, None), (4, ""), (None, text)]
+    found = similar_documents(documents(spark, rows))
+    expected = brute_force({1: text, 2: other, 3: None, 4: ""})
+    assert tuples(found, "doc_id", "class_id", "n_links") == expected
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
 def test_deeper_runs_find_less_and_more_runs_find_more():
     paths = ChosenPaths(threshold=0.8, recall=0.99, small_bucket=10)
     assert paths.chance_of_finding([]) == 0
